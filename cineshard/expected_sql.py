@@ -9,9 +9,17 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
+# Jobs that reach the result of another query by a different road.
+_SAME_RESULT = {
+    "insights_report": "location_summary",
+    "stream_clean_queries": "load_queries",
+    "stream_movie_updates": "upsert_movie_updates",
+}
+
 
 def _statement_files() -> dict[str, Path]:
-    return {path.stem: path for path in sorted(_PACKAGE.glob("**/sql/*.sql"))}
+    files = {path.stem: path for path in sorted(_PACKAGE.glob("**/sql/*.sql"))}
+    return files | {job: files[query] for job, query in _SAME_RESULT.items()}
 
 
 def names_with_sql() -> list[str]:
