@@ -46,8 +46,10 @@ cell_forms AS (
             ELSE '?' END), '') AS form,
         array_to_string(list_transform(tokens, lambda t: CASE
             WHEN t = 'None' THEN 'null'
-            WHEN t[1] IN ('''', '"') THEN '"' || regexp_replace(
-                replace(replace(t[2:-2], '\\', '\'), '\''', ''''), '\\?"', '\\"', 'g') || '"'
+            WHEN t[1] IN ($$'$$, '"') THEN '"' || array_to_string(list_transform(
+                regexp_extract_all(t[2:-2], '(?s)\\.|"|[^\\"]+'),
+                lambda piece: CASE piece WHEN $$\'$$ THEN $$'$$ WHEN '"' THEN '\"' ELSE piece END
+            ), '') || '"'
             ELSE t END), '') AS document
     FROM cell_tokens
 ),
