@@ -10,6 +10,9 @@ NEAREST_CINEMA_CITY = {"Kibuts Gesher": "Tiberias"}
 # The language by which every site splits its catalogue.
 ENGLISH = "English"
 
+# The job of the crew members who count as directors.
+DIRECTOR_JOB = "Director"
+
 # What the clean tables hold where a list, a text or a release date is missing.
 MISSING_ITEM = "-"
 MISSING_TEXT = "Empty"

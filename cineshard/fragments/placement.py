@@ -20,6 +20,7 @@ from cineshard.operators.totals import add_up
 from cineshard.sources.schemas import RAW, list_columns
 from cineshard.sources.tables import Tables
 from cineshard.sources.workspace import materialize
+from cineshard.views.catalogue import base_rows
 
 WITHOUT_ENGLISH, WITH_ENGLISH, DIRECTOR_TABLE = 1, 2, 3
 
@@ -151,8 +152,7 @@ def fragment_rows(tables: Tables, read_repeatedly: bool = False) -> DataFrame:
     """
     sites = tables.sites
     recent = F.col("release_year") >= min(site.min_year for site in sites)
-    base_rows = tables.base_rows("release_year", *list_columns("movies"), where=recent)
-    rows = base_rows.select(
+    rows = base_rows(tables, "release_year", *list_columns("movies"), where=recent).select(
         _destinations(sites).alias("destinations"), *map(_file_value, FILE_COLUMNS)
     )
     if read_repeatedly:

@@ -1,35 +1,70 @@
 """The lossy cleaning rules behind results made before a migration to this library.
 
-They treat cells as plain text: names lose their spaces or fall apart at commas. Use them only to
-match old figures; :mod:`cineshard.functions.cells` keeps names whole.
+They treat cells as plain text: names lose their spaces or fall apart at commas, and no list is ever
+empty. Use them only to match old figures; :mod:`cineshard.functions.cells` keeps names whole.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cineshard.domain import MISSING_ITEM
+from cineshard.functions.cells import director_names, has_none_value, parse_records
+from cineshard.functions.scalars import number_of_digits
 
 
-def squeezed(cell: Column) -> Column:
+def _squeezed(cell: Column) -> Column:
     """A cell without its first and last character, its spaces and its single quotes."""
-    return F.regexp_replace(cell, r"(?s)\A.|[ ']|.\z", "")
+    return F.regexp_replace(cell.substr(F.lit(2), F.length(cell) - 2), "[ ']+", "")
 
 
-def squeezed_cities(cell: Column) -> Column:
-    """Like :func:`squeezed`, but the one city name with a space gets it back."""
-    return F.replace(squeezed(cell), F.lit("TelAviv"), F.lit("Tel Aviv"))
+def _squeezed_cities(cell: Column) -> Column:
+    return F.replace(_squeezed(cell), F.lit("TelAviv"), F.lit("Tel Aviv"))
 
 
-def none_quoted(cell: Column) -> Column:
+def _none_quoted(cell: Column) -> Column:
     """A cell with every ``None`` in quotes, even inside a name, which that usually breaks."""
     return F.replace(cell, F.lit("None"), F.lit("'None'"))
 
 
-def pieces(text: Column, if_null: str = MISSING_ITEM) -> Column:
-    """The text between commas, empty pieces included, so never an empty array."""
+def _pieces(text: Column, if_null: str = MISSING_ITEM) -> Column:
     return F.split(F.coalesce(text, F.lit(if_null)), ",")
 
 
-def name_pieces(names: Column) -> Column:
-    """Names cut at their commas; ``['']`` for no names and the placeholder for null."""
-    return pieces(F.array_join(names, ","))
+def _name_pieces(names: Column) -> Column:
+    return _pieces(F.array_join(names, ","))
+
+
+def wishes(cell: Column) -> Column:
+    """A request's list without spaces and single quotes, cut at every comma."""
+    return _pieces(_squeezed(cell))
+
+
+def wished_cities(cell: Column) -> Column:
+    """Like :func:`wishes`, but the one city name with a space gets it back."""
+    return _pieces(_squeezed_cities(cell))
+
+
+def from_year(cell: Column) -> Column:
+    """The first piece of a request's year cell, if that is a number of any plausible length."""
+    return number_of_digits(F.get(wishes(cell), 0), 1, 9, "int")
+
+
+def actors(cell: Column) -> Column:
+    """The names of a cast, cut at commas. A name containing 'None' loses the whole cell."""
+    return _name_pieces(parse_records(_none_quoted(cell), ["name"])["name"])
+
+
+def directors(cell: Column) -> Column:
+    """Like :func:`actors`, for the directors in a crew."""
+    return _name_pieces(director_names(_none_quoted(cell)))
+
+
+def movie_names(cell: Column) -> Column:
+    """The names in a movie's records, cut at commas. A ``None`` value loses the whole cell."""
+    understood = (cell != "[]") & ~has_none_value(cell)
+    return _name_pieces(F.when(understood, parse_records(cell, ["name"])["name"]))
+
+
+def showing_cities(cell: Column) -> Column:
+    """Like :func:`wished_cities`, but a null cell gives ``['[]']``."""
+    return _pieces(_squeezed_cities(cell), if_null="[]")

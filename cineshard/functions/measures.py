@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def total(amount: str, where: Column | None = None) -> Column:
+def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum of a column, over the rows meeting ``where`` if given; 0 rather than null."""
-    counted = F.col(amount) if where is None else F.when(where, F.col(amount))
-    return F.coalesce(F.sum(counted), F.lit(0))
+    counted = F.col(amount) if isinstance(amount, str) else amount
+    return F.coalesce(F.sum(counted if where is None else F.when(where, counted)), F.lit(0))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cineshard.domain import MISSING_TEXT, UNDATED_YEAR
 from cineshard.functions.cells import list_items
 
+_LONE_YEAR = r"(?<=\A\[)[1-9][0-9]{3}(?=\]\z)"
+
 
 def number_of_digits(text: Column, fewest: int, most: int, to: str) -> Column:
     """``text`` as type ``to`` if it consists of ``fewest`` to ``most`` digits 0-9, else null."""
@@ -24,7 +26,8 @@ def release_year(date: Column) -> Column:
 
 def from_year(cell: Column) -> Column:
     """The earliest release year a request wants: its cell's first item, if that is a year."""
-    return _year(F.get(list_items(cell), 0))
+    usual = F.regexp_substr(cell, F.lit(_LONE_YEAR)).cast("int")
+    return F.coalesce(usual, _year(F.get(list_items(cell), 0)))
 
 
 def whole_amount(text: Column) -> Column:

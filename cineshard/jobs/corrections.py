@@ -15,6 +15,7 @@ from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import RAW
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
+from cineshard.views.catalogue import narrowed_to
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -74,18 +75,25 @@ def _by_period(updates: DataFrame, periods: int) -> Iterator[DataFrame]:
 
 
 def upsert_movie_updates(
-    spark: SparkSession, data: Data, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    *,
+    batches: int = 3,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge movie_updates into the catalogue stored in ``output_dir``, and return the catalogue.
 
-    The backlog is merged in ``batches`` periods of time, each committed on its own.
+    The backlog is merged in ``batches`` periods of time, each committed on its own. ``compact``
+    then rewrites the catalogue without the rows that updates have replaced.
     """
     tables = Tables.open(spark, data)
     folder = OutputFolder.given_or_new(spark, output_dir, "stored-catalogue")
     catalogue = StoredCatalogue.open_or_create(folder, tables)
     for batch in _by_period(tables.raw("movie_updates"), batches):
         catalogue.merge(batch)
-    catalogue.compact()
+    if compact:
+        catalogue.compact()
     return catalogue.read()
 
 
@@ -124,7 +132,7 @@ def refresh_site_fragments(
     fragments = fragments_of(tables.sites)
     winners = materialize(winning_updates(tables.raw("movie_updates")))
     updated = winners.select("movie_id")
-    fresh = fragment_rows(tables.of_movies(winners.where("NOT is_delete")), read_repeatedly=True)
+    fresh = fragment_rows(narrowed_to(tables, winners.where("NOT is_delete")), read_repeatedly=True)
     deployed = read_fragments(spark, output.root, fragments)
     changes = materialize(_changes(spread_join(deployed, updated, "movie_id", "left_semi"), fresh))
 

@@ -12,32 +12,34 @@ from pyspark.sql import functions as F
 from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.totals import stack
 from cineshard.session import concurrently
-from cineshard.sources.cleaning import StoredTable
 from cineshard.sources.csv_files import read_csv, write_csv
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, RAW, id_column
 from cineshard.sources.tables import CLEAN_SUFFIX, Data, Tables
-from cineshard.sources.workspace import new_folder
+from cineshard.sources.workspace import scratch_folder
+from cineshard.views.catalogue import base_rows
 
 MERGED_CREDITS = "credits.csv"
 
 
 def as_delivery(tables: Tables, names: Sequence[str]) -> Tables:
     """``tables`` with the raw tables ``names`` read from CSV, staged as such if need be."""
-    folder = new_folder(tables.spark, "delivery")
 
     def stage(name: str) -> DataFrame:
-        write_csv(use_all_cores(tables.raw(name)), f"{folder}/{name}.csv")
-        return read_csv(tables.spark, f"{folder}/{name}.csv", RAW[name])
+        path = f"{scratch_folder(tables.spark).path}/{name}.csv"
+        write_csv(use_all_cores(tables.raw(name)), path)
+        return read_csv(tables.spark, path, RAW[name])
 
     parts = [part for name in names for part in tables.raw_parts(name)]
     pending = [name for name in parts if tables.raw_format(name) != "csv"]
-    staged = concurrently(tables.spark, stage, pending)
-    return tables.replacing(**dict(zip(pending, staged, strict=True)))
+    staged = dict(zip(pending, concurrently(tables.spark, stage, pending), strict=True))
+    delivery = tables.replacing(**staged)
+    # Given as frames, they also win over clean tables that an earlier run left in the same folder.
+    return delivery.replacing(**{name: delivery.raw(name) for name in names})
 
 
 def _load(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    return StoredTable(name, as_delivery(Tables.open(spark, data), [name]).raw(name)).clean()
+    return as_delivery(Tables.open(spark, data), [name]).stored(name).clean()
 
 
 def load_users(spark: SparkSession, data: Data) -> DataFrame:
@@ -108,5 +110,5 @@ def catalogue_with_credits(
 ) -> DataFrame:
     """Store as ``catalogue`` every movies row with the people of each of its credits rows."""
     fields = [name for name in CLEAN["movies"] if name != "movie_id"]
-    base_rows = Tables.open(spark, data).base_rows(*fields)
-    return OutputFolder.given_or_new(spark, output_dir, "catalogue").save("catalogue", base_rows)
+    joined = base_rows(Tables.open(spark, data), *fields)
+    return OutputFolder.given_or_new(spark, output_dir, "catalogue").save("catalogue", joined)

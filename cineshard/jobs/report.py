@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cineshard.jobs.ingest import write_clean_tables
 from cineshard.plans.insights import cities, genres, languages, people, years
 from cineshard.plans.insights.summary import location_summary
 from cineshard.session import concurrently
 from cineshard.sources.output import OutputFolder
-from cineshard.sources.schemas import CLEAN
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import scratch_folder
+from cineshard.views.rollups import StoredRollups
 
 # Each insight is stored as TOPIC/NAME, under the name of its query.
 INSIGHTS = {
@@ -57,12 +55,9 @@ INSIGHTS = {
 def insights_report(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store all insight tables in ``output_dir`` and return the summary per user location.
 
-    Raw data is cleaned once for all insights, and joined with a large users table once.
+    Requests and purchases are read, joined with users and cleaned once for all the insights.
     """
-    tables = Tables.open(spark, data)
-    if not all(tables.stored(name).is_clean for name in CLEAN):
-        tables = write_clean_tables(tables, OutputFolder(spark, scratch_folder(spark).path))
-    tables = tables.with_locations_joined()
+    rollups = StoredRollups(Tables.open(spark, data))
     queries = {
         f"{topic}/{query.__name__}": query for topic, group in INSIGHTS.items() for query in group
     }
@@ -70,7 +65,7 @@ def insights_report(spark: SparkSession, data: Data, output_dir: str | None = No
     with output.commit() as draft:
 
         def write(name: str) -> None:
-            queries[name](spark, tables).write.parquet(draft.path(name))
+            queries[name](spark, rollups).write.parquet(draft.path(name))
 
         concurrently(spark, write, queries)
     return spark.read.parquet(output.path("summary/location_summary"))

@@ -1,5 +1,6 @@
 """All stages in one run, from raw files to site folders, that can be restarted after a stop."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import CLEAN
 from cineshard.sources.tables import Data, Tables
 
+log = logging.getLogger(__name__)
+
 
 def _merge(source: Tables, run: OutputFolder, folder: str) -> None:
     merge_credit_files(source.spark, source, folder)
@@ -60,6 +63,7 @@ def run_stages(
     done_now = []
     for name, build in STAGES.items():
         if not run.has(name):
+            log.info("building %s", run.path(name))
             with run.commit() as draft:
                 build(source, run, draft.path(name))
             done_now.append(name)
@@ -69,14 +73,15 @@ def run_stages(
 
 
 def run_all_stages(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
-    """Merge, clean and analyse, stop, then resume and deploy; count each fragment's rows.
+    """Merge, clean, analyse and deploy into ``output_dir``; count each fragment's rows.
 
-    The deploy starts from the stored stages alone, just as it would after a failure.
+    The run stops after every stage and starts again from what the folder holds. Resuming after a
+    failure is therefore no special case: call this again with the same folder.
     """
     tables = Tables.open(spark, data)
     run = OutputFolder.given_or_new(spark, output_dir, "run")
-    run_stages(spark, tables, run.root, stop_after="insights")
-    run_stages(spark, tables, run.root)
+    for stage in STAGES:
+        run_stages(spark, tables, run.root, stop_after=stage)
 
     fragments = fragments_of(tables.sites)
     every_fragment = constant_rows(spark, FRAGMENT_KEY, [fragment.key for fragment in fragments])

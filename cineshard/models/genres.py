@@ -9,6 +9,7 @@ from cineshard.operators.skew import spread_join
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
+from cineshard.views.catalogue import movie_genres
 
 # The model holds one number per genre and feature, so it learns only the most common genres.
 _GENRES = 100
@@ -18,13 +19,10 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def _overviews(tables: Tables) -> DataFrame:
-    """Each different overview of a ``movie_id`` as ``tokens``, with the movie's ``known_genres``."""
-    described = (
-        tables.raw("movies")
-        .where("movie_id IS NOT NULL AND overview IS NOT NULL")
-        .select("movie_id", "overview")
-    )
-    genres = tables.movie_genres().groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    """Each different overview of a ``movie_id`` as ``tokens``, with its ``known_genres``."""
+    movies = tables.stored("movies")
+    described = movies.rows.select("movie_id", movies.text("overview").alias("overview")).dropna()
+    genres = movie_genres(tables).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
     words = F.regexp_extract_all(F.lower("overview"), F.lit(_WORD), 0)
     return spread_join(described.distinct(), genres, "movie_id", "left", hot_in=described).select(
         "movie_id",

@@ -11,6 +11,7 @@ from cineshard.operators.totals import collapse
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
+from cineshard.views.audience import homes
 
 # Cities are left out on purpose: they would give the answer away.
 _FIELDS = ("genres", "lang", "actors", "director")
@@ -36,7 +37,8 @@ _TOKENS = """
 def _searchers(tables: Tables) -> DataFrame:
     """Each searching ``user_id``, its ``requests`` and, if beyond doubt, its ``known_location``."""
     located = (
-        tables.homes.groupBy("user_id")
+        homes(tables)
+        .groupBy("user_id")
         .agg(F.count("*").alias("locations"), F.max("user_location").alias("known_location"))
         .where((F.col("locations") == 1) & F.col("known_location").isin(*LOCATIONS))
         .drop("locations")

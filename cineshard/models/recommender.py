@@ -9,7 +9,7 @@ unseen movies are found exactly without scoring every buyer against every movie.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.operators.ranking import top_per_group
+from cineshard.operators.ranking import top_per_group, with_places
 from cineshard.operators.shaping import constant_rows
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import stack
@@ -20,8 +20,8 @@ from cineshard.sources.workspace import materialize
 # The part of every taste that is plain popularity, which keeps small tastes from overfitting.
 _POPULARITY_SHARE = 0.3
 
-# Rankings are handled in pages of this many movies. The first is enough for nearly every buyer.
-PAGE_SIZE = 100
+# The best movies of a taste that are tried first. They are enough for all but the heaviest buyers.
+SHORTLIST = 500
 
 _RECOMMENDATION = {"user_id": "bigint", "place": "int", "movie_id": "bigint", "score": "double"}
 
@@ -44,7 +44,8 @@ def _estimate_rates(pairs: DataFrame, members: DataFrame, tastes: int) -> DataFr
         .groupBy("movie_id")
         .agg(F.count("*").alias("buyers"), F.expr(f"{bought} AS bought"))
     )
-    buyers, sizes = counts.selectExpr("sum(buyers)", _per_taste("sum(bought[{taste}])", tastes)).first()
+    sums = counts.selectExpr("sum(buyers)", _per_taste("sum(bought[{taste}])", tastes))
+    buyers, sizes = sums.first()
     rates = ", ".join(
         f"{(1 - _POPULARITY_SHARE) / max(size, 1)!r}D * bought[{taste}]"
         f" + {_POPULARITY_SHARE / buyers!r}D * buyers"
@@ -54,13 +55,14 @@ def _estimate_rates(pairs: DataFrame, members: DataFrame, tastes: int) -> DataFr
 
 
 def _assign_tastes(pairs: DataFrame, rates: DataFrame, tastes: int) -> DataFrame:
-    """Each ``user_id`` with the ``taste`` under which their purchases are most likely."""
+    """Each ``user_id``, its number of movies ``bought`` and the ``taste`` that fits them best."""
     logarithms = rates.selectExpr("movie_id", "transform(rates, rate -> ln(rate)) AS odds")
+    odds = F.expr(_per_taste("sum(odds[{taste}])", tastes)).alias("odds")
     return (
         spread_join(pairs, logarithms, "movie_id")
         .groupBy("user_id")
-        .agg(F.expr(_per_taste("sum(odds[{taste}])", tastes)).alias("odds"))
-        .selectExpr("user_id", "int(array_position(odds, array_max(odds))) - 1 AS taste")
+        .agg(F.count("*").alias("bought"), odds)
+        .selectExpr("user_id", "bought", "int(array_position(odds, array_max(odds))) - 1 AS taste")
     )
 
 
@@ -81,52 +83,74 @@ def learn_tastes(pairs: DataFrame, tastes: int, passes: int) -> tuple[DataFrame,
     return members, rates
 
 
-def _unseen_within(
-    ranking: DataFrame, members: DataFrame, pairs: DataFrame, places: int, page_size: int
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("movie_id")]
+
+
+def _from_shortlists(
+    members: DataFrame, scores: DataFrame, pairs: DataFrame, places: int, shortlist: int
 ) -> DataFrame:
-    """Each member's first ``places`` movies in the ``ranking`` of their taste that are new to them."""
-    ranking = materialize(ranking.withColumn("page", F.expr(f"(place - 1) div {page_size}")))
-    pages = ranking.groupBy("taste", "page").agg(
-        F.sort_array(F.collect_list("place")).alias("ranks")
+    """Recommendations for members who have bought fewer movies than a shortlist holds."""
+    shortlists = (
+        top_per_group(scores, ["taste"], _best_first(), shortlist)
+        .groupBy("taste")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", "score"))).alias("best"))
+        .selectExpr("taste", "best.movie_id AS movies", "best.score AS scores")
     )
-    bought = spread_join(pairs, members, "user_id")
     seen = (
-        spread_join(bought, ranking, ["taste", "movie_id"])
-        .groupBy("user_id", "page")
-        .agg(F.collect_list("place").alias("seen"))
+        spread_join(pairs, members, "user_id")
+        .groupBy("user_id", "taste")
+        .agg(F.collect_list("movie_id").alias("seen"))
+    )
+    unseen = f"array_except(slice(movies, 1, array_size(seen) + {places}), seen)"
+    # There is one shortlist per taste, whatever the size of the data.
+    return (
+        seen.join(F.broadcast(shortlists), "taste")
+        .selectExpr("*", f"posexplode(slice({unseen}, 1, {places})) AS (at, movie_id)")
+        .selectExpr(
+            "user_id",
+            "at + 1 AS place",
+            "movie_id",
+            "element_at(scores, int(array_position(movies, movie_id))) AS score",
+        )
     )
-    unseen = f"slice(array_except(ranks, coalesce(seen, array())), 1, {places})"
-    candidates = (
-        spread_join(members, pages, "taste")
-        .join(seen, ["user_id", "page"], "left")
-        .selectExpr("user_id", "taste", f"explode({unseen}) AS rank")
+
+
+def _from_full_rankings(
+    members: DataFrame, scores: DataFrame, pairs: DataFrame, places: int, shortlist: int
+) -> DataFrame:
+    """Recommendations for any members, with their purchases and candidates as rows, not lists."""
+    their_scores = spread_join(scores, members.select("taste").distinct(), "taste", "left_semi")
+    ranking = with_places(their_scores, ["taste"], _best_first()).withColumnRenamed("place", "rank")
+    depth = f"bought + {places}"
+    ranks = (
+        members.selectExpr("*", f"explode(sequence(1L, {depth}, {shortlist}L)) AS start")
+        .repartition("user_id", "start")
+        .selectExpr(
+            "user_id",
+            "taste",
+            f"explode(sequence(start, least(start + {shortlist - 1}, {depth}))) AS rank",
+        )
     )
-    best = top_per_group(candidates, ["user_id"], ["rank"], places)
-    named = spread_join(best, ranking.withColumnRenamed("place", "rank"), ["taste", "rank"])
-    return named.select(*_RECOMMENDATION)
+    seen = spread_join(pairs, members, "user_id", "left_semi")
+    unseen = ranks.join(ranking, ["taste", "rank"]).join(seen, ["user_id", "movie_id"], "left_anti")
+    return top_per_group(unseen, ["user_id"], ["rank"], places).select(*_RECOMMENDATION)
 
 
 def best_unseen(
-    members: DataFrame, rates: DataFrame, pairs: DataFrame, places: int, page_size: int = PAGE_SIZE
+    members: DataFrame, rates: DataFrame, pairs: DataFrame, places: int, shortlist: int = SHORTLIST
 ) -> DataFrame:
     """For each member, the ``places`` movies with the highest rates that they have not bought.
 
-    Members who have seen too much of the top of their ranking get a deeper look, until they are
-    served or the whole catalogue has been considered.
+    Those are among the first ``bought + places`` of their taste's ranking, so the work follows the
+    number of purchases. The size of the ``shortlist`` has no effect on the result.
     """
-    movies = rates.count()
     scores = rates.select("movie_id", F.posexplode("rates").alias("taste", "score"))
-    finished = []
-    depth = page_size
-    while True:
-        ranking = top_per_group(scores, ["taste"], [F.desc("score"), "movie_id"], depth)
-        found = materialize(_unseen_within(ranking, members, pairs, places, page_size))
-        served = found.where(F.col("place") == places).select("user_id")
-        members = members.join(served, "user_id", "left_anti")
-        if depth >= movies or members.isEmpty():
-            return stack([*finished, found])
-        finished.append(found.join(served, "user_id", "left_semi"))
-        depth *= 10
+    heavy = F.col("bought") + places > shortlist
+    parts = [_from_shortlists(members.where(~heavy), scores, pairs, places, shortlist)]
+    if not members.where(heavy).isEmpty():
+        parts.append(_from_full_rankings(members.where(heavy), scores, pairs, places, shortlist))
+    return stack(parts)
 
 
 def recommend_movies(

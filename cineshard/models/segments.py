@@ -69,7 +69,8 @@ def segment_users_by_genre(
     the mean profile of each segment, where a null genre stands for all the very rare ones.
     """
     tables = Tables.open(spark, data)
-    counts = item_counts(tables.counts("queries", "genres", "mentions"), "genres", "mentions", "genre")
+    asked = tables.stored("queries").value_counts("genres", "mentions")
+    counts = item_counts(asked, "genres", "mentions", "genre")
     common = counts.orderBy(F.desc("mentions"), "genre").take(_OWN_DIMENSIONS)
     genres = [genre for genre, _ in common]
     profiles = materialize(_profiles(tables, genres))

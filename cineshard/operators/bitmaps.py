@@ -1,4 +1,4 @@
-"""The per-tile step of :mod:`cineshard.operators.matching`: 64 offers to a machine word."""
+"""The per-tile step of :mod:`cineshard.operators.matching`: 64 postings to a machine word."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,94 +6,83 @@ import pyarrow.compute as pc
 
 from cineshard.session import ship_by_value
 
-# A term's remainder by this number is its field.
-FIELD_SLOTS = 16
-
-# Words of bitmap to work on at a time, so that they stay in the processor's cache.
+# Postings to index at a time, and words to work on at a time so that they stay in the CPU's cache.
+_BLOCK_POSTINGS = 16_384
 _WORKING_WORDS = 1 << 16
 
 ship_by_value(__name__)
 
 
-def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the value of every element of a list column."""
-    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    return rows, pc.list_flatten(lists).to_numpy()
-
-
-class _OfferBitmaps:
-    """Which offers of a tile have each of some terms, or reach each of some floors.
-
-    An offer takes one position per binary digit 1 of its weight, and the positions within a word
-    all stand for the same digit. A weighted count is then a bit count per word times that digit.
-    """
-
-    def __init__(self, postings: pa.Table, terms: np.ndarray, floors: np.ndarray):
-        weights = postings["weight"].to_numpy()
-        powers = 1 << np.arange(int(weights.max()).bit_length())
-        digit, source = np.nonzero(weights & powers[:, None])
-        per_digit = np.bincount(digit, minlength=len(powers))
-        words = -(-per_digit // 64)
-        padding = 64 * words - per_digit
-        position = np.arange(len(source)) + (np.cumsum(padding) - padding)[digit]
-        self.word_weights = np.repeat(powers, words)
-
-        postings = postings.take(source)
-        rows, earlier = _flatten(postings["earlier"])
-        # An offer's anchor is filed under its complement, apart from the same term elsewhere.
-        held = np.concatenate([earlier, ~postings["anchor"].to_numpy()])
-        at = np.concatenate([position[rows], position])
-        self._terms = np.intersect1d(terms, held)
-        self._by_term = np.zeros((len(self._terms) + 1, words.sum()), np.uint64)
-        bits = np.uint64(1) << (at % 64).astype(np.uint64)
-        np.bitwise_or.at(self._by_term, (self._rows_of(held), at // 64), bits)
-        self._by_term[-1] = 0
-
-        levels = np.zeros(64 * words.sum(), np.int64)
-        levels[position] = postings["level"].to_numpy()
-        self._floors = np.unique(floors)
-        packed = [np.packbits(levels >= floor, bitorder="little") for floor in self._floors]
-        self._by_floor = np.stack(packed).view("<u8")
-
-    def _rows_of(self, terms: np.ndarray) -> np.ndarray:
-        """Each term's row of the bitmaps; the last, empty row for a term that has none."""
-        if not len(self._terms):
-            return np.zeros(len(terms), np.intp)
-        rows = np.searchsorted(self._terms, terms) % len(self._terms)
-        return np.where(self._terms[rows] == terms, rows, len(self._terms))
-
-    def having(self, terms: np.ndarray) -> np.ndarray:
-        return self._by_term[self._rows_of(terms)]
-
-    def reaching(self, floors: np.ndarray) -> np.ndarray:
-        return self._by_floor[np.searchsorted(self._floors, floors)]
-
-
-def _count(probes: pa.Table, offers: _OfferBitmaps) -> np.ndarray:
-    """For each probe, the weight of the offers that satisfy it from exactly its anchor on."""
-    anchors = probes["anchor"].to_numpy()
-    matching = offers.having(~anchors) & offers.reaching(probes["floor"].to_numpy())
-    rows, earlier = _flatten(probes["earlier"])
-    fields = earlier % FIELD_SLOTS
-    for field in np.flatnonzero(np.bincount(fields)):
-        terms = earlier[fields == field]
-        asking, start, size = np.unique(rows[fields == field], return_index=True, return_counts=True)
-        sharing = offers.having(terms[start])
-        for nth in range(1, size.max()):
-            sharing[size > nth] |= offers.having(terms[start[size > nth] + nth])
-        # An offer that shares an earlier term of the anchor's field is not completed by the anchor.
-        sharing[anchors[asking] % FIELD_SLOTS == field] ^= ~np.uint64(0)
-        matching[asking] &= sharing
-    return np.bitwise_count(matching) @ offers.word_weights
+def _bitmaps(flags: np.ndarray) -> np.ndarray:
+    """Rows of flags, one per posting, packed into words."""
+    padded = np.pad(flags, [(0, 0), (0, -flags.shape[1] % 64)])
+    return np.packbits(padded, axis=1, bitorder="little").view("<u8")
+
+
+def _items(column: pa.ChunkedArray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """All items of a column of lists or of single values, and the number that each row has."""
+    if not pa.types.is_nested(column.type):
+        return column, np.ones(len(column), np.int64)
+    return pc.list_flatten(column), pc.list_value_length(column).to_numpy()
+
+
+class _SharedItems:
+    """Which postings share an item with which probes, in one column."""
+
+    def __init__(self, of_probes: pa.ChunkedArray, of_postings: pa.ChunkedArray):
+        asked, self.sizes = _items(of_probes)
+        held, held_sizes = _items(of_postings)
+        # Items that only one side has get the code after the last, whose bitmap stays empty.
+        common = pc.unique(asked.filter(pc.is_in(asked, held)))
+        self._codes, held_codes = (
+            pc.index_in(items, common).fill_null(len(common)).to_numpy() for items in (asked, held)
+        )
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._holders = np.zeros((len(common) + 1, -(-len(of_postings) // 64)), np.uint64)
+        words, bits = np.divmod(np.repeat(np.arange(len(of_postings)), held_sizes), 64)
+        np.bitwise_or.at(self._holders, (held_codes, words), np.uint64(1) << bits.astype(np.uint64))
+        self._holders[-1] = 0
+
+    def of(self, probes: np.ndarray) -> np.ndarray:
+        """A bitmap of the postings for each of some probes that have items."""
+        starts, sizes = self._starts[probes], self.sizes[probes]
+        sharing = self._holders[self._codes[starts]]
+        for nth in range(1, sizes.max(initial=0)):
+            longer = sizes > nth
+            sharing[longer] |= self._holders[self._codes[starts[longer] + nth]]
+        return sharing
+
+
+def _count_block(probes: pa.Table, postings: pa.Table) -> np.ndarray:
+    anchor, smaller, *later = (
+        _SharedItems(probes[name], postings[name])
+        for name in ("anchor", "smaller", *(n for n in probes.column_names if "later." in n))
+    )
+    floors, floor_of = np.unique(probes["floor"].to_numpy(), return_inverse=True)
+    reaching = _bitmaps(postings["level"].to_numpy() >= floors[:, None])
+    weights = postings["weight"].to_numpy()
+    digits = 1 << np.arange(int(weights.max()).bit_length())
+    with_digit = _bitmaps(weights & digits[:, None] != 0)
+
+    counts = np.zeros(len(probes), np.int64)
+    step = _WORKING_WORDS // reaching.shape[1]
+    for rows in np.split(np.arange(len(probes)), range(step, len(probes), step)):
+        matching = anchor.of(rows) & reaching[floor_of[rows]]
+        asking = smaller.sizes[rows] > 0
+        matching[asking] &= ~smaller.of(rows[asking])
+        for field in later:
+            asking = field.sizes[rows] > 0
+            matching[asking] &= field.of(rows[asking])
+        for digit, having in zip(digits, with_digit, strict=True):
+            counts[rows] += digit * np.bitwise_count(matching & having).sum(axis=1, dtype=np.int64)
+    return counts
 
 
 def count_tile(probes: pa.Table, postings: pa.Table) -> pa.Table:
     """``search`` and ``matches`` of the probes that some of a tile's postings satisfy."""
     counts = np.zeros(len(probes), np.int64)
-    if len(probes) and len(postings):
-        asked = np.concatenate([_flatten(probes["earlier"])[1], ~probes["anchor"].to_numpy()])
-        offers = _OfferBitmaps(postings, asked, probes["floor"].to_numpy())
-        step = max(_WORKING_WORDS // len(offers.word_weights), 256)
-        for start in range(0, len(probes), step):
-            counts[start : start + step] = _count(probes.slice(start, step), offers)
+    if len(probes):
+        for start in range(0, len(postings), _BLOCK_POSTINGS):
+            block = postings.slice(start, _BLOCK_POSTINGS)
+            counts += _count_block(probes.flatten(), block.flatten())
     return pa.table({"search": probes["search"], "matches": counts}).filter(counts > 0)

@@ -6,11 +6,14 @@ once per shared group, so every pair that shares several groups gets a two-membe
 weight which cancels the excess. Only those pairs are ever written down.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.operators.skew import HotKeys, find_hot_keys, spread_join
+from cineshard.operators.skew import repeated_join, spread_join
 from cineshard.operators.totals import add_up, collapse, stack
+from cineshard.session import concurrently
 from cineshard.sources.workspace import Snapshots, materialize
 
 # Conjugate gradients gain a digit in at most four passes at damping 0.85, so this is never near.
@@ -26,103 +29,117 @@ def co_membership_pagerank(
     score(a) = 1 - damping + damping * sum(score(b) / degree(b)) over the neighbours b of a, each
     to within ``tolerance`` of its true value, relatively.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     memberships = materialize(memberships.select("group", "member"))
-    links = materialize(_weighted_groups(materialize(_with_sizes(memberships))))
-    return _solve(links, damping, tolerance)
-
-
-def _with_sizes(memberships: DataFrame) -> DataFrame:
-    """Memberships with both ends as ``(size, id)``, where size is an end's number of rows."""
-    sized = memberships
-    for end in ("group", "member"):
-        sizes = collapse(memberships.select(end), f"{end}_size")
-        sized = spread_join(sized, sizes, end, hot_in=memberships)
-    return sized.where("group_size > 1").selectExpr(
-        "struct(group_size AS size, `group` AS id) AS `group`",
-        "struct(member_size AS size, member AS id) AS member",
+    members = collapse(memberships.select("member"), "member_size")
+    numbered = [
+        _different_groups(memberships).withColumn("group_id", F.monotonically_increasing_id()),
+        members.withColumn("member_id", F.monotonically_increasing_id()),
+    ]
+    groups, members = concurrently(memberships.sparkSession, materialize, numbered)
+    sized = spread_join(memberships, groups, "group")
+    sized = spread_join(sized, members, "member", hot_in=memberships).drop("group", "member")
+    links = materialize(_weighted_groups(materialize(sized)))
+    scores = _scores(links, damping, tolerance)
+    return scores.join(members, "member_id").select("member", "degree", "score")
+
+
+def _different_groups(memberships: DataFrame) -> DataFrame:
+    """The groups that make links, with ``group_size``. Of those with equal members, one stays."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("low", "high")]
+    return (
+        memberships.groupBy("group")
+        .agg(F.count("*").alias("group_size"), *digest)
+        .where("group_size > 1")
+        .groupBy("group_size", "low", "high")
+        .agg(F.min("group").alias("group"))
+        .select("group", "group_size")
     )
 
 
-def _paths_from_larger_end(sized: DataFrame, ends: str, middle: str, leads: str) -> DataFrame:
+def _paths_from_larger_end(sized: DataFrame, ends: str, middle: str, leads: Column) -> DataFrame:
     """Paths ``first`` - ``middle`` - ``second`` on which ``first`` is the largest of the three."""
-    firsts = sized.where(leads).select(middle, F.col(ends).alias("first"))
-    seconds = sized.select(middle, F.col(ends).alias("second"))
-    return spread_join(seconds, firsts, middle).where("second < first")
+    columns = [f"{middle}_id", f"{ends}_id", f"{ends}_size"]
+    firsts = sized.where(leads).select(*columns).toDF("middle", "first", "first_size")
+    seconds = sized.select(*columns).toDF("middle", "second", "second_size")
+    smaller = "second_size < first_size OR second_size = first_size AND second < first"
+    return spread_join(seconds, firsts, "middle").where(smaller).select("first", "middle", "second")
 
 
 def _repeated_pairs(sized: DataFrame) -> DataFrame:
-    """The members ``first`` and ``second`` that have more than one group ``shared``.
+    """The members ``a`` and ``b`` that have more than one group ``shared``.
 
     Two members and two groups that they share form a cycle of four. Each cycle is found once, from
     its largest corner (Chiba and Nishizeki, 1985). A membership then costs the smaller of its two
     sizes, so neither a huge group nor a member of very many groups is ever squared.
     """
-    from_member = _paths_from_larger_end(sized, "member", "group", "member.size > group.size")
-    led_by_member = collapse(from_member.select("first", "second"), "paths").selectExpr(
-        "first", "second", "paths * (paths - 1) div 2 AS cycles"
-    )
-    from_group = _paths_from_larger_end(sized, "group", "member", "group.size >= member.size")
-    in_both = from_group.selectExpr("struct(first.id AS a, second.id AS b) AS groups", "member")
-    led_by_group = (
-        spread_join(in_both.toDF("groups", "first"), in_both.toDF("groups", "second"), "groups")
-        .where("second < first")
-        .selectExpr("first", "second", "1 AS cycles")
+    member_leads = F.col("member_size") > F.col("group_size")
+    from_member = _paths_from_larger_end(sized, "member", "group", member_leads)
+    led_by_member = (
+        collapse(from_member.drop("middle"), "paths")
+        .where("paths > 1")
+        .selectExpr(
+            "least(first, second) AS a",
+            "greatest(first, second) AS b",
+            "paths * (paths - 1) div 2 AS cycles",
+        )
     )
-    cycles = add_up([led_by_member.where("cycles > 0"), led_by_group], ["first", "second"])
+    in_both = materialize(_paths_from_larger_end(sized, "group", "member", ~member_leads))
+    one, other = (in_both.withColumnRenamed("middle", name) for name in ("a", "b"))
+    led_by_group = spread_join(one, other, ["first", "second"]).where("a < b")
+    cycles = add_up([led_by_member, led_by_group.selectExpr("a", "b", "1 AS cycles")], ["a", "b"])
     # A pair with s shared groups lies on s * (s - 1) / 2 cycles.
-    return cycles.selectExpr(
-        "first.id AS first", "second.id AS second", "round((1 + sqrt(1 + 8D * cycles)) / 2) AS shared"
-    )
+    return cycles.selectExpr("a", "b", "round((1 + sqrt(1 + 8D * cycles)) / 2) AS shared")
 
 
 def _weighted_groups(sized: DataFrame) -> DataFrame:
-    """``group``, ``member``, and the ``weight`` and ``size`` of real and cancelling groups."""
-    real = sized.selectExpr(
-        "struct(group.id AS id, NULL::bigint AS pair) AS `group`",
-        "member.id AS member",
-        "1D AS weight",
-        "group.size",
-    )
-    numbered = _repeated_pairs(sized).withColumn("pair", F.monotonically_increasing_id())
+    """The memberships of real groups and of cancelling ones, which have negative ids."""
+    real = sized.selectExpr("group_id", "member_id", "group_size", "1D AS weight")
+    numbered = _repeated_pairs(sized).withColumn("group_id", -1 - F.monotonically_increasing_id())
     cancelling = numbered.selectExpr(
-        "struct(NULL AS id, pair) AS `group`",
-        "explode(array(first, second)) AS member",
-        "1 - shared AS weight",
-        "2 AS size",
+        "group_id", "explode(array(a, b)) AS member_id", "2 AS group_size", "1 - shared AS weight"
     )
     return stack([real, cancelling])
 
 
-def _from_neighbours(links: DataFrame, values: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """Rows of ``member`` and ``around`` that add up to the ``direction`` of its neighbours."""
-    carried = spread_join(links, values, "member", hot_in=hot["member"])
-    totals = carried.groupBy("group").agg(F.sum("direction").alias("total"))
-    return spread_join(links, totals, "group", hot_in=hot["group"]).selectExpr(
-        "member", "weight * total AS around"
+def _scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve (D - damping * A) x = 1 - damping for x = score / degree.
+
+    The inverse of that matrix has no negative entry, so residuals that are all within
+    ``tolerance`` of the right-hand side put every score within ``tolerance`` too.
+    """
+    start = links.groupBy("member_id").agg(
+        F.expr("sum(weight * (group_size - 1)) AS degree"),
+        F.sum("weight").alias("own_weight"),
+        F.lit(1.0 - damping).alias("residual"),
     )
+    with repeated_join(links, "member_id") as by_member, repeated_join(links, "group_id") as by_group:
 
+        def multiply(state: DataFrame) -> DataFrame:
+            carried = by_member(state.select("member_id", "direction"))
+            totals = carried.groupBy("group_id").agg(F.sum("direction").alias("total"))
+            around = by_group(totals).selectExpr("member_id", "weight * total AS around")
+            neighbours = F.expr("around - own_weight * direction")
+            image = F.expr("degree * direction") - damping * neighbours
+            return add_up([state, around], ["member_id"]).withColumn("image", image).drop("around")
 
-def _solve(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Solve (D - damping * A) x = 1 - damping for x = score / degree by conjugate gradients.
+        solved = _conjugate_gradients(start, multiply, tolerance * (1 - damping))
+    return solved.selectExpr("member_id", "degree::bigint AS degree", "x * degree AS score")
 
-    The system is symmetric because links have no direction, and this takes a fraction of the
-    passes that power iteration needs. Its inverse has no negative entry, so residuals that are
-    all within ``tolerance`` of the right-hand side put every score within ``tolerance`` too.
+
+def _conjugate_gradients(
+    start: DataFrame, multiply: Callable[[DataFrame], DataFrame], largest_residual: float
+) -> DataFrame:
+    """Add the ``x`` that solves a symmetric system, in a fraction of power iteration's passes.
+
+    ``start`` has the matrix's diagonal in ``degree`` and the right-hand side in ``residual``.
+    ``multiply`` adds ``image``, the matrix times the column ``direction``.
     """
-    hot = {end: find_hot_keys(links, end) for end in ("group", "member")}
-    state = (
-        links.groupBy("member")
-        .agg(F.expr("sum(weight * (size - 1)) AS degree"), F.sum("weight").alias("own_weight"))
-        .withColumns({"x": F.lit(0.0), "residual": F.lit(1 - damping)})
-        .withColumn("direction", F.expr("residual / degree"))
-    )
     states = Snapshots()
+    state = start.withColumns({"x": F.lit(0.0), "direction": F.expr("residual / degree")})
     for _ in range(_MAX_PASSES):
-        around = _from_neighbours(links, state.select("member", "direction"), hot)
-        image = f"degree * direction - {damping!r}D * (around - own_weight * direction)"
-        state = states.advance(
-            add_up([state, around], ["member"]).withColumn("image", F.expr(image)).drop("around")
-        )
+        state = states.advance(multiply(state))
         worst, norm, curvature, overlap, image_norm = state.selectExpr(
             "coalesce(max(abs(residual)), 0)",
             "sum(residual * residual / degree)",
@@ -130,18 +147,17 @@ def _solve(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
             "sum(residual * image / degree)",
             "sum(image * image / degree)",
         ).first()
-        if worst <= tolerance * (1 - damping):
-            return state.selectExpr("member", "degree::bigint AS degree", "x * degree AS score")
+        if worst <= largest_residual:
+            return state
         step = norm / curvature
         # The next residual's norm follows from these sums, which saves a pass to measure it.
         carry_over = max(1 - (2 * step * overlap - step * step * image_norm) / norm, 0.0)
-        residual = f"(residual - {step!r}D * image)"
-        state = state.selectExpr(
-            "member",
-            "degree",
-            "own_weight",
-            f"x + {step!r}D * direction AS x",
-            f"{residual} AS residual",
-            f"{residual} / degree + {carry_over!r}D * direction AS direction",
-        )
-    raise ArithmeticError(f"PageRank did not converge in {_MAX_PASSES} passes")
+        residual = F.col("residual") - step * F.col("image")
+        state = state.withColumns(
+            {
+                "x": F.col("x") + step * F.col("direction"),
+                "residual": residual,
+                "direction": residual / F.col("degree") + carry_over * F.col("direction"),
+            }
+        ).drop("image")
+    raise ArithmeticError(f"no convergence in {_MAX_PASSES} passes")

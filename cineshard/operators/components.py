@@ -1,68 +1,75 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, with the smallest hash. That removes
-a constant share of the nodes whatever the shape of the graph, so even a long chain takes only a
-logarithmic number of passes, and the edges never grow. Hubs are absorbed by partial aggregation
-and by spreading their joins.
+In each pass every node merges into the node with the smallest hash that it is known to be connected
+to. Even if that is only its neighbours, a constant share of the nodes goes, so a chain of any length
+takes a logarithmic number of passes and the edges never grow. Here each task first connects its own
+edges, like a combiner, after which two or three passes are usually enough.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.operators.skew import spread_join
 from cineshard.session import ship_by_value
 from cineshard.sources.workspace import Snapshots, materialize
 
-# Once contraction has left no more edges than this, one task finishes them sooner than more passes.
-REMAINDER_EDGES = 100_000
+_ENDS = ("source", "target")
+
+# Arrow batches that a task connects at a time: a million edges at Spark's default batch size.
+_BATCHES_AT_A_TIME = 100
 
 ship_by_value(__name__)
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the component's ``size``.
 
     ``edges`` has the undirected columns ``source`` and ``target``, of any one orderable type and
     never null. An edge from a node to itself only says that the node exists.
     """
+    node_type = dict(edges.dtypes)["source"]
+
+    def typed(name: str) -> Column:
+        return F.get(F.from_json(name, f"array<{node_type}>"), 0).alias(name)
+
+    as_text = edges.select(*(F.to_json(F.array(end)).alias(end) for end in _ENDS))
+    roots = _roots(as_text.distinct()).select(typed("node"), "into")
+    components = roots.groupBy("into").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return spread_join(roots, components, "into").drop("into")
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` and the one that its whole component has merged ``into``."""
     graphs = Snapshots()
-    edges = graphs.advance(edges.select("source", "target").distinct())
+    edges = graphs.advance(edges)
     merges = []
-    while True:
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = graphs.advance(_contracted(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= remainder_edges:
-            break
-    if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_merge_remainder, merges[-1].schema))
-
     roots = merges.pop()
     while merges:
-        roots = materialize(_followed_by(merges.pop(), roots))
-    components = roots.groupBy("into").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return spread_join(roots, components, "into").drop("into")
+        both = spread_join(merges.pop(), roots.toDF("into", "root"), "into", "left")
+        roots = materialize(both.select("node", F.coalesce("root", "into").alias("into")))
+    return roots
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` and the node it merges ``into``."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns]
-    return (
-        edges.select(F.least(*ends).alias("lowest"), F.explode(F.array("source", "target")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("into"))
-    )
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    proposals = hashed.mapInArrow(_connect_locally, "node string, into string, hash bigint")
+    return proposals.groupBy("node").agg(F.min_by("into", "hash").alias("into"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges between different nodes that are left after a merge."""
     moved = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         moved = spread_join(moved, merge.toDF(end, f"new_{end}"), end, hot_in=edges)
     return (
         moved.where("new_source != new_target")
@@ -73,32 +80,29 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
-    """Where each node of ``merge`` ends up after the ``later`` merges too."""
-    both = spread_join(merge, later.toDF("into", "finally"), "into", "left")
-    return both.select("node", F.coalesce("finally", "into").alias("into"))
-
-
-def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the last edges: each node and the root of its tree."""
-    edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks)
-    first_seen: dict[str, int] = {}
-    numbers = [first_seen.setdefault(repr(node), at) for at, node in enumerate(ends.to_pylist())]
-    parent = list(range(len(ends)))
-
-    def root(number: int) -> int:
-        while parent[number] != number:
-            parent[number] = parent[parent[number]]
-            number = parent[number]
-        return number
-
-    for source, target in zip(numbers[: len(edges)], numbers[len(edges) :], strict=True):
-        parent[root(source)] = root(target)
-    nodes = list(first_seen.values())
-    # The root that a tree ends up with depends on the order of the edges; its name must not.
-    names: dict[int, int] = {}
-    for _, number in sorted(first_seen.items()):
-        names.setdefault(root(number), number)
-    roots = [names[root(number)] for number in nodes]
-    yield pa.record_batch([ends.take(nodes), ends.take(roots)], names=["node", "into"])
+def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of some edges, with the node of smallest hash that those edges connect it to."""
+    while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
+        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
+        encoded = ends.dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        hashes = np.empty(len(encoded.dictionary), np.int64)
+        hashes[codes] = np.concatenate([batch[f"{end}_hash"] for end in _ENDS for batch in chunk])
+        by_hash = np.argsort(hashes)
+        sources, targets = np.argsort(by_hash)[codes].reshape(2, -1)
+        into = by_hash[_lowest_connected(sources, targets, len(hashes))]
+        nodes = encoded.dictionary
+        yield pa.record_batch(
+            {"node": nodes.take(by_hash), "into": nodes.take(into), "hash": hashes[into]}
+        )
+
+
+def _lowest_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the lowest node of its component."""
+    lowest = np.arange(nodes)
+    while (lowest[sources] != lowest[targets]).any():
+        left, right = lowest[sources], lowest[targets]
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest

@@ -1,10 +1,12 @@
-"""Frequent sets of items per group, grown one item at a time.
+"""Frequent sets of items per group, grown a few items at a time.
 
 MLlib's FP-growth takes neither weights nor groups. Here equal baskets are one weighted row, all
 groups are mined in the same passes, and the threshold is compared in whole numbers.
 """
 
 from fractions import Fraction
+from itertools import accumulate, takewhile
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,60 +16,77 @@ from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import add_up, stack
 from cineshard.sources.workspace import materialize
 
+# A pass adds as many items as it can without making more rows than this out of one.
+EXTENSIONS_PER_ROW = 128
+
 
 def frequent_itemsets(
-    baskets: DataFrame, group: str, items: str, weight: str, min_share: Fraction
+    baskets: DataFrame,
+    group: str,
+    items: str,
+    weight: str,
+    min_share: Fraction,
+    extensions_per_row: int = EXTENSIONS_PER_ROW,
 ) -> DataFrame:
     """``group``, sorted ``items`` and ``weight`` of each set in ``min_share`` of a group's baskets.
 
     A pass holds rows of a ``prefix`` and the ``rest`` of a basket that could extend it. Only
-    frequent prefixes are extended, so a long basket costs as much as the frequent sets in it and
-    not as much as all its subsets. Groups must not be null.
+    frequent prefixes are extended, so a long basket costs about as much as the frequent sets in it
+    and not as much as all its subsets. Groups and items must not be null.
     """
     named = baskets.select(
         F.col(group).alias("group"),
         F.array_distinct(items).alias("items"),
         F.col(weight).alias("weight"),
     )
-    rows = _frequent_items_only(materialize(named), min_share)
-    found = []
-    while True:
-        rows = materialize(_extended(rows))
-        supports = add_up([rows.drop("rest")], ["group", "needed", "prefix"])
-        frequent = supports.where("weight >= needed")
-        found.append(frequent)
-        growing = rows.where("array_size(rest) > 0")
-        if growing.isEmpty():
-            return stack(found).select("group", "prefix", "weight").toDF(group, items, weight)
-        rows = spread_join(growing, frequent.select("group", "prefix"), ["group", "prefix"])
+    rows = materialize(_frequent_items_only(materialize(named), min_share))
+    found = [rows.select("group", "prefix", "weight").limit(0)]
+    while longest := rows.agg(F.max(F.array_size("rest"))).first()[0]:
+        extended = materialize(_extended(rows, _items_per_pass(longest, extensions_per_row)))
+        supports = add_up([extended.drop("rest")], ["group", "needed", "prefix"])
+        found.append(supports.where("weight >= needed").drop("needed"))
+        growing = extended.where("array_size(rest) > 0")
+        rows = spread_join(growing, found[-1].drop("weight"), ["group", "prefix"])
+    return stack(found).toDF(group, items, weight)
 
 
 def _frequent_items_only(baskets: DataFrame, min_share: Fraction) -> DataFrame:
     """The baskets as empty prefixes, without rare items, and the weight a set has ``needed``."""
     rounded_up = f"(sum(weight) * {min_share.numerator} - 1) div {min_share.denominator} + 1"
     needed = baskets.groupBy("group").agg(F.expr(rounded_up).alias("needed"))
+    counts = item_counts(baskets, "items", "weight", "item", by=["group"])
     # A group has no more frequent items than its mean basket size divided by the share.
     frequent = (
-        item_counts(baskets, "items", "weight", "item", by=["group"])
-        .join(needed, "group")
+        spread_join(counts, needed, "group", hot_in=baskets)
         .where("weight >= needed")
         .groupBy("group", "needed")
         .agg(F.sort_array(F.collect_list("item")).alias("frequent"))
     )
-    trimmed = spread_join(baskets, frequent, "group").selectExpr(
+    trimmed = spread_join(baskets, materialize(frequent), "group").selectExpr(
         "group", "needed", "array_intersect(frequent, items) AS rest", "weight"
     )
     collapsed = add_up([trimmed], ["group", "needed", "rest"])
     return collapsed.withColumn("prefix", F.slice("rest", 1, 0))
 
 
-def _extended(rows: DataFrame) -> DataFrame:
-    """Each prefix with each item of its rest appended; the items after that one remain."""
-    longer = rows.select("*", F.posexplode("rest").alias("at", "item")).selectExpr(
-        "group",
-        "needed",
-        "array_append(prefix, item) AS prefix",
-        "slice(rest, at + 2, array_size(rest)) AS rest",
-        "weight",
-    )
-    return add_up([longer], ["group", "needed", "prefix", "rest"])
+def _items_per_pass(longest_rest: int, extensions_per_row: int) -> int:
+    extensions = accumulate(comb(longest_rest, size) for size in range(1, longest_rest + 1))
+    return len(list(takewhile(lambda count: count <= extensions_per_row, extensions))) or 1
+
+
+def _extended(rows: DataFrame, most_items: int) -> DataFrame:
+    """Each prefix with every choice of one to ``most_items`` items of its rest appended.
+
+    Only the longest choices keep a rest: the items after the last one chosen.
+    """
+    for chosen in range(most_items):
+        # A null after the rest is the option to stop here.
+        options = F.expr("array_append(rest, NULL)" if chosen else "rest")
+        rows = rows.select("*", F.posexplode(options).alias("at", "item")).selectExpr(
+            "group",
+            "needed",
+            "if(item IS NULL, prefix, array_append(prefix, item)) AS prefix",
+            "slice(rest, at + 2, array_size(rest)) AS rest",
+            "weight",
+        )
+    return add_up([rows], ["group", "needed", "prefix", "rest"])

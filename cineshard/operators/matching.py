@@ -3,14 +3,13 @@
 An offer satisfies a search if they share an item in every field where the search has items, and
 its level is at least the search's floor. The count is exact.
 
-Every field's items become *terms*, numbered from the most to the least offered. Walk a search's
-terms in that order: an offer that satisfies it does so from one particular term on, its *anchor*.
-So the search's count is a sum over anchors, and under an anchor only the terms before it matter,
-on both sides. That is what keeps the work in bounds. A rare anchor has few offers. A popular one
-has few terms before it, so its offers collapse into a small number of weighted rows.
-
-Anchors are hashed into shards, a shard that is large on either side is cut into tiles, and each
-tile is counted on bitmaps by :mod:`cineshard.operators.bitmaps`.
+It is an inverted index. A search is looked up in the most selective field that it uses, once for
+each of its items there, its *anchors*. An offer is posted under each of its items. A match is
+counted under the smallest item that the two share, so only the smaller items of that field and the
+less selective fields travel along, and offers that agree in those collapse into one weighted row.
+
+Anchors are hashed into shards. A shard that is large on either side, as that of a star or a common
+genre, is cut into tiles, and each tile is counted on bitmaps by :mod:`cineshard.operators.bitmaps`.
 """
 
 from collections.abc import Sequence
@@ -19,65 +18,57 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.operators.bitmaps import FIELD_SLOTS, count_tile
+from cineshard.operators.bitmaps import count_tile
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import add_up
 from cineshard.session import concurrently
 from cineshard.sources.workspace import materialize
 
-# Rows of one tile. They bound a task's memory and have no effect on the result.
-TILE_OFFERS = 16_384
-TILE_SEARCHES = 100_000
+# Rows of one side of a tile. They bound a task's memory and have no effect on the result.
+TILE_ROWS = 50_000
+
+# Every probe pays for all postings of its shard, so shards of rare anchors are kept narrow.
+_POSTINGS_PER_SHARD = 2048
+
+_TILE = ("shard", "column", "row")
 
 
 def count_matches(
-    searches: DataFrame,
-    offers: DataFrame,
-    fields: Sequence[str],
-    tile_offers: int = TILE_OFFERS,
-    tile_searches: int = TILE_SEARCHES,
+    searches: DataFrame, offers: DataFrame, fields: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Each ``search`` that some offers satisfy, with the sum of their weights in ``matches``.
 
-    ``searches`` has a unique key ``search``, an integer ``floor`` and the list columns ``fields``.
-    ``offers`` has an integer ``level``, a ``weight`` above 0 and the same list columns. Nothing is
-    null. ``searches`` is read more than once.
+    ``searches`` has a unique key ``search``, an integer ``floor`` and the list columns ``fields``,
+    which are named from the most to the least selective. ``offers`` has an integer ``level``, a
+    ``weight`` above 0 and the same list columns. Nothing is null.
     """
-    if len(fields) >= FIELD_SLOTS:
-        raise ValueError(f"searches can have at most {FIELD_SLOTS - 1} fields")
-    spark = searches.sparkSession
-    offers = materialize(offers.withColumn("offer", F.monotonically_increasing_id()))
-    terms = materialize(_numbered_terms(offers, fields))
-    postings, probes = concurrently(
-        spark, materialize, [_postings(offers, terms, fields), _probes(searches, terms, fields)]
-    )
-    # Shards are mostly much narrower than a tile, as every probe pays for the full width.
-    shards = ceil(8 * postings.count() / tile_offers) or 1
+    indexed = [_postings(offers, fields), _probes(searches, fields)]
+    postings, probes = concurrently(searches.sparkSession, materialize, indexed)
+    shards = ceil(postings.count() / _POSTINGS_PER_SHARD) or 1
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
     postings, probes = postings.withColumn("shard", shard), probes.withColumn("shard", shard)
+
     sizes = [postings.selectExpr("shard", "1 AS offers"), probes.selectExpr("shard", "1 AS probes")]
     grid = materialize(
         add_up(sizes, ["shard"])
         .where("offers > 0 AND probes > 0")
-        .selectExpr(
+        .select(
             "shard",
-            f"ceil(offers / {tile_offers}) AS columns",
-            f"ceil(probes / {tile_searches}) AS rows",
+            F.ceil(F.col("offers") / tile_rows).alias("columns"),
+            F.ceil(F.col("probes") / tile_rows).alias("rows"),
         )
     )
     postings = spread_join(postings, grid, "shard").withColumns(
-        {"column": _one_of("columns", "anchor", "earlier", "level"), "row": _each_of("rows")}
+        {"column": _one_of("columns", *postings.columns), "row": _each_of("rows")}
     )
     probes = spread_join(probes, grid, "shard").withColumns(
         {"column": _each_of("columns"), "row": _one_of("rows", "search")}
     )
-    tile = ("shard", "column", "row")
-    result = f"search {searches.schema['search'].dataType.simpleString()}, matches bigint"
     counts = (
         probes.drop("columns", "rows")
-        .groupBy(*tile)
-        .cogroup(postings.drop("columns", "rows").groupBy(*tile))
-        .applyInArrow(count_tile, result)
+        .groupBy(*_TILE)
+        .cogroup(postings.drop("columns", "rows").groupBy(*_TILE))
+        .applyInArrow(count_tile, f"search {dict(searches.dtypes)['search']}, matches bigint")
     )
     return add_up([counts], ["search"])
 
@@ -90,47 +81,39 @@ def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
 
 
-def _items(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per ``field`` number and ``item``.
+def _lists(fields: Sequence[str]) -> Column:
+    """A row's lists, and last one that all rows share, where searches without items anchor."""
+    return F.array(*fields, F.array(F.lit("")))
 
-    Field 0 holds one item that every row has, so that a search without items has an anchor too.
-    """
-    lists = F.array(F.array(F.lit("")), *(F.array_distinct(name) for name in fields))
-    return rows.select(*keep, F.posexplode(lists).alias("field", "items")).select(
-        *keep, "field", F.explode("items").alias("item")
-    )
 
+def _anchored(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row for each of the ``items`` of a row's ``field``.
 
-def _numbered_terms(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """A ``term`` number for each field and item, rising with rarity and ending in the field."""
-    counts = _items(offers, [], fields).groupBy("field", "item").count()
-    term = F.monotonically_increasing_id() * FIELD_SLOTS + F.col("field")
-    return counts.orderBy(F.desc("count"), "field", "item").select(
-        "field", "item", term.alias("term")
+    It has the item as ``anchor``, the ``smaller`` items, and the lists of the ``later`` fields.
+    """
+    later = ", ".join(
+        f"if(field < {number}, `{name}`, array()) AS `{name}`" for number, name in enumerate(fields)
     )
-
-
-def _anchored(
-    rows: DataFrame, keep: Sequence[str], terms: DataFrame, fields: Sequence[str]
-) -> DataFrame:
-    """Each row once for each of its terms as ``anchor``, with its ``earlier`` terms."""
-    numbered = spread_join(_items(rows, keep, fields), terms, ["field", "item"])
-    in_order = numbered.groupBy(*keep).agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    return in_order.select("*", F.posexplode("terms").alias("at", "anchor")).selectExpr(
-        *keep, "anchor", "slice(terms, 1, at) AS earlier"
+    return (
+        rows.withColumn("items", F.sort_array(F.array_distinct("items")))
+        .select("*", F.posexplode("items").alias("at", "item"))
+        .selectExpr(
+            *keep,
+            "concat(field, ':', item) AS anchor",
+            "slice(items, 1, at) AS smaller",
+            f"struct({later}) AS later",
+        )
     )
 
 
-def _postings(offers: DataFrame, terms: DataFrame, fields: Sequence[str]) -> DataFrame:
-    anchored = _anchored(offers, ["offer", "level", "weight"], terms, fields)
-    return add_up([anchored.drop("offer")], ["anchor", "earlier", "level"])
+def _postings(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
+    every_field = offers.select("*", F.posexplode(_lists(fields)).alias("field", "items"))
+    anchored = _anchored(every_field, ["level", "weight"], fields)
+    return add_up([anchored], ["anchor", "smaller", "later", "level"])
 
 
-def _probes(searches: DataFrame, terms: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Searches under the anchors by which they have had a term of every field they use."""
-    used = sum((F.array_size(name) > 0).cast("int") for name in fields) + 1
-    anchored = _anchored(searches.withColumn("used", used), ["search", "floor", "used"], terms, fields)
-    covered = f"transform(array_append(earlier, anchor), term -> term % {FIELD_SLOTS})"
-    return anchored.where(
-        f"array_size(earlier) + 1 >= used AND array_size(array_distinct({covered})) = used"
-    ).drop("used")
+def _probes(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    used = [F.when(F.array_size(name) > 0, number) for number, name in enumerate(fields)]
+    first_used = searches.withColumn("field", F.coalesce(*used, F.lit(len(fields))))
+    its_items = F.get(_lists(fields), F.col("field"))
+    return _anchored(first_used.withColumn("items", its_items), ["search", "floor"], fields)

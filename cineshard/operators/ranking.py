@@ -33,11 +33,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, places: int)
     return placed.where(F.col("place") <= places)
 
 
-def with_places(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def with_places(
+    rows: DataFrame, by: Sequence[str], order: Order, group_totals: Sequence[str] = ()
+) -> DataFrame:
     """All rows with their ``place``, from 1, in groups of any size.
 
     The rows are cut into ranges of the sort order and numbered within each range. A range's
-    numbers are then shifted by the rows that its group has in earlier ranges.
+    numbers are then shifted by the rows that its group has in earlier ranges. Each column in
+    ``group_totals`` is replaced by its sum over the group.
     """
     in_ranges = materialize(
         rows.repartitionByRange(*by, *order)
@@ -45,15 +48,20 @@ def with_places(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
         .withColumn("_range", F.struct(*by, F.spark_partition_id().alias("_number")))
         .withColumn("_serial", F.monotonically_increasing_id())
     )
-    so_far = Window.partitionBy(*(F.col("_range")[name] for name in by)).orderBy("_range._number")
-    earlier_rows = F.sum("size").over(so_far) - F.col("size")
-    shifts = (
-        in_ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-        .select("_range", (earlier_rows - F.col("first") + 1).alias("_shift"))
+    ranges = in_ranges.groupBy("_range").agg(
+        F.count("*").alias("_size"),
+        F.min("_serial").alias("_first"),
+        *(F.sum(name).alias(name) for name in group_totals),
     )
-    place = (F.col("_serial") + F.col("_shift")).cast("int")
-    return spread_join(in_ranges, shifts, "_range").select(*rows.columns, place.alias("place"))
+    group = Window.partitionBy(*(F.col("_range")[name] for name in by))
+    earlier_rows = F.sum("_size").over(group.orderBy("_range._number")) - F.col("_size")
+    shifts = ranges.select(
+        "_range",
+        (earlier_rows - F.col("_first") + 1).alias("_shift"),
+        *(F.sum(name).over(group).alias(name) for name in group_totals),
+    )
+    place = (F.col("_serial") + F.col("_shift")).cast("int").alias("place")
+    return spread_join(in_ranges.drop(*group_totals), shifts, "_range").select(*rows.columns, place)
 
 
 def rows_at_minimum(rows: DataFrame, column: str) -> DataFrame:

@@ -18,18 +18,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast ``rows`` in a join, by its own size limit."""
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of a few files over all cores, ahead of work that is costly per row."""
-    if rows.isStreaming:
+def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread a scan of a few files over all cores, ahead of work that is costly per row.
+
+    A stream has no size, so it stays as it is unless it is ``sized_like`` a table.
+    """
+    scan = rows if sized_like is None else sized_like
+    if scan.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    modest = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if modest and 2 * len(rows.inputFiles()) <= cores else rows
+    modest = _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if modest and 2 * len(scan.inputFiles()) <= cores else rows
 
 
 def evaluate_once(

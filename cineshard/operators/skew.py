@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key, such as a shared account, holds much of a table.
 
-Adaptive execution splits skewed partitions too, but not when a side of the join comes straight
-out of an aggregation, which is the usual case in this library.
+The rows of a hot key are salted with a *lane* number, and their partners are copied to every lane.
+Adaptive execution splits skewed partitions too, but not when a side of the join comes straight out
+of an aggregation, which is the usual case in this library.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
@@ -15,12 +17,17 @@ from cineshard.operators.shaping import is_broadcastable
 
 # Setting for the number of rows of one key that a single task should get.
 ROWS_PER_LANE_SETTING = "spark.cineshard.skew.rowsPerLane"
-_ROWS_PER_LANE = 250_000
+_ROWS_PER_LANE = 100_000
+
+# A key's size is estimated from this many of every lane's worth of rows, so to about 10%.
+_SIGHTINGS_PER_LANE = 100
 
 # Keys beyond this many hold under 0.1% of the rows each and are joined in the ordinary way.
 _HOT_KEYS = 1000
 _MAX_LANES = 4096
 
+_LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -46,14 +53,15 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """Find the frequent values of ``keys`` with a sketch: one pass and no shuffle of rows."""
+    """Estimate which values of ``keys`` are hot. That decides how a join runs, never its rows."""
     per_lane = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
-    hashed = rows.select(F.xxhash64(*keys).alias("hash"))
-    frequent = hashed.selectExpr(f"approx_top_k(hash, {_HOT_KEYS}, {10 * _HOT_KEYS})").first()[0]
-    hot = {key_hash: count for key_hash, count in frequent or () if count > per_lane}
+    sightings = min(_SIGHTINGS_PER_LANE, per_lane)
+    sighted = rows.select(*keys).sample(sightings / per_lane, seed=0)
+    counts = sighted.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > sightings)
+    hot = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS))
     if not hot:
         return HotKeys()
-    return HotKeys(tuple(hot), min(ceil(max(hot.values()) / per_lane), _MAX_LANES))
+    return HotKeys(tuple(hot), min(ceil(max(hot.values()) / sightings), _MAX_LANES))
 
 
 def spread_join(
@@ -66,8 +74,8 @@ def spread_join(
 ) -> DataFrame:
     """``left.join(right, on, how)``, with the hot keys of ``left`` spread over several tasks.
 
-    A right side within Spark's broadcast limit needs nothing more. Beyond it, the rows of each hot
-    key are dealt into lanes, and their partners are copied to every lane.
+    A right side within the broadcast limit is broadcast, which leaves ``left`` where it is. Beyond
+    that limit the join is a shuffle, with lanes for the hot keys.
 
     ``how`` is inner, left, left_semi or left_anti. Finding hot keys reads ``left`` once more, so
     where that is costly, ``hot_in`` names a cheaper frame with the same keys, or the keys found
@@ -79,7 +87,7 @@ def spread_join(
     if hot_in_right is not None and how != "inner":
         raise ValueError("only an inner join can spread its right side")
     if is_broadcastable(right):
-        return left.join(right, keys, how)
+        return left.join(F.broadcast(right), keys, how)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides to hash alike")
 
@@ -90,11 +98,36 @@ def spread_join(
     hot_right = resolve(HotKeys() if hot_in_right is None else hot_in_right)
     lanes = []
     if hot_left.hashes:
-        lanes.append("_left_lane")
-        left = left.withColumn("_left_lane", hot_left.own_lane(keys))
-        right = right.withColumn("_left_lane", hot_left.every_lane(keys))
+        lanes.append(_LEFT_LANE)
+        left = left.withColumn(_LEFT_LANE, hot_left.own_lane(keys))
+        right = right.withColumn(_LEFT_LANE, hot_left.every_lane(keys))
     if hot_right.hashes:
-        lanes.append("_right_lane")
-        left = left.withColumn("_right_lane", hot_right.every_lane(keys))
-        right = right.withColumn("_right_lane", hot_right.own_lane(keys))
+        lanes.append(_RIGHT_LANE)
+        left = left.withColumn(_RIGHT_LANE, hot_right.every_lane(keys))
+        right = right.withColumn(_RIGHT_LANE, hot_right.own_lane(keys))
     return left.join(right, keys + lanes, how).drop(*lanes)
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``rows`` with a frame of one value per ``key``, again and again.
+
+    Such a frame has no more rows than ``rows``, so it is broadcast if they could be. Otherwise
+    ``rows`` are shuffled and sorted once and cached that way, and each join moves only the values.
+    """
+    if is_broadcastable(rows):
+        yield lambda values: rows.join(F.broadcast(values), key)
+        return
+    hot = find_hot_keys(rows, key)
+    on = [key, _LEFT_LANE]
+    in_lanes = rows.withColumn(_LEFT_LANE, hot.own_lane([key]))
+    laid_out = in_lanes.repartition(*on).sortWithinPartitions(*on).persist()
+
+    def join(values: DataFrame) -> DataFrame:
+        copies = values.withColumn(_LEFT_LANE, hot.every_lane([key]))
+        return laid_out.join(copies, on).drop(_LEFT_LANE)
+
+    try:
+        yield join
+    finally:
+        laid_out.unpersist()

@@ -1,9 +1,9 @@
 """Sums and counts over rows that stand for several copies of themselves."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineshard.functions.measures import total
@@ -35,38 +35,31 @@ def add_up(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
 
 
 def with_group_total(totals: DataFrame, amount: str, by: Sequence[str], name: str) -> DataFrame:
-    """Put beside each row of an aggregate the sum of ``amount`` over its group, or over all."""
+    """Put beside each row of an aggregate the sum of ``amount`` over its group, or over all.
+
+    A group's rows meet in one task, so they should be totals over a small domain, not facts.
+    """
     if not by:
         return totals.withColumn(name, totals.agg(F.sum(amount)).scalar())
     return totals.withColumn(name, F.sum(amount).over(Window.partitionBy(*by)))
 
 
-def weighted_totals(
-    rows: DataFrame, by: Sequence[str], keys: Mapping[str, Column], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Sum ``amounts`` per ``by`` and ``keys``, counting each row as often as it has copies."""
-    sums = [F.sum(amount * F.col(COPIES)).alias(name) for name, amount in amounts.items()]
-    return rows.groupBy(*by, *(key.alias(name) for name, key in keys.items())).agg(*sums)
-
-
 def totals_through(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str,
-    keys: Mapping[str, Column],
-    amounts: Mapping[str, Column],
+    facts: DataFrame, dimension: DataFrame, on: str, amounts: Sequence[str]
 ) -> DataFrame:
-    """Sum ``amounts`` of ``facts`` per ``keys`` and the attributes of a collapsed ``dimension``.
+    """Sum ``amounts`` per the other columns of ``facts`` and those of a collapsed ``dimension``.
 
-    A dimension within Spark's broadcast limit is joined as the facts are scanned. A larger one
-    needs a shuffle, so the facts are summed per ``on`` and ``keys`` first, and whatever remains
-    of a hot id is spread over several tasks.
+    A fact counts once for every copy of its row in the dimension. A dimension within the broadcast
+    limit is joined as the facts are scanned. A larger one needs a shuffle, so the facts are summed
+    first, and whatever remains of a hot id is spread over several tasks.
     """
+    keys = [name for name in facts.columns if name not in (on, *amounts)]
     attributes = [name for name in dimension.columns if name not in (on, COPIES)]
     if is_broadcastable(dimension):
-        return weighted_totals(facts.join(dimension, on), attributes, keys, amounts)
-    facts = facts.where(F.col(on).isNotNull())
-    per_id = weighted_totals(facts.withColumn(COPIES, F.lit(1)), [on], keys, amounts)
-    joined = spread_join(per_id, dimension, on, hot_in=facts if keys else HotKeys())
-    subtotals = {name: F.col(name) for name in amounts}
-    return weighted_totals(joined, [*attributes, *keys], {}, subtotals)
+        joined = facts.join(F.broadcast(dimension), on)
+    else:
+        facts = facts.where(F.col(on).isNotNull())
+        per_id = add_up([facts], [on, *keys])
+        joined = spread_join(per_id, dimension, on, hot_in=facts if keys else HotKeys())
+    sums = [total(F.col(name) * F.col(COPIES)).alias(name) for name in amounts]
+    return joined.groupBy(*attributes, *keys).agg(*sums)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import CITIES
+from cineshard.fragments.placement import every_site, site_rule
 from cineshard.functions.measures import total
 from cineshard.operators.components import connected_components
 from cineshard.operators.itemsets import frequent_itemsets
 from cineshard.operators.totals import add_up, stack
-from cineshard.fragments.placement import every_site, site_rule
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
+from cineshard.views.audience import requests_by_location, requests_by_site
 
 
 def derive_site_needs(spark: SparkSession, data: Data, *, remote_pct: int = 4) -> DataFrame:
@@ -23,10 +24,10 @@ def derive_site_needs(spark: SparkSession, data: Data, *, remote_pct: int = 4) -
     can be passed on to another site.
     """
     tables = Tables.open(spark, data)
-    asked = tables.requests_by_location("cities", "from_year", uses=("actors", "director"))
+    asked = requests_by_site(tables, "cities", "from_year", uses=("actors", "director"))
     named = [F.when(F.bool_or(F.array_contains("cities", city)), city) for city in sorted(CITIES)]
     needs = (
-        stack([tables.at_home_site(asked), every_site(tables)])
+        stack([asked, every_site(tables)])
         .groupBy("site")
         .agg(
             total("requests").alias("requests"),
@@ -51,8 +52,8 @@ def route_requests(spark: SparkSession, data: Data) -> DataFrame:
     store, so that is a gap too.
     """
     tables = Tables.open(spark, data)
-    asked = tables.requests_by_location("cities", "from_year", uses=("actors", "director"))
-    ruled = tables.at_home_site(asked).withColumn("rule", site_rule(tables.sites))
+    asked = requests_by_site(tables, "cities", "from_year", uses=("actors", "director"))
+    ruled = asked.withColumn("rule", site_rule(tables.sites))
     gaps = {
         "year_gap": "from_year IS NULL OR from_year < rule.min_year",
         "city_gap": "array_size(cities) = 0 OR array_size(array_except(cities, rule.cities)) > 0",
@@ -75,8 +76,7 @@ def request_field_affinity(spark: SparkSession, data: Data) -> DataFrame:
     )
     key = ["user_location", "field_a", "field_b"]
     usage = (
-        Tables.open(spark, data)
-        .requests_by_location(uses=fields)
+        requests_by_location(Tables.open(spark, data), uses=fields)
         .selectExpr("user_location", f"inline(array({pairs}))", "requests")
         .selectExpr(*key, "if(uses_both, requests, 0) AS requests_using", "requests")
     )
@@ -89,8 +89,7 @@ def disjoint_genre_groups(spark: SparkSession, data: Data) -> DataFrame:
     Every group could be a fragment of its own without any request having to read two of them.
     """
     links = (
-        Tables.open(spark, data)
-        .requests_by_location("genres")
+        requests_by_location(Tables.open(spark, data), "genres")
         .selectExpr("user_location", "array_min(genres) AS first", "explode(genres) AS genre")
         .selectExpr(
             "struct(user_location, first AS genre) AS source",
@@ -112,7 +111,7 @@ def frequent_request_patterns(
     tables = Tables.open(spark, data)
     fields = ("genres", "lang", "cities")
     conditions = ", ".join(f"transform({field}, item -> '{field}=' || item)" for field in fields)
-    baskets = tables.at_home_site(tables.requests_by_location(*fields)).selectExpr(
+    baskets = requests_by_site(tables, *fields).selectExpr(
         "site", f"concat({conditions}) AS items", "requests"
     )
     return frequent_itemsets(baskets, "site", "items", "requests", min_share).selectExpr(

@@ -24,6 +24,7 @@ from cineshard.session import concurrently
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
+from cineshard.views.audience import requests_by_site
 
 # Every city doubles the number of options.
 MAX_CITIES = 10
@@ -86,10 +87,10 @@ def _supply(tables: Tables, cities: Sequence[str]) -> DataFrame:
 
 def _demand(tables: Tables, cities: Sequence[str]) -> DataFrame:
     """Requests per ``site``, from-``year`` and ``city_set``, which is null if no set covers it."""
-    asked = tables.requests_by_location("cities", "from_year", uses=("actors", "director"))
+    asked = requests_by_site(tables, "cities", "from_year", uses=("actors", "director"))
     unknown = F.array_size(F.array_except("cities", text_array(cities)))
     coverable = (F.array_size("cities") > 0) & (unknown == 0)
-    kinds = tables.at_home_site(asked).select(
+    kinds = asked.select(
         "site",
         F.col("from_year").alias("year"),
         F.when(coverable, _city_set("cities", cities)).alias("city_set"),

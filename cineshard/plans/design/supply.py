@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import CITIES, ENGLISH
+from cineshard.fragments.placement import every_site, showing_sites, storing_sites
 from cineshard.functions.measures import text_array, total
 from cineshard.operators.arrays import item_counts
 from cineshard.operators.thresholds import sum_from_here_up
 from cineshard.operators.totals import add_up, collapse, stack, with_group_total
-from cineshard.fragments.placement import every_site, showing_sites, storing_sites
 from cineshard.sources.tables import Data, Tables
+from cineshard.views.audience import purchases_by_site, requests_by_site
+from cineshard.views.catalogue import credit_counts, credited_movies, movie_genres
 
 
 def movie_replication(spark: SparkSession, data: Data) -> DataFrame:
@@ -29,7 +31,7 @@ def movie_replication(spark: SparkSession, data: Data) -> DataFrame:
         .when(F.col("latest_year") < min(site.min_year for site in tables.sites), "too_old")
         .when(F.array_size("wanted_at") == 0, "not_shown")
     )
-    return wanted.join(tables.credit_counts(), "movie_id", "left").select(
+    return wanted.join(credit_counts(tables), "movie_id", "left").select(
         "movie_id", sites.alias("sites"), F.array_size(sites).alias("copies"), reason.alias("reason")
     )
 
@@ -61,10 +63,10 @@ def minterm_fragment_sizes(spark: SparkSession, data: Data) -> DataFrame:
 def year_cutoff_tradeoff(spark: SparkSession, data: Data) -> DataFrame:
     """For each year that a site's users search from: the rows and requests it would cover."""
     tables = Tables.open(spark, data)
-    asked = tables.at_home_site(tables.requests_by_location("from_year")).selectExpr(
+    asked = requests_by_site(tables, "from_year").selectExpr(
         "site", "from_year AS cutoff", "requests AS asked"
     )
-    shown = tables.credited_movies("release_year", "cities").select(
+    shown = credited_movies(tables, "release_year", "cities").select(
         F.explode(showing_sites(tables.sites)).alias("site"),
         F.col("release_year").alias("cutoff"),
         "base_rows",
@@ -85,7 +87,7 @@ def year_cutoff_tradeoff(spark: SparkSession, data: Data) -> DataFrame:
 def ticket_locality(spark: SparkSession, data: Data) -> DataFrame:
     """The tickets of each site's users for movies stored there, only elsewhere, or nowhere."""
     tables = Tables.open(spark, data)
-    bought = tables.at_home_site(tables.purchases_by_location("movie_id"))
+    bought = purchases_by_site(tables, "movie_id")
     stored = movie_replication(spark, tables).where("copies > 0").select("movie_id", "sites")
     local = F.array_contains("sites", F.col("site"))
     return (
@@ -103,19 +105,19 @@ def ticket_locality(spark: SparkSession, data: Data) -> DataFrame:
 def genre_demand_supply_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Per site and genre: the requests for it, the movies stored with it and their purchases."""
     tables = Tables.open(spark, data)
-    asked = tables.at_home_site(tables.requests_by_location("genres"))
+    asked = requests_by_site(tables, "genres")
     demand = item_counts(asked, F.array_distinct("genres"), "requests", "genre", by=["site"])
     supply = (
         tables.movies("release_year", "cities", "genres")
         .withColumn("site", F.explode(storing_sites(tables.sites)))
         .select("movie_id", "site", F.explode("genres").alias("genre"))
         .distinct()
-        .join(tables.credit_counts(), "movie_id")
+        .join(credit_counts(tables), "movie_id")
         .selectExpr("site", "genre", "1 AS stored_movies")
     )
     sales = (
-        tables.at_home_site(tables.purchases_by_location("movie_id"))
-        .join(tables.movie_genres(), "movie_id")
+        purchases_by_site(tables, "movie_id")
+        .join(movie_genres(tables), "movie_id")
         .select("site", "genre", "purchases")
     )
     return add_up([demand, supply, sales], ["site", "genre"])

@@ -10,6 +10,7 @@ from cineshard.operators.shaping import constant_rows
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import COPIES, add_up, collapse
 from cineshard.sources.tables import Data, Tables
+from cineshard.views.audience import homes
 
 # 2^14 HyperLogLog buckets: a standard error below 1%, and exact for small counts.
 _SKETCH_BITS = 14
@@ -47,7 +48,7 @@ def approx_users_per_request_value(
     """
     tables = Tables.open(spark, data)
     located = spread_join(
-        tables.requests(*fields), tables.homes, "user_id", hot_in=tables.requests()
+        tables.requests(*fields), homes(tables), "user_id", hot_in=tables.requests()
     )
     lists = located.unpivot(["user_location", "user_id", COPIES], fields, "field_name", "items")
     return (
@@ -82,7 +83,7 @@ def approx_user_activity_quantiles(
 ) -> DataFrame:
     """Quantiles of the requests per user in each location, counting users who never search."""
     tables = Tables.open(spark, data)
-    activity = tables.homes.join(collapse(tables.requests(), "requests"), "user_id", "left")
+    activity = homes(tables).join(collapse(tables.requests(), "requests"), "user_id", "left")
     quantiles = F.percentile_approx(
         F.coalesce("requests", F.lit(0)), [percentile / 100 for percentile in percentiles]
     )

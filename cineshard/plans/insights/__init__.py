@@ -1,4 +1,5 @@
 """How users' searches and purchases depend on where they live, and what the catalogue offers.
 
-A null user location is a location of its own, and so is every spelling of a name.
+A null user location is a location of its own, and so is every spelling of a name. Besides a folder
+or tables, these queries accept :class:`cineshard.views.rollups.StoredRollups` to share their scans.
 """

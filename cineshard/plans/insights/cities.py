@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cineshard.domain import CITIES, LOCATIONS, NEAREST_CINEMA_CITY
 from cineshard.functions.measures import percent, text_array, total
 from cineshard.operators.shaping import constant_rows
-from cineshard.operators.totals import add_up, with_group_total
-from cineshard.sources.tables import Data, Tables
+from cineshard.operators.totals import add_up, stack, with_group_total
+from cineshard.views.rollups import Rollups, Source
 
 _MATRIX_CELL = {"user_location": "string", "city": "string"}
 
@@ -27,16 +27,16 @@ def names_own_city(nearest: Mapping[str, str] = NEAREST_CINEMA_CITY) -> Column:
     return named
 
 
-def requests_per_location(spark: SparkSession, data: Data) -> DataFrame:
+def requests_per_location(spark: SparkSession, data: Source) -> DataFrame:
     """The number of requests sent from each user location."""
-    return Tables.open(spark, data).requests_by_location()
+    return Rollups.of(spark, data).requests()
 
 
 def own_city_request_rate(
-    spark: SparkSession, data: Data, *, nearest: Mapping[str, str] = NEAREST_CINEMA_CITY
+    spark: SparkSession, data: Source, *, nearest: Mapping[str, str] = NEAREST_CINEMA_CITY
 ) -> DataFrame:
     """How many requests name the city of the user who sent them."""
-    asked = Tables.open(spark, data).requests_by_location("cities")
+    asked = Rollups.of(spark, data).wishes("cities")
     totals = asked.agg(
         total("requests").alias("requests"),
         total("requests", where=names_own_city(nearest)).alias("own_city_requests"),
@@ -44,23 +44,20 @@ def own_city_request_rate(
     return totals.withColumn("own_city_pct", percent("own_city_requests", "requests"))
 
 
-def cities_never_requested(spark: SparkSession, data: Data) -> DataFrame:
+def cities_never_requested(spark: SparkSession, data: Source) -> DataFrame:
     """Per location, the cities its users ask about and the cinema cities they never ask about.
 
     A site need not store movies that are shown only in the latter.
     """
-    named = (
-        Tables.open(spark, data)
-        .requests_by_location("cities")
-        .select("user_location", F.explode_outer("cities").alias("city"))
-    )
+    wishes = Rollups.of(spark, data).wishes("cities")
+    named = wishes.select("user_location", F.explode_outer("cities").alias("city"))
     asked = named.groupBy("user_location").agg(F.sort_array(F.collect_set("city")).alias("asked"))
     return asked.withColumn("never_asked", F.array_except(text_array(sorted(CITIES)), "asked"))
 
 
-def city_presence_matrix(spark: SparkSession, data: Data) -> DataFrame:
+def city_presence_matrix(spark: SparkSession, data: Source) -> DataFrame:
     """Locations by cinema cities: 1 if anyone from the location asked about the city, else 0."""
-    asked = Tables.open(spark, data).requests_by_location("cities")
+    asked = Rollups.of(spark, data).wishes("cities")
     return asked.groupBy("user_location").agg(
         *(
             F.max(F.array_contains("cities", city)).cast("int").alias(_column_of(city))
@@ -69,10 +66,17 @@ def city_presence_matrix(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def purchases_by_location_and_city(tables: Tables) -> DataFrame:
-    """``purchases`` and ``tickets`` of the pairs of known location and cinema city that occur."""
-    known = F.col("user_location").isin(*LOCATIONS) & F.col("city").isin(*CITIES)
-    return tables.purchases_by_location("city").where(known)
+def in_known_places(purchases: DataFrame) -> DataFrame:
+    """The rows whose ``user_location`` and ``city`` are among the chain's, spelled exactly."""
+    return purchases.where(F.col("user_location").isin(*LOCATIONS) & F.col("city").isin(*CITIES))
+
+
+def purchase_matrix(rollups: Rollups) -> DataFrame:
+    """``purchases`` and ``tickets`` of every known ``user_location`` in every cinema ``city``."""
+    every_cell = constant_rows(rollups.tables.spark, _MATRIX_CELL, product(LOCATIONS, CITIES))
+    bought = in_known_places(rollups.purchases())
+    # At most 50 rows are left, so nothing from here on is worth a shuffle.
+    return add_up([stack([bought, every_cell]).coalesce(1)], list(_MATRIX_CELL))
 
 
 def with_city_shares(tickets: DataFrame) -> DataFrame:
@@ -82,20 +86,13 @@ def with_city_shares(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _tickets_with_every_cell(tables: Tables) -> DataFrame:
-    every_cell = constant_rows(tables.spark, _MATRIX_CELL, product(LOCATIONS, CITIES))
-    bought = purchases_by_location_and_city(tables).drop("purchases")
-    return bought.unionByName(every_cell, allowMissingColumns=True)
-
-
-def ticket_matrix(spark: SparkSession, data: Data) -> DataFrame:
+def ticket_matrix(spark: SparkSession, data: Source) -> DataFrame:
     """Locations by cinema cities: the tickets bought, less refunds, and each location's total."""
     per_city = [total("tickets", F.col("city") == city).alias(_column_of(city)) for city in CITIES]
-    cells = _tickets_with_every_cell(Tables.open(spark, data))
-    return cells.groupBy("user_location").agg(*per_city, total("tickets").alias("total"))
+    per_location = purchase_matrix(Rollups.of(spark, data)).groupBy("user_location")
+    return per_location.agg(*per_city, total("tickets").alias("total"))
 
 
-def ticket_city_shares(spark: SparkSession, data: Data) -> DataFrame:
+def ticket_city_shares(spark: SparkSession, data: Source) -> DataFrame:
     """How the tickets of each location are shared among the cinema cities."""
-    cells = _tickets_with_every_cell(Tables.open(spark, data))
-    return with_city_shares(add_up([cells], list(_MATRIX_CELL)))
+    return with_city_shares(purchase_matrix(Rollups.of(spark, data)))

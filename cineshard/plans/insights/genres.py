@@ -14,7 +14,7 @@ from cineshard.functions.measures import percent
 from cineshard.operators import arrays
 from cineshard.operators.ranking import top_overall
 from cineshard.operators.totals import add_up, with_group_total
-from cineshard.sources.tables import Data, Tables
+from cineshard.views.rollups import Rollups, Source
 
 # The locations whose users clearly favour a genre, with that genre.
 FAVOURITES = (
@@ -26,20 +26,20 @@ FAVOURITES = (
 FAVOURITE_GENRES = tuple(genre for _, genre in FAVOURITES)
 
 
-def _movie_genres(spark: SparkSession, data: Data) -> DataFrame:
-    return Tables.open(spark, data).counts("movies", "genres", weight="movies")
+def _movie_genres(spark: SparkSession, data: Source) -> DataFrame:
+    return Rollups.of(spark, data).movie_genres()
 
 
-def _requested_genres(spark: SparkSession, data: Data) -> DataFrame:
-    return Tables.open(spark, data).requests_by_location("genres")
+def _requested_genres(spark: SparkSession, data: Source) -> DataFrame:
+    return Rollups.of(spark, data).wishes("genres")
 
 
-def distinct_genre_count(spark: SparkSession, data: Data) -> DataFrame:
+def distinct_genre_count(spark: SparkSession, data: Source) -> DataFrame:
     """The number of different genres in the catalogue."""
     return arrays.distinct_item_count(_movie_genres(spark, data), "genres")
 
 
-def genre_share_by_location(spark: SparkSession, data: Data) -> DataFrame:
+def genre_share_by_location(spark: SparkSession, data: Source) -> DataFrame:
     """How often each location mentions each genre, in alphabetical order.
 
     A request without genres is one mention of 'None', which every location lists last.
@@ -62,12 +62,12 @@ def genre_share_by_location(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def movie_genre_histogram(spark: SparkSession, data: Data) -> DataFrame:
+def movie_genre_histogram(spark: SparkSession, data: Source) -> DataFrame:
     """Movies rows by their number of genres."""
     return arrays.length_histogram(_movie_genres(spark, data), "genres", "movies", "genre_count")
 
 
-def request_genre_histogram(spark: SparkSession, data: Data) -> DataFrame:
+def request_genre_histogram(spark: SparkSession, data: Source) -> DataFrame:
     """Each location's requests by the number of genres they name."""
     requested = _requested_genres(spark, data)
     return arrays.length_histogram(
@@ -77,7 +77,7 @@ def request_genre_histogram(spark: SparkSession, data: Data) -> DataFrame:
 
 def movie_genre_crosstab(
     spark: SparkSession,
-    data: Data,
+    data: Source,
     *,
     genres: Sequence[str] = FAVOURITE_GENRES,
     lengths: Sequence[int] = (1, 2),
@@ -95,7 +95,7 @@ def movie_genre_crosstab(
 
 def request_genre_crosstab(
     spark: SparkSession,
-    data: Data,
+    data: Source,
     *,
     favourites: Sequence[tuple[str, str]] = FAVOURITES,
     lengths: Sequence[int] = (1, 2, 3),
@@ -118,14 +118,16 @@ def request_genre_crosstab(
     )
 
 
-def top_single_genres(spark: SparkSession, data: Data, *, places: int = 3) -> DataFrame:
+def top_single_genres(spark: SparkSession, data: Source, *, places: int = 3) -> DataFrame:
     """The most common genres among movies that have only one."""
     single = _movie_genres(spark, data).where(F.array_size("genres") == 1)
     counts = arrays.item_counts(single, "genres", "movies", "genre")
     return top_overall(counts, "movies", "genre", places)
 
 
-def genres_paired_with_drama(spark: SparkSession, data: Data, *, genre: str = "Drama") -> DataFrame:
+def genres_paired_with_drama(
+    spark: SparkSession, data: Source, *, genre: str = "Drama"
+) -> DataFrame:
     """How many genres occur in two-genre movies with ``genre``, beside the number of all genres.
 
     The closer the two are, the less the genre can be stored apart from the others.
@@ -135,7 +137,7 @@ def genres_paired_with_drama(spark: SparkSession, data: Data, *, genre: str = "D
 
 
 def drama_triple_genres(
-    spark: SparkSession, data: Data, *, location: str = "Haifa", genre: str = "Drama"
+    spark: SparkSession, data: Source, *, location: str = "Haifa", genre: str = "Drama"
 ) -> DataFrame:
     """How many genres occur in a location's three-genre requests that include ``genre``."""
     local = _requested_genres(spark, data).where(F.col("user_location") == location)
@@ -145,7 +147,7 @@ def drama_triple_genres(
 
 def frequent_genre_pairs(
     spark: SparkSession,
-    data: Data,
+    data: Source,
     *,
     location: str = "Tel Aviv",
     more_than: int = 800,

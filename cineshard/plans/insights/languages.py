@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from cineshard.domain import ENGLISH
 from cineshard.functions.measures import is_only, percent, total
 from cineshard.operators.arrays import length_histogram
-from cineshard.sources.tables import Data, Tables
+from cineshard.views.rollups import Rollups, Source
 
 
-def _requested_languages(spark: SparkSession, data: Data) -> DataFrame:
-    return Tables.open(spark, data).counts("queries", "lang", weight="requests")
-
-
-def english_request_share(spark: SparkSession, data: Data) -> DataFrame:
+def english_request_share(spark: SparkSession, data: Source) -> DataFrame:
     """How many of all requests want only English, and how many include it."""
-    totals = _requested_languages(spark, data).agg(
+    asked = Rollups.of(spark, data).requested_languages()
+    totals = asked.agg(
         total("requests").alias("requests"),
         total("requests", where=is_only("lang", ENGLISH)).alias("english_only"),
         total("requests", where=F.array_contains("lang", ENGLISH)).alias("with_english"),
@@ -25,14 +22,16 @@ def english_request_share(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def request_language_histogram(spark: SparkSession, data: Data) -> DataFrame:
+def request_language_histogram(spark: SparkSession, data: Source) -> DataFrame:
     """All requests by the number of languages they name."""
-    return length_histogram(_requested_languages(spark, data), "lang", "requests", "language_count")
+    asked = Rollups.of(spark, data).requested_languages()
+    return length_histogram(asked, "lang", "requests", "language_count")
 
 
-def movies_without_english(spark: SparkSession, data: Data) -> DataFrame:
+def movies_without_english(spark: SparkSession, data: Source) -> DataFrame:
     """How many movies rows do not have English among their spoken languages."""
-    spoken = Tables.open(spark, data).counts("movies", "spoken_languages", weight="movies")
+    movies = Rollups.of(spark, data).tables.stored("movies")
+    spoken = movies.value_counts("spoken_languages", weight="movies")
     other = ~F.array_contains("spoken_languages", ENGLISH)
     totals = spoken.agg(
         total("movies").alias("movies"), total("movies", where=other).alias("without_english")
@@ -40,9 +39,9 @@ def movies_without_english(spark: SparkSession, data: Data) -> DataFrame:
     return totals.withColumn("without_english_pct", percent("without_english", "movies"))
 
 
-def english_only_by_location(spark: SparkSession, data: Data) -> DataFrame:
+def english_only_by_location(spark: SparkSession, data: Source) -> DataFrame:
     """How many of each location's requests want English and nothing else."""
-    asked = Tables.open(spark, data).requests_by_location("lang")
+    asked = Rollups.of(spark, data).wishes("lang")
     totals = asked.groupBy("user_location").agg(
         total("requests").alias("requests"),
         total("requests", where=is_only("lang", ENGLISH)).alias("english_only"),

@@ -3,65 +3,69 @@
 Every name in a request is one mention, and a request without names is one mention of 'None'.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import NO_WISH
 from cineshard.functions.measures import percent
 from cineshard.operators import arrays
 from cineshard.operators.ranking import top_per_group, with_places
-from cineshard.operators.skew import spread_join
-from cineshard.sources.tables import Data, Tables
+from cineshard.operators.totals import with_group_total
+from cineshard.views.rollups import Rollups, Source
 
 # Names with no more mentions than this in a location are noise.
 NOISE_MENTIONS = 10
 
 
-def mention_counts(tables: Tables, field: str, name: str) -> DataFrame:
-    """``user_location``, each ``name`` in a request field, and its ``mentions``."""
-    asked = tables.requests_by_location(field).withColumnRenamed("requests", "mentions")
-    names = arrays.or_bucket(field, NO_WISH)
-    return arrays.item_counts(asked, names, "mentions", name, by=["user_location"])
+def _frequent_names(rollups: Rollups, field: str, more_than: int) -> DataFrame:
+    """Per ``user_location``, each frequent ``name`` in a field with its ``mentions``.
 
+    One more row per location, without a name, carries its ``requests``. That saves a second pass.
+    """
+    asked = rollups.wishes(field).withColumnRenamed("requests", "mentions")
+    names = F.array_prepend(arrays.or_bucket(field, NO_WISH), None)
+    counts = arrays.item_counts(asked, names, "mentions", "name", by=["user_location"])
+    is_total = F.col("name").isNull()
+    frequent = counts.where(is_total | (F.col("mentions") > more_than))
+    return frequent.withColumn("requests", F.when(is_total, F.col("mentions")))
 
-def _with_request_totals(tables: Tables, rows: DataFrame) -> DataFrame:
-    # Inside a struct, a null location equals itself.
-    location = F.struct("user_location").alias("_location")
-    totals = tables.requests_by_location().select(location, "requests")
-    return spread_join(rows.select("*", location), totals, "_location").drop("_location")
 
+def _total_then_most_mentioned() -> list[Column]:
+    return [F.desc_nulls_last("requests"), F.desc("mentions"), F.asc("name")]
 
-def distinct_actor_count(spark: SparkSession, data: Data) -> DataFrame:
+
+def distinct_actor_count(spark: SparkSession, data: Source) -> DataFrame:
     """The exact number of different actors in the credits."""
-    return arrays.distinct_item_count(Tables.open(spark, data).credits("actors"), "actors")
+    return arrays.distinct_item_count(Rollups.of(spark, data).tables.credits("actors"), "actors")
 
 
 def frequent_actors_by_location(
-    spark: SparkSession, data: Data, *, more_than: int = NOISE_MENTIONS
+    spark: SparkSession, data: Source, *, more_than: int = NOISE_MENTIONS
 ) -> DataFrame:
     """Per location, all actors it often asks for, most wanted first, beside its request total."""
-    tables = Tables.open(spark, data)
-    frequent = mention_counts(tables, "actors", "actor").where(F.col("mentions") > more_than)
-    placed = with_places(frequent, ["user_location"], [F.desc("mentions"), "actor"])
-    return _with_request_totals(tables, placed).select(
-        "user_location", "actor", "mentions", "requests", "place"
+    names = _frequent_names(Rollups.of(spark, data), "actors", more_than)
+    placed = with_places(
+        names, ["user_location"], _total_then_most_mentioned(), group_totals=["requests"]
+    )
+    return placed.where("name IS NOT NULL").selectExpr(
+        "user_location", "name AS actor", "mentions", "requests", "place - 1 AS place"
     )
 
 
 def top_directors_by_location(
-    spark: SparkSession, data: Data, *, places: int = 5, more_than: int = NOISE_MENTIONS
+    spark: SparkSession, data: Source, *, places: int = 5, more_than: int = NOISE_MENTIONS
 ) -> DataFrame:
     """The most requested directors of each location, beside its request total."""
-    tables = Tables.open(spark, data)
-    frequent = mention_counts(tables, "director", "director").where(F.col("mentions") > more_than)
-    top = top_per_group(frequent, ["user_location"], [F.desc("mentions"), "director"], places)
-    return _with_request_totals(tables, top).select(
-        "user_location", "place", "director", "mentions", "requests"
+    names = _frequent_names(Rollups.of(spark, data), "director", more_than)
+    top = top_per_group(names, ["user_location"], _total_then_most_mentioned(), places + 1)
+    placed = with_group_total(top, "requests", ["user_location"], "requests")
+    return placed.where("name IS NOT NULL").selectExpr(
+        "user_location", "place - 1 AS place", "name AS director", "mentions", "requests"
     )
 
 
 def top_director_versus_rest(
-    spark: SparkSession, data: Data, *, more_than: int = NOISE_MENTIONS
+    spark: SparkSession, data: Source, *, more_than: int = NOISE_MENTIONS
 ) -> DataFrame:
     """The share of each location's leading director choice, which is often no director at all."""
     top_pct = percent("mentions", "requests")

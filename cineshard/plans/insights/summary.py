@@ -1,52 +1,47 @@
 """The main findings side by side, one row per user location."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import ENGLISH
 from cineshard.functions.measures import is_only, total
-from cineshard.operators.arrays import item_counts
 from cineshard.operators.totals import stack
 from cineshard.plans.insights.cities import names_own_city
-from cineshard.sources.tables import Data, Tables
+from cineshard.views.rollups import Rollups, Source
 
 
-def location_summary(spark: SparkSession, data: Data) -> DataFrame:
+def _requests(field: str, test: Column | bool = True) -> Column:
+    return total("requests", where=(F.col("field") == field) & test)
+
+
+def location_summary(spark: SparkSession, data: Source) -> DataFrame:
     """For each location with requests: its habits in searching and the tickets it bought."""
-    tables = Tables.open(spark, data)
-    habits = (
-        tables.requests_by_location("cities", "from_year", uses=("actors", "director"))
-        .groupBy("user_location")
+    rollups = Rollups.of(spark, data)
+    counts = {
+        "requests": _requests("cities"),
+        "own_city": _requests("cities", names_own_city()),
+        "no_actor": _requests("actors", F.array_size("actors") == 0),
+        "no_director": _requests("director", F.array_size("director") == 0),
+        "english_only": _requests("lang", is_only("lang", ENGLISH)),
+        "tickets": total("tickets"),
+    }
+    wishes = rollups.all_wishes().withColumn("genre", F.explode_outer("genres"))
+    per_genre = (
+        stack([wishes, rollups.purchases()])
+        .groupBy("user_location", "genre")
         .agg(
-            total("requests").alias("requests"),
-            total("requests", where=names_own_city()).alias("own_city"),
-            F.min("from_year").alias("earliest_year"),
-            total("requests", where=~F.col("uses_actors")).alias("no_actor"),
-            total("requests", where=~F.col("uses_director")).alias("no_director"),
+            _requests("genres").alias("mentions"),
+            F.min("from_year").alias("from_year"),
+            *(count.alias(name) for name, count in counts.items()),
         )
     )
-    english = tables.requests_by_location("lang").where(is_only("lang", ENGLISH))
-    genres = item_counts(
-        tables.requests_by_location("genres"), "genres", "requests", "genre", by=["user_location"]
-    )
-    parts = [
-        habits,
-        english.selectExpr("user_location", "requests AS english_only"),
-        genres.selectExpr("user_location", "struct(-requests AS rank, genre) AS candidate"),
-        tables.purchases_by_location().select("user_location", "tickets"),
-    ]
-    summary = (
-        stack(parts)
-        .groupBy("user_location")
-        .agg(
-            total("requests").alias("requests"),
-            total("own_city").alias("own_city"),
-            F.min("earliest_year").alias("earliest_year"),
-            F.min("candidate")["genre"].alias("top_genre"),
-            total("no_actor").alias("no_actor"),
-            total("no_director").alias("no_director"),
-            total("english_only").alias("english_only"),
-            total("tickets").alias("tickets"),
-        )
+    candidate = F.when(F.col("genre").isNotNull(), F.struct(-F.col("mentions"), "genre"))
+    requests, own_city, *other_counts = (total(name).alias(name) for name in counts)
+    summary = per_genre.groupBy("user_location").agg(
+        requests,
+        own_city,
+        F.min("from_year").alias("earliest_year"),
+        F.min(candidate)["genre"].alias("top_genre"),
+        *other_counts,
     )
     return summary.where("requests > 0")

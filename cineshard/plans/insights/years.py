@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from cineshard.operators.ranking import rows_at_minimum
 from cineshard.operators.thresholds import split_counts_at
-from cineshard.sources.tables import Data, Tables
+from cineshard.views.rollups import Rollups, Source
 
 
-def earliest_requested_year(spark: SparkSession, data: Data) -> DataFrame:
+def earliest_requested_year(spark: SparkSession, data: Source) -> DataFrame:
     """The earliest release year that each location asks for; null if it never names a year."""
-    asked = Tables.open(spark, data).requests_by_location("from_year")
+    asked = Rollups.of(spark, data).wishes("from_year")
     return asked.groupBy("user_location").agg(F.min("from_year").alias("earliest_year"))
 
 
-def oldest_movies(spark: SparkSession, data: Data) -> DataFrame:
+def oldest_movies(spark: SparkSession, data: Source) -> DataFrame:
     """The movies rows from the catalogue's earliest release year."""
-    movies = Tables.open(spark, data).movies("title", "release_year")
+    movies = Rollups.of(spark, data).tables.movies("title", "release_year")
     return rows_at_minimum(movies, "release_year")
 
 
-def movies_before_requested_years(spark: SparkSession, data: Data) -> DataFrame:
+def movies_before_requested_years(spark: SparkSession, data: Source) -> DataFrame:
     """Per location, the movies rows older than anything it asks for, and those in its range."""
-    tables = Tables.open(spark, data)
-    earliest = earliest_requested_year(spark, tables).where("earliest_year IS NOT NULL")
-    counts = split_counts_at(earliest, "earliest_year", tables.movies("release_year"), "release_year")
+    earliest = earliest_requested_year(spark, data).where("earliest_year IS NOT NULL")
+    movies = Rollups.of(spark, data).tables.movies("release_year")
+    counts = split_counts_at(earliest, "earliest_year", movies, "release_year")
     return counts.withColumnsRenamed({"below": "movies_before", "reaching": "movies_in_range"})

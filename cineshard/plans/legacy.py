@@ -1,55 +1,69 @@
 """The raw tables under the old, lossy cleaning rules, for matching results during a migration."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.functions import legacy
-from cineshard.functions.cells import director_names, has_none_value, parse_records
-from cineshard.functions.scalars import number_of_digits
-from cineshard.operators.shaping import use_all_cores
-from cineshard.sources.schemas import RAW, list_columns
+from cineshard.domain import MISSING_ITEM
+from cineshard.operators.shaping import evaluate_once, use_all_cores
+from cineshard.operators.totals import stack
+from cineshard.sources.cleaning import LEGACY_RULES, RULES, StoredTable
+from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 
+# What the old rules put in a list that has nothing to hold.
+_FILLERS = ("", MISSING_ITEM, "[]")
 
-def _request_pieces(name: str) -> Column:
-    if name == "cities":
-        return legacy.pieces(legacy.squeezed_cities(F.col(name)))
-    pieces = legacy.pieces(legacy.squeezed(F.col(name)))
-    if name == "from_realese_date":
-        year = number_of_digits(F.get(pieces, 0), 1, 9, "int")
-        return F.when(year.isNotNull(), F.array(year))
-    return pieces
+
+def _cleaned_the_old_way(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    return StoredTable(table, Tables.open(spark, data).raw(table), LEGACY_RULES[table]).clean()
 
 
 def legacy_request_lists(spark: SparkSession, data: Data) -> DataFrame:
     """Requests with spaces and single quotes dropped from their lists, cut at every comma."""
-    queries = use_all_cores(Tables.open(spark, data).raw("queries"))
-    cells = [name for name in RAW["queries"] if name != "user_id"]
-    return queries.select("user_id", *(_request_pieces(name).alias(name) for name in cells))
+    as_list = F.when(F.col("from_year").isNotNull(), F.array("from_year"))
+    return (
+        _cleaned_the_old_way(spark, data, "queries")
+        .withColumn("from_year", as_list)
+        .withColumnRenamed("from_year", "from_realese_date")
+    )
 
 
 def legacy_credit_names(spark: SparkSession, data: Data) -> DataFrame:
     """Actors and directors cut at commas. A name containing 'None' loses its whole cell."""
-    credits = use_all_cores(Tables.open(spark, data).raw("credits"))
-    cast = parse_records(legacy.none_quoted(F.col("cast_list")), ["name"])
-    directors = director_names(legacy.none_quoted(F.col("crew_list")))
-    return credits.select(
-        "id",
-        legacy.name_pieces(cast["name"]).alias("actors"),
-        legacy.name_pieces(directors).alias("directors"),
-    )
-
-
-def _movie_pieces(name: str) -> Column:
-    cell = F.col(name)
-    if name == "cities":
-        return legacy.pieces(legacy.squeezed_cities(cell), if_null="[]")
-    understood = (cell != "[]") & ~has_none_value(cell)
-    return legacy.name_pieces(F.when(understood, parse_records(cell, ["name"])["name"]))
+    return _cleaned_the_old_way(spark, data, "credits")
 
 
 def legacy_movie_lists(spark: SparkSession, data: Data) -> DataFrame:
     """The lists of movies cut at commas. A record with a ``None`` value loses its whole cell."""
-    movies = use_all_cores(Tables.open(spark, data).raw("movies"))
-    lists = [_movie_pieces(name).alias(name) for name in list_columns("movies")]
-    return movies.select("movie_id", *lists)
+    return _cleaned_the_old_way(spark, data, "movies").select("movie_id", *list_columns("movies"))
+
+
+def _impact_on(tables: Tables, table: str) -> DataFrame:
+    both_ways, counts = [], []
+    for name in list_columns(table):
+        old_items = LEGACY_RULES[table][name].value
+        for filler in _FILLERS:
+            old_items = F.array_remove(old_items, filler)
+        new_items = F.array_remove(RULES[table][name].value, MISSING_ITEM)
+        both_ways.append(F.struct(old_items.alias("old"), new_items.alias("new")).alias(name))
+        counts.append(
+            f"""struct(
+                '{table}' AS table_name,
+                '{name}' AS column_name,
+                count(*) AS cells,
+                count_if({name}.old != {name}.new) AS differing_cells,
+                count_if(array_size({name}.old) != array_size({name}.new)) AS resized_cells
+            )"""
+        )
+    compared = evaluate_once(use_all_cores(tables.raw(table)), [], both_ways)
+    return compared.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
+
+
+def legacy_cleaning_impact(spark: SparkSession, data: Data) -> DataFrame:
+    """Per list column, the cells in which the old rules find other items than today's do.
+
+    ``resized_cells`` are those where even the number of items differs. Reports on a column without
+    differing cells name the same items after a migration as before it.
+    """
+    tables = Tables.open(spark, data)
+    return stack(_impact_on(tables, table) for table in LEGACY_RULES)

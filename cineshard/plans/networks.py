@@ -8,6 +8,7 @@ from cineshard.operators.components import connected_components
 from cineshard.operators.skew import spread_join
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
+from cineshard.views.catalogue import casts
 
 
 def costar_components(spark: SparkSession, data: Data) -> DataFrame:
@@ -16,9 +17,9 @@ def costar_components(spark: SparkSession, data: Data) -> DataFrame:
     Parts share no movie, so their credits could be stored apart. Linking every actor of a movie
     to just one of them connects the same actors as linking all pairs would.
     """
-    casts = materialize(Tables.open(spark, data).casts())
-    leads = casts.groupBy("movie_id").agg(F.min("actor").alias("source"))
-    links = spread_join(casts, leads, "movie_id").selectExpr("source", "actor AS target")
+    roles = materialize(casts(Tables.open(spark, data)))
+    leads = roles.groupBy("movie_id").agg(F.min("actor").alias("source"))
+    links = spread_join(roles, leads, "movie_id").selectExpr("source", "actor AS target")
     return connected_components(links).toDF("actor", "component", "component_size")
 
 
@@ -29,5 +30,5 @@ def actor_influence(
 
     The credits of central actors are the ones worth copying to every site.
     """
-    casts = Tables.open(spark, data).casts().toDF("group", "member")
-    return co_membership_pagerank(casts, damping, tolerance).toDF("actor", "costars", "score")
+    roles = casts(Tables.open(spark, data)).toDF("group", "member")
+    return co_membership_pagerank(roles, damping, tolerance).toDF("actor", "costars", "score")

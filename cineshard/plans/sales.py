@@ -3,19 +3,21 @@
 Refunds are purchases with a negative number of tickets, and a null number adds nothing.
 """
 
-from itertools import product
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.domain import CITIES, LOCATIONS
+from cineshard.domain import CITIES
 from cineshard.functions.measures import total
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.shaping import constant_rows
 from cineshard.operators.skew import spread_join
-from cineshard.operators.totals import add_up, stack, totals_through
-from cineshard.plans.insights.cities import purchases_by_location_and_city
+from cineshard.operators.totals import add_up, stack, totals_through, with_group_total
+from cineshard.plans.insights.cities import purchase_matrix
 from cineshard.sources.tables import Data, Tables
+from cineshard.sources.workspace import materialize
+from cineshard.views.audience import homes, purchases_by_location
+from cineshard.views.catalogue import casts, movie_genres
+from cineshard.views.rollups import Rollups
 
 
 def top_movies_by_city(spark: SparkSession, data: Data, *, places: int = 10) -> DataFrame:
@@ -27,7 +29,10 @@ def top_movies_by_city(spark: SparkSession, data: Data, *, places: int = 10) ->
         .agg(total("number_of_tickets").alias("tickets"))
     )
     top = top_per_group(sold, ["city"], [F.desc("tickets"), "movie_id"], places)
-    titles = tables.stored("movies").rows.groupBy("movie_id").agg(F.min("title").alias("title"))
+    movies = tables.stored("movies")
+    # The winners are at most ``places`` rows for each of the five cities.
+    ranked = movies.rows.join(F.broadcast(top), "movie_id", "left_semi")
+    titles = ranked.groupBy("movie_id").agg(F.min(movies.text("title")).alias("title"))
     return top.join(titles, "movie_id", "left").select(
         "city", "place", "movie_id", "title", "tickets"
     )
@@ -55,8 +60,8 @@ def cinema_sales_totals(spark: SparkSession, data: Data) -> DataFrame:
 def top_actors_by_tickets(spark: SparkSession, data: Data, *, places: int = 10) -> DataFrame:
     """The actors whose movies sell most tickets to each location's users."""
     tables = Tables.open(spark, data)
-    sold = tables.purchases_by_location("movie_id").drop("purchases")
-    credited = spread_join(tables.casts(), sold, "movie_id", hot_in=tables.credits())
+    sold = purchases_by_location(tables, "movie_id").drop("purchases")
+    credited = spread_join(casts(tables), sold, "movie_id", hot_in=tables.credits())
     per_actor = add_up([credited.drop("movie_id")], ["user_location", "actor"])
     top = top_per_group(per_actor, ["user_location"], [F.desc("tickets"), "actor"], places)
     return top.select("user_location", "place", "actor", "tickets")
@@ -68,18 +73,12 @@ def location_city_independence(spark: SparkSession, data: Data) -> DataFrame:
     A V near 0 says that where users live tells nothing about where they buy. The statistics are
     null unless at least two locations and two cities have purchases.
     """
-    cell = {"user_location": "string", "city": "string"}
-    observed = purchases_by_location_and_city(Tables.open(spark, data)).drop("tickets")
-    cells = add_up([observed, constant_rows(spark, cell, product(LOCATIONS, CITIES))], list(cell))
-    margins = cells.withColumns(
-        {
-            "of_location": F.sum("purchases").over(Window.partitionBy("user_location")),
-            "of_city": F.sum("purchases").over(Window.partitionBy("city")),
-            "whole": observed.agg(F.sum("purchases")).scalar(),
-        }
-    ).where("of_location > 0 AND of_city > 0")
+    cells = purchase_matrix(Rollups.of(spark, data))
+    cells = with_group_total(cells, "purchases", ["user_location"], "of_location")
+    cells = with_group_total(cells, "purchases", ["city"], "of_city")
+    cells = with_group_total(cells, "of_location", ["city"], "whole")
     expected = F.col("of_location") / F.col("whole") * F.col("of_city")
-    table = margins.agg(
+    table = cells.where("of_location > 0 AND of_city > 0").agg(
         total("purchases").alias("purchases"),
         F.sum((F.col("purchases") - expected) ** 2 / expected).alias("chi_square"),
         (F.array_size(F.collect_set("user_location")) - 1).alias("free_rows"),
@@ -96,50 +95,45 @@ def location_city_independence(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _search_histories(tables: Tables) -> DataFrame:
-    """Every searching user with the genres and cities they have asked for.
+def _search_histories(tables: Tables, genres: DataFrame) -> DataFrame:
+    """Every searching ``user_id`` with the ``asked_genres`` and ``asked_cities`` of all time.
 
-    Only genres of the catalogue and cities with sales are kept. No others can match a purchase,
-    and it bounds the sets by those two vocabularies however much free text an account sends.
-    """
-    tagged = """
-        concat(
-            array(struct('user' AS kind, '' AS item)),
-            transform(genres, item -> struct('genre' AS kind, item)),
-            transform(cities, item -> struct('city' AS kind, item))
-        )
+    Only ``genres`` of the catalogue and cities with sales are kept. No others can match a purchase,
+    and it bounds the lists by those two vocabularies however much free text an account sends.
     """
-    requests = tables.requests("genres", "cities").where("user_id IS NOT NULL")
+    fields = ["genres", "cities"]
     vocabulary = stack(
         [
-            constant_rows(tables.spark, {"kind": "string", "item": "string"}, [("user", "")]),
-            tables.movie_genres().selectExpr("'genre' AS kind", "genre AS item"),
-            tables.tickets.selectExpr("'city' AS kind", "city AS item"),
+            genres.selectExpr("'genres' AS field", "genre AS item"),
+            tables.tickets.selectExpr("'cities' AS field", "city AS item"),
         ]
-    ).distinct()
-    asked = requests.selectExpr("user_id", f"inline({tagged})").distinct()
-    return (
-        asked.join(vocabulary, ["kind", "item"], "left_semi")
-        .groupBy("user_id")
-        .agg(
-            F.collect_list(F.when(F.col("kind") == "genre", F.col("item"))).alias("asked_genres"),
-            F.collect_list(F.when(F.col("kind") == "city", F.col("item"))).alias("asked_cities"),
-        )
     )
+    asked = (
+        tables.requests(*fields)
+        .unpivot("user_id", fields, "field", "items")
+        .select("user_id", "field", F.explode("items").alias("item"))
+    )
+    useful = spread_join(asked, materialize(vocabulary.distinct()), ["field", "item"], "left_semi")
+    lists = [f"collect_list(item) FILTER (WHERE field = '{name}') AS asked_{name}" for name in fields]
+    searchers = stack([useful, tables.requests()]).where("user_id IS NOT NULL").distinct()
+    return searchers.groupBy("user_id").agg(*map(F.expr, lists))
 
 
 def purchases_matching_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Per location, the purchases whose genre or city the buyer has ever searched for."""
     tables = Tables.open(spark, data)
     tickets = tables.tickets.where("user_id IS NOT NULL").select("user_id", "movie_id", "city")
-    genres = tables.movie_genres().groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
-    bought = spread_join(tickets, genres, "movie_id", "left")
-    compared = spread_join(bought, _search_histories(tables), "user_id", "left", hot_in=tickets)
+    genres = movie_genres(tables)
+    per_movie = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    bought = spread_join(tickets, per_movie, "movie_id", "left")
+    histories = _search_histories(tables, genres)
     tests = {
         "purchases": F.lit(True),
         "by_searchers": F.col("asked_genres").isNotNull(),
         "genre_asked": F.arrays_overlap("genres", "asked_genres"),
         "city_asked": F.array_contains("asked_cities", F.col("city")),
     }
-    amounts = {name: F.when(test, 1).otherwise(0) for name, test in tests.items()}
-    return totals_through(compared, tables.homes, "user_id", {}, amounts)
+    compared = spread_join(bought, histories, "user_id", "left", hot_in=tickets).select(
+        "user_id", *(test.cast("int").alias(name) for name, test in tests.items())
+    )
+    return totals_through(compared, homes(tables), "user_id", list(tests))

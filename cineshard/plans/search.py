@@ -7,30 +7,31 @@ from cineshard.functions.measures import total
 from cineshard.operators.matching import count_matches
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import collapse
+from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 
-# Each field of a request, and the column of movies or of credits that it searches.
-MOVIE_FIELDS = {
+# Each field of a request with the column that it searches, from the most to the least selective.
+SEARCHED_COLUMNS = {
+    "director": "directors",
+    "production_company": "production_companies",
+    "actors": "actors",
     "genres": "genres",
+    "country": "production_countries",
     "lang": "spoken_languages",
     "cities": "cities",
-    "country": "production_countries",
-    "production_company": "production_companies",
 }
-CREDIT_FIELDS = {"actors": "actors", "director": "directors"}
-_FIELDS = MOVIE_FIELDS | CREDIT_FIELDS
 
 
 def _offers(tables: Tables) -> DataFrame:
     """The base rows under the names of the request fields. Copies are weights, not rows."""
-    movies = collapse(tables.movies("release_year", *MOVIE_FIELDS.values()), "movie_rows")
-    credits = collapse(tables.credits(*CREDIT_FIELDS.values()), "credit_rows")
+    movies = collapse(tables.movies("release_year", *list_columns("movies")), "movie_rows")
+    credits = collapse(tables.credits(*list_columns("credits")), "credit_rows")
     base_rows = spread_join(
         movies, credits, "movie_id", hot_in=tables.movies(), hot_in_right=tables.credits()
     )
     return base_rows.selectExpr(
-        *(f"{column} AS {field}" for field, column in _FIELDS.items()),
+        *(f"{column} AS {field}" for field, column in SEARCHED_COLUMNS.items()),
         "release_year AS level",
         "movie_rows * credit_rows AS weight",
     )
@@ -43,14 +44,15 @@ def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
     and is not older than the request's from-year. Equal searches are answered once.
     """
     tables = Tables.open(spark, data)
-    normal_form = tables.requests("from_year", *_FIELDS).selectExpr(
+    fields = list(SEARCHED_COLUMNS)
+    normal_form = tables.requests("from_year", *fields).selectExpr(
         "user_id",
         "coalesce(from_year, 0) AS floor",
-        *(f"sort_array(array_distinct({field})) AS {field}" for field in _FIELDS),
+        *(f"sort_array({field}) AS {field}" for field in fields),
     )
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct("floor", *_FIELDS)), 256))
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct("floor", *fields)), 256))
     requests = materialize(normal_form.withColumn("search", fingerprint))
-    found = count_matches(requests.drop("user_id").distinct(), _offers(tables), list(_FIELDS))
+    found = count_matches(requests.drop("user_id").distinct(), _offers(tables), fields)
     return (
         spread_join(requests.select("user_id", "search"), found, "search", "left")
         .groupBy("user_id")

@@ -2,21 +2,35 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.domain import MISSING_ITEM
-from cineshard.functions import cells, scalars
+from cineshard.domain import MISSING_ITEM, MISSING_TEXT
+from cineshard.functions import cells, legacy, scalars
 from cineshard.functions.measures import text_array
 from cineshard.operators.shaping import evaluate_once, use_all_cores
-from cineshard.sources.schemas import CLEAN, LIST
+from cineshard.operators.totals import collapse
+from cineshard.sources.schemas import CLEAN, LIST, list_columns
 
 
-class Rule(NamedTuple):
+@dataclass(frozen=True)
+class Rule:
+    """A clean column as a function of the raw column ``source``.
+
+    ``has_items`` may give a quicker way than cleaning to tell whether a list has any items.
+    """
+
     source: str
     clean: Callable[[Column], Column]
+    has_items: Callable[[Column], Column] | None = None
+
+    @property
+    def value(self) -> Column:
+        return self.clean(F.col(self.source))
+
+
+RuleSet = Mapping[str, Mapping[str, Rule]]
 
 
 def _or_placeholder(items: Column) -> Column:
@@ -44,20 +58,14 @@ def _showing_cities(cell: Column) -> Column:
 
 
 # Columns without a rule are delivered clean.
-RULES: Mapping[str, Mapping[str, Rule]] = {
+RULES: RuleSet = {
     "credits": {
         "actors": Rule("cast_list", _actors),
         "directors": Rule("crew_list", _directors),
     },
     "queries": {
-        "genres": Rule("genres", _wishes),
-        "lang": Rule("lang", _wishes),
-        "actors": Rule("actors", _wishes),
-        "director": Rule("director", _wishes),
-        "cities": Rule("cities", _wishes),
-        "country": Rule("country", _wishes),
+        **{name: Rule(name, _wishes, cells.list_has_items) for name in list_columns("queries")},
         "from_year": Rule("from_realese_date", scalars.from_year),
-        "production_company": Rule("production_company", _wishes),
     },
     "movies": {
         "genres": Rule("genres", _never_empty_names),
@@ -73,25 +81,50 @@ RULES: Mapping[str, Mapping[str, Rule]] = {
     },
 }
 
+# The same with the old, lossy lists, for matching tables and files made before a migration.
+LEGACY_RULES: RuleSet = {
+    "credits": {
+        "actors": Rule("cast_list", legacy.actors),
+        "directors": Rule("crew_list", legacy.directors),
+    },
+    "queries": {
+        **{name: Rule(name, legacy.wishes) for name in list_columns("queries")},
+        "cities": Rule("cities", legacy.wished_cities),
+        "from_year": Rule("from_realese_date", legacy.from_year),
+    },
+    "movies": {
+        **RULES["movies"],
+        **{name: Rule(name, legacy.movie_names) for name in list_columns("movies")},
+        "cities": Rule("cities", legacy.showing_cities),
+    },
+}
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One of the five source tables, raw or already clean, addressed by its clean columns."""
+    """One of the five source tables, addressed by its clean columns.
+
+    ``rules`` say how those derive from the stored ``rows``; a table stored clean has none.
+    """
 
     name: str
     rows: DataFrame
-    is_clean: bool = False
+    rules: Mapping[str, Rule]
 
     def source(self, field: str) -> str:
         """The stored column that ``field`` comes from."""
-        rule = self._rule(field)
-        return rule.source if rule else field
+        return self.rules[field].source if field in self.rules else field
 
     def has_items(self, field: str) -> Column:
-        """Whether a field that is delivered as a list cell has an item; never null."""
-        if self.is_clean:
-            return F.array_size(self._value(field, placeholders=False)) > 0
-        return cells.list_has_items(F.col(self.source(field))).eqNullSafe(True)
+        """Whether a list field of a stored row has an item; never null."""
+        rule = self.rules.get(field)
+        if rule and rule.has_items:
+            return rule.has_items(F.col(rule.source)).eqNullSafe(True)
+        return F.array_size(self._value(field, placeholders=False)) > 0
+
+    def text(self, field: str) -> Column:
+        """A text field of a stored row, with null and not the placeholder where it is missing."""
+        return F.col(field) if field in self.rules else F.nullif(field, F.lit(MISSING_TEXT))
 
     def clean(self) -> DataFrame:
         """The whole clean table, one row per stored row."""
@@ -103,6 +136,11 @@ class StoredTable:
         rows = use_all_cores(self.rows) if parses else self.rows
         return self.decode(rows, fields, placeholders=placeholders)
 
+    def value_counts(self, field: str, weight: str) -> DataFrame:
+        """The values of a field with their rows in ``weight``, once for each way of writing them."""
+        counted = collapse(self.rows.select(self.source(field)), weight)
+        return self.decode(counted, [field], keep=[weight])
+
     def decode(
         self,
         rows: DataFrame,
@@ -119,15 +157,11 @@ class StoredTable:
         cheap = [values[field] for field in fields if not self._is_parsed_list(field)]
         return evaluate_once(rows, [*keep, *cheap], costly).select(*keep, *fields)
 
-    def _rule(self, field: str) -> Rule | None:
-        return None if self.is_clean else RULES.get(self.name, {}).get(field)
-
     def _is_parsed_list(self, field: str) -> bool:
-        return CLEAN[self.name][field] == LIST and not self.is_clean
+        return CLEAN[self.name][field] == LIST and field in self.rules
 
     def _value(self, field: str, placeholders: bool) -> Column:
-        rule = self._rule(field)
-        value = rule.clean(F.col(rule.source)) if rule else F.col(field)
+        value = self.rules[field].value if field in self.rules else F.col(field)
         if CLEAN[self.name][field] == LIST and not placeholders:
             return F.array_remove(value, MISSING_ITEM)
         return value

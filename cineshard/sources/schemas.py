@@ -98,6 +98,9 @@ CLEAN: Mapping[str, Schema] = {
 # Credits arrive in two deliveries; the credits table is all rows of both.
 CREDIT_DELIVERIES = ("credits_1", "credits_2")
 
+# Tables whose delivered CSV files have no line breaks in cells, so that Spark can split them.
+ONE_LINE_PER_ROW = ("users", "tickets")
+
 
 def ddl(schema: Schema) -> str:
     """A schema as the text that Spark's readers take."""

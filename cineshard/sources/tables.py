@@ -1,21 +1,20 @@
-"""The chain's tables in a data folder, and the views of them that queries start from."""
+"""Finding and reading the chain's tables in a data folder."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.domain import DEFAULT_SITES, Site
-from cineshard.operators.shaping import is_broadcastable
-from cineshard.operators.skew import spread_join
-from cineshard.operators.totals import collapse, stack, totals_through, weighted_totals
-from cineshard.sources.cleaning import StoredTable
+from cineshard.operators.totals import stack
+from cineshard.sources.cleaning import RULES, RuleSet, StoredTable
 from cineshard.sources.csv_files import read_csv
 from cineshard.sources.filesystem import FileSystem
-from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, RAW, ddl
-from cineshard.sources.workspace import materialize
+from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, ONE_LINE_PER_ROW, RAW, ddl
+
+log = logging.getLogger(__name__)
 
 CLEAN_SUFFIX = "clean.parquet"
 RAW_FORMATS = ("parquet", "csv")
@@ -24,51 +23,45 @@ RAW_FORMATS = ("parquet", "csv")
 MAX_SITES = 1000
 
 
+def read_sites(rules: DataFrame) -> tuple[Site, ...]:
+    """The sites in a table that has the columns of site_rules, by name."""
+    rows = rules.select(*RAW["site_rules"]).take(MAX_SITES + 1)
+    if not 0 < len(rows) <= MAX_SITES:
+        raise ValueError(f"site rules must have between 1 and {MAX_SITES} rows")
+    if any(None in (*row, *(row.cities or ())) for row in rows):
+        raise ValueError("site rules must not have nulls")
+    for key in ("site", "home_location"):
+        if len({row[key] for row in rows}) < len(rows):
+            raise ValueError(f"site rules must not repeat a {key}")
+    return tuple(
+        Site(name, home, min_year, tuple(cities), *flags)
+        for name, home, min_year, cities, *flags in sorted(rows)
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Tables:
     """The tables of one data folder, whichever stage they have reached.
 
     A table is the file or folder ``NAME.clean.parquet`` written by the cleaning job, or else the
-    raw ``NAME.parquet`` or ``NAME.csv``, which is cleaned as it is read. ``frames`` holds raw
-    DataFrames that take the place of stored tables, and ``design`` overrides site_rules.
-
-    Ids are not unique in any table. A request or purchase counts once for every users row with
-    its id, and a *base row* is any pair of a movies row and a credits row of the same movie.
+    raw ``NAME.parquet`` or ``NAME.csv``, which is cleaned by ``rules`` as it is read. ``frames``
+    holds raw DataFrames that take the place of stored tables, and ``design`` overrides site_rules.
     """
 
     spark: SparkSession
     folder: str | None = None
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     design: Sequence[Site] | None = None
-    _located: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
+    rules: RuleSet = field(default_factory=lambda: RULES, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, data: "Data") -> "Tables":
+        """The tables in the folder ``data``, or ``data`` itself if it is opened already."""
         return data if isinstance(data, Tables) else cls(spark, str(data).rstrip("/"))
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """These tables with some of them replaced by raw DataFrames."""
-        return replace(self, frames={**self.frames, **frames}, _located={})
-
-    def of_movies(self, movies: DataFrame) -> "Tables":
-        """These tables for a few raw ``movies`` rows. No other movie's credits get parsed."""
-        ids = movies.selectExpr("movie_id AS id").distinct()
-        credits = spread_join(self.raw("credits"), ids, "id", "left_semi")
-        return replace(self.replacing(movies=movies, credits=credits), design=self.sites)
-
-    def with_locations_joined(self) -> "Tables":
-        """These tables, prepared for many queries by user location.
-
-        Requests and purchases are joined with users once, here, instead of in every query. That
-        only pays if users is too large to broadcast.
-        """
-        if is_broadcastable(self.homes):
-            return self
-        located = {
-            name: materialize(spread_join(self.stored(name).rows, self.homes, "user_id"))
-            for name in ("queries", "tickets")
-        }
-        return replace(self, _located=located)
+        return replace(self, frames={**self.frames, **frames})
 
     def raw_parts(self, name: str) -> tuple[str, ...]:
         """The raw tables that make up ``name``: for credits not merged yet, its deliveries."""
@@ -92,24 +85,19 @@ class Tables:
     def stored(self, name: str) -> StoredTable:
         """One of the five source tables, in the cleanest form that is at hand."""
         if name in self.frames or not self._holds(name, CLEAN_SUFFIX):
-            return StoredTable(name, self.raw(name))
+            return StoredTable(name, self.raw(name), self.rules.get(name, {}))
         reader = self.spark.read.schema(ddl(CLEAN[name]))
-        return StoredTable(name, reader.parquet(f"{self.folder}/{name}.{CLEAN_SUFFIX}"), True)
+        return StoredTable(name, reader.parquet(f"{self.folder}/{name}.{CLEAN_SUFFIX}"), {})
 
     @cached_property
     def sites(self) -> tuple[Site, ...]:
         """The sites of the site_rules table, or the default design if there is no such table."""
         if self.design is not None:
             return tuple(self.design)
-        if "site_rules" not in self.frames and not self._holds("site_rules", "parquet"):
-            return DEFAULT_SITES
-        rules = self.raw("site_rules").select(*RAW["site_rules"]).take(MAX_SITES + 1)
-        if not 0 < len(rules) <= MAX_SITES:
-            raise ValueError(f"site_rules must have between 1 and {MAX_SITES} rows")
-        return tuple(
-            Site(name, home, min_year, tuple(cities), *flags)
-            for name, home, min_year, cities, *flags in sorted(rules)
-        )
+        if "site_rules" in self.frames or self._holds("site_rules", "parquet"):
+            return read_sites(self.raw("site_rules"))
+        log.warning("%s holds no site_rules.parquet; using the default design", self.folder)
+        return DEFAULT_SITES
 
     @cached_property
     def users(self) -> DataFrame:
@@ -119,11 +107,6 @@ class Tables:
     def tickets(self) -> DataFrame:
         return self.stored("tickets").rows
 
-    @cached_property
-    def homes(self) -> DataFrame:
-        """Each ``user_id`` and ``user_location`` once, with the ``copies`` of it in users."""
-        return collapse(self.users.select("user_id", "user_location").where("user_id IS NOT NULL"))
-
     def requests(self, *fields: str) -> DataFrame:
         """``user_id`` and ``fields`` of every request. Here and below, lists hold only items."""
         return self.stored("queries").select(["user_id", *fields])
@@ -136,87 +119,12 @@ class Tables:
         """``movie_id`` and ``fields`` of every credits row."""
         return self.stored("credits").select(["id", *fields]).withColumnRenamed("id", "movie_id")
 
-    def movie_genres(self) -> DataFrame:
-        """Each ``movie_id`` and ``genre`` that occur together in the catalogue, once."""
-        movies = self.movies("genres").where("movie_id IS NOT NULL")
-        return movies.select("movie_id", F.explode("genres").alias("genre")).distinct()
-
-    def casts(self) -> DataFrame:
-        """Each ``movie_id`` and ``actor`` that occur together in the credits, once."""
-        credited = self.credits("actors").where("movie_id IS NOT NULL")
-        return credited.select("movie_id", F.explode("actors").alias("actor")).distinct()
-
-    def credit_counts(self) -> DataFrame:
-        """Each credited ``movie_id`` and its number of ``credit_rows``."""
-        ids = self.stored("credits").rows.selectExpr("id AS movie_id")
-        return collapse(ids.where("movie_id IS NOT NULL"), "credit_rows")
-
-    def credited_movies(self, *fields: str) -> DataFrame:
-        """Movies rows that have credits, with the number of ``base_rows`` that each makes."""
-        counts = self.credit_counts().withColumnRenamed("credit_rows", "base_rows")
-        return spread_join(self.movies(*fields), counts, "movie_id", hot_in=self.movies())
-
-    def base_rows(self, *movie_fields: str, where: Column | None = None) -> DataFrame:
-        """The base rows of the movies meeting ``where``, with ``actors`` and ``directors``.
-
-        They are meant to be stored, so their lists keep the placeholders of the clean tables.
-        """
-        movies = self.stored("movies").select(["movie_id", *movie_fields], placeholders=True)
-        if where is not None:
-            movies = movies.where(where)
-        credits = self.stored("credits").clean().withColumnRenamed("id", "movie_id")
-        return spread_join(
-            movies, credits, "movie_id", hot_in=self.movies(), hot_in_right=self.credits()
-        )
-
-    def counts(self, table: str, field_name: str, weight: str) -> DataFrame:
-        """The values of one field of a table, with their numbers of rows in ``weight``.
-
-        Here and in the totals below, a value can recur if it was written in several ways.
-        """
-        stored = self.stored(table)
-        counted = collapse(stored.rows.select(stored.source(field_name)), weight)
-        return stored.decode(counted, [field_name], keep=[weight])
-
-    def requests_by_location(self, *fields: str, uses: Sequence[str] = ()) -> DataFrame:
-        """Numbers of ``requests`` by ``user_location`` and ``fields``.
-
-        For each field in ``uses`` they are also split by ``uses_FIELD``: whether it has items.
-        """
-        queries = self.stored("queries")
-        flags = {f"uses_{name}": queries.has_items(name) for name in uses}
-        keys = {source: F.col(source) for source in map(queries.source, fields)}
-        totals = self._by_location(queries, keys | flags, {"requests": F.lit(1)})
-        return queries.decode(totals, fields, keep=["user_location", *flags, "requests"])
-
-    def purchases_by_location(self, *columns: str) -> DataFrame:
-        """Numbers of ``purchases`` and sums of ``tickets`` by ``user_location`` and ``columns``."""
-        amounts = {"purchases": F.lit(1), "tickets": F.coalesce("number_of_tickets", F.lit(0))}
-        keys = {name: F.col(name) for name in columns}
-        return self._by_location(self.stored("tickets"), keys, amounts)
-
-    def at_home_site(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``user_location`` has a site, with that ``site`` in its place."""
-        served = {site.home_location: site.name for site in self.sites}
-        site_of = F.create_map(*(F.lit(text) for pair in served.items() for text in pair))
-        return (
-            rows.where(F.col("user_location").isin(list(served)))
-            .withColumn("site", site_of.cast("map<string, string>")[F.col("user_location")])
-            .drop("user_location")
-        )
-
-    def _by_location(
-        self, table: StoredTable, keys: Mapping[str, Column], amounts: Mapping[str, Column]
-    ) -> DataFrame:
-        if table.name in self._located:
-            return weighted_totals(self._located[table.name], ["user_location"], keys, amounts)
-        return totals_through(table.rows, self.homes, "user_id", keys, amounts)
-
     def _read_raw(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
         if self.raw_format(name) == "csv":
-            return read_csv(self.spark, f"{self.folder}/{name}.csv", RAW[name])
+            multiline = name not in ONE_LINE_PER_ROW
+            return read_csv(self.spark, f"{self.folder}/{name}.csv", RAW[name], multiline)
         return self.spark.read.schema(ddl(RAW[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def _holds(self, name: str, *suffixes: str) -> bool:

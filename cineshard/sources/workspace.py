@@ -3,7 +3,6 @@
 That folder is shared by the cluster, so nothing in it is lost with an executor.
 """
 
-import re
 import tempfile
 from uuid import uuid4
 
@@ -18,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cineshard-"))
     return context.getCheckpointDir()

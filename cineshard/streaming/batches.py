@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cineshard.operators.totals import add_up
 from cineshard.sources.csv_files import READ_OPTIONS
 from cineshard.sources.output import Draft, OutputFolder
-from cineshard.sources.schemas import RAW, Schema, ddl
+from cineshard.sources.schemas import ONE_LINE_PER_ROW, RAW, Schema, ddl
 from cineshard.sources.tables import Tables
 
 # Setting for the most files in one batch, which bounds the work that a failure can undo.
@@ -26,7 +26,7 @@ def arrivals(tables: Tables, name: str) -> DataFrame:
     files = spark.conf.get(FILES_PER_BATCH_SETTING, str(_FILES_PER_BATCH))
     reader = spark.readStream.schema(ddl(RAW[name])).option("maxFilesPerTrigger", files)
     if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS)
+        reader = reader.options(**READ_OPTIONS).option("multiLine", name not in ONE_LINE_PER_ROW)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.format(file_format).load(f"{tables.folder}/{{{name}.{file_format}}}")
 

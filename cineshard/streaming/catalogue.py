@@ -9,6 +9,7 @@ from cineshard.operators.totals import collapse
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.streaming.batches import apply_each_batch_once, arrivals, catch_up
+from cineshard.views.catalogue import narrowed_to
 
 
 def stream_movies_to_fragments(
@@ -27,7 +28,7 @@ def stream_movies_to_fragments(
         def path_of(fragment: Fragment) -> str:
             return draft.path(f"{fragment.folder}/batch={number}")
 
-        rows = fragment_rows(tables.of_movies(batch), read_repeatedly=True)
+        rows = fragment_rows(narrowed_to(tables, batch), read_repeatedly=True)
         write_fragments(rows, fragments, draft, path_of)
 
     movies = arrivals(tables, "movies").drop("overview", "revenue", "tagline", "title")

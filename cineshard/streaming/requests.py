@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cineshard.plans.insights.people import mention_counts
-from cineshard.sources.cleaning import StoredTable
+from cineshard.domain import NO_WISH
+from cineshard.operators.arrays import item_counts, or_bucket
+from cineshard.operators.shaping import use_all_cores
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.schemas import CLEAN
 from cineshard.sources.tables import CLEAN_SUFFIX, Data, Tables
 from cineshard.streaming.batches import RunningTotals, apply_each_batch_once, arrivals, catch_up
+from cineshard.views.audience import requests_by_location
 
 
 def stream_clean_queries(
@@ -17,14 +19,18 @@ def stream_clean_queries(
 
     Spark's file sink logs the files of each batch, so readers never see those of a failed one.
     """
+    tables = Tables.open(spark, data)
     output = OutputFolder.given_or_new(spark, output_dir, "clean-requests")
     table = f"queries.{CLEAN_SUFFIX}"
-    clean = StoredTable("queries", arrivals(Tables.open(spark, data), "queries")).clean()
+    requests = use_all_cores(arrivals(tables, "queries"), sized_like=tables.raw("queries"))
+    clean = tables.replacing(queries=requests).stored("queries").clean()
     catch_up(clean.writeStream.format("parquet").option("path", output.path(table)), output)
     return output.read(table, CLEAN["queries"])
 
 
-def stream_genre_demand(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+def stream_genre_demand(
+    spark: SparkSession, data: Data, output_dir: str | None = None
+) -> DataFrame:
     """Add new requests to the table ``genre_demand``, each location's mentions of each genre."""
     tables = Tables.open(spark, data)
     output = OutputFolder.given_or_new(spark, output_dir, "genre-demand")
@@ -32,7 +38,10 @@ def stream_genre_demand(spark: SparkSession, data: Data, output_dir: str | None
     demand = RunningTotals(output, "genre_demand", keys, ("mentions",))
 
     def count(batch: DataFrame, number: int, draft: Draft) -> None:
-        demand.add(mention_counts(tables.replacing(queries=batch), "genres", "genre"), draft)
+        asked = requests_by_location(tables.replacing(queries=batch), "genres")
+        genres = or_bucket("genres", NO_WISH)
+        mentions = item_counts(asked, genres, "requests", "genre", by=["user_location"])
+        demand.add(mentions.withColumnRenamed("requests", "mentions"), draft)
 
     apply_each_batch_once(arrivals(tables, "queries").select("user_id", "genres"), output, count)
     return demand.read()

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.jobs.ticket_lines import with_ticket_fields
-from cineshard.plans.insights.cities import purchases_by_location_and_city, with_city_shares
+from cineshard.plans.insights.cities import in_known_places, with_city_shares
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.streaming.batches import RunningTotals, apply_each_batch_once, arrivals
+from cineshard.views.audience import purchases_by_location
 
 # Every message that has been handled, parsed, in one folder per batch.
 _LEDGER = "messages"
@@ -24,7 +25,8 @@ def stream_ticket_shares(
     totals = RunningTotals(output, "ticket_totals", keys, ("tickets",))
 
     def count(batch: DataFrame, number: int, draft: Draft) -> None:
-        totals.add(purchases_by_location_and_city(tables.replacing(tickets=batch)), draft)
+        bought = purchases_by_location(tables.replacing(tickets=batch), "city")
+        totals.add(in_known_places(bought), draft)
 
     purchases = arrivals(tables, "tickets").select("user_id", "city", "number_of_tickets")
     apply_each_batch_once(purchases, output, count)
