@@ -27,8 +27,12 @@ def names_with_sql() -> list[str]:
     return list(_statement_files())
 
 
-def expected_sql(name: str) -> str:
-    """The complete statement for a query. It needs the raw tables as views under their names."""
+def over_parsed_tables(statement: str) -> str:
+    """A statement with the parsed tables defined. It needs the raw tables as views by name."""
     parsed_tables = (_PACKAGE / "sources" / "parsed_tables.sql").read_text(encoding="utf-8")
-    statement = _statement_files()[name].read_text(encoding="utf-8")
     return f"{parsed_tables}SELECT * FROM (\n{statement})"
+
+
+def expected_sql(name: str) -> str:
+    """The complete statement for a query."""
+    return over_parsed_tables(_statement_files()[name].read_text(encoding="utf-8"))

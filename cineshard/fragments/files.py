@@ -10,10 +10,9 @@ from cineshard.fragments.placement import FILE_COLUMNS, FRAGMENT_KEY, Fragment,
 from cineshard.operators.shaping import constant_rows
 from cineshard.operators.totals import stack
 from cineshard.session import concurrently
-from cineshard.sources.csv_files import READ_OPTIONS, write_csv
+from cineshard.sources.csv_files import read_written_csv, write_csv
 from cineshard.sources.filesystem import FileSystem
 from cineshard.sources.output import Draft
-from cineshard.sources.schemas import ddl
 
 
 def _schema_of(fragment: Fragment) -> dict[str, str]:
@@ -56,7 +55,6 @@ def read_fragments(spark: SparkSession, root: str, fragments: Sequence[Fragment]
     parts = [constant_rows(spark, FRAGMENT_KEY | FILE_COLUMNS, [])]
     for fragment in fragments:
         if files.exists(f"{root}/{fragment.folder}"):
-            reader = spark.read.options(**READ_OPTIONS, recursiveFileLookup=True)
-            rows = reader.schema(ddl(_schema_of(fragment))).csv(f"{root}/{fragment.folder}")
+            rows = read_written_csv(spark, f"{root}/{fragment.folder}", _schema_of(fragment))
             parts.append(rows.withColumns(dict(zip(FRAGMENT_KEY, map(F.lit, fragment.key)))))
     return stack(parts)

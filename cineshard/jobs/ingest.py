@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.totals import stack
 from cineshard.session import concurrently
-from cineshard.sources.csv_files import read_csv, write_csv
+from cineshard.sources.csv_files import read_written_csv, write_csv
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, RAW, id_column
 from cineshard.sources.tables import CLEAN_SUFFIX, Data, Tables
@@ -28,7 +28,7 @@ def as_delivery(tables: Tables, names: Sequence[str]) -> Tables:
     def stage(name: str) -> DataFrame:
         path = f"{scratch_folder(tables.spark).path}/{name}.csv"
         write_csv(use_all_cores(tables.raw(name)), path)
-        return read_csv(tables.spark, path, RAW[name])
+        return read_written_csv(tables.spark, path, RAW[name])
 
     parts = [part for name in names for part in tables.raw_parts(name)]
     pending = [name for name in parts if tables.raw_format(name) != "csv"]
@@ -73,7 +73,7 @@ def merge_credit_files(spark: SparkSession, data: Data, output_dir: str | None =
     output = OutputFolder.given_or_new(spark, output_dir, "merged")
     with output.commit() as draft:
         write_csv(stack(map(delivery.raw, CREDIT_DELIVERIES)), draft.path(MERGED_CREDITS))
-    return read_csv(spark, output.path(MERGED_CREDITS), RAW["credits"])
+    return read_written_csv(spark, output.path(MERGED_CREDITS), RAW["credits"])
 
 
 def write_clean_tables(tables: Tables, output: OutputFolder) -> Tables:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ _FEW_PROFILES = 50
 
 
 def _profiles(tables: Tables, genres: Sequence[str]) -> DataFrame:
-    """Each ``user_id``, its ``mentions`` and its ``profile``: other genres first, then ``genres``."""
+    """Each ``user_id`` with ``mentions`` and a ``profile``: other genres, then ``genres``."""
     mentioned = (
         tables.requests("genres")
         .where("user_id IS NOT NULL")
@@ -41,18 +41,26 @@ def _profiles(tables: Tables, genres: Sequence[str]) -> DataFrame:
     return per_user.selectExpr("user_id", "mentions", f"{shares} AS profile")
 
 
-def _cluster(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
+def _with_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add each ``profile``'s ``segment``. Equal profiles are clustered as one weighted point."""
     different = materialize(collapse(profiles.select("profile")))
+    some = [row.profile for row in different.take(segments + _FEW_PROFILES)]
+    if len(some) <= segments:
+        known = F.lit(sorted(some)).cast("array<array<double>>")
+        position = F.array_position(known, F.col("profile"))
+        return profiles.withColumn("segment", (position - 1).cast("int"))
     means = KMeans(
         k=segments,
         seed=seed,
         weightCol=COPIES,
         predictionCol="segment",
-        initMode="k-means||" if different.count() > _FEW_PROFILES else "random",
+        initMode="random" if len(some) < segments + _FEW_PROFILES else "k-means||",
         maxIter=100,
         tol=1e-3,
     )
-    return means.fit(different.withColumn("features", array_to_vector("profile")))
+    features = array_to_vector("profile")
+    model = means.fit(different.withColumn("features", features))
+    return model.transform(profiles.withColumn("features", features))
 
 
 def segment_users_by_genre(
@@ -73,19 +81,15 @@ def segment_users_by_genre(
     counts = item_counts(asked, "genres", "mentions", "genre")
     common = counts.orderBy(F.desc("mentions"), "genre").take(_OWN_DIMENSIONS)
     genres = [genre for genre, _ in common]
-    profiles = materialize(_profiles(tables, genres))
-    if profiles.isEmpty():
-        segmented = profiles.withColumn("segment", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        segmented = _cluster(profiles, segments, seed).transform(vectors)
+    segmented = _with_segments(materialize(_profiles(tables, genres)), segments, seed)
 
+    genre = F.get(text_array(genres), F.col("at") - 1).alias("genre")
     centres = (
         segmented.select("segment", F.posexplode("profile").alias("at", "share"))
         .groupBy("segment", "at")
         .agg(F.avg("share").alias("share"), F.count("*").alias("users"))
         .where("share > 0")
-        .select("segment", "users", F.get(text_array(genres), F.col("at") - 1).alias("genre"), "share")
+        .select("segment", "users", genre, "share")
     )
     OutputFolder.given_or_new(spark, output_dir, "segments").save("segment_centres", centres)
     return segmented.select("user_id", "mentions", "segment")

@@ -1,14 +1,17 @@
 """The CSV dialect of deliveries and fragments: a header, multi-line cells and doubled quotes."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.sources.schemas import Schema, ddl
 
+# Left to their defaults, the last two make Spark drop NULs and rewrite line ends inside cells.
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # With enforceSchema off, a file whose header differs fails instead of filling the wrong columns.
-READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
-WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+_WRITE_OPTIONS = {
+    **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -17,31 +20,49 @@ WRITE_OPTIONS = {
 HEADER_ALIASES = {"cast": "cast_list", "crew": "crew_list"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of them, matching its columns to ``schema`` by name.
+class CsvDelivery:
+    """How to read some CSV files as ``schema``, learned from the first line of one of them.
 
-    Text is kept character for character. Empty cells, cells that do not fit their type and
-    columns that the files lack are null; columns that ``schema`` lacks are ignored.
+    Columns are matched by name. Text is kept character for character. Empty cells, cells that do
+    not fit their type and columns that the files lack are null; other columns are ignored.
 
     Spark cannot split a file whose cells may span lines, so each file is one task. Deliver large
     tables as many files, or pass ``multiline=False`` if no cell has a line break.
     """
-    options = {**READ_OPTIONS, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
-    delivered = {HEADER_ALIASES.get(title, title): title for title in header}
-    if not delivered.keys() & schema.keys():
-        raise ValueError(f"{path} has none of the columns {list(schema)}; its header is {header}")
-    as_delivered = {title: schema.get(name, "string") for name, title in delivered.items()}
-    rows = spark.read.options(**options).schema(ddl(as_delivered)).csv(path)
-    return rows.selectExpr(
-        *(
-            f"`{delivered[name]}` AS {name}" if name in delivered else f"NULL::{kind} AS {name}"
-            for name, kind in schema.items()
-        )
-    )
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, multiline: bool = True):
+        first_line = spark.read.text(path, lineSep="\n").first()
+        header = first_line.value if first_line else ",".join(schema)
+        self._wanted = schema
+        self._titles = {HEADER_ALIASES.get(name, name): name for name in next(csv.reader([header]))}
+        if not self._titles.keys() & schema.keys():
+            raise ValueError(f"{path} has none of the columns {list(schema)}: {header!r}")
+        self.schema = ddl({title: schema.get(name, "string") for name, title in self._titles.items()})
+        self.options = {**_READ_OPTIONS, "multiLine": multiline}
+        if header.endswith("\r"):
+            self.options["lineSep"] = "\r\n"
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The wanted columns out of rows read with this delivery's ``schema`` and ``options``."""
+        values = {
+            name: f"`{self._titles[name]}`" if name in self._titles else f"CAST(NULL AS {kind})"
+            for name, kind in self._wanted.items()
+        }
+        return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
+    """Read a delivered CSV file, or a folder of them, as :class:`CsvDelivery` describes."""
+    delivery = CsvDelivery(spark, path, schema, multiline)
+    return delivery.conform(spark.read.options(**delivery.options).csv(path, delivery.schema))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new folder of CSV files, one per task, that :func:`read_csv` reads back unchanged."""
-    writer = rows.write.options(**WRITE_OPTIONS)
+    """Write a new folder of CSV files, one per task, that reads back unchanged."""
+    writer = rows.write.options(**_WRITE_OPTIONS)
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read all that :func:`write_csv` wrote in or below ``path``, with exactly these columns."""
+    return spark.read.options(**_READ_OPTIONS, recursiveFileLookup=True).csv(path, ddl(schema))

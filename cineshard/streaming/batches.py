@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cineshard.operators.totals import add_up
-from cineshard.sources.csv_files import READ_OPTIONS
+from cineshard.sources.csv_files import CsvDelivery
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.schemas import ONE_LINE_PER_ROW, RAW, Schema, ddl
 from cineshard.sources.tables import Tables
@@ -24,11 +24,13 @@ def arrivals(tables: Tables, name: str) -> DataFrame:
     if file_format is None:
         return tables.raw(name)
     files = spark.conf.get(FILES_PER_BATCH_SETTING, str(_FILES_PER_BATCH))
-    reader = spark.readStream.schema(ddl(RAW[name])).option("maxFilesPerTrigger", files)
-    if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS).option("multiLine", name not in ONE_LINE_PER_ROW)
+    reader = spark.readStream.option("maxFilesPerTrigger", files)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.format(file_format).load(f"{tables.folder}/{{{name}.{file_format}}}")
+    path = f"{tables.folder}/{{{name}.{file_format}}}"
+    if file_format == "parquet":
+        return reader.schema(ddl(RAW[name])).parquet(path)
+    delivery = CsvDelivery(spark, path, RAW[name], multiline=name not in ONE_LINE_PER_ROW)
+    return delivery.conform(reader.options(**delivery.options).csv(path, delivery.schema))
 
 
 def catch_up(writer: DataStreamWriter, output: OutputFolder) -> None:
