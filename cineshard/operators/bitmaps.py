@@ -3,86 +3,113 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import json as arrow_json
 
 from cineshard.session import ship_by_value
 
 # Postings to index at a time, and words to work on at a time so that they stay in the CPU's cache.
 _BLOCK_POSTINGS = 16_384
-_WORKING_WORDS = 1 << 16
+_WORKING_WORDS = 1 << 15
+
+_ITEMS = pa.list_(pa.string())
+_TERMS = pa.schema({"level": pa.int64(), "own": _ITEMS, "later": pa.list_(_ITEMS)})
 
 ship_by_value(__name__)
 
 
-def _bitmaps(flags: np.ndarray) -> np.ndarray:
-    """Rows of flags, one per posting, packed into words."""
-    padded = np.pad(flags, [(0, 0), (0, -flags.shape[1] % 64)])
-    return np.packbits(padded, axis=1, bitorder="little").view("<u8")
+def count_tile(probes: pa.Table, postings: pa.Table) -> pa.Table:
+    """``search`` and ``matches`` of the probes that some of a tile's postings satisfy."""
+    counts = np.zeros(len(probes), np.int64)
+    if len(probes) and len(postings):
+        probes, postings = _decoded(probes), _decoded(postings.sort_by([("weight", "descending")]))
+        for start in range(0, len(postings), _BLOCK_POSTINGS):
+            counts += _count_block(probes, postings.slice(start, _BLOCK_POSTINGS))
+    return pa.table({"search": probes["search"], "matches": counts}).filter(counts > 0)
 
 
-def _items(column: pa.ChunkedArray) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """All items of a column of lists or of single values, and the number that each row has."""
-    if not pa.types.is_nested(column.type):
-        return column, np.ones(len(column), np.int64)
-    return pc.list_flatten(column), pc.list_value_length(column).to_numpy()
+def _decoded(rows: pa.Table) -> pa.Table:
+    """The rows with the columns that their ``terms`` hold."""
+    lines = "\n".join(rows["terms"].to_numpy()).encode()
+    terms = arrow_json.read_json(
+        pa.BufferReader(lines),
+        arrow_json.ReadOptions(use_threads=False, block_size=len(lines)),
+        arrow_json.ParseOptions(explicit_schema=_TERMS),
+    )
+    return pa.table(rows.columns + terms.columns, rows.column_names + terms.column_names)
+
+
+def _count_block(probes: pa.Table, postings: pa.Table) -> np.ndarray:
+    required = [_SharedItems(probes["anchor"], postings["anchor"])]
+    for field in range(len(probes["later"][0])):
+        asked = pc.list_element(probes["later"], field)
+        if len(pc.list_flatten(asked)):
+            required.append(_SharedItems(asked, pc.list_element(postings["later"], field)))
+    own, smaller_items = _SharedItems(probes["own"], postings["own"]), probes["at"].to_numpy()
+    levels, level_of = np.unique(probes["level"].to_numpy(), return_inverse=True)
+    reaching = _packed(postings["level"].to_numpy() >= levels[:, None])
+
+    # Weights above 1 are added digit by digit. Those postings come first and fill few words.
+    excess = postings["weight"].to_numpy() - 1
+    digits = 1 << np.arange(int(excess.max()).bit_length())
+    with_digit = [np.trim_zeros(words, "b") for words in _packed(excess & digits[:, None] != 0)]
+
+    counts = np.zeros(len(probes), np.int64)
+    step = _WORKING_WORDS // reaching.shape[1]
+    for rows in np.split(np.arange(len(probes)), range(step, len(probes), step)):
+        matching = reaching[level_of[rows]] & ~own.among_first(rows, smaller_items[rows])
+        for field in required:
+            matching &= field.satisfying(rows)
+        counts[rows] = _ones(matching)
+        for digit, words in zip(digits, with_digit, strict=True):
+            counts[rows] += digit * _ones(matching[:, : len(words)] & words)
+    return counts
 
 
 class _SharedItems:
     """Which postings share an item with which probes, in one column."""
 
     def __init__(self, of_probes: pa.ChunkedArray, of_postings: pa.ChunkedArray):
-        asked, self.sizes = _items(of_probes)
+        asked, self._sizes = _items(of_probes)
         held, held_sizes = _items(of_postings)
         # Items that only one side has get the code after the last, whose bitmap stays empty.
         common = pc.unique(asked.filter(pc.is_in(asked, held)))
         self._codes, held_codes = (
             pc.index_in(items, common).fill_null(len(common)).to_numpy() for items in (asked, held)
         )
-        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self._holders = np.zeros((len(common) + 1, -(-len(of_postings) // 64)), np.uint64)
         words, bits = np.divmod(np.repeat(np.arange(len(of_postings)), held_sizes), 64)
         np.bitwise_or.at(self._holders, (held_codes, words), np.uint64(1) << bits.astype(np.uint64))
         self._holders[-1] = 0
 
-    def of(self, probes: np.ndarray) -> np.ndarray:
-        """A bitmap of the postings for each of some probes that have items."""
-        starts, sizes = self._starts[probes], self.sizes[probes]
-        sharing = self._holders[self._codes[starts]]
-        for nth in range(1, sizes.max(initial=0)):
-            longer = sizes > nth
-            sharing[longer] |= self._holders[self._codes[starts[longer] + nth]]
+    def among_first(self, probes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each of some probes, the postings that hold one of its first ``counts`` items."""
+        sharing = np.zeros((len(probes), self._holders.shape[1]), np.uint64)
+        for nth in range(counts.max()):
+            longer = counts > nth
+            holders = self._holders[self._codes[self._starts[probes[longer]] + nth]]
+            sharing[longer] = (sharing[longer] | holders) if nth else holders
         return sharing
 
+    def satisfying(self, probes: np.ndarray) -> np.ndarray:
+        """For each of some probes, the postings that hold one of its items; all if it has none."""
+        sharing = self.among_first(probes, self._sizes[probes])
+        sharing[self._sizes[probes] == 0] = ~np.uint64(0)
+        return sharing
 
-def _count_block(probes: pa.Table, postings: pa.Table) -> np.ndarray:
-    anchor, smaller, *later = (
-        _SharedItems(probes[name], postings[name])
-        for name in ("anchor", "smaller", *(n for n in probes.column_names if "later." in n))
-    )
-    floors, floor_of = np.unique(probes["floor"].to_numpy(), return_inverse=True)
-    reaching = _bitmaps(postings["level"].to_numpy() >= floors[:, None])
-    weights = postings["weight"].to_numpy()
-    digits = 1 << np.arange(int(weights.max()).bit_length())
-    with_digit = _bitmaps(weights & digits[:, None] != 0)
 
-    counts = np.zeros(len(probes), np.int64)
-    step = _WORKING_WORDS // reaching.shape[1]
-    for rows in np.split(np.arange(len(probes)), range(step, len(probes), step)):
-        matching = anchor.of(rows) & reaching[floor_of[rows]]
-        asking = smaller.sizes[rows] > 0
-        matching[asking] &= ~smaller.of(rows[asking])
-        for field in later:
-            asking = field.sizes[rows] > 0
-            matching[asking] &= field.of(rows[asking])
-        for digit, having in zip(digits, with_digit, strict=True):
-            counts[rows] += digit * np.bitwise_count(matching & having).sum(axis=1, dtype=np.int64)
-    return counts
+def _items(column: pa.ChunkedArray) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """All items of a column of lists or of single values, and the number that each row has."""
+    if not pa.types.is_nested(column.type):
+        return column, np.ones(len(column), np.int64)
+    return pc.list_flatten(column), pc.list_value_length(column).to_numpy()
 
 
-def count_tile(probes: pa.Table, postings: pa.Table) -> pa.Table:
-    """``search`` and ``matches`` of the probes that some of a tile's postings satisfy."""
-    counts = np.zeros(len(probes), np.int64)
-    if len(probes):
-        for start in range(0, len(postings), _BLOCK_POSTINGS):
-            block = postings.slice(start, _BLOCK_POSTINGS)
-            counts += _count_block(probes.flatten(), block.flatten())
-    return pa.table({"search": probes["search"], "matches": counts}).filter(counts > 0)
+def _packed(flags: np.ndarray) -> np.ndarray:
+    """Rows of flags, one per posting, as bitmaps."""
+    padded = np.pad(flags, [(0, 0), (0, -flags.shape[1] % 64)])
+    return np.packbits(padded, axis=1, bitorder="little").view("<u8")
+
+
+def _ones(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)

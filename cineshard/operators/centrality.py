@@ -2,8 +2,8 @@
 
 A group of n members stands for n * (n - 1) / 2 links. A sum over a member's neighbours is instead
 taken through its groups: each group's total, less the member's own value. That counts a neighbour
-once per shared group, so every pair that shares several groups gets a two-member group of negative
-weight which cancels the excess. Only those pairs are ever written down.
+once per shared group, so groups of negative weight are added that cancel the excess: the overlaps of
+large groups, and the few pairs of members that are still miscounted after that.
 """
 
 from collections.abc import Callable
@@ -67,40 +67,56 @@ def _paths_from_larger_end(sized: DataFrame, ends: str, middle: str, leads: Colu
     return spread_join(seconds, firsts, "middle").where(smaller).select("first", "middle", "second")
 
 
-def _repeated_pairs(sized: DataFrame) -> DataFrame:
-    """The members ``a`` and ``b`` that have more than one group ``shared``.
+def _weighted_groups(sized: DataFrame) -> DataFrame:
+    """The memberships of real and cancelling groups, in which all neighbours weigh exactly 1.
 
     Two members and two groups that they share form a cycle of four. Each cycle is found once, from
     its largest corner (Chiba and Nishizeki, 1985). A membership then costs the smaller of its two
     sizes, so neither a huge group nor a member of very many groups is ever squared.
     """
     member_leads = F.col("member_size") > F.col("group_size")
-    from_member = _paths_from_larger_end(sized, "member", "group", member_leads)
-    led_by_member = (
-        collapse(from_member.drop("middle"), "paths")
-        .where("paths > 1")
-        .selectExpr(
+    overlaps = _overlaps(_paths_from_larger_end(sized, "group", "member", ~member_leads))
+    pairs = _miscounted_pairs(
+        overlaps, _paths_from_larger_end(sized, "member", "group", member_leads)
+    )
+    kinds = [
+        sized.selectExpr("group_id", "member_id", "group_size", "1D AS weight"),
+        overlaps.withColumn("weight", F.lit(-1.0)),
+        pairs.withColumn("group_id", F.monotonically_increasing_id()).selectExpr(
+            "group_id", "explode(array(a, b)) AS member_id", "2 AS group_size", "weight"
+        ),
+    ]
+    return stack(
+        rows.withColumn("group_id", F.col("group_id") * len(kinds) + kind)
+        for kind, rows in enumerate(kinds)
+    )
+
+
+def _overlaps(paths: DataFrame) -> DataFrame:
+    """As a new group, the members that two groups have in common, if they are more than one."""
+    sizes = collapse(paths.drop("middle"), "group_size").where("group_size > 1")
+    numbered = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
+    members = spread_join(paths, numbered, ["first", "second"])
+    return materialize(members.selectExpr("group_id", "middle AS member_id", "group_size"))
+
+
+def _miscounted_pairs(overlaps: DataFrame, paths_between_members: DataFrame) -> DataFrame:
+    """The members ``a`` and ``b`` whose groups and overlaps lack some ``weight`` to add up to 1."""
+    one, other = (overlaps.selectExpr("group_id", f"member_id AS {end}") for end in "ab")
+    in_overlap = spread_join(one, other, "group_id").where("a < b")
+    led_by_member = collapse(paths_between_members.drop("middle"), "paths").where("paths > 1")
+    cycles = [
+        in_overlap.selectExpr("a", "b", "1 AS cycles", "1 AS overlaps"),
+        led_by_member.selectExpr(
             "least(first, second) AS a",
             "greatest(first, second) AS b",
             "paths * (paths - 1) div 2 AS cycles",
-        )
-    )
-    in_both = materialize(_paths_from_larger_end(sized, "group", "member", ~member_leads))
-    one, other = (in_both.withColumnRenamed("middle", name) for name in ("a", "b"))
-    led_by_group = spread_join(one, other, ["first", "second"]).where("a < b")
-    cycles = add_up([led_by_member, led_by_group.selectExpr("a", "b", "1 AS cycles")], ["a", "b"])
+        ),
+    ]
     # A pair with s shared groups lies on s * (s - 1) / 2 cycles.
-    return cycles.selectExpr("a", "b", "round((1 + sqrt(1 + 8D * cycles)) / 2) AS shared")
-
-
-def _weighted_groups(sized: DataFrame) -> DataFrame:
-    """The memberships of real groups and of cancelling ones, which have negative ids."""
-    real = sized.selectExpr("group_id", "member_id", "group_size", "1D AS weight")
-    numbered = _repeated_pairs(sized).withColumn("group_id", -1 - F.monotonically_increasing_id())
-    cancelling = numbered.selectExpr(
-        "group_id", "explode(array(a, b)) AS member_id", "2 AS group_size", "1 - shared AS weight"
-    )
-    return stack([real, cancelling])
+    shared = "round((1 + sqrt(1 + 8D * cycles)) / 2)"
+    weighed = add_up(cycles, ["a", "b"]).selectExpr("a", "b", f"1 - {shared} + overlaps AS weight")
+    return weighed.where("weight != 0")
 
 
 def _scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -114,7 +130,10 @@ def _scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         F.sum("weight").alias("own_weight"),
         F.lit(1.0 - damping).alias("residual"),
     )
-    with repeated_join(links, "member_id") as by_member, repeated_join(links, "group_id") as by_group:
+    with (
+        repeated_join(links, "member_id") as by_member,
+        repeated_join(links, "group_id") as by_group,
+    ):
 
         def multiply(state: DataFrame) -> DataFrame:
             carried = by_member(state.select("member_id", "direction"))

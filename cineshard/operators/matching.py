@@ -1,12 +1,13 @@
 """Counting, for each of many searches, the offers that satisfy it, without pairing them up.
 
 An offer satisfies a search if they share an item in every field where the search has items, and
-its level is at least the search's floor. The count is exact.
+its level is at least the search's. The count is exact.
 
 It is an inverted index. A search is looked up in the most selective field that it uses, once for
 each of its items there, its *anchors*. An offer is posted under each of its items. A match is
 counted under the smallest item that the two share, so only the smaller items of that field and the
 less selective fields travel along, and offers that agree in those collapse into one weighted row.
+They travel as JSON text, which is several times cheaper to shuffle and store than nested lists.
 
 Anchors are hashed into shards. A shard that is large on either side, as that of a star or a common
 genre, is cut into tiles, and each tile is counted on bitmaps by :mod:`cineshard.operators.bitmaps`.
@@ -33,21 +34,63 @@ _POSTINGS_PER_SHARD = 2048
 _TILE = ("shard", "column", "row")
 
 
-def count_matches(
+def with_match_counts(
     searches: DataFrame, offers: DataFrame, fields: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Each ``search`` that some offers satisfy, with the sum of their weights in ``matches``.
+    """The other columns of each search, and in ``matches`` the weight of the offers that satisfy it.
 
-    ``searches`` has a unique key ``search``, an integer ``floor`` and the list columns ``fields``,
-    which are named from the most to the least selective. ``offers`` has an integer ``level``, a
-    ``weight`` above 0 and the same list columns. Nothing is null.
+    Both sides have an integer ``level`` and the list columns ``fields``, which are named from the
+    most to the least selective. ``offers`` also has a ``weight`` above 0. None of these is null.
+    Equal searches are answered once.
     """
-    indexed = [_postings(offers, fields), _probes(searches, fields)]
-    postings, probes = concurrently(searches.sparkSession, materialize, indexed)
+    keep = [name for name in searches.columns if name not in ("level", *fields)]
+    sides = [_in_normal_form(searches, keep, fields), _postings(offers, fields)]
+    asked, postings = concurrently(searches.sparkSession, materialize, sides)
+    different = asked.drop(*keep).distinct()
+    probes = different.select("search", "terms", F.posexplode("anchors").alias("at", "anchor"))
+    found = _count_in_tiles(materialize(probes), postings, tile_rows)
+    answered = spread_join(asked.select(*keep, "search"), found, "search", "left")
+    return answered.select(*keep, F.coalesce("matches", F.lit(0)).alias("matches"))
+
+
+def _with_own_items(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the sorted ``own`` items of a row's ``field``, and the lists of the ``later`` fields.
+
+    After the last field comes one in which all rows share an item. Searches without items use it.
+    """
+    lists = F.array(*fields, F.array(F.lit("")))
+    later = ", ".join(f"if(field < {at}, `{name}`, array())" for at, name in enumerate(fields))
+    own = F.sort_array(F.array_distinct(F.get(lists, F.col("field"))))
+    return rows.withColumns({"own": own, "later": F.expr(f"array({later})")})
+
+
+def _in_normal_form(searches: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    used = [F.when(F.array_size(name) > 0, at) for at, name in enumerate(fields)]
+    first_used = searches.withColumn("field", F.coalesce(*used, F.lit(len(fields))))
+    normal = _with_own_items(first_used, fields).select(
+        *keep,
+        F.expr("transform(own, item -> concat(field, ':', item)) AS anchors"),
+        F.to_json(F.struct("level", "own", "later")).alias("terms"),
+    )
+    return normal.withColumn("search", F.unhex(F.sha2("terms", 256)))
+
+
+def _postings(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
+    every_field = offers.withColumn("field", F.explode(F.lit(list(range(len(fields) + 1)))))
+    anchored = _with_own_items(every_field, fields).selectExpr("*", "posexplode(own) AS (at, item)")
+    postings = anchored.selectExpr(
+        "concat(field, ':', item) AS anchor",
+        "to_json(struct(level, slice(own, 1, at) AS own, later)) AS terms",
+        "weight",
+    )
+    return add_up([postings], ["anchor", "terms"])
+
+
+def _count_in_tiles(probes: DataFrame, postings: DataFrame, tile_rows: int) -> DataFrame:
+    """``search`` and ``matches``. A shard's tiles form a grid: postings across, probes down."""
     shards = ceil(postings.count() / _POSTINGS_PER_SHARD) or 1
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
     postings, probes = postings.withColumn("shard", shard), probes.withColumn("shard", shard)
-
     sizes = [postings.selectExpr("shard", "1 AS offers"), probes.selectExpr("shard", "1 AS probes")]
     grid = materialize(
         add_up(sizes, ["shard"])
@@ -59,17 +102,13 @@ def count_matches(
         )
     )
     postings = spread_join(postings, grid, "shard").withColumns(
-        {"column": _one_of("columns", *postings.columns), "row": _each_of("rows")}
+        {"column": _one_of("columns", "anchor", "terms"), "row": _each_of("rows")}
     )
     probes = spread_join(probes, grid, "shard").withColumns(
         {"column": _each_of("columns"), "row": _one_of("rows", "search")}
     )
-    counts = (
-        probes.drop("columns", "rows")
-        .groupBy(*_TILE)
-        .cogroup(postings.drop("columns", "rows").groupBy(*_TILE))
-        .applyInArrow(count_tile, f"search {dict(searches.dtypes)['search']}, matches bigint")
-    )
+    probes, postings = (side.drop("columns", "rows").groupBy(*_TILE) for side in (probes, postings))
+    counts = probes.cogroup(postings).applyInArrow(count_tile, "search binary, matches bigint")
     return add_up([counts], ["search"])
 
 
@@ -79,41 +118,3 @@ def _one_of(parts: str, *identity: str) -> Column:
 
 def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
-
-
-def _lists(fields: Sequence[str]) -> Column:
-    """A row's lists, and last one that all rows share, where searches without items anchor."""
-    return F.array(*fields, F.array(F.lit("")))
-
-
-def _anchored(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row for each of the ``items`` of a row's ``field``.
-
-    It has the item as ``anchor``, the ``smaller`` items, and the lists of the ``later`` fields.
-    """
-    later = ", ".join(
-        f"if(field < {number}, `{name}`, array()) AS `{name}`" for number, name in enumerate(fields)
-    )
-    return (
-        rows.withColumn("items", F.sort_array(F.array_distinct("items")))
-        .select("*", F.posexplode("items").alias("at", "item"))
-        .selectExpr(
-            *keep,
-            "concat(field, ':', item) AS anchor",
-            "slice(items, 1, at) AS smaller",
-            f"struct({later}) AS later",
-        )
-    )
-
-
-def _postings(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
-    every_field = offers.select("*", F.posexplode(_lists(fields)).alias("field", "items"))
-    anchored = _anchored(every_field, ["level", "weight"], fields)
-    return add_up([anchored], ["anchor", "smaller", "later", "level"])
-
-
-def _probes(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
-    used = [F.when(F.array_size(name) > 0, number) for number, name in enumerate(fields)]
-    first_used = searches.withColumn("field", F.coalesce(*used, F.lit(len(fields))))
-    its_items = F.get(_lists(fields), F.col("field"))
-    return _anchored(first_used.withColumn("items", its_items), ["search", "floor"], fields)

@@ -15,8 +15,11 @@ from cineshard.views.audience import homes
 # 2^14 HyperLogLog buckets: a standard error below 1%, and exact for small counts.
 _SKETCH_BITS = 14
 
-# Names that the frequent-items sketch tracks. Its counts are off by under 0.04% of all mentions.
-_TRACKED_NAMES = 10_000
+# Names that the frequent-items sketch tracks. Its counts are off by under 0.1% of all mentions.
+_TRACKED_NAMES = 3000
+
+# Sketches are merged in this many groups first, so that no one task receives those of all tasks.
+_MERGE_GROUPS = 256
 
 
 def approx_distinct_actors(spark: SparkSession, data: Data) -> DataFrame:
@@ -47,20 +50,20 @@ def approx_users_per_request_value(
     Many requests from few users are one busy account, not demand.
     """
     tables = Tables.open(spark, data)
+    asked = (
+        tables.requests(*fields)
+        .unpivot("user_id", list(fields), "field_name", "items")
+        .select("user_id", "field_name", F.explode(F.array_distinct("items")).alias("item"))
+    )
     located = spread_join(
-        tables.requests(*fields), homes(tables), "user_id", hot_in=tables.requests()
+        collapse(asked, "requests"), homes(tables), "user_id", hot_in=tables.requests()
     )
-    lists = located.unpivot(["user_location", "user_id", COPIES], fields, "field_name", "items")
-    return (
-        lists.withColumn("item", F.explode(F.array_distinct("items")))
-        .groupBy("user_location", "field_name", "item")
-        .agg(
-            F.sum(COPIES).alias("requests"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias(
-                "users_estimate"
-            ),
-        )
+    # Sketches of many groups are built by sorting, which is quickest with the most varied key first.
+    estimates = located.groupBy("item", "user_location", "field_name").agg(
+        F.sum(F.col("requests") * F.col(COPIES)).alias("requests"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("users_estimate"),
     )
+    return estimates.select("user_location", "field_name", "item", "requests", "users_estimate")
 
 
 def approx_heavy_requested_actors(
@@ -70,8 +73,13 @@ def approx_heavy_requested_actors(
     mentions = Tables.open(spark, data).requests("actors").selectExpr("explode(actors) AS actor")
     # No more names than this can reach the share, with room for the sketch's overestimates.
     candidates = min(int(2 / min_share), _TRACKED_NAMES)
-    sketch = mentions.selectExpr(
-        f"approx_top_k(actor, {candidates}, {_TRACKED_NAMES}) AS top", "count(*) AS total_mentions"
+    partial = mentions.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(actor, {_TRACKED_NAMES}) AS sketch"),
+        F.count("*").alias("mentions"),
+    )
+    sketch = partial.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_NAMES}), {candidates}) AS top",
+        "sum(mentions) AS total_mentions",
     )
     return sketch.select(
         F.inline("top").alias("actor", "mentions_estimate"), "total_mentions"

@@ -10,22 +10,22 @@ from cineshard.plans.insights.cities import names_own_city
 from cineshard.views.rollups import Rollups, Source
 
 
-def _requests(field: str, test: Column | bool = True) -> Column:
-    return total("requests", where=(F.col("field") == field) & test)
+def _requests(field: str | None, test: Column | bool = True) -> Column:
+    return total("requests", where=F.col("field").eqNullSafe(field) & test)
 
 
 def location_summary(spark: SparkSession, data: Source) -> DataFrame:
     """For each location with requests: its habits in searching and the tickets it bought."""
     rollups = Rollups.of(spark, data)
     counts = {
-        "requests": _requests("cities"),
+        "requests": _requests(None),
         "own_city": _requests("cities", names_own_city()),
-        "no_actor": _requests("actors", F.array_size("actors") == 0),
-        "no_director": _requests("director", F.array_size("director") == 0),
+        "no_actor": _requests(None, ~F.col("uses_actors")),
+        "no_director": _requests(None, ~F.col("uses_director")),
         "english_only": _requests("lang", is_only("lang", ENGLISH)),
         "tickets": total("tickets"),
     }
-    wishes = rollups.all_wishes().withColumn("genre", F.explode_outer("genres"))
+    wishes = rollups.habits().withColumn("genre", F.explode_outer("genres"))
     per_genre = (
         stack([wishes, rollups.purchases()])
         .groupBy("user_location", "genre")

@@ -39,20 +39,34 @@ def top_movies_by_city(spark: SparkSession, data: Data, *, places: int = 10) ->
 
 
 def cinema_sales_totals(spark: SparkSession, data: Data) -> DataFrame:
-    """Purchases, tickets and exactly counted buyers per cinema, per city and overall."""
-    per_buyer = (
-        Tables.open(spark, data)
-        .tickets.groupBy("city", "cinema_id", "user_id")
-        .agg(F.count("*").alias("purchases"), F.sum("number_of_tickets").alias("tickets"))
+    """Purchases, tickets and exactly counted buyers per cinema, per city and overall.
+
+    A buyer is one bit in a word of 64 neighbouring ids, so far fewer rows are shuffled than ids.
+    """
+    tickets = Tables.open(spark, data).tickets.selectExpr(
+        "city",
+        "cinema_id",
+        "shiftright(user_id, 6) AS word",
+        "shiftleft(1L, int(user_id & 63)) AS buyers",
+        "1 AS purchases",
+        "number_of_tickets AS tickets",
     )
-    level = F.get(F.lit(["cinema", "city", "all"]), F.bit_count(F.grouping_id()))
-    totals = per_buyer.rollup("city", "cinema_id").agg(
-        level.alias("total_level"),
+    merged = [
         F.sum("purchases").alias("purchases"),
         F.sum("tickets").alias("tickets"),
-        F.count_distinct("user_id").alias("buyers"),
+        F.bit_or("buyers").alias("buyers"),
+    ]
+    level = F.get(F.lit(["cinema", "city", "all"]), F.bit_count(F.grouping_id()))
+    keys = ["word", "city", "cinema_id"]
+    totals = (
+        tickets.groupBy(*keys)
+        .agg(*merged)
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
+        .agg(level.alias("total_level"), *merged)
+        .withColumn("buyers", F.bit_count("buyers"))
+        .drop("word")
     )
-    # A rollup of no rows has no grand total.
+    # Without purchases there would be no grand total.
     overall = constant_rows(spark, {"total_level": "string"}, [("all",)])
     return add_up([totals, overall], ["total_level", "city", "cinema_id"])
 
@@ -136,4 +150,4 @@ def purchases_matching_requests(spark: SparkSession, data: Data) -> DataFrame:
     compared = spread_join(bought, histories, "user_id", "left", hot_in=tickets).select(
         "user_id", *(test.cast("int").alias(name) for name, test in tests.items())
     )
-    return totals_through(compared, homes(tables), "user_id", list(tests))
+    return totals_through(add_up([compared], ["user_id"]), homes(tables), "user_id", list(tests))

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.functions.measures import total
-from cineshard.operators.matching import count_matches
+from cineshard.operators.matching import with_match_counts
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import collapse
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import materialize
 
 # Each field of a request with the column that it searches, from the most to the least selective.
 SEARCHED_COLUMNS = {
@@ -41,26 +39,17 @@ def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Per user: their requests, those that find nothing, and the base rows found in all.
 
     A base row is found if it has one of the wanted items in every field that the request fills,
-    and is not older than the request's from-year. Equal searches are answered once.
+    and is not older than the request's from-year.
     """
     tables = Tables.open(spark, data)
-    fields = list(SEARCHED_COLUMNS)
-    normal_form = tables.requests("from_year", *fields).selectExpr(
-        "user_id",
-        "coalesce(from_year, 0) AS floor",
-        *(f"sort_array({field}) AS {field}" for field in fields),
+    searches = tables.requests("from_year", *SEARCHED_COLUMNS).selectExpr(
+        "user_id", "coalesce(from_year, 0) AS level", *SEARCHED_COLUMNS
     )
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct("floor", *fields)), 256))
-    requests = materialize(normal_form.withColumn("search", fingerprint))
-    found = count_matches(requests.drop("user_id").distinct(), _offers(tables), fields)
-    return (
-        spread_join(requests.select("user_id", "search"), found, "search", "left")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("matches").isNull()).alias("unanswered"),
-            total("matches").alias("matches"),
-        )
+    answered = with_match_counts(searches, _offers(tables), list(SEARCHED_COLUMNS))
+    return answered.groupBy("user_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("matches") == 0).alias("unanswered"),
+        F.sum("matches").alias("matches"),
     )
 
 

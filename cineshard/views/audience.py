@@ -6,13 +6,14 @@ these totals if it was written in several ways, and queries add up what they nee
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.functions.measures import text_array
 from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import COPIES, collapse, totals_through
+from cineshard.sources.cleaning import StoredTable
 from cineshard.sources.tables import Tables
 
 
@@ -27,7 +28,7 @@ def requests_by_location(tables: Tables, *fields: str, uses: Sequence[str] = ())
     For each field in ``uses`` they are also split by ``uses_FIELD``: whether it has items.
     """
     queries = tables.stored("queries")
-    flags = {f"uses_{name}": queries.has_items(name) for name in uses}
+    flags = _usage_flags(queries, uses)
     facts = queries.rows.withColumns({**flags, "requests": F.lit(1)}).select(
         "user_id", *map(queries.source, fields), *flags, "requests"
     )
@@ -35,19 +36,25 @@ def requests_by_location(tables: Tables, *fields: str, uses: Sequence[str] = ())
     return queries.decode(totals, fields, keep=["user_location", *flags, "requests"])
 
 
-def requests_by_location_and_each(tables: Tables, *fields: str) -> DataFrame:
+def requests_by_location_and_each(
+    tables: Tables, *fields: str, uses: Sequence[str] = ()
+) -> DataFrame:
     """Numbers of ``requests`` by ``user_location`` and each of ``fields`` on its own, in one pass.
 
-    ``field`` names the one field that a row is about; its other fields mean nothing.
+    ``field`` names the one field that a row is about; its other fields mean nothing. The rows in
+    which it is null split the requests by the ``uses_FIELD`` flags instead.
     """
     queries = tables.stored("queries")
     cells = {field: queries.source(field) for field in fields}
-    located = spread_join(use_all_cores(queries.rows), homes(tables), "user_id", hot_in=queries.rows)
+    flags = _usage_flags(queries, uses)
+    flagged = use_all_cores(queries.rows).withColumns(flags)
+    located = spread_join(flagged, homes(tables), "user_id", hot_in=queries.rows)
+    splits = [("user_location", *flags), *(("user_location", cell) for cell in cells.values())]
     about = F.coalesce(*(F.when(F.grouping(cell) == 0, field) for field, cell in cells.items()))
-    totals = located.groupingSets(
-        [("user_location", cell) for cell in cells.values()], "user_location", *cells.values()
-    ).agg(about.alias("field"), F.sum(COPIES).alias("requests"))
-    return queries.decode(totals, fields, keep=["user_location", "field", "requests"])
+    totals = located.groupingSets(splits, "user_location", *flags, *cells.values()).agg(
+        about.alias("field"), F.sum(COPIES).alias("requests")
+    )
+    return queries.decode(totals, fields, keep=["user_location", "field", *flags, "requests"])
 
 
 def purchases_by_location(tables: Tables, *columns: str) -> DataFrame:
@@ -68,6 +75,10 @@ def purchases_by_site(tables: Tables, *columns: str) -> DataFrame:
     return _at_home_site(tables, purchases_by_location(tables, *columns))
 
 
+def _usage_flags(queries: StoredTable, fields: Sequence[str]) -> dict[str, Column]:
+    return {f"uses_{field}": queries.has_items(field) for field in fields}
+
+
 def _at_home_site(tables: Tables, rows: DataFrame) -> DataFrame:
     served = {site.home_location: site.name for site in tables.sites}
     site_of = F.map_from_arrays(text_array(served), text_array(served.values()))

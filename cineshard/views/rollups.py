@@ -10,7 +10,8 @@ from cineshard.sources.workspace import materialize
 from cineshard.views import audience
 
 # The fields of a request that the insights look at.
-WISH_FIELDS = ("genres", "lang", "actors", "director", "cities", "from_year")
+HABIT_FIELDS = ("genres", "lang", "cities", "from_year")
+PEOPLE_FIELDS = ("actors", "director")
 
 
 class Rollups:
@@ -29,12 +30,14 @@ class Rollups:
         return audience.requests_by_location(self.tables)
 
     def wishes(self, field: str) -> DataFrame:
-        """``requests`` by ``user_location`` and one of the wish fields."""
+        """``requests`` by ``user_location`` and one habit or people field."""
         return audience.requests_by_location(self.tables, field)
 
-    def all_wishes(self) -> DataFrame:
-        """The rows of :meth:`wishes` for every wish ``field``."""
-        return audience.requests_by_location_and_each(self.tables, *WISH_FIELDS)
+    def habits(self) -> DataFrame:
+        """The rows of :meth:`wishes` for every habit ``field``, and the use of people fields."""
+        return audience.requests_by_location_and_each(
+            self.tables, *HABIT_FIELDS, uses=PEOPLE_FIELDS
+        )
 
     def purchases(self) -> DataFrame:
         """``purchases`` and ``tickets`` by ``user_location`` and ``city``."""
@@ -54,22 +57,24 @@ class StoredRollups(Rollups):
 
     def __init__(self, tables: Tables):
         super().__init__(tables)
-        live = Rollups(tables)
+        wishes = audience.requests_by_location_and_each(
+            tables, *HABIT_FIELDS, *PEOPLE_FIELDS, uses=PEOPLE_FIELDS
+        )
+        totals = [wishes, super().purchases(), super().requested_languages(), super().movie_genres()]
         self._wishes, self._purchases, self._languages, self._genres = concurrently(
-            tables.spark,
-            lambda totals: materialize(totals()),
-            [live.all_wishes, live.purchases, live.requested_languages, live.movie_genres],
+            tables.spark, materialize, totals
         )
 
     def requests(self) -> DataFrame:
-        return add_up([self.wishes("cities").drop("cities")], ["user_location"])
+        counts = self._wishes.where("field IS NULL").select("user_location", "requests")
+        return add_up([counts], ["user_location"])
 
     def wishes(self, field: str) -> DataFrame:
         about_field = self._wishes.where(F.col("field") == field)
         return about_field.select("user_location", "requests", field)
 
-    def all_wishes(self) -> DataFrame:
-        return self._wishes
+    def habits(self) -> DataFrame:
+        return self._wishes.where(F.col("field").isNull() | F.col("field").isin(*HABIT_FIELDS))
 
     def purchases(self) -> DataFrame:
         return self._purchases

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from cineshard.operators.matching import TILE_ROWS, count_matches
+from cineshard.operators.matching import TILE_ROWS, with_match_counts
 from tests.support import bag
 
 FIELDS = ["rare", "common"]
@@ -11,7 +11,7 @@ LISTS = "rare array<string>, common array<string>"
 
 def random_lists(make):
     rare = make.choices(["star"] * 10 + [str(n) for n in range(30)], k=make.randint(0, 4))
-    return rare, make.choices(["a", "b", "c", "star"], k=make.randint(0, 3))
+    return rare, make.choices(["", '"\\\n', "🎬", "star"], k=make.randint(0, 3))
 
 
 def by_trying_all_pairs(searches, offers):
@@ -23,7 +23,7 @@ def by_trying_all_pairs(searches, offers):
             and all(set(wish) & set(held) for wish, held in zip(wishes, lists, strict=True) if wish)
         )
 
-    return bag((search, count) for search, *terms in searches if (count := matches(*terms)))
+    return bag((search, matches(*terms)) for search, *terms in searches)
 
 
 @pytest.mark.parametrize("tile_rows", [TILE_ROWS, 100])
@@ -33,8 +33,8 @@ def test_counts_do_not_depend_on_the_tiling(spark, tile_rows):
     searches.append((-1, 0, ["unheard of"], []))
     weights = [1, 1, 1, 2, 7, 2**40]
     offers = [(make.randint(-1, 3), make.choice(weights), *random_lists(make)) for _ in range(300)]
-    found = count_matches(
-        spark.createDataFrame(searches, f"search long, floor int, {LISTS}"),
+    found = with_match_counts(
+        spark.createDataFrame(searches, f"search long, level int, {LISTS}"),
         spark.createDataFrame(offers, f"level int, weight long, {LISTS}"),
         FIELDS,
         tile_rows,
@@ -47,5 +47,6 @@ def test_an_anchor_with_more_offers_than_one_block(spark):
         "int(id) AS level", "1L AS weight", "array('star') AS rare", "array(string(id % 2)) AS common"
     )
     searches = [(1, 0, ["star"], []), (2, 30_001, ["star"], ["1"]), (3, 39_999, [], ["0", "1"])]
-    asked = spark.createDataFrame(searches, f"search long, floor int, {LISTS}")
-    assert bag(count_matches(asked, offers, FIELDS)) == bag([(1, 40_000), (2, 5000), (3, 1)])
+    asked = spark.createDataFrame(searches, f"search long, level int, {LISTS}")
+    found = with_match_counts(asked, offers, FIELDS)
+    assert bag(found) == bag([(1, 40_000), (2, 5000), (3, 1)])
