@@ -85,10 +85,15 @@ def every_site(tables: Tables) -> DataFrame:
     return constant_rows(tables.spark, {"site": "string"}, [(site.name,) for site in tables.sites])
 
 
+def site_rules(sites: Sequence[Site]) -> Column:
+    """The settings of all sites, as an array of structs with the columns of site_rules."""
+    return constant_structs(RAW["site_rules"], map(astuple, sites))
+
+
 def site_rule(sites: Sequence[Site]) -> Column:
-    """The settings of a row's ``site``, as a struct with the columns of site_rules."""
-    rules = constant_structs(RAW["site_rules"], map(astuple, sites))
-    return F.map_from_arrays(text_array(site.name for site in sites), rules)[F.col("site")]
+    """The one of :func:`site_rules` that belongs to a row's ``site``."""
+    names = text_array(site.name for site in sites)
+    return F.map_from_arrays(names, site_rules(sites))[F.col("site")]
 
 
 def position_among(fragments: Iterable[Fragment]) -> Column:
@@ -117,7 +122,8 @@ def storing_sites(sites: Sequence[Site]) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def _destinations(sites: Sequence[Site]) -> Column:
+def destinations(sites: Sequence[Site]) -> Column:
+    """The ``site`` and ``fragment`` of every fragment that holds a credited movie."""
     english = F.array_contains("spoken_languages", ENGLISH)
     number = F.when(english, WITH_ENGLISH).otherwise(WITHOUT_ENGLISH).alias("fragment")
     movies = F.transform(storing_sites(sites), lambda name: F.struct(name.alias("site"), number))
@@ -153,7 +159,7 @@ def fragment_rows(tables: Tables, read_repeatedly: bool = False) -> DataFrame:
     sites = tables.sites
     recent = F.col("release_year") >= min(site.min_year for site in sites)
     rows = base_rows(tables, "release_year", *list_columns("movies"), where=recent).select(
-        _destinations(sites).alias("destinations"), *map(_file_value, FILE_COLUMNS)
+        destinations(sites).alias("destinations"), *map(_file_value, FILE_COLUMNS)
     )
     if read_repeatedly:
         rows = materialize(rows)

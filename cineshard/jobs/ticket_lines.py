@@ -41,8 +41,9 @@ def parse_ticket_lines(spark: SparkSession, data: Data, output_dir: str | None =
     Malformed lines also go, with their text, to the table ``quarantine`` in ``output_dir``.
     """
     messages = Tables.open(spark, data).raw("ticket_feed").select("message_id", "csv_line")
-    lines = with_ticket_fields(messages.where(~F.col("csv_line").eqNullSafe(HEADER_LINE)).distinct())
-    parsed = materialize(lines.withColumn("csv_line", F.when(F.col("malformed"), F.col("csv_line"))))
+    lines = messages.where(~F.col("csv_line").eqNullSafe(HEADER_LINE)).distinct()
+    text_if_malformed = F.when(F.col("malformed"), F.col("csv_line"))
+    parsed = materialize(with_ticket_fields(lines).withColumn("csv_line", text_if_malformed))
     OutputFolder.given_or_new(spark, output_dir, "ticket-lines").save(
         "quarantine", parsed.where("malformed").select("message_id", "csv_line")
     )

@@ -2,8 +2,8 @@
 
 A group of n members stands for n * (n - 1) / 2 links. A sum over a member's neighbours is instead
 taken through its groups: each group's total, less the member's own value. That counts a neighbour
-once per shared group, so groups of negative weight are added that cancel the excess: the overlaps of
-large groups, and the few pairs of members that are still miscounted after that.
+once per shared group, so groups of negative weight are added that cancel the excess: the overlaps
+of large groups, and the few pairs of members that are still miscounted after that.
 """
 
 from collections.abc import Callable

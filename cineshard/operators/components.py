@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the node with the smallest hash that it is known to be connected
-to. Even if that is only its neighbours, a constant share of the nodes goes, so a chain of any length
-takes a logarithmic number of passes and the edges never grow. Here each task first connects its own
-edges, like a combiner, after which two or three passes are usually enough.
+to. Even if that is only its neighbours, a constant share of the nodes goes, so a chain of any
+length takes a logarithmic number of passes and the edges never grow. Here each task first connects
+its own edges, like a combiner, after which two or three passes are usually enough.
 """
 
 from collections.abc import Iterator

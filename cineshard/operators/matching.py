@@ -37,7 +37,7 @@ _TILE = ("shard", "column", "row")
 def with_match_counts(
     searches: DataFrame, offers: DataFrame, fields: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The other columns of each search, and in ``matches`` the weight of the offers that satisfy it.
+    """Each search's other columns, and in ``matches`` the weight of the offers that satisfy it.
 
     Both sides have an integer ``level`` and the list columns ``fields``, which are named from the
     most to the least selective. ``offers`` also has a ``weight`` above 0. None of these is null.

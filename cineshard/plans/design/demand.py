@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import CITIES
-from cineshard.fragments.placement import every_site, site_rule
+from cineshard.fragments.placement import every_site
 from cineshard.functions.measures import total
 from cineshard.operators.components import connected_components
 from cineshard.operators.itemsets import frequent_itemsets
 from cineshard.operators.totals import add_up, stack
+from cineshard.plans.design.routing import request_needs
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 from cineshard.views.audience import requests_by_location, requests_by_site
@@ -24,10 +25,9 @@ def derive_site_needs(spark: SparkSession, data: Data, *, remote_pct: int = 4) -
     can be passed on to another site.
     """
     tables = Tables.open(spark, data)
-    asked = requests_by_site(tables, "cities", "from_year", uses=("actors", "director"))
     named = [F.when(F.bool_or(F.array_contains("cities", city)), city) for city in sorted(CITIES)]
     needs = (
-        stack([asked, every_site(tables)])
+        stack([request_needs(tables), every_site(tables)])
         .groupBy("site")
         .agg(
             total("requests").alias("requests"),
@@ -45,25 +45,6 @@ def derive_site_needs(spark: SparkSession, data: Data, *, remote_pct: int = 4) -
     )
 
 
-def route_requests(spark: SparkSession, data: Data) -> DataFrame:
-    """Each site's requests by what its fragments lack to answer them in full.
-
-    A request that leaves the year or the cities open could match movies that the site does not
-    store, so that is a gap too.
-    """
-    tables = Tables.open(spark, data)
-    asked = requests_by_site(tables, "cities", "from_year", uses=("actors", "director"))
-    ruled = asked.withColumn("rule", site_rule(tables.sites))
-    gaps = {
-        "year_gap": "from_year IS NULL OR from_year < rule.min_year",
-        "city_gap": "array_size(cities) = 0 OR array_size(array_except(cities, rule.cities)) > 0",
-        "actor_gap": "uses_actors AND NOT rule.keeps_actors",
-        "director_gap": "uses_director AND NOT (rule.keeps_director OR rule.director_table)",
-    }
-    flagged = ruled.selectExpr("site", *(f"{test} AS {gap}" for gap, test in gaps.items()), "requests")
-    return add_up([flagged], ["site", *gaps]).withColumn("served_locally", ~F.greatest(*gaps))
-
-
 def request_field_affinity(spark: SparkSession, data: Data) -> DataFrame:
     """Per location, how many requests use each two fields together, or each one at all.
 

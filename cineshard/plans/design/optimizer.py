@@ -20,11 +20,11 @@ from cineshard.operators.shaping import constant_rows, constant_structs
 from cineshard.operators.skew import spread_join
 from cineshard.operators.thresholds import sum_from_here_up
 from cineshard.operators.totals import add_up, stack, with_group_total
+from cineshard.plans.design.routing import request_needs
 from cineshard.session import concurrently
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
-from cineshard.views.audience import requests_by_site
 
 # Every city doubles the number of options.
 MAX_CITIES = 10
@@ -46,10 +46,20 @@ _REQUEST_KINDS = {
 _BY_CITY = ("fragment_1_rows", "fragment_2_rows", "movie_bytes", "actor_bytes", "director_bytes")
 _ANY_CITY = ("table_rows", "table_bytes")
 
+_EFFECTS = (
+    "fragment_1_rows",
+    "fragment_2_rows",
+    "fragment_3_rows",
+    "stored_bytes",
+    "requests",
+    "remote_requests",
+)
+
 
 def _city_set(column: str, cities: Sequence[str]) -> Column:
     """A list of cities as a number with one bit for each of ``cities``."""
-    return sum(F.array_contains(column, city).cast("int") * 2**bit for bit, city in enumerate(cities))
+    named = [F.array_contains(column, city).cast("int") for city in cities]
+    return sum(flag * 2**bit for bit, flag in enumerate(named))
 
 
 def _text_bytes(column: str) -> Column:
@@ -87,10 +97,9 @@ def _supply(tables: Tables, cities: Sequence[str]) -> DataFrame:
 
 def _demand(tables: Tables, cities: Sequence[str]) -> DataFrame:
     """Requests per ``site``, from-``year`` and ``city_set``, which is null if no set covers it."""
-    asked = requests_by_site(tables, "cities", "from_year", uses=("actors", "director"))
     unknown = F.array_size(F.array_except("cities", text_array(cities)))
     coverable = (F.array_size("cities") > 0) & (unknown == 0)
-    kinds = asked.select(
+    kinds = request_needs(tables).select(
         "site",
         F.col("from_year").alias("year"),
         F.when(coverable, _city_set("cities", cities)).alias("city_set"),
@@ -100,8 +109,8 @@ def _demand(tables: Tables, cities: Sequence[str]) -> DataFrame:
     return add_up([kinds], ["site", "year", "city_set"])
 
 
-def _options(tables: Tables, supply: DataFrame, demand: DataFrame, cities: int) -> DataFrame:
-    """Each ``site``, first ``year``, ``chosen`` cities and people flags, with what they yield."""
+def _row_options(tables: Tables, supply: DataFrame, demand: DataFrame, cities: int) -> DataFrame:
+    """Each ``site``, first ``year`` and ``chosen`` set of cities, with the totals it covers."""
     sites = tables.sites
     current_years = constant_rows(
         tables.spark, {"site": "string", "year": "int"}, [(s.name, s.min_year) for s in sites]
@@ -127,22 +136,58 @@ def _options(tables: Tables, supply: DataFrame, demand: DataFrame, cities: int)
         amount: sum_from_here_up(amount, "year", by=["site", "chosen"])
         for amount in (*_BY_CITY, *_ANY_CITY, *_REQUEST_KINDS)
     }
-    people = constant_structs(
-        dict.fromkeys(_PEOPLE_FLAGS, "boolean"), product((False, True), repeat=len(_PEOPLE_FLAGS))
+    return years.withColumns(from_year_on).where("year IS NOT NULL")
+
+
+def _with_people_options(row_options: DataFrame) -> DataFrame:
+    """Each of those with each setting of the people flags, and its effects."""
+    settings = product((False, True), repeat=len(_PEOPLE_FLAGS))
+    flags = constant_structs(dict.fromkeys(_PEOPLE_FLAGS, "boolean"), settings)
+    actors, directors, table = map(F.col, _PEOPLE_FLAGS)
+
+    def only_if(kept: Column, amount: str) -> Column:
+        return F.when(kept, F.col(amount)).otherwise(0)
+
+    stored_bytes = (
+        F.col("movie_bytes")
+        + only_if(actors, "actor_bytes")
+        + only_if(directors, "director_bytes")
+        + only_if(table, "table_bytes")
     )
-    return (
-        years.withColumns(from_year_on)
-        .where("year IS NOT NULL")
-        .select("*", F.inline(people))
-        .selectExpr(
-            "*",
-            "if(director_table, table_rows, 0) AS fragment_3_rows",
-            """movie_bytes + if(keeps_actors, actor_bytes, 0) + if(keeps_director, director_bytes, 0)
-                + if(director_table, table_bytes, 0) AS stored_bytes""",
-            """requests - ask_nobody - if(keeps_actors, ask_actors, 0)
-                - if(keeps_director OR director_table, ask_director + if(keeps_actors, ask_both, 0), 0)
-                AS remote_requests""",
-        )
+    local_requests = (
+        F.col("ask_nobody")
+        + only_if(actors, "ask_actors")
+        + only_if(directors | table, "ask_director")
+        + only_if(actors & (directors | table), "ask_both")
+    )
+    return row_options.select("*", F.inline(flags)).withColumns(
+        {
+            "fragment_3_rows": only_if(table, "table_rows"),
+            "stored_bytes": stored_bytes,
+            "remote_requests": F.col("requests") - local_requests,
+        }
+    )
+
+
+def _cheapest(options: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """Each site's option of least ``cost``, beside the cost of the one that equals its ``rule``."""
+    is_current = F.col("chosen") == _city_set("rule.cities", cities)
+    is_current &= F.col("year") == F.col("rule.min_year")
+    for flag in _PEOPLE_FLAGS:
+        is_current &= F.col(flag) == F.col("rule")[flag]
+    # Structs compare field by field, so equal costs go to the option that keeps least.
+    option = F.struct("cost", *_PEOPLE_FLAGS, "chosen", (-F.col("year")).alias("age"), *_EFFECTS)
+    best = options.groupBy("site", "rule.home_location").agg(
+        F.min(option).alias("best"), F.max(F.when(is_current, F.col("cost"))).alias("current_cost")
+    )
+    chosen = F.filter(text_array(cities), lambda _, bit: F.getbit("best.chosen", bit) == 1)
+    return best.select(
+        "site",
+        "home_location",
+        (-F.col("best.age")).alias("min_year"),
+        chosen.alias("cities"),
+        *(f"best.{name}" for name in (*_PEOPLE_FLAGS, *_EFFECTS, "cost")),
+        "current_cost",
     )
 
 
@@ -167,31 +212,8 @@ def optimize_fragment_design(
     )
     full_copy = supply.selectExpr("sum(movie_bytes + actor_bytes + director_bytes)").first()[0] or 1
     average_load = (demand.selectExpr("sum(asked)").first()[0] or 1) / len(tables.sites)
-    cost = F.col("stored_bytes") / full_copy + remote_weight * F.col("remote_requests") / average_load
-
-    options = _options(tables, supply, demand, len(cities)).withColumns(
-        {"cost": cost, "rule": site_rule(tables.sites)}
-    )
-    is_current = (F.col("chosen") == _city_set("rule.cities", cities)) & F.expr(
-        " AND ".join(["year = rule.min_year", *(f"{flag} = rule.{flag}" for flag in _PEOPLE_FLAGS)])
-    )
-    effects = [
-        *(f"fragment_{number}_rows" for number in (1, 2, 3)),
-        "stored_bytes",
-        "requests",
-        "remote_requests",
-    ]
-    # Structs compare field by field, so equal costs go to the option that keeps least.
-    option = F.struct("cost", *_PEOPLE_FLAGS, "chosen", (-F.col("year")).alias("age"), *effects)
-    best = options.groupBy("site", "rule.home_location").agg(
-        F.min(option).alias("best"), F.max(F.when(is_current, F.col("cost"))).alias("current_cost")
-    )
-    chosen = F.filter(text_array(cities), lambda _, bit: F.getbit("best.chosen", bit) == 1)
-    return best.select(
-        "site",
-        "home_location",
-        (-F.col("best.age")).alias("min_year"),
-        chosen.alias("cities"),
-        *(f"best.{name}" for name in (*_PEOPLE_FLAGS, *effects, "cost")),
-        "current_cost",
+    storage, traffic = F.col("stored_bytes") / full_copy, F.col("remote_requests") / average_load
+    options = _with_people_options(_row_options(tables, supply, demand, len(cities))).withColumns(
+        {"cost": storage + remote_weight * traffic, "rule": site_rule(tables.sites)}
     )
+    return _cheapest(options, cities)

@@ -32,7 +32,10 @@ def movie_replication(spark: SparkSession, data: Data) -> DataFrame:
         .when(F.array_size("wanted_at") == 0, "not_shown")
     )
     return wanted.join(credit_counts(tables), "movie_id", "left").select(
-        "movie_id", sites.alias("sites"), F.array_size(sites).alias("copies"), reason.alias("reason")
+        "movie_id",
+        sites.alias("sites"),
+        F.array_size(sites).alias("copies"),
+        reason.alias("reason"),
     )
 
 

@@ -58,7 +58,7 @@ def approx_users_per_request_value(
     located = spread_join(
         collapse(asked, "requests"), homes(tables), "user_id", hot_in=tables.requests()
     )
-    # Sketches of many groups are built by sorting, which is quickest with the most varied key first.
+    # Spark builds many sketches by sorting, which is quickest with the most varied key first.
     estimates = located.groupBy("item", "user_location", "field_name").agg(
         F.sum(F.col("requests") * F.col(COPIES)).alias("requests"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("users_estimate"),
@@ -77,9 +77,9 @@ def approx_heavy_requested_actors(
         F.expr(f"approx_top_k_accumulate(actor, {_TRACKED_NAMES}) AS sketch"),
         F.count("*").alias("mentions"),
     )
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_NAMES})"
     sketch = partial.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_NAMES}), {candidates}) AS top",
-        "sum(mentions) AS total_mentions",
+        f"approx_top_k_estimate({merged}, {candidates}) AS top", "sum(mentions) AS total_mentions"
     )
     return sketch.select(
         F.inline("top").alias("actor", "mentions_estimate"), "total_mentions"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cineshard.functions.cells import list_has_items, records_have_items
 from cineshard.functions.measures import total
 from cineshard.operators.shaping import constant_rows, evaluate_once, use_all_cores
-from cineshard.operators.totals import add_up, collapse, stack
+from cineshard.operators.totals import add_up, stack
+from cineshard.session import concurrently
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import id_column
 from cineshard.sources.tables import Data, Tables
@@ -34,7 +35,12 @@ _CELLS = {
     table: (*RECORD_CELLS.get(table, ()), *LIST_CELLS.get(table, ()))
     for table in ("movies", "credits", "queries")
 }
-_CELL_CLASSES = ("null", "unreadable", "empty", "filled")
+_CELL_CLASSES = {
+    "null_cells": "cell IS NOT NULL AND cell.has_items IS NULL AND cell.raw_text IS NULL",
+    "unreadable_cells": "cell.raw_text IS NOT NULL",
+    "empty_cells": "NOT cell.has_items",
+    "filled_cells": "cell.has_items",
+}
 
 # The joins that the reports make, as (child, parent), and the column each table is joined on.
 _LINKS = (
@@ -49,32 +55,27 @@ _LINKS = (
 )
 
 
-def _classified_cells(tables: Tables, table: str) -> DataFrame:
-    """One row per cell with its class. Only unreadable cells keep their row id and text."""
-    records = RECORD_CELLS.get(table, ())
-    probes = [
-        (records_have_items if name in records else list_has_items)(F.col(name)).alias(f"_{name}")
-        for name in _CELLS[table]
-    ]
-    probed = evaluate_once(use_all_cores(tables.raw(table)), ["*"], probes)
-    entries = ", ".join(
-        f"struct('{name}' AS column_name, {name} AS text, _{name} AS has_items)"
-        for name in _CELLS[table]
-    )
-    unreadable = F.col("text").isNotNull() & F.col("has_items").isNull()
-    return probed.selectExpr(id_column(table), f"inline(array({entries}))").select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        F.when(F.col("text").isNull(), "null")
-        .when(unreadable, "unreadable")
-        .when(F.col("has_items"), "filled")
-        .otherwise("empty")
-        .alias("class"),
-        F.when(unreadable, F.col(id_column(table))).alias("row_id"),
-        F.when(unreadable, F.col("text")).alias("raw_text"),
-        # Keeps equal unreadable cells apart, so that each of them reaches the quarantine.
-        F.when(unreadable, F.monotonically_increasing_id()).alias("serial"),
+def _examined_cells(tables: Tables, table: str) -> DataFrame:
+    """``table_name``, ``column_name``, ``row_id`` and what was found in each ``cell``.
+
+    The findings are stored, so that counting and quarantining share one pass over the raw text.
+    They are small, because only unreadable cells keep their ``raw_text`` and row id.
+    """
+    findings = []
+    for name in _CELLS[table]:
+        has_items = records_have_items if name in RECORD_CELLS.get(table, ()) else list_has_items
+        findings.append(has_items(F.col(name)).alias(f"{name}_has_items"))
+    examined = evaluate_once(use_all_cores(tables.raw(table)), ["*"], findings)
+    bad_texts = {name: f"if({name}_has_items IS NULL, {name}, NULL)" for name in _CELLS[table]}
+    compact = examined.selectExpr(
+        f"nvl2(coalesce({', '.join(bad_texts.values())}), {id_column(table)}, NULL) AS row_id",
+        *(
+            f"struct({name}_has_items AS has_items, {text} AS raw_text) AS {name}"
+            for name, text in bad_texts.items()
+        ),
     )
+    cells = materialize(compact).unpivot("row_id", list(_CELLS[table]), "column_name", "cell")
+    return cells.withColumn("table_name", F.lit(table))
 
 
 def unreadable_cell_report(
@@ -82,24 +83,17 @@ def unreadable_cell_report(
 ) -> DataFrame:
     """Per semi-structured column, its null, unreadable, empty and filled cells.
 
-    The unreadable cells go to the table ``unreadable_cells`` in ``output_dir``. One pass over the
-    data serves both: readable cells collapse to counts before the shuffle.
+    The unreadable cells go to the table ``unreadable_cells`` in ``output_dir``.
     """
     tables = Tables.open(spark, data)
-    cells = stack(_classified_cells(tables, table) for table in _CELLS)
-    counted = materialize(collapse(cells, "cells"))
-    OutputFolder.given_or_new(spark, output_dir, "quarantine").save(
-        "unreadable_cells",
-        counted.where(F.col("class") == "unreadable").select(
-            "table_name", "column_name", "row_id", "raw_text"
-        ),
-    )
+    cells = stack(concurrently(spark, lambda table: _examined_cells(tables, table), _CELLS))
     key = {"table_name": "string", "column_name": "string"}
+    unreadable = cells.select(*key, "row_id", "cell.raw_text").where("raw_text IS NOT NULL")
+    OutputFolder.given_or_new(spark, output_dir, "quarantine").save("unreadable_cells", unreadable)
+
     columns = [(table, name) for table, names in _CELLS.items() for name in names]
-    per_class = [
-        total("cells", F.col("class") == name).alias(f"{name}_cells") for name in _CELL_CLASSES
-    ]
-    return stack([counted, constant_rows(spark, key, columns)]).groupBy(*key).agg(*per_class)
+    per_class = [F.count_if(F.expr(test)).alias(name) for name, test in _CELL_CLASSES.items()]
+    return stack([cells, constant_rows(spark, key, columns)]).groupBy(*key).agg(*per_class)
 
 
 def _link_counts(child: str, parent: str) -> Column:

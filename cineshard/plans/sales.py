@@ -128,9 +128,13 @@ def _search_histories(tables: Tables, genres: DataFrame) -> DataFrame:
         .select("user_id", "field", F.explode("items").alias("item"))
     )
     useful = spread_join(asked, materialize(vocabulary.distinct()), ["field", "item"], "left_semi")
-    lists = [f"collect_list(item) FILTER (WHERE field = '{name}') AS asked_{name}" for name in fields]
     searchers = stack([useful, tables.requests()]).where("user_id IS NOT NULL").distinct()
-    return searchers.groupBy("user_id").agg(*map(F.expr, lists))
+    return searchers.groupBy("user_id").agg(
+        *(
+            F.collect_list(F.when(F.col("field") == name, F.col("item"))).alias(f"asked_{name}")
+            for name in fields
+        )
+    )
 
 
 def purchases_matching_requests(spark: SparkSession, data: Data) -> DataFrame:

@@ -9,7 +9,7 @@ from cineshard.jobs import audit, corrections, deploy, ingest, report, stages, t
 from cineshard.models import genres as genre_model
 from cineshard.models import locations, recommender, segments
 from cineshard.plans import estimates, legacy, networks, quality, records, sales, search
-from cineshard.plans.design import demand, optimizer, supply
+from cineshard.plans.design import demand, optimizer, routing, storage, supply
 from cineshard.plans.insights import cities, genres, languages, people, summary, years
 from cineshard.streaming import catalogue as catalogue_streams
 from cineshard.streaming import requests as request_streams
@@ -21,7 +21,7 @@ _MODULES = (
     *(stages, ingest, ticket_lines, records, quality, legacy),
     *(report, summary, cities, years, genres, people, languages),
     *(sales, search, networks, estimates),
-    *(demand, supply, optimizer, deploy, audit, corrections),
+    *(demand, routing, supply, optimizer, storage, deploy, audit, corrections),
     *(request_streams, sales_streams, catalogue_streams),
     *(locations, recommender, segments, genre_model),
 )

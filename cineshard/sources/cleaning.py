@@ -137,7 +137,7 @@ class StoredTable:
         return self.decode(rows, fields, placeholders=placeholders)
 
     def value_counts(self, field: str, weight: str) -> DataFrame:
-        """The values of a field with their rows in ``weight``, once for each way of writing them."""
+        """A field's values with their rows in ``weight``, once for each way of writing them."""
         counted = collapse(self.rows.select(self.source(field)), weight)
         return self.decode(counted, [field], keep=[weight])
 

@@ -37,7 +37,8 @@ class CsvDelivery:
         self._titles = {HEADER_ALIASES.get(name, name): name for name in next(csv.reader([header]))}
         if not self._titles.keys() & schema.keys():
             raise ValueError(f"{path} has none of the columns {list(schema)}: {header!r}")
-        self.schema = ddl({title: schema.get(name, "string") for name, title in self._titles.items()})
+        types = {title: schema.get(name, "string") for name, title in self._titles.items()}
+        self.schema = ddl(types)
         self.options = {**_READ_OPTIONS, "multiLine": multiline}
         if header.endswith("\r"):
             self.options["lineSep"] = "\r\n"

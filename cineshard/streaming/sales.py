@@ -18,7 +18,7 @@ _MESSAGE_KEY = {"message_id": "bigint", "sale_date": "date"}
 def stream_ticket_shares(
     spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
-    """Add new purchases to ``ticket_totals`` by location and city; return them with their shares."""
+    """Add new purchases to ``ticket_totals`` by location and city; return them with shares."""
     tables = Tables.open(spark, data)
     output = OutputFolder.given_or_new(spark, output_dir, "ticket-shares")
     keys = {"user_location": "string", "city": "string"}

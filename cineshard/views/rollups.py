@@ -60,9 +60,9 @@ class StoredRollups(Rollups):
         wishes = audience.requests_by_location_and_each(
             tables, *HABIT_FIELDS, *PEOPLE_FIELDS, uses=PEOPLE_FIELDS
         )
-        totals = [wishes, super().purchases(), super().requested_languages(), super().movie_genres()]
+        others = [super().purchases(), super().requested_languages(), super().movie_genres()]
         self._wishes, self._purchases, self._languages, self._genres = concurrently(
-            tables.spark, materialize, totals
+            tables.spark, materialize, [wishes, *others]
         )
 
     def requests(self) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 from cineshard.functions import cells
 from tests.support import applied
 
-ALPHABET = ["a", "B", " ", ",", ":", "'", '"', "\\", "[", "]", "{", "}", "-", "None", "é", "🎬", "\n"]
+ALPHABET = [*"aB ,:'\"\\[]{}-é🎬\n", "None"]
 LOOKS_LIKE_STRUCTURE = ["'name': ", "', '", "}, {", ": None"]
 
 
@@ -52,7 +52,8 @@ def test_names_come_back_whatever_else_their_records_hold(spark):
 
 def test_integers_stand_for_their_digits(spark):
     assert applied(spark, cells.list_items, ["[1995, -3, 'x']"]) == [["1995", "-3", "x"]]
-    assert applied(spark, cells.record_items, ["[{'name': 7}]", "[{'name': -7}]"]) == [["7"], ["-7"]]
+    numbered = ["[{'name': 7}]", "[{'name': -7}]"]
+    assert applied(spark, cells.record_items, numbered) == [["7"], ["-7"]]
 
 
 def test_a_list_that_is_not_wholly_of_its_form_is_unreadable(spark):

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cineshard.functions import legacy, scalars
 from cineshard.functions.measures import percent
@@ -28,7 +27,13 @@ CASES = {
         "[]": None,
         None: None,
     },
-    scalars.whole_amount: {"0": 0, "9" * 18: 10**18 - 1, "9" * 19: None, "1.25e7": None, " 5": None},
+    scalars.whole_amount: {
+        "0": 0,
+        "9" * 18: 10**18 - 1,
+        "9" * 19: None,
+        "1.25e7": None,
+        " 5": None,
+    },
     scalars.text_or_placeholder: {None: "Empty", "": "Empty", " ": " ", "a\nb": "a\nb"},
     legacy.wishes: {
         "['Ada Vel', \"O'Bex\"]": ["AdaVel", '"OBex"'],
@@ -59,7 +64,7 @@ def test_cleaning_of_single_cells(spark, function):
 def test_percentages_round_half_up(spark):
     wholes = (0, 3, 160, 800, 4000, 20_000)
     pairs = [[part, whole] for whole in wholes for part in range(min(whole, 800) + 1)]
-    found = applied(spark, lambda pair: percent(F.get(pair, 0), F.get(pair, 1)), pairs, "array<long>")
+    found = applied(spark, lambda pair: percent(pair[0], pair[1]), pairs, "array<long>")
     assert found == [
         (20_000 * part + whole) // (2 * whole) / 100 if whole else None for part, whole in pairs
     ]

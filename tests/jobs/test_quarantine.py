@@ -37,7 +37,8 @@ def test_bad_fields_are_null_and_their_lines_are_set_aside(spark, tmp_path):
         None: (*nothing, True),
     }
     feed = [(n, datetime(2024, 3, 1), line) for n, line in enumerate([*lines, HEADER_LINE])]
-    parsed = parse_ticket_lines(spark, write_tables(tmp_path, ticket_feed=feed * 2), f"{tmp_path}/o")
+    folder = write_tables(tmp_path, ticket_feed=feed * 2)
+    parsed = parse_ticket_lines(spark, folder, f"{tmp_path}/o")
     assert bag(parsed) == bag((n, *fields) for n, fields in enumerate(lines.values()))
     assert bag(spark.read.parquet(f"{tmp_path}/o/quarantine")) == bag(
         (n, line) for n, (line, fields) in enumerate(lines.items()) if fields[-1]

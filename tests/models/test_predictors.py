@@ -42,10 +42,11 @@ def test_neither_cities_nor_held_out_locations_give_the_answer_away(spark, tmp_p
     def asks(user_id, genre, city):
         return [{"user_id": user_id, "genres": f"['{genre}']", "cities": str([city] * 9)}]
 
+    training = asks(1, "Drama", "Haifa") + asks(2, "Action", "Eilat")
     folder = write_tables(
         tmp_path,
         users=[(1, "Haifa"), (2, "Eilat"), (5, "Eilat")],
-        queries=asks(1, "Drama", "Haifa") + asks(2, "Action", "Eilat") + asks(5, "Drama", "Eilat") * 9,
+        queries=training + asks(5, "Drama", "Eilat") * 9,
     )
     assert bag(predict_request_location(spark, folder)) == bag([(5, "Eilat", "Haifa")])
 

@@ -1,4 +1,4 @@
-"""Small raw tables with every kind of dirt, in which one user and one movie hold a third of the rows.
+"""Small raw tables with every kind of dirt. One user and one movie hold a third of the rows.
 
 All people and titles are made up for the tests, and so are the broken cells.
 """
@@ -25,11 +25,33 @@ SITE_RULES = [
 # The last two sort differently by code point than by UTF-16 unit.
 GENRES = ["Drama", "Action", "Family", "Documentary", "drama", "None", "X", "ﬁlm", "🎬"]
 LANGUAGES = ["English", "English", "Pidgin English", "english", "עברית"]
-PEOPLE = ["Ada Vel", "O'Bex", "Rob Dow, Jr.", 'Al "Ace" D\'Or', "Nonesuch", "A\\B", " Pad ", "-", ""]
+PEOPLE = [
+    "Ada Vel",
+    "O'Bex",
+    "Rob Dow, Jr.",
+    'Al "Ace" D\'Or',
+    "Nonesuch",
+    "A\\B",
+    " Pad ",
+    "-",
+    "",
+]
 COMPANIES = ["Orbit: None, Ltd", "[Brackets]", "Plain Films"]
 COUNTRIES = ["Braika", "Golume"]
 
-BROKEN_LISTS = [None, "", "[]", "[ ]", "['']", "['-']", "any", "['Dra", "[None]", "['a'] x", "[1.5]"]
+BROKEN_LISTS = [
+    None,
+    "",
+    "[]",
+    "[ ]",
+    "['']",
+    "['-']",
+    "any",
+    "['Dra",
+    "[None]",
+    "['a'] x",
+    "[1.5]",
+]
 BROKEN_RECORDS = [
     None,
     "",
@@ -43,9 +65,29 @@ BROKEN_RECORDS = [
     '[ {"name":"English","job":"Director"} , {"name":7} ]',
 ]
 YEARS = ["[1985]", "[1990]", "['2005']", "[2010, 1900]", "['', 2015]", "[95]", "['soon']", "[0199]"]
-DATES = ["30/10/1995", "1/2/2010", "2015-06-07", "1989-12-31", "01/01/1874", "abc", "", "٢٠١٢", None]
+DATES = [
+    "30/10/1995",
+    "1/2/2010",
+    "2015-06-07",
+    "1989-12-31",
+    "01/01/1874",
+    "abc",
+    "",
+    "٢٠١٢",
+    None,
+]
 AMOUNTS = ["0", "3104775210", "007", "1.25e7", "-5", " 5", "9" * 19, "unknown", "", None]
-TEXTS = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "a\r\nb\rc", "slash\\", "#1", '"']
+TEXTS = [
+    None,
+    "",
+    " padded ",
+    'a "quote", a comma',
+    "two\nlines",
+    "a\r\nb\rc",
+    "slash\\",
+    "#1",
+    '"',
+]
 FEED_LINES = [
     "1,2,3,Haifa,4",
     '"1",2,-3,"Tel Aviv",4',
@@ -73,12 +115,14 @@ class _Maker(random.Random):
         return self.choice([HOT, self.randint(2, most), self.choice([None, *range(-2, most + 3)])])
 
     def list_cell(self, values, most=3):
-        broken = self.random() < 0.1
-        return self.choice(BROKEN_LISTS) if broken else str(self.some(values, most))
+        if self.random() < 0.1:
+            return self.choice(BROKEN_LISTS)
+        return str(self.some(values, most))
 
     def record_cell(self, values, most=3, **others):
-        broken = self.random() < 0.2
-        return self.choice(BROKEN_RECORDS) if broken else records(*self.some(values, most), **others)
+        if self.random() < 0.2:
+            return self.choice(BROKEN_RECORDS)
+        return records(*self.some(values, most), **others)
 
     def moment(self):
         return datetime(2024, 3, 1, 23, 59, 59) + timedelta(days=self.randint(0, 8))

@@ -45,7 +45,9 @@ def test_huge_groups_stars_copies_and_repeated_pairs(large_spark):
 
 
 def test_actor_influence_on_the_sample(spark, sample_dir):
-    roles = sql(sample_dir, "SELECT movie_id, unnest(actors) FROM credit_items WHERE movie_id NOTNULL")
+    roles = sql(
+        sample_dir, "SELECT movie_id, unnest(actors) FROM credit_items WHERE movie_id IS NOT NULL"
+    )
     assert as_dict(actor_influence(spark, sample_dir)) == by_dense_matrix(roles, 0.85)
 
 

@@ -44,7 +44,10 @@ def test_counts_do_not_depend_on_the_tiling(spark, tile_rows):
 
 def test_an_anchor_with_more_offers_than_one_block(spark):
     offers = spark.range(40_000).selectExpr(
-        "int(id) AS level", "1L AS weight", "array('star') AS rare", "array(string(id % 2)) AS common"
+        "int(id) AS level",
+        "1L AS weight",
+        "array('star') AS rare",
+        "array(string(id % 2)) AS common",
     )
     searches = [(1, 0, ["star"], []), (2, 30_001, ["star"], ["1"]), (3, 39_999, [], ["0", "1"])]
     asked = spark.createDataFrame(searches, f"search long, level int, {LISTS}")

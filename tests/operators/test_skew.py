@@ -62,7 +62,8 @@ def test_joins_that_lanes_would_falsify_are_refused(large_spark):
 
 
 def test_a_repeated_join_shuffles_only_the_values(large_spark):
-    left, values = facts(large_spark), large_spark.range(500).selectExpr("id AS key", "-id AS value")
+    left = facts(large_spark)
+    values = large_spark.range(500).selectExpr("id AS key", "-id AS value")
     with repeated_join(left, "key") as join:
         joined = join(values)
         assert bag(joined) == bag(left.join(values, "key"))

@@ -5,7 +5,10 @@ from cineshard.plans import estimates
 from tests.support import sql
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("large_spark", "odd_dir"), ("spark", "empty_dir")])
+@pytest.fixture(
+    params=[("spark", "sample_dir"), ("large_spark", "odd_dir"), ("spark", "empty_dir")],
+    ids="-".join,
+)
 def setting(request):
     return [request.getfixturevalue(name) for name in request.param]
 

@@ -51,7 +51,9 @@ def test_no_other_design_is_cheaper(design, sample_dir):
         """SELECT release_year, actors, directors, cities, genres, production_companies,
                   production_countries, spoken_languages FROM base_rows""",
     )
-    requests = sql(sample_dir, "SELECT from_year, actors, director, cities, site FROM site_requests")
+    requests = sql(
+        sample_dir, "SELECT from_year, actors, director, cities, site FROM site_requests"
+    )
     for site in design.collect():
         own = [request for request in requests if request[-1] == site.site]
         assert site.cost == pytest.approx(lowest_cost(movies, own, len(requests) / 5))

@@ -36,7 +36,8 @@ def test_a_file_of_another_table_is_refused(spark, tmp_path):
 def test_one_large_file_of_purchases_is_read_by_many_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    (tmp_path / "tickets.csv").write_text(",".join(RAW["tickets"]) + "\n" + "1,2,3,Haifa,4\n" * 2000)
+    header = ",".join(RAW["tickets"]) + "\n"
+    (tmp_path / "tickets.csv").write_text(header + "1,2,3,Haifa,4\n" * 2000)
     tickets = Tables(session, str(tmp_path)).tickets
     assert tickets.rdd.getNumPartitions() > 4
     assert bag(tickets) == {(1, 2, 3, "Haifa", 4): 2000}
