@@ -46,12 +46,10 @@ def _estimate_rates(pairs: DataFrame, members: DataFrame, tastes: int) -> DataFr
     )
     sums = counts.selectExpr("sum(buyers)", _per_taste("sum(bought[{taste}])", tastes))
     buyers, sizes = sums.first()
-    rates = ", ".join(
-        f"{(1 - _POPULARITY_SHARE) / max(size, 1)!r}D * bought[{taste}]"
-        f" + {_POPULARITY_SHARE / buyers!r}D * buyers"
-        for taste, size in enumerate(sizes)
-    )
-    return counts.selectExpr("movie_id", f"array({rates}) AS rates")
+    weights = F.lit([(1 - _POPULARITY_SHARE) / max(size, 1) for size in sizes])
+    popularity = F.col("buyers") * (_POPULARITY_SHARE / buyers)
+    rates = F.zip_with("bought", weights, lambda count, weight: count * weight + popularity)
+    return counts.select("movie_id", rates.alias("rates"))
 
 
 def _assign_tastes(pairs: DataFrame, rates: DataFrame, tastes: int) -> DataFrame:

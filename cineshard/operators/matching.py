@@ -43,14 +43,13 @@ def with_match_counts(
     most to the least selective. ``offers`` also has a ``weight`` above 0. None of these is null.
     Equal searches are answered once.
     """
-    keep = [name for name in searches.columns if name not in ("level", *fields)]
-    sides = [_in_normal_form(searches, keep, fields), _postings(offers, fields)]
+    sides = [_in_normal_form(searches, fields), _postings(offers, fields)]
     asked, postings = concurrently(searches.sparkSession, materialize, sides)
-    different = asked.drop(*keep).distinct()
+    different = asked.drop("others").distinct()
     probes = different.select("search", "terms", F.posexplode("anchors").alias("at", "anchor"))
     found = _count_in_tiles(materialize(probes), postings, tile_rows)
-    answered = spread_join(asked.select(*keep, "search"), found, "search", "left")
-    return answered.select(*keep, F.coalesce("matches", F.lit(0)).alias("matches"))
+    answered = spread_join(asked.select("others", "search"), found, "search", "left")
+    return answered.select("others.*", F.zeroifnull("matches").alias("matches"))
 
 
 def _with_own_items(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -64,11 +63,13 @@ def _with_own_items(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({"own": own, "later": F.expr(f"array({later})")})
 
 
-def _in_normal_form(searches: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def _in_normal_form(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each search's ``anchors`` and ``terms``, their digest ``search``, and its ``others``."""
+    others = F.struct(*searches.drop("level", *fields).columns).alias("others")
     used = [F.when(F.array_size(name) > 0, at) for at, name in enumerate(fields)]
-    first_used = searches.withColumn("field", F.coalesce(*used, F.lit(len(fields))))
-    normal = _with_own_items(first_used, fields).select(
-        *keep,
+    first_used = F.coalesce(*used, F.lit(len(fields))).alias("field")
+    normal = _with_own_items(searches.select(others, "level", *fields, first_used), fields).select(
+        "others",
         F.expr("transform(own, item -> concat(field, ':', item)) AS anchors"),
         F.to_json(F.struct("level", "own", "later")).alias("terms"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.operators.matching import with_match_counts
+from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import collapse
 from cineshard.sources.schemas import list_columns
@@ -28,7 +29,7 @@ def _offers(tables: Tables) -> DataFrame:
     base_rows = spread_join(
         movies, credits, "movie_id", hot_in=tables.movies(), hot_in_right=tables.credits()
     )
-    return base_rows.selectExpr(
+    return use_all_cores(base_rows, sized_like=tables.stored("credits").rows).selectExpr(
         *(f"{column} AS {field}" for field, column in SEARCHED_COLUMNS.items()),
         "release_year AS level",
         "movie_rows * credit_rows AS weight",

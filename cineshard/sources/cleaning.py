@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import MISSING_ITEM, MISSING_TEXT
@@ -33,6 +34,12 @@ class Rule:
 RuleSet = Mapping[str, Mapping[str, Rule]]
 
 
+@lru_cache(maxsize=256)
+def _built_once(rule: Rule, spark: SparkSession) -> Column:
+    """A rule's expression, kept per session because building it takes many calls to the JVM."""
+    return rule.value
+
+
 def _or_placeholder(items: Column) -> Column:
     return F.coalesce(items, text_array([MISSING_ITEM]))
 
@@ -161,7 +168,8 @@ class StoredTable:
         return CLEAN[self.name][field] == LIST and field in self.rules
 
     def _value(self, field: str, placeholders: bool) -> Column:
-        value = self.rules[field].value if field in self.rules else F.col(field)
+        rule = self.rules.get(field)
+        value = _built_once(rule, self.rows.sparkSession) if rule else F.col(field)
         if CLEAN[self.name][field] == LIST and not placeholders:
             return F.array_remove(value, MISSING_ITEM)
         return value

@@ -17,25 +17,28 @@ updated_movies AS (
 
 -- Every different cell is cut into tokens. It is readable if the kinds of its tokens spell a list
 -- or records: s for a string, i for an integer, n for None and ? for anything out of place.
-cell_texts AS (
-    SELECT unnest([genres, lang, actors, director, cities, country, from_realese_date,
-                   production_company]) AS cell
+cell_texts AS NOT MATERIALIZED (
+    SELECT 'list' AS kind, unnest([genres, lang, actors, director, cities, country,
+                                   from_realese_date, production_company]) AS cell
     FROM queries
     UNION
-    SELECT unnest([genres, production_companies, production_countries, spoken_languages, cities])
+    SELECT 'list', cities FROM (FROM movies UNION ALL BY NAME FROM movie_updates)
+    UNION
+    SELECT 'records', unnest([genres, production_companies, production_countries, spoken_languages])
     FROM (FROM movies UNION ALL BY NAME FROM movie_updates)
     UNION
-    SELECT unnest([cast_list, crew_list, replace(cast_list, 'None', '''None'''),
-                   replace(crew_list, 'None', '''None''')])
+    SELECT 'records', unnest([cast_list, crew_list, replace(cast_list, 'None', $$'None'$$),
+                              replace(crew_list, 'None', $$'None'$$)])
     FROM credits
 ),
-cell_tokens AS (
-    SELECT cell, regexp_extract_all(
+cell_tokens AS NOT MATERIALIZED (
+    SELECT kind, cell, regexp_extract_all(
         cell, $$(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|-?[0-9]+|None|[^ \t\r\n]$$) AS tokens
     FROM cell_texts
 ),
-cell_forms AS (
+cell_forms AS NOT MATERIALIZED (
     SELECT
+        kind,
         cell,
         array_to_string(list_transform(tokens, lambda t: CASE
             WHEN t IN ('[', ']', '{', '}', ',', ':') THEN t
@@ -58,7 +61,7 @@ list_cells AS (
         json_extract_string(if(readable, document, NULL), '$[*]'), lambda x: x NOT IN ('', '-')
     ) AS items
     FROM (SELECT *, regexp_full_match(form, '\[([si](,[si])*)?\]') AS readable FROM cell_forms)
-    WHERE readable
+    WHERE kind = 'list' AND readable
 ),
 record_documents AS (
     SELECT cell, contains(form, 'n') AS has_none,
@@ -69,7 +72,7 @@ record_documents AS (
         ) AS readable
         FROM cell_forms
     )
-    WHERE readable
+    WHERE kind = 'records' AND readable
 ),
 record_cells AS (
     SELECT

@@ -2,5 +2,5 @@
 
 Each job handles the files that are there, then stops. Run it again with the same ``output_dir``,
 on a schedule or after a failure, and it carries on with the files it has not seen: no row is lost
-or counted twice.
+or counted twice. With ``spark.cineshard.streaming.interval`` set, it keeps running instead.
 """

@@ -16,6 +16,9 @@ from cineshard.sources.tables import Tables
 FILES_PER_BATCH_SETTING = "spark.cineshard.streaming.filesPerBatch"
 _FILES_PER_BATCH = 10_000
 
+# Setting that keeps a job running and looking for new files at this interval, such as "1 minute".
+INTERVAL_SETTING = "spark.cineshard.streaming.interval"
+
 
 def arrivals(tables: Tables, name: str) -> DataFrame:
     """The rows of a raw table's files as a stream, under the table's declared schema."""
@@ -33,10 +36,11 @@ def arrivals(tables: Tables, name: str) -> DataFrame:
     return delivery.conform(reader.options(**delivery.options).csv(path, delivery.schema))
 
 
-def catch_up(writer: DataStreamWriter, output: OutputFolder) -> None:
-    """Run a stream from where its checkpoint in ``output`` stands until no file is left."""
-    checkpointed = writer.option("checkpointLocation", output.path("_checkpoint"))
-    query = checkpointed.trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, output: OutputFolder) -> None:
+    """Run a stream from its checkpoint in ``output``, by default until no file is left."""
+    interval = output.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.trigger(**trigger).start(checkpointLocation=output.path("_checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -58,7 +62,7 @@ def apply_each_batch_once(
             with output.commit(label) as draft:
                 apply(batch, number, draft)
 
-    catch_up(stream.writeStream.foreachBatch(apply_once), output)
+    run_stream(stream.writeStream.foreachBatch(apply_once), output)
 
 
 @dataclass(frozen=True)

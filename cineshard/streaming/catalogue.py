@@ -8,7 +8,7 @@ from cineshard.jobs.corrections import StoredCatalogue
 from cineshard.operators.totals import collapse
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.tables import Data, Tables
-from cineshard.streaming.batches import apply_each_batch_once, arrivals, catch_up
+from cineshard.streaming.batches import apply_each_batch_once, arrivals, run_stream
 from cineshard.views.catalogue import narrowed_to
 
 
@@ -48,5 +48,5 @@ def stream_movie_updates(
     output = OutputFolder.given_or_new(spark, output_dir, "stored-catalogue")
     catalogue = StoredCatalogue.open_or_create(output, tables)
     updates = arrivals(tables, "movie_updates")
-    catch_up(updates.writeStream.foreachBatch(lambda batch, _: catalogue.merge(batch)), output)
+    run_stream(updates.writeStream.foreachBatch(lambda batch, _: catalogue.merge(batch)), output)
     return catalogue.read()

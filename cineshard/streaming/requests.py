@@ -8,7 +8,7 @@ from cineshard.operators.shaping import use_all_cores
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.schemas import CLEAN
 from cineshard.sources.tables import CLEAN_SUFFIX, Data, Tables
-from cineshard.streaming.batches import RunningTotals, apply_each_batch_once, arrivals, catch_up
+from cineshard.streaming.batches import RunningTotals, apply_each_batch_once, arrivals, run_stream
 from cineshard.views.audience import requests_by_location
 
 
@@ -24,7 +24,7 @@ def stream_clean_queries(
     table = f"queries.{CLEAN_SUFFIX}"
     requests = use_all_cores(arrivals(tables, "queries"), sized_like=tables.raw("queries"))
     clean = tables.replacing(queries=requests).stored("queries").clean()
-    catch_up(clean.writeStream.format("parquet").option("path", output.path(table)), output)
+    run_stream(clean.writeStream.format("parquet").option("path", output.path(table)), output)
     return output.read(table, CLEAN["queries"])
 
 

@@ -60,6 +60,8 @@ class StoredRollups(Rollups):
         wishes = audience.requests_by_location_and_each(
             tables, *HABIT_FIELDS, *PEOPLE_FIELDS, uses=PEOPLE_FIELDS
         )
+        # Sorted by field, the table lets each insight skip the pages of the other fields.
+        wishes = wishes.sortWithinPartitions("field")
         others = [super().purchases(), super().requested_languages(), super().movie_genres()]
         self._wishes, self._purchases, self._languages, self._genres = concurrently(
             tables.spark, materialize, [wishes, *others]

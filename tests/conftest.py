@@ -12,8 +12,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tables are tiny, so optimising compilation would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,12 +1,14 @@
 """Batch boundaries, arrival order and restarts do not change what a streaming job stores."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cineshard.registry import all_queries
-from cineshard.streaming.batches import FILES_PER_BATCH_SETTING, RunningTotals
+from cineshard.streaming.batches import FILES_PER_BATCH_SETTING, INTERVAL_SETTING, RunningTotals
 from cineshard.streaming.sales import stream_daily_city_sales, stream_ticket_shares
 from tests import odd_rows
 from tests.support import Stop, bag, expected, sql, write_tables
@@ -76,3 +78,21 @@ def test_csv_files_can_arrive_too(session, tmp_path):
     (tmp_path / "tickets.csv" / "tuesday.csv").write_text(header + "1,2,1,Eilat,5\n")
     shares = stream_ticket_shares(session, folder)
     assert bag(shares) == bag([("Eilat", "Haifa", 3, 0.75), ("Eilat", "Eilat", 1, 0.25)])
+
+
+def test_with_an_interval_a_job_waits_for_more_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(INTERVAL_SETTING, "100 milliseconds")
+    folder = write_tables(tmp_path, users=[(1, "Eilat")], tickets=[(1, 2, 3, "Haifa", 4)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_ticket_shares, session, folder)
+        while not session.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = session.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(tmp_path, tickets=[(1, 2, 4, "Haifa", 4)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(job.result()) == bag([("Eilat", "Haifa", 7, 1.0)])

@@ -36,7 +36,8 @@ def write_tables(folder: Path, files: int = 1, **tables: Sequence[Sequence | Map
         table.mkdir(parents=True, exist_ok=True)
         for number in range(files):
             part = pa.Table.from_pylist(records[number::files], schema)
-            pq.write_table(part, table / f"{uuid4().hex}.parquet")
+            pq.write_table(part, table / "_unfinished")
+            (table / "_unfinished").rename(table / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -57,7 +58,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 
 def _fetch(folder: str, statement: str) -> list[tuple]:
-    with duckdb.connect(config={"threads": 2}) as database:
+    with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             if path.stem in RAW:
                 files = path / "*.parquet" if path.is_dir() else path
