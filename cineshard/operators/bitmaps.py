@@ -33,7 +33,7 @@ def _decoded(rows: pa.Table) -> pa.Table:
     terms = arrow_json.read_json(
         pa.BufferReader(lines),
         arrow_json.ReadOptions(use_threads=False, block_size=len(lines)),
-        arrow_json.ParseOptions(explicit_schema=_TERMS),
+        arrow_json.ParseOptions(explicit_schema=_TERMS, unexpected_field_behavior="ignore"),
     )
     return pa.table(rows.columns + terms.columns, rows.column_names + terms.column_names)
 

@@ -71,7 +71,7 @@ def _in_normal_form(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
     normal = _with_own_items(searches.select(others, "level", *fields, first_used), fields).select(
         "others",
         F.expr("transform(own, item -> concat(field, ':', item)) AS anchors"),
-        F.to_json(F.struct("level", "own", "later")).alias("terms"),
+        F.to_json(F.struct("field", "level", "own", "later")).alias("terms"),
     )
     return normal.withColumn("search", F.unhex(F.sha2("terms", 256)))
 
