@@ -19,18 +19,23 @@ def _schema_of(fragment: Fragment) -> dict[str, str]:
     return {name: FILE_COLUMNS[name] for name in fragment.columns}
 
 
+def by_layout(fragments: Sequence[Fragment]) -> list[list[Fragment]]:
+    """The fragments in groups that have the same columns: at most five, however many sites."""
+    layouts = defaultdict(list)
+    for fragment in fragments:
+        layouts[fragment.columns].append(fragment)
+    return list(layouts.values())
+
+
 def write_fragments(
     rows: DataFrame, fragments: Sequence[Fragment], draft: Draft, path_of: Callable[[Fragment], str]
 ) -> None:
     """Write the rows of each of ``fragments`` to its path within ``draft``.
 
-    Fragments with the same columns share one partitioned write, so there are at most five writes
-    however many sites there are. A fragment without rows gets a file with just the header.
+    The fragments of one layout share a partitioned write. A fragment without rows gets a file with
+    just the header.
     """
     spark = rows.sparkSession
-    layouts = defaultdict(list)
-    for fragment in fragments:
-        layouts[fragment.columns].append(fragment)
 
     def write_layout(alike: list[Fragment]) -> None:
         folder = draft.scratch_path()
@@ -43,7 +48,7 @@ def write_fragments(
             else:
                 write_csv(constant_rows(spark, _schema_of(fragment), []), path_of(fragment))
 
-    concurrently(spark, write_layout, layouts.values())
+    concurrently(spark, write_layout, by_layout(fragments))
 
 
 def read_fragments(spark: SparkSession, root: str, fragments: Sequence[Fragment]) -> DataFrame:

@@ -22,7 +22,7 @@ from cineshard.sources.tables import Tables
 from cineshard.sources.workspace import materialize
 from cineshard.views.catalogue import base_rows
 
-WITHOUT_ENGLISH, WITH_ENGLISH, DIRECTOR_TABLE = 1, 2, 3
+WITHOUT_ENGLISH, WITH_ENGLISH, DIRECTOR_TABLE = FRAGMENT_NUMBERS = (1, 2, 3)
 
 FRAGMENT_KEY = {"site": "string", "fragment": "int"}
 
@@ -75,7 +75,7 @@ def fragments_of(sites: Iterable[Site]) -> list[Fragment]:
     return [
         Fragment(site, number)
         for site in sites
-        for number in (WITHOUT_ENGLISH, WITH_ENGLISH, DIRECTOR_TABLE)
+        for number in FRAGMENT_NUMBERS
         if number != DIRECTOR_TABLE or site.director_table
     ]
 

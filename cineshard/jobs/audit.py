@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from cineshard.fragments.files import read_fragments
 from cineshard.fragments.placement import (
     DIRECTOR_TABLE,
+    FRAGMENT_NUMBERS,
+    Fragment,
     count_copies,
     every_site,
     fragment_rows,
-    fragments_of,
 )
 from cineshard.functions.measures import total
 from cineshard.jobs.deploy import deployment
@@ -40,14 +41,15 @@ def verify_site_fragments(
     misplaced rows go to the table ``findings`` in ``output_dir``.
     """
     tables = Tables.open(spark, data)
-    found = read_fragments(spark, deployment(tables, sites_dir).root, fragments_of(tables.sites))
+    possible = [Fragment(site, number) for site in tables.sites for number in FRAGMENT_NUMBERS]
+    found = read_fragments(spark, deployment(tables, sites_dir).root, possible)
     copies = materialize(count_copies(expected=fragment_rows(tables), found=found))
     OutputFolder.given_or_new(spark, output_dir, "audit").save("findings", _findings(copies))
 
     fragment = F.col("fragment")
     per_movie = copies.groupBy("site", "movie_id").agg(
         total("expected", where=fragment != DIRECTOR_TABLE).alias("expected_rows"),
-        *(total("found", fragment == n).alias(f"fragment_{n}_rows") for n in (1, 2, 3)),
+        *(total("found", fragment == n).alias(f"fragment_{n}_rows") for n in FRAGMENT_NUMBERS),
         F.count_if(F.col("found") != F.col("expected")).alias("faults"),
     )
     flagged = per_movie.drop("movie_id").selectExpr(

@@ -1,16 +1,23 @@
 """Applying catalogue corrections, which may come late or twice, to stored tables and fragments."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.fragments.files import read_fragments, write_fragments
-from cineshard.fragments.placement import FRAGMENT_KEY, count_copies, fragment_rows, fragments_of
+from cineshard.fragments.files import by_layout, read_fragments, write_fragments
+from cineshard.fragments.placement import (
+    FRAGMENT_KEY,
+    Fragment,
+    count_copies,
+    fragment_rows,
+    fragments_of,
+)
 from cineshard.jobs.deploy import deployment
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import stack
+from cineshard.session import concurrently
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import RAW
 from cineshard.sources.tables import Data, Tables
@@ -118,6 +125,20 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _rewrite(
+    output: OutputFolder, fragments: Sequence[Fragment], updated: DataFrame, fresh: DataFrame
+) -> None:
+    """In one commit, replace the ``updated`` movies' rows in ``fragments`` by ``fresh`` ones."""
+    with output.commit() as draft:
+
+        def rewrite_layout(alike: list[Fragment]) -> None:
+            deployed = read_fragments(output.spark, output.root, alike)
+            rows = stack([spread_join(deployed, updated, "movie_id", "left_anti"), fresh])
+            write_fragments(rows, alike, draft, lambda fragment: draft.path(fragment.folder))
+
+        concurrently(output.spark, rewrite_layout, by_layout(fragments))
+
+
 def refresh_site_fragments(
     spark: SparkSession, data: Data, sites_dir: str | None = None
 ) -> DataFrame:
@@ -139,7 +160,5 @@ def refresh_site_fragments(
     changed_keys = {tuple(key) for key in changes.select(*FRAGMENT_KEY).distinct().collect()}
     changed = [fragment for fragment in fragments if fragment.key in changed_keys]
     if changed:
-        with output.commit() as draft:
-            rows = stack([spread_join(deployed, updated, "movie_id", "left_anti"), fresh])
-            write_fragments(rows, changed, draft, lambda fragment: draft.path(fragment.folder))
+        _rewrite(output, changed, updated, fresh)
     return changes

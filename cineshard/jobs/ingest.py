@@ -7,10 +7,9 @@ that everything enters through the same loaders and can be handed on as an ordin
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cineshard.operators.shaping import use_all_cores
-from cineshard.operators.totals import stack
+from cineshard.operators.shaping import constant_rows, use_all_cores
+from cineshard.operators.totals import add_up, collapse, stack
 from cineshard.session import concurrently
 from cineshard.sources.csv_files import read_written_csv, write_csv
 from cineshard.sources.output import OutputFolder
@@ -94,15 +93,18 @@ def extract_and_clean(spark: SparkSession, data: Data, output_dir: str | None =
     """
     delivery = as_delivery(Tables.open(spark, data), list(CLEAN))
     clean = write_clean_tables(delivery, OutputFolder.given_or_new(spark, output_dir, "clean"))
-    return stack(
-        clean.stored(name).rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(id_column(name)).isNull()).alias("null_ids"),
-            F.count_distinct(id_column(name)).alias("distinct_ids"),
-        )
+    ids = stack(
+        clean.stored(name).rows.selectExpr(f"'{name}' AS table_name", f"{id_column(name)} AS id")
         for name in CLEAN
     )
+    per_id = collapse(ids, "row_count").selectExpr(
+        "table_name",
+        "row_count",
+        "if(id IS NULL, row_count, 0) AS null_ids",
+        "if(id IS NULL, 0, 1) AS distinct_ids",
+    )
+    every_table = constant_rows(spark, {"table_name": "string"}, [(name,) for name in CLEAN])
+    return add_up([per_id, every_table], ["table_name"])
 
 
 def catalogue_with_credits(

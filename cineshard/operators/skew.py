@@ -5,9 +5,9 @@ Adaptive execution splits skewed partitions too, but not when a side of the join
 of an aggregation, which is the usual case in this library.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -17,24 +17,23 @@ from cineshard.operators.shaping import is_broadcastable
 
 # Setting for the number of rows of one key that a single task should get.
 ROWS_PER_LANE_SETTING = "spark.cineshard.skew.rowsPerLane"
-_ROWS_PER_LANE = 100_000
+_ROWS_PER_LANE = 20_000
 
 # A key's size is estimated from this many of every lane's worth of rows, so to about 10%.
 _SIGHTINGS_PER_LANE = 100
 
 # Keys beyond this many hold under 0.1% of the rows each and are joined in the ordinary way.
 _HOT_KEYS = 1000
-_MAX_LANES = 4096
+_MAX_LANES = 65_536
 
 _LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too frequent for one task, and how many lanes they get."""
+    """The number of ``lanes`` of each key that is too frequent for one task, by the key's hash."""
 
-    hashes: tuple[int, ...] = ()
-    lanes: int = 1
+    lanes: Mapping[int, int] = field(default_factory=dict)
 
     def own_lane(self, keys: Sequence[str]) -> Column:
         """The lane of a row on the skewed side.
@@ -49,7 +48,10 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._lanes_of(keys) - 1))
 
     def _lanes_of(self, keys: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*keys).isin(*self.hashes), self.lanes).otherwise(1)
+        key_hash = F.xxhash64(*keys)
+        entries = ", ".join(f"{hot}L, {lanes}" for hot, lanes in self.lanes.items())
+        lanes = F.expr(f"map({entries})").cast("map<bigint, int>")
+        return F.when(key_hash.isin(*self.lanes), lanes[key_hash]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -58,10 +60,8 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     sightings = min(_SIGHTINGS_PER_LANE, per_lane)
     sighted = rows.select(*keys).sample(sightings / per_lane, seed=0)
     counts = sighted.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > sightings)
-    hot = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS))
-    if not hot:
-        return HotKeys()
-    return HotKeys(tuple(hot), min(ceil(max(hot.values()) / sightings), _MAX_LANES))
+    hot = counts.orderBy(F.desc("count")).take(_HOT_KEYS)
+    return HotKeys({key_hash: min(ceil(count / sightings), _MAX_LANES) for key_hash, count in hot})
 
 
 def spread_join(
@@ -97,11 +97,11 @@ def spread_join(
     hot_left = resolve(left if hot_in is None else hot_in)
     hot_right = resolve(HotKeys() if hot_in_right is None else hot_in_right)
     lanes = []
-    if hot_left.hashes:
+    if hot_left.lanes:
         lanes.append(_LEFT_LANE)
         left = left.withColumn(_LEFT_LANE, hot_left.own_lane(keys))
         right = right.withColumn(_LEFT_LANE, hot_left.every_lane(keys))
-    if hot_right.hashes:
+    if hot_right.lanes:
         lanes.append(_RIGHT_LANE)
         left = left.withColumn(_RIGHT_LANE, hot_right.every_lane(keys))
         right = right.withColumn(_RIGHT_LANE, hot_right.own_lane(keys))

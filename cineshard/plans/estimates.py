@@ -78,8 +78,10 @@ def approx_heavy_requested_actors(
         F.count("*").alias("mentions"),
     )
     merged = f"approx_top_k_combine(sketch, {_TRACKED_NAMES})"
-    sketch = partial.selectExpr(
-        f"approx_top_k_estimate({merged}, {candidates}) AS top", "sum(mentions) AS total_mentions"
+    # Grouped by a constant, because Spark 4.1 fails to combine the sketches of an empty partition.
+    sketch = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {candidates}) AS top"),
+        F.sum("mentions").alias("total_mentions"),
     )
     return sketch.select(
         F.inline("top").alias("actor", "mentions_estimate"), "total_mentions"

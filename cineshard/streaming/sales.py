@@ -37,14 +37,16 @@ def _unseen(batch: DataFrame, output: OutputFolder) -> DataFrame:
     """The messages of a batch that the ledger lacks, once each.
 
     A resent message has the date of its first copy, so only the batch's own dates are looked up,
-    and Parquet's statistics skip the rest of the ledger.
+    and Parquet's statistics skip the rest of the ledger. The ledger is searched for the batch's
+    messages, not the other way round, so that a small batch does not make Spark shuffle it.
     """
     messages = batch.withColumn("sale_date", F.to_date("sold_at"))
     if not output.has(_LEDGER):
         return messages.distinct()
     first, last = messages.agg(F.min("sale_date"), F.max("sale_date")).first()
     seen = output.read(_LEDGER, _MESSAGE_KEY).where(F.col("sale_date").between(first, last))
-    return messages.distinct().join(seen, list(_MESSAGE_KEY), "left_anti")
+    resent = seen.join(messages.select("message_id").distinct(), "message_id", "left_semi")
+    return messages.distinct().join(resent, "message_id", "left_anti")
 
 
 def stream_daily_city_sales(

@@ -1,3 +1,5 @@
+"""The names here are made up for the tests, and the files are damaged on purpose."""
+
 import csv
 import shutil
 
@@ -67,11 +69,14 @@ def test_the_audit_finds_missing_surplus_and_misplaced_rows(spark, odd_dir, site
         min((sites / f"site={site}/fragment=1").glob("*.csv"))
         for site in ("Haifa", "Eilat", "Tiberias")
     )
+    directors = sites / "site=Jerusalem/fragment=3"
     damage = {
+        ("Tel Aviv", "surplus"): sum(len(lines_of(part)) - 1 for part in directors.glob("*.csv")),
         ("Haifa", "missing"): len(lines_of(lost)) - 1,
         ("Eilat", "surplus"): len(lines_of(doubled)) - 1,
         ("Tiberias", "misplaced"): 2 * (len(lines_of(moved)) - 1),
     }
+    shutil.copytree(directors, sites / "site=Tel Aviv/fragment=3")
     lost.unlink()
     shutil.copy(doubled, doubled.with_name("again.csv"))
     moved.rename(sites / "site=Tiberias/fragment=2/stray.csv")

@@ -45,12 +45,11 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(spread_join(huge, huge, "key", hot_in=HotKeys()))
 
 
-def test_lanes_follow_the_size_of_the_hottest_key(spark):
-    rows = spark.range(6_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    hot = find_hot_keys(rows, "key")
-    assert len(hot.hashes) == 1
-    assert hot.lanes == pytest.approx(20, abs=3)
-    assert find_hot_keys(rows.where("key > 0"), "key").hashes == ()
+def test_each_hot_key_gets_lanes_by_its_size(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE id END AS key"
+    rows = spark.range(6_000_000).selectExpr(key)
+    assert sorted(find_hot_keys(rows, "key").lanes.values()) == pytest.approx([10, 100], rel=0.2)
+    assert find_hot_keys(rows.where("key > 0"), "key") == HotKeys()
 
 
 def test_joins_that_lanes_would_falsify_are_refused(large_spark):

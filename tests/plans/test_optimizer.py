@@ -6,8 +6,8 @@ import pytest
 from cineshard import Tables
 from cineshard.domain import CITIES
 from cineshard.fragments.placement import fragment_rows
-from cineshard.plans.design.demand import route_requests
 from cineshard.plans.design.optimizer import DIRECTOR_ROW_BYTES, ROW_BYTES, optimize_fragment_design
+from cineshard.plans.design.routing import route_requests
 from cineshard.sources.tables import read_sites
 from tests.support import sql
 

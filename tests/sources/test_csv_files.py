@@ -7,6 +7,7 @@ from cineshard.sources.csv_files import read_csv, write_csv
 from cineshard.sources.schemas import RAW
 from tests.support import bag
 
+# Made-up text from the characters that CSV readers tend to mangle.
 AWKWARD = ["a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\0", "🎬"]
 
 
