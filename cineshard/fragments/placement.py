@@ -5,7 +5,7 @@ Fragment 3, where a site has it, lists the directors of all movies that are rece
 their cities. The rules are constants in the plan, so placing rows takes no join.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
 from urllib.parse import quote
 
@@ -19,7 +19,6 @@ from cineshard.operators.shaping import constant_rows, constant_structs
 from cineshard.operators.totals import add_up
 from cineshard.sources.schemas import RAW, list_columns
 from cineshard.sources.tables import Tables
-from cineshard.sources.workspace import materialize
 from cineshard.views.catalogue import base_rows
 
 WITHOUT_ENGLISH, WITH_ENGLISH, DIRECTOR_TABLE = FRAGMENT_NUMBERS = (1, 2, 3)
@@ -150,19 +149,21 @@ def _null_unless_kept(name: str, fragments: Sequence[Fragment]) -> Column:
     return F.when(position_among(keeping) > 0, F.col(name)).alias(name)
 
 
-def fragment_rows(tables: Tables, read_repeatedly: bool = False) -> DataFrame:
+def fragment_rows(
+    tables: Tables, store: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``site``, ``fragment`` and the file columns of every row that the sites should hold.
 
-    Columns that a fragment lacks are null. With ``read_repeatedly``, cleaning and joining are done
-    at once and stored, with each base row once rather than once per fragment.
+    Columns that a fragment lacks are null. A caller that reads the result repeatedly can ``store``
+    the cleaned and joined rows, while each is still there once rather than once per fragment.
     """
     sites = tables.sites
     recent = F.col("release_year") >= min(site.min_year for site in sites)
     rows = base_rows(tables, "release_year", *list_columns("movies"), where=recent).select(
         destinations(sites).alias("destinations"), *map(_file_value, FILE_COLUMNS)
     )
-    if read_repeatedly:
-        rows = materialize(rows)
+    if store:
+        rows = store(rows)
     own_values = [_null_unless_kept(name, fragments_of(sites)) for name in FILE_COLUMNS]
     return rows.select(F.inline("destinations"), *FILE_COLUMNS).select(*FRAGMENT_KEY, *own_values)
 

@@ -52,9 +52,9 @@ _RECORD_CELL = _whole_cell(f"(?:{_RECORDS})?+")
 _UP_TO_BARE_NONE = rf"""\G((?:[^'"N]+|{_STRING})*+)None"""
 
 # Strings of two or more characters cannot be blank.
-_PLAIN_ITEM = r"'[^'\\\x00-\x1f]{2,}'"
-_PLAIN_LIST_CELL = rf"\A\[{_PLAIN_ITEM}(?:, {_PLAIN_ITEM})*+\]\z"
-_ITEM_OF_PLAIN_CELL = "'([^']*)'"
+_PLAIN_ITEM = r"""(?:'[^'\\\x00-\x1f]{2,}'|"[^"\\\x00-\x1f]{2,}")"""
+_PLAIN_LIST_CELL = rf"\A\[{_PLAIN_ITEM}(?:, ?{_PLAIN_ITEM})*+\]\z"
+_ITEM_OF_PLAIN_CELL = r"""['"]((?<=')[^']*|[^"]*)['"]"""
 
 # Without colons inside its strings, text such as "'name': " or ": None" can only be structure.
 _PLAIN_PAIR = r"""'\w*': (?:'[^':\\\x00-\x1f]*'|[1-9][0-9]*|0|None|"[^":\\\x00-\x1f]*")"""

@@ -14,7 +14,8 @@ from cineshard.functions.scalars import number_of_digits
 
 def _squeezed(cell: Column) -> Column:
     """A cell without its first and last character, its spaces and its single quotes."""
-    return F.regexp_replace(cell.substr(F.lit(2), F.length(cell) - 2), "[ ']+", "")
+    inner = cell.substr(F.lit(2), F.length(cell) - 2)
+    return F.replace(F.replace(inner, F.lit(" ")), F.lit("'"))
 
 
 def _squeezed_cities(cell: Column) -> Column:

@@ -153,7 +153,7 @@ def refresh_site_fragments(
     fragments = fragments_of(tables.sites)
     winners = materialize(winning_updates(tables.raw("movie_updates")))
     updated = winners.select("movie_id")
-    fresh = fragment_rows(narrowed_to(tables, winners.where("NOT is_delete")), read_repeatedly=True)
+    fresh = fragment_rows(narrowed_to(tables, winners.where("NOT is_delete")), store=materialize)
     deployed = read_fragments(spark, output.root, fragments)
     changes = materialize(_changes(spread_join(deployed, updated, "movie_id", "left_semi"), fresh))
 

@@ -20,13 +20,14 @@ from cineshard.functions.list_text import from_list_text
 from cineshard.operators.skew import spread_join
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
+from cineshard.sources.workspace import materialize
 
 
 def deploy(tables: Tables, output: OutputFolder, replace: bool = False) -> None:
     """Write one folder per site, all or none. Existing ones are refused unless ``replace``."""
     if not replace:
         output.refuse_existing(map(site_folder, tables.sites))
-    rows = fragment_rows(tables, read_repeatedly=True)
+    rows = fragment_rows(tables, store=materialize)
     with output.commit() as draft:
 
         def path_of(fragment: Fragment) -> str:

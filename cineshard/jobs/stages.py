@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cineshard.jobs.report import insights_report
 from cineshard.operators.shaping import constant_rows
 from cineshard.operators.totals import stack
 from cineshard.sources.output import OutputFolder
-from cineshard.sources.schemas import CLEAN
+from cineshard.sources.schemas import CLEAN, RAW
 from cineshard.sources.tables import Data, Tables
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,11 @@ def _merge(source: Tables, run: OutputFolder, folder: str) -> None:
 def _clean(source: Tables, run: OutputFolder, folder: str) -> None:
     delivery = as_delivery(source, [name for name in CLEAN if name != "credits"])
     merged = Tables(source.spark, run.path("merged")).raw("credits")
-    write_clean_tables(delivery.replacing(credits=merged), OutputFolder(source.spark, folder))
+    output = OutputFolder(source.spark, folder)
+    write_clean_tables(delivery.replacing(credits=merged), output)
+    # With the rules beside them, the clean tables are a complete data folder.
+    rules = constant_rows(source.spark, RAW["site_rules"], map(astuple, source.sites))
+    output.save("site_rules.parquet", rules)
 
 
 def _analyse(source: Tables, run: OutputFolder, folder: str) -> None:
@@ -35,8 +40,7 @@ def _analyse(source: Tables, run: OutputFolder, folder: str) -> None:
 
 
 def _deploy(source: Tables, run: OutputFolder, folder: str) -> None:
-    clean = Tables(source.spark, run.path("clean"), design=source.sites)
-    deploy(clean, OutputFolder(source.spark, folder))
+    deploy(Tables(source.spark, run.path("clean")), OutputFolder(source.spark, folder))
 
 
 # The stages in order, each under the name of the folder that it fills.

@@ -13,27 +13,36 @@ from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 from cineshard.views.audience import homes
 
-# Cities are left out on purpose: they would give the answer away.
-_FIELDS = ("genres", "lang", "actors", "director")
 _FEATURES = 1 << 12
 
-# What a request shows of its sender's habits. People count by their number, not by name: there
-# are too many names for a fixed number of features.
+# What a request shows of its sender's habits. Cities are left out on purpose: they would give the
+# answer away. People are too many to learn by name, so it only counts whether there are any.
 _TOKENS = """
     concat(
-        transform(genres, item -> 'genre ' || item),
-        transform(lang, item -> 'language ' || item),
+        genres,
+        lang,
         array(
-            'genres ' || array_size(genres),
-            'languages ' || array_size(lang),
-            'actors ' || array_size(actors),
-            'directors ' || array_size(director),
-            concat_ws(' ', 'from', from_year)
+            concat('genres: ', array_size(genres)),
+            concat('languages: ', array_size(lang)),
+            concat('actors: ', uses_actors),
+            concat('director: ', uses_director),
+            concat_ws(': ', 'from', from_year)
         )
     ) AS tokens
 """
 
 
+def _requests_of(tables: Tables, users: DataFrame) -> DataFrame:
+    """The columns of ``users`` and the ``tokens`` of each of their requests."""
+    queries = tables.stored("queries")
+    flags = queries.usage_flags(["actors", "director"])
+    theirs = spread_join(use_all_cores(queries.rows), users, "user_id", hot_in=queries.rows)
+    decoded = queries.decode(
+        theirs.withColumns(flags), ["genres", "lang", "from_year"], keep=[*users.columns, *flags]
+    )
+    return decoded.selectExpr(*users.columns, _TOKENS)
+
+
 def _searchers(tables: Tables) -> DataFrame:
     """Each searching ``user_id``, its ``requests`` and, if beyond doubt, its ``known_location``."""
     located = (
@@ -65,19 +74,13 @@ def predict_request_location(
         guess = F.lit(LOCATIONS[0]).alias("predicted_location")
         return searchers.select("user_id", "known_location", guess)
 
-    def requests_of(users: DataFrame) -> DataFrame:
-        queries = tables.stored("queries")
-        theirs = spread_join(use_all_cores(queries.rows), users, "user_id", hot_in=queries.rows)
-        decoded = queries.decode(theirs, ["from_year", *_FIELDS], keep=users.columns)
-        return decoded.selectExpr(*users.columns, _TOKENS)
-
-    examples = requests_of(searchers.where(trains)).selectExpr(
+    examples = _requests_of(tables, searchers.where(trains)).selectExpr(
         "tokens", "known_location AS label", "1 / requests AS weight"
     )
     model = classifier.train(examples, sorted(location for (location,) in present), _FEATURES)
     with OutputFolder.given_or_new(spark, output_dir, "location-model").commit() as draft:
         model.save(draft.path("location_model"))
     predicted = classifier.predict(
-        model, requests_of(searchers.where(~trains)), ["user_id", "known_location"]
+        model, _requests_of(tables, searchers.where(~trains)), ["user_id", "known_location"]
     )
     return predicted.withColumnRenamed("predicted", "predicted_location")

@@ -1,20 +1,14 @@
-"""PageRank in the network of members that share a group, without listing the network's links.
-
-A group of n members stands for n * (n - 1) / 2 links. A sum over a member's neighbours is instead
-taken through its groups: each group's total, less the member's own value. That counts a neighbour
-once per shared group, so groups of negative weight are added that cancel the excess: the overlaps
-of large groups, and the few pairs of members that are still miscounted after that.
-"""
+"""PageRank in the network of members that share a group."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.operators.skew import repeated_join, spread_join
-from cineshard.operators.totals import add_up, collapse, stack
-from cineshard.session import concurrently
-from cineshard.sources.workspace import Snapshots, materialize
+from cineshard.operators.co_membership import weighted_groups
+from cineshard.operators.skew import repeated_join
+from cineshard.operators.totals import add_up
+from cineshard.sources.workspace import Snapshots
 
 # Conjugate gradients gain a digit in at most four passes at damping 0.85, so this is never near.
 _MAX_PASSES = 500
@@ -31,108 +25,25 @@ def co_membership_pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    memberships = materialize(memberships.select("group", "member"))
-    members = collapse(memberships.select("member"), "member_size")
-    numbered = [
-        _different_groups(memberships).withColumn("group_id", F.monotonically_increasing_id()),
-        members.withColumn("member_id", F.monotonically_increasing_id()),
-    ]
-    groups, members = concurrently(memberships.sparkSession, materialize, numbered)
-    sized = spread_join(memberships, groups, "group")
-    sized = spread_join(sized, members, "member", hot_in=memberships).drop("group", "member")
-    links = materialize(_weighted_groups(materialize(sized)))
-    scores = _scores(links, damping, tolerance)
+    network, members = weighted_groups(memberships)
+    scores = _scores(network, damping, tolerance)
     return scores.join(members, "member_id").select("member", "degree", "score")
 
 
-def _different_groups(memberships: DataFrame) -> DataFrame:
-    """The groups that make links, with ``group_size``. Of those with equal members, one stays."""
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("low", "high")]
-    return (
-        memberships.groupBy("group")
-        .agg(F.count("*").alias("group_size"), *digest)
-        .where("group_size > 1")
-        .groupBy("group_size", "low", "high")
-        .agg(F.min("group").alias("group"))
-        .select("group", "group_size")
-    )
-
-
-def _paths_from_larger_end(sized: DataFrame, ends: str, middle: str, leads: Column) -> DataFrame:
-    """Paths ``first`` - ``middle`` - ``second`` on which ``first`` is the largest of the three."""
-    columns = [f"{middle}_id", f"{ends}_id", f"{ends}_size"]
-    firsts = sized.where(leads).select(*columns).toDF("middle", "first", "first_size")
-    seconds = sized.select(*columns).toDF("middle", "second", "second_size")
-    smaller = "second_size < first_size OR second_size = first_size AND second < first"
-    return spread_join(seconds, firsts, "middle").where(smaller).select("first", "middle", "second")
-
-
-def _weighted_groups(sized: DataFrame) -> DataFrame:
-    """The memberships of real and cancelling groups, in which all neighbours weigh exactly 1.
-
-    Two members and two groups that they share form a cycle of four. Each cycle is found once, from
-    its largest corner (Chiba and Nishizeki, 1985). A membership then costs the smaller of its two
-    sizes, so neither a huge group nor a member of very many groups is ever squared.
-    """
-    member_leads = F.col("member_size") > F.col("group_size")
-    overlaps = _overlaps(_paths_from_larger_end(sized, "group", "member", ~member_leads))
-    pairs = _miscounted_pairs(
-        overlaps, _paths_from_larger_end(sized, "member", "group", member_leads)
-    )
-    kinds = [
-        sized.selectExpr("group_id", "member_id", "group_size", "1D AS weight"),
-        overlaps.withColumn("weight", F.lit(-1.0)),
-        pairs.withColumn("group_id", F.monotonically_increasing_id()).selectExpr(
-            "group_id", "explode(array(a, b)) AS member_id", "2 AS group_size", "weight"
-        ),
-    ]
-    return stack(
-        rows.withColumn("group_id", F.col("group_id") * len(kinds) + kind)
-        for kind, rows in enumerate(kinds)
-    )
-
-
-def _overlaps(paths: DataFrame) -> DataFrame:
-    """As a new group, the members that two groups have in common, if they are more than one."""
-    sizes = collapse(paths.drop("middle"), "group_size").where("group_size > 1")
-    numbered = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
-    members = spread_join(paths, numbered, ["first", "second"])
-    return materialize(members.selectExpr("group_id", "middle AS member_id", "group_size"))
-
-
-def _miscounted_pairs(overlaps: DataFrame, paths_between_members: DataFrame) -> DataFrame:
-    """The members ``a`` and ``b`` whose groups and overlaps lack some ``weight`` to add up to 1."""
-    one, other = (overlaps.selectExpr("group_id", f"member_id AS {end}") for end in "ab")
-    in_overlap = spread_join(one, other, "group_id").where("a < b")
-    led_by_member = collapse(paths_between_members.drop("middle"), "paths").where("paths > 1")
-    cycles = [
-        in_overlap.selectExpr("a", "b", "1 AS cycles", "1 AS overlaps"),
-        led_by_member.selectExpr(
-            "least(first, second) AS a",
-            "greatest(first, second) AS b",
-            "paths * (paths - 1) div 2 AS cycles",
-        ),
-    ]
-    # A pair with s shared groups lies on s * (s - 1) / 2 cycles.
-    shared = "round((1 + sqrt(1 + 8D * cycles)) / 2)"
-    weighed = add_up(cycles, ["a", "b"]).selectExpr("a", "b", f"1 - {shared} + overlaps AS weight")
-    return weighed.where("weight != 0")
-
-
-def _scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _scores(network: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Solve (D - damping * A) x = 1 - damping for x = score / degree.
 
     The inverse of that matrix has no negative entry, so residuals that are all within
     ``tolerance`` of the right-hand side put every score within ``tolerance`` too.
     """
-    start = links.groupBy("member_id").agg(
+    start = network.groupBy("member_id").agg(
         F.expr("sum(weight * (group_size - 1)) AS degree"),
         F.sum("weight").alias("own_weight"),
         F.lit(1.0 - damping).alias("residual"),
     )
     with (
-        repeated_join(links, "member_id") as by_member,
-        repeated_join(links, "group_id") as by_group,
+        repeated_join(network, "member_id") as by_member,
+        repeated_join(network, "group_id") as by_group,
     ):
 
         def multiply(state: DataFrame) -> DataFrame:

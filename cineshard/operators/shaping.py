@@ -42,11 +42,13 @@ def evaluate_once(
     """Select ``keep`` and the named ``costly`` columns, which are computed once per row.
 
     Spark copies a column's expression into every later filter on it. It cannot do that with the
-    output of a generator, so the columns come from one that yields a single row.
+    output of a generator, so the columns pass through one that yields a single row.
     """
     if not costly:
         return rows.select(*keep)
-    return rows.select(*keep, F.inline(F.array(F.struct(*costly))))
+    computed = rows.select(*keep, *costly)
+    kept, results = computed.columns[: -len(costly)], computed.columns[-len(costly) :]
+    return computed.select(*kept, F.inline(F.array(F.struct(*results))))
 
 
 def constant_structs(schema: Mapping[str, str], rows: Iterable[Sequence]) -> Column:

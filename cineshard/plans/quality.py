@@ -42,17 +42,15 @@ _CELL_CLASSES = {
     "filled_cells": "cell.has_items",
 }
 
-# The joins that the reports make, as (child, parent), and the column each table is joined on.
-_LINKS = (
-    (
-        {"queries": "user_id", "tickets": "user_id", "users": "user_id"},
-        (("queries", "users"), ("tickets", "users")),
-    ),
-    (
-        {"tickets": "movie_id", "movies": "movie_id", "credits": "id"},
-        (("tickets", "movies"), ("credits", "movies"), ("movies", "credits")),
-    ),
-)
+# For each kind of id: its column in each table, and the joins on it, as (child, parent).
+_ID_COLUMNS = {
+    "user": {"queries": "user_id", "tickets": "user_id", "users": "user_id"},
+    "movie": {"tickets": "movie_id", "movies": "movie_id", "credits": "id"},
+}
+_LINKS = {
+    "user": (("queries", "users"), ("tickets", "users")),
+    "movie": (("tickets", "movies"), ("credits", "movies"), ("movies", "credits")),
+}
 
 
 def _examined_cells(tables: Tables, table: str) -> DataFrame:
@@ -116,10 +114,10 @@ def key_integrity_report(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = Tables.open(spark, data)
     reports = []
-    for key_columns, links in _LINKS:
+    for kind, links in _LINKS.items():
         keys = [
             tables.stored(table).rows.selectExpr(f"{column} AS key", f"1 AS {table}")
-            for table, column in key_columns.items()
+            for table, column in _ID_COLUMNS[kind].items()
         ]
         counts = F.array(*(_link_counts(child, parent) for child, parent in links))
         reports.append(add_up(keys, ["key"]).agg(counts.alias("links")).select(F.inline("links")))

@@ -122,12 +122,9 @@ class StoredTable:
         """The stored column that ``field`` comes from."""
         return self.rules[field].source if field in self.rules else field
 
-    def has_items(self, field: str) -> Column:
-        """Whether a list field of a stored row has an item; never null."""
-        rule = self.rules.get(field)
-        if rule and rule.has_items:
-            return rule.has_items(F.col(rule.source)).eqNullSafe(True)
-        return F.array_size(self._value(field, placeholders=False)) > 0
+    def usage_flags(self, fields: Sequence[str]) -> dict[str, Column]:
+        """``uses_FIELD`` for some list fields: whether a stored row has an item there."""
+        return {f"uses_{field}": self._has_items(field) for field in fields}
 
     def text(self, field: str) -> Column:
         """A text field of a stored row, with null and not the placeholder where it is missing."""
@@ -164,6 +161,12 @@ class StoredTable:
         cheap = [values[field] for field in fields if not self._is_parsed_list(field)]
         return evaluate_once(rows, [*keep, *cheap], costly).select(*keep, *fields)
 
+    def _has_items(self, field: str) -> Column:
+        rule = self.rules.get(field)
+        if rule and rule.has_items:
+            return rule.has_items(F.col(rule.source)).eqNullSafe(True)
+        return F.array_size(self._value(field, placeholders=False)) > 0
+
     def _is_parsed_list(self, field: str) -> bool:
         return CLEAN[self.name][field] == LIST and field in self.rules
 

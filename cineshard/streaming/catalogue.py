@@ -8,6 +8,7 @@ from cineshard.jobs.corrections import StoredCatalogue
 from cineshard.operators.totals import collapse
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.tables import Data, Tables
+from cineshard.sources.workspace import Snapshots
 from cineshard.streaming.batches import apply_each_batch_once, arrivals, run_stream
 from cineshard.views.catalogue import narrowed_to
 
@@ -23,12 +24,13 @@ def stream_movies_to_fragments(
     tables = Tables.open(spark, data)
     output = OutputFolder.given_or_new(spark, output_dir, "sites")
     fragments = fragments_of(tables.sites)
+    latest_batch = Snapshots()
 
     def route(batch: DataFrame, number: int, draft: Draft) -> None:
         def path_of(fragment: Fragment) -> str:
             return draft.path(f"{fragment.folder}/batch={number}")
 
-        rows = fragment_rows(narrowed_to(tables, batch), read_repeatedly=True)
+        rows = fragment_rows(narrowed_to(tables, batch), store=latest_batch.advance)
         write_fragments(rows, fragments, draft, path_of)
 
     movies = arrivals(tables, "movies").drop("overview", "revenue", "tagline", "title")

@@ -6,14 +6,13 @@ these totals if it was written in several ways, and queries add up what they nee
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.functions.measures import text_array
 from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import COPIES, collapse, totals_through
-from cineshard.sources.cleaning import StoredTable
 from cineshard.sources.tables import Tables
 
 
@@ -28,7 +27,7 @@ def requests_by_location(tables: Tables, *fields: str, uses: Sequence[str] = ())
     For each field in ``uses`` they are also split by ``uses_FIELD``: whether it has items.
     """
     queries = tables.stored("queries")
-    flags = _usage_flags(queries, uses)
+    flags = queries.usage_flags(uses)
     facts = queries.rows.withColumns({**flags, "requests": F.lit(1)}).select(
         "user_id", *map(queries.source, fields), *flags, "requests"
     )
@@ -46,7 +45,7 @@ def requests_by_location_and_each(
     """
     queries = tables.stored("queries")
     cells = {field: queries.source(field) for field in fields}
-    flags = _usage_flags(queries, uses)
+    flags = queries.usage_flags(uses)
     flagged = use_all_cores(queries.rows).withColumns(flags)
     located = spread_join(flagged, homes(tables), "user_id", hot_in=queries.rows)
     splits = [("user_location", *flags), *(("user_location", cell) for cell in cells.values())]
@@ -75,10 +74,6 @@ def purchases_by_site(tables: Tables, *columns: str) -> DataFrame:
     return _at_home_site(tables, purchases_by_location(tables, *columns))
 
 
-def _usage_flags(queries: StoredTable, fields: Sequence[str]) -> dict[str, Column]:
-    return {f"uses_{field}": queries.has_items(field) for field in fields}
-
-
 def _at_home_site(tables: Tables, rows: DataFrame) -> DataFrame:
     served = {site.home_location: site.name for site in tables.sites}
     site_of = F.map_from_arrays(text_array(served), text_array(served.values()))

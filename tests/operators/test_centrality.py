@@ -1,10 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from cineshard.operators.centrality import co_membership_pagerank
+from cineshard.operators.co_membership import weighted_groups
 from cineshard.plans.networks import actor_influence
 from tests.support import sql
 
@@ -33,13 +35,41 @@ def as_dict(rows):
     return {member: (degree, score) for member, degree, score in rows.collect()}
 
 
-def test_huge_groups_stars_copies_and_repeated_pairs(large_spark):
+def awkward_groups():
+    """Random groups, three large ones that overlap, two stars, copies and a lone member."""
     make = random.Random(4)
     groups = [make.sample(range(120), k=make.randint(1, 7)) for _ in range(60)]
-    groups += [range(80), range(60, 100)]
+    groups += [range(80), range(60, 100), range(0, 100, 2)]
     groups += [[0, 1, 200 + number] for number in range(30)]
-    groups += [[300, 301, 302]] * 4 + [[400], [500, 501]]
-    memberships = [(number, member) for number, group in enumerate(groups) for member in group]
+    return groups + [[300, 301, 302]] * 4 + [[400], [500, 501]]
+
+
+def memberships_of(groups):
+    return [(number, member) for number, group in enumerate(groups) for member in group]
+
+
+@pytest.mark.parametrize("huge_size", [30, 1000])
+def test_the_groups_of_any_two_neighbours_weigh_one(spark, huge_size):
+    groups = awkward_groups()
+    rows = spark.createDataFrame(memberships_of(groups), "group long, member long")
+    network, members = weighted_groups(rows, huge_size)
+    weighted, weights = defaultdict(list), Counter()
+    for row in network.join(members, "member_id").collect():
+        weighted[row.group_id, row.group_size, row.weight].append(row.member)
+    for (_, size, weight), group in weighted.items():
+        assert size == len(group)
+        weights.update(dict.fromkeys(combinations(sorted(group), 2), weight))
+    assert weights == {pair: 1 for group in groups for pair in combinations(sorted(group), 2)}
+
+
+def test_two_huge_groups_that_overlap_are_not_squared(spark):
+    rows = spark.range(60_000).selectExpr("id % 2 AS `group`", "id div 2 + id % 2 * 9 AS member")
+    network, _ = weighted_groups(rows)
+    assert network.count() == 60_000 + 29_991
+
+
+def test_scores_with_salted_joins(large_spark):
+    memberships = memberships_of(awkward_groups())
     rows = large_spark.createDataFrame(memberships, "group long, member long")
     assert as_dict(co_membership_pagerank(rows, damping=0.5)) == by_dense_matrix(memberships, 0.5)
 
