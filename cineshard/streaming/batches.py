@@ -19,6 +19,9 @@ _FILES_PER_BATCH = 10_000
 # Setting that keeps a job running and looking for new files at this interval, such as "1 minute".
 INTERVAL_SETTING = "spark.cineshard.streaming.interval"
 
+# By default Spark silently skips a new file whose date is a week behind that of the newest.
+_ANY_AGE = "100000d"
+
 
 def arrivals(tables: Tables, name: str) -> DataFrame:
     """The rows of a raw table's files as a stream, under the table's declared schema."""
@@ -27,7 +30,7 @@ def arrivals(tables: Tables, name: str) -> DataFrame:
     if file_format is None:
         return tables.raw(name)
     files = spark.conf.get(FILES_PER_BATCH_SETTING, str(_FILES_PER_BATCH))
-    reader = spark.readStream.option("maxFilesPerTrigger", files)
+    reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=_ANY_AGE)
     # Written as a pattern, the path may be a single file as well as a folder.
     path = f"{tables.folder}/{{{name}.{file_format}}}"
     if file_format == "parquet":

@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order and restarts do not change what a streaming job stores."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -70,6 +71,17 @@ def test_a_batch_that_fails_halfway_is_booked_once(session, tmp_path, odd_dir, m
     assert bag(quarantine) == bag(invalid)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(session, tmp_path):
+    folder = write_tables(tmp_path, users=[(1, "Eilat")], tickets=[(1, 2, 3, "Haifa", 4)])
+    stream_ticket_shares(session, folder, f"{tmp_path}/out")
+    earlier = set(tmp_path.glob("tickets.parquet/*"))
+    write_tables(tmp_path, tickets=[(1, 2, 4, "Haifa", 4)])
+    [late] = set(tmp_path.glob("tickets.parquet/*")) - earlier
+    os.utime(late, (0, 0))
+    shares = stream_ticket_shares(session, folder, f"{tmp_path}/out")
+    assert bag(shares) == bag([("Eilat", "Haifa", 7, 1.0)])
+
+
 def test_csv_files_can_arrive_too(session, tmp_path):
     folder = write_tables(tmp_path, users=[(1, "Eilat")])
     (tmp_path / "tickets.csv").mkdir()

@@ -31,7 +31,9 @@ def outcomes(request):
 
 
 @pytest.mark.parametrize("name", names_with_sql())
-def test_query_returns_the_rows_of_its_statement(outcomes, name):
+def test_query_returns_the_rows_of_its_statement(outcomes, name, request):
     found, wanted = outcomes[name].result()
     surplus, missing = list(found - wanted), list(wanted - found)
     assert (surplus[:5], missing[:5]) == ([], [])
+    if request.node.callspec.params["outcomes"].startswith("odd rows"):
+        assert found, "the odd rows should give every query something to return"
