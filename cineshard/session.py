@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
