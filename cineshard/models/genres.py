@@ -11,8 +11,6 @@ from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 from cineshard.views.catalogue import movie_genres
 
-# The model holds one number per genre and feature, so it learns only the most common genres.
-_GENRES = 100
 _FEATURES = 1 << 15
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -32,19 +30,21 @@ def _overviews(tables: Tables) -> DataFrame:
 
 
 def predict_missing_genres(
-    spark: SparkSession, data: Data, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None, *, max_genres: int = 100
 ) -> DataFrame:
     """A predicted genre for every movie with an overview that did not train the model.
 
     These are the movies without genres, and a fifth of the others, whose ``known_genres`` show how
     often the model is right. With nothing to learn from, there is no model and no prediction.
+
+    The model holds a number per genre and feature, so it learns the ``max_genres`` commonest ones.
     """
     overviews = materialize(_overviews(Tables.open(spark, data)))
     trains = (F.array_size("known_genres") > 0) & ~classifier.is_held_out("movie_id")
     examples = overviews.where(trains).selectExpr(
         "tokens", "explode(known_genres) AS label", "1 / array_size(known_genres) AS weight"
     )
-    common = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(_GENRES)
+    common = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_genres)
     if not common:
         movies = overviews.select("movie_id", "known_genres").distinct()
         return movies.withColumn("predicted_genre", F.lit(None).cast("string"))

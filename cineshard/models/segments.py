@@ -14,9 +14,6 @@ from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 
-# Users can type any genre. The most mentioned get a dimension each and the rest share one.
-_OWN_DIMENSIONS = 256
-
 # With so few different profiles, seeding by distance may find fewer centres than are wanted.
 _FEW_PROFILES = 50
 
@@ -69,17 +66,19 @@ def segment_users_by_genre(
     output_dir: str | None = None,
     *,
     segments: int = 5,
+    dimensions: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Each user who names genres, with their mentions and a segment found by k-means.
 
-    A user's profile is each genre's share of their mentions. The table ``segment_centres`` gets
-    the mean profile of each segment, where a null genre stands for all the very rare ones.
+    A user's profile is each genre's share of their mentions. Users can type any genre, so only the
+    most mentioned get one of the ``dimensions`` each, and any others share one more. The table
+    ``segment_centres`` gets the mean profile of each segment, with a null genre for those others.
     """
     tables = Tables.open(spark, data)
     asked = tables.stored("queries").value_counts("genres", "mentions")
     counts = item_counts(asked, "genres", "mentions", "genre")
-    common = counts.orderBy(F.desc("mentions"), "genre").take(_OWN_DIMENSIONS)
+    common = counts.orderBy(F.desc("mentions"), "genre").take(dimensions)
     genres = [genre for genre, _ in common]
     segmented = _with_segments(materialize(_profiles(tables, genres)), segments, seed)
 
