@@ -11,6 +11,7 @@ from cineshard.session import ship_by_value
 _BLOCK_POSTINGS = 16_384
 _WORKING_WORDS = 1 << 15
 
+_NONE = np.uint64(0)
 _ITEMS = pa.list_(pa.string())
 _TERMS = pa.schema({"level": pa.int64(), "own": _ITEMS, "later": pa.list_(_ITEMS)})
 
@@ -44,7 +45,10 @@ def _count_block(probes: pa.Table, postings: pa.Table) -> np.ndarray:
         asked = pc.list_element(probes["later"], field)
         if len(pc.list_flatten(asked)):
             required.append(_SharedItems(asked, pc.list_element(postings["later"], field)))
-    own, smaller_items = _SharedItems(probes["own"], postings["own"]), probes["at"].to_numpy()
+    # A posting under an item must have none of the smaller items; a whole list must have any item.
+    own, at = _SharedItems(probes["own"], postings["own"]), probes["at"].to_numpy()
+    compared_items = np.where(at < 0, own.sizes, at)
+    inversion = np.where(at < 0, _NONE, ~_NONE)[:, None]
     levels, level_of = np.unique(probes["level"].to_numpy(), return_inverse=True)
     reaching = _packed(postings["level"].to_numpy() >= levels[:, None])
 
@@ -56,7 +60,8 @@ def _count_block(probes: pa.Table, postings: pa.Table) -> np.ndarray:
     counts = np.zeros(len(probes), np.int64)
     step = _WORKING_WORDS // reaching.shape[1]
     for rows in np.split(np.arange(len(probes)), range(step, len(probes), step)):
-        matching = reaching[level_of[rows]] & ~own.among_first(rows, smaller_items[rows])
+        matching = own.among_first(rows, compared_items[rows]) ^ inversion[rows]
+        matching &= reaching[level_of[rows]]
         for field in required:
             matching &= field.satisfying(rows)
         counts[rows] = _ones(matching)
@@ -69,14 +74,14 @@ class _SharedItems:
     """Which postings share an item with which probes, in one column."""
 
     def __init__(self, of_probes: pa.ChunkedArray, of_postings: pa.ChunkedArray):
-        asked, self._sizes = _items(of_probes)
+        asked, self.sizes = _items(of_probes)
         held, held_sizes = _items(of_postings)
         # Items that only one side has get the code after the last, whose bitmap stays empty.
         common = pc.unique(asked.filter(pc.is_in(asked, held)))
         self._codes, held_codes = (
             pc.index_in(items, common).fill_null(len(common)).to_numpy() for items in (asked, held)
         )
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._starts = np.cumsum(self.sizes) - self.sizes
         self._holders = np.zeros((len(common) + 1, -(-len(of_postings) // 64)), np.uint64)
         words, bits = np.divmod(np.repeat(np.arange(len(of_postings)), held_sizes), 64)
         np.bitwise_or.at(self._holders, (held_codes, words), np.uint64(1) << bits.astype(np.uint64))
@@ -93,8 +98,8 @@ class _SharedItems:
 
     def satisfying(self, probes: np.ndarray) -> np.ndarray:
         """For each of some probes, the postings that hold one of its items; all if it has none."""
-        sharing = self.among_first(probes, self._sizes[probes])
-        sharing[self._sizes[probes] == 0] = ~np.uint64(0)
+        sharing = self.among_first(probes, self.sizes[probes])
+        sharing[self.sizes[probes] == 0] = ~_NONE
         return sharing
 
 

@@ -9,6 +9,9 @@ counted under the smallest item that the two share, so only the smaller items of
 less selective fields travel along, and offers that agree in those collapse into one weighted row.
 They travel as JSON text, which is several times cheaper to shuffle and store than nested lists.
 
+The smaller items of a long list would add up to the square of its length. Such a list is posted
+once, whole, under an anchor that stands for its field, where every search of that field looks too.
+
 Anchors are hashed into shards. A shard that is large on either side, as that of a star or a common
 genre, is cut into tiles, and each tile is counted on bitmaps by :mod:`cineshard.operators.bitmaps`.
 """
@@ -31,6 +34,8 @@ TILE_ROWS = 50_000
 # Every probe pays for all postings of its shard, so shards of rare anchors are kept narrow.
 _POSTINGS_PER_SHARD = 2048
 
+_LONG_LIST = 128
+
 _TILE = ("shard", "column", "row")
 
 
@@ -45,13 +50,16 @@ def with_match_counts(
     """
     sides = [_in_normal_form(searches, fields), _postings(offers, fields)]
     asked, postings = concurrently(searches.sparkSession, materialize, sides)
-    different = asked.drop("others").distinct()
-    probes = different.select("search", "terms", F.posexplode("anchors").alias("at", "anchor"))
-    found = _count_in_tiles(materialize(probes), postings, tile_rows)
+    found = _count_in_tiles(materialize(_probes(asked, postings)), postings, tile_rows)
     answered = spread_join(asked.select("others", "search"), found, "search", "left")
     return answered.select("others.*", F.zeroifnull("matches").alias("matches"))
 
 
+def _anchor(item: Column) -> Column:
+    """The anchor of an item of a row's ``field``, or for null that of the field itself."""
+    return F.concat_ws(":", "field", item)
+
+
 def _with_own_items(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the sorted ``own`` items of a row's ``field``, and the lists of the ``later`` fields.
 
@@ -70,7 +78,7 @@ def _in_normal_form(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
     first_used = F.coalesce(*used, F.lit(len(fields))).alias("field")
     normal = _with_own_items(searches.select(others, "level", *fields, first_used), fields).select(
         "others",
-        F.expr("transform(own, item -> concat(field, ':', item)) AS anchors"),
+        F.transform(F.array_prepend("own", None), _anchor).alias("anchors"),
         F.to_json(F.struct("field", "level", "own", "later")).alias("terms"),
     )
     return normal.withColumn("search", F.unhex(F.sha2("terms", 256)))
@@ -78,15 +86,34 @@ def _in_normal_form(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _postings(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
     every_field = offers.withColumn("field", F.explode(F.lit(list(range(len(fields) + 1)))))
-    anchored = _with_own_items(every_field, fields).selectExpr("*", "posexplode(own) AS (at, item)")
-    postings = anchored.selectExpr(
-        "concat(field, ':', item) AS anchor",
-        "to_json(struct(level, slice(own, 1, at) AS own, later)) AS terms",
-        "weight",
+    items = f"if(array_size(own) > {_LONG_LIST}, array(NULL), own)"
+    postings = (
+        _with_own_items(every_field, fields)
+        .selectExpr("*", f"posexplode({items}) AS (at, item)")
+        .withColumn("own", F.expr("if(item IS NULL, own, slice(own, 1, at))"))
+        .select(
+            _anchor(F.col("item")).alias("anchor"),
+            F.to_json(F.struct("level", "own", "later")).alias("terms"),
+            "weight",
+        )
     )
     return add_up([postings], ["anchor", "terms"])
 
 
+def _probes(asked: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each different search under each ``anchor``: its item ``at`` an index, or its field at -1."""
+    # There is at most one such anchor per field.
+    of_long_lists = postings.where(~F.col("anchor").contains(":")).select("anchor").distinct()
+    field_is_posted = F.col("anchor").isin([anchor for (anchor,) in of_long_lists.collect()])
+    return (
+        asked.drop("others")
+        .distinct()
+        .selectExpr("search", "terms", "posexplode(anchors) AS (at, anchor)")
+        .withColumn("at", F.col("at") - 1)
+        .where((F.col("at") >= 0) | field_is_posted)
+    )
+
+
 def _count_in_tiles(probes: DataFrame, postings: DataFrame, tile_rows: int) -> DataFrame:
     """``search`` and ``matches``. A shard's tiles form a grid: postings across, probes down."""
     shards = ceil(postings.count() / _POSTINGS_PER_SHARD) or 1

@@ -33,6 +33,8 @@ def test_counts_do_not_depend_on_the_tiling(spark, tile_rows):
     searches.append((-1, 0, ["unheard of"], []))
     weights = [1, 1, 1, 2, 7, 2**40]
     offers = [(make.randint(-1, 3), make.choice(weights), *random_lists(make)) for _ in range(300)]
+    padding = [f"extra {number}" for number in range(200)]
+    offers += [(level, 3, rare + padding, common) for level, _, rare, common in offers[:40]]
     found = with_match_counts(
         spark.createDataFrame(searches, f"search long, level int, {LISTS}"),
         spark.createDataFrame(offers, f"level int, weight long, {LISTS}"),
@@ -53,3 +55,15 @@ def test_an_anchor_with_more_offers_than_one_block(spark):
     asked = spark.createDataFrame(searches, f"search long, level int, {LISTS}")
     found = with_match_counts(asked, offers, FIELDS)
     assert bag(found) == bag([(1, 40_000), (2, 5000), (3, 1)])
+
+
+def test_a_very_long_list_is_not_squared(spark):
+    offers = spark.range(1).selectExpr(
+        "0 AS level",
+        "1L AS weight",
+        "sequence(1, 200000)::array<string> AS rare",
+        "array('a') AS common",
+    )
+    searches = [(1, 0, ["7", "199999"], ["a"]), (2, 0, ["0"], []), (3, 0, ["7"], ["b"])]
+    asked = spark.createDataFrame(searches, f"search long, level int, {LISTS}")
+    assert bag(with_match_counts(asked, offers, FIELDS)) == bag([(1, 1), (2, 0), (3, 0)])
