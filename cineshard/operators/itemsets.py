@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cineshard.operators.arrays import item_counts
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import add_up, stack
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import Snapshots, materialize
 
 # A pass adds as many items as it can without making more rows than this out of one.
 EXTENSIONS_PER_ROW = 128
@@ -39,14 +39,17 @@ def frequent_itemsets(
         F.array_distinct(items).alias("items"),
         F.col(weight).alias("weight"),
     )
+    passes = Snapshots()
     rows = materialize(_frequent_items_only(materialize(named), min_share))
     found = [rows.select("group", "prefix", "weight").limit(0)]
     while longest := rows.agg(F.max(F.array_size("rest"))).first()[0]:
-        extended = materialize(_extended(rows, _items_per_pass(longest, extensions_per_row)))
+        # Extensions are made twice, to count and to filter them, so that only survivors shuffle.
+        extended = _extended(rows, _items_per_pass(longest, extensions_per_row))
         supports = add_up([extended.drop("rest")], ["group", "needed", "prefix"])
-        found.append(supports.where("weight >= needed").drop("needed"))
+        found.append(materialize(supports.where("weight >= needed").drop("needed")))
         growing = extended.where("array_size(rest) > 0")
-        rows = spread_join(growing, found[-1].drop("weight"), ["group", "prefix"])
+        surviving = spread_join(growing, found[-1].drop("weight"), ["group", "prefix"])
+        rows = passes.advance(add_up([surviving], ["group", "needed", "prefix", "rest"]))
     return stack(found).toDF(group, items, weight)
 
 
@@ -89,4 +92,4 @@ def _extended(rows: DataFrame, most_items: int) -> DataFrame:
             "slice(rest, at + 2, array_size(rest)) AS rest",
             "weight",
         )
-    return add_up([rows], ["group", "needed", "prefix", "rest"])
+    return rows

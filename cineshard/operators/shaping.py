@@ -1,4 +1,4 @@
-"""Small nudges to the physical plan. None of them changes a result."""
+"""Constant tables, size checks, and small nudges to the physical plan that change no result."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _WORTH_SPREADING_BYTES = 512 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
+# Spark does not split smaller files.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``. It runs no job."""
@@ -32,8 +35,22 @@ def use_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataF
     if scan.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    modest = _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if modest and 2 * len(scan.inputFiles()) <= cores else rows
+    size = estimated_bytes(scan)
+    modest = _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if modest and _leaves_cores_idle(scan, size, cores) else rows
+
+
+def _leaves_cores_idle(scan: DataFrame, size: int, cores: int) -> bool:
+    files = scan.inputFiles()
+    if 2 * len(files) > cores:
+        return False
+    splittable = any(name.endswith(".parquet") for name in files)
+    if not splittable or 2 * size <= cores * _SMALLEST_SPLIT_BYTES:
+        return True
+    # A split gets only whole row groups, if any. Counting its rows reads no column.
+    per_task = scan.groupBy(F.spark_partition_id()).count()
+    largest, rows = per_task.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return largest > 1.5 * rows / cores
 
 
 def evaluate_once(
