@@ -137,16 +137,21 @@ def destinations(sites: Sequence[Site]) -> Column:
     return F.array_compact(F.concat(movies, F.array(*directors)))
 
 
-def _file_value(name: str) -> Column:
+def file_value(name: str) -> Column:
+    """A file column out of the clean columns of a base row."""
     source = CLEAN_NAMES.get(name, name)
     return (to_list_text(source) if FILE_COLUMNS[name] == "string" else F.col(source)).alias(name)
 
 
-def _null_unless_kept(name: str, fragments: Sequence[Fragment]) -> Column:
-    keeping = [fragment for fragment in fragments if name in fragment.columns]
-    if len(keeping) == len(fragments):
-        return F.col(name)
-    return F.when(position_among(keeping) > 0, F.col(name)).alias(name)
+def own_columns_only(rows: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """``site``, ``fragment`` and the file columns, null where a row's fragment lacks them."""
+    fragments = fragments_of(sites)
+    values = []
+    for name in FILE_COLUMNS:
+        lacking = [fragment for fragment in fragments if name not in fragment.columns]
+        kept = position_among(lacking) == 0 if lacking else F.lit(True)
+        values.append(F.when(kept, F.col(name)).alias(name))
+    return rows.select(*FRAGMENT_KEY, *values)
 
 
 def fragment_rows(
@@ -160,12 +165,11 @@ def fragment_rows(
     sites = tables.sites
     recent = F.col("release_year") >= min(site.min_year for site in sites)
     rows = base_rows(tables, "release_year", *list_columns("movies"), where=recent).select(
-        destinations(sites).alias("destinations"), *map(_file_value, FILE_COLUMNS)
+        destinations(sites).alias("destinations"), *map(file_value, FILE_COLUMNS)
     )
     if store:
         rows = store(rows)
-    own_values = [_null_unless_kept(name, fragments_of(sites)) for name in FILE_COLUMNS]
-    return rows.select(F.inline("destinations"), *FILE_COLUMNS).select(*FRAGMENT_KEY, *own_values)
+    return own_columns_only(rows.select(F.inline("destinations"), *FILE_COLUMNS), sites)
 
 
 def count_copies(**versions: DataFrame) -> DataFrame:

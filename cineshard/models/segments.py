@@ -14,8 +14,8 @@ from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 
-# With so few different profiles, seeding by distance may find fewer centres than are wanted.
-_FEW_PROFILES = 50
+# K-means can leave a segment empty. It then starts again from other points, at most this often.
+_ATTEMPTS = 10
 
 
 def _profiles(tables: Tables, genres: Sequence[str]) -> DataFrame:
@@ -41,22 +41,18 @@ def _profiles(tables: Tables, genres: Sequence[str]) -> DataFrame:
 def _with_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add each ``profile``'s ``segment``. Equal profiles are clustered as one weighted point."""
     different = materialize(collapse(profiles.select("profile")))
-    some = [row.profile for row in different.take(segments + _FEW_PROFILES)]
+    some = [row.profile for row in different.take(segments + 1)]
     if len(some) <= segments:
         known = F.lit(sorted(some)).cast("array<array<double>>")
         position = F.array_position(known, F.col("profile"))
         return profiles.withColumn("segment", (position - 1).cast("int"))
-    means = KMeans(
-        k=segments,
-        seed=seed,
-        weightCol=COPIES,
-        predictionCol="segment",
-        initMode="random" if len(some) < segments + _FEW_PROFILES else "k-means||",
-        maxIter=100,
-        tol=1e-3,
-    )
     features = array_to_vector("profile")
-    model = means.fit(different.withColumn("features", features))
+    means = KMeans(k=segments, weightCol=COPIES, predictionCol="segment", maxIter=100, tol=1e-3)
+    for attempt in range(_ATTEMPTS):
+        means.setParams(seed=seed + attempt, initMode="random" if attempt else "k-means||")
+        model = means.fit(different.withColumn("features", features))
+        if all(model.summary.clusterSizes):
+            break
     return model.transform(profiles.withColumn("features", features))
 
 

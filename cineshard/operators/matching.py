@@ -7,7 +7,7 @@ It is an inverted index. A search is looked up in the most selective field that
 each of its items there, its *anchors*. An offer is posted under each of its items. A match is
 counted under the smallest item that the two share, so only the smaller items of that field and the
 less selective fields travel along, and offers that agree in those collapse into one weighted row.
-They travel as JSON text, which is several times cheaper to shuffle and store than nested lists.
+They travel as JSON text, which costs about half as much to shuffle and store as nested lists.
 
 The smaller items of a long list would add up to the square of its length. Such a list is posted
 once, whole, under an anchor that stands for its field, where every search of that field looks too.
@@ -34,6 +34,7 @@ TILE_ROWS = 50_000
 # Every probe pays for all postings of its shard, so shards of rare anchors are kept narrow.
 _POSTINGS_PER_SHARD = 2048
 
+# An offer's list of more items than this is posted whole.
 _LONG_LIST = 128
 
 _TILE = ("shard", "column", "row")

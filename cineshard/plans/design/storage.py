@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.domain import Site
@@ -10,11 +10,13 @@ from cineshard.fragments.placement import (
     FILE_COLUMNS,
     FRAGMENT_KEY,
     destinations,
-    fragment_rows,
+    file_value,
     fragments_of,
+    own_columns_only,
 )
 from cineshard.functions.measures import percent
 from cineshard.operators.shaping import constant_rows
+from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import add_up, with_group_total
 from cineshard.plans.design.optimizer import optimize_fragment_design
 from cineshard.sources.schemas import LIST
@@ -22,16 +24,33 @@ from cineshard.sources.tables import Data, Tables, read_sites
 from cineshard.views.catalogue import credited_movies
 
 
+def _bytes_of(name: str) -> Column:
+    return F.octet_length(file_value(name).cast("string"))
+
+
 def fragment_column_sizes(spark: SparkSession, data: Data) -> DataFrame:
     """The bytes of each column of each fragment that has rows, and their ``pct`` of the site's.
 
     A large column that a site's users rarely search is the one to store elsewhere.
     """
-    sizes = [F.sum(F.octet_length(F.col(name).cast("string"))).alias(name) for name in FILE_COLUMNS]
+    tables = Tables.open(spark, data)
+    people = ("actors", "director")
+    credits = (
+        tables.stored("credits")
+        .clean()
+        .groupBy(F.col("id").alias("movie_id"))
+        .agg(F.count("*").alias("rows"), *(F.sum(_bytes_of(name)).alias(name) for name in people))
+    )
+    movies = tables.stored("movies").clean()
+    of_movie = [name for name in FILE_COLUMNS if name not in people]
+    sizes = spread_join(movies, credits, "movie_id", hot_in=tables.movies()).select(
+        destinations(tables.sites).alias("destinations"),
+        *((_bytes_of(name) * F.col("rows")).alias(name) for name in of_movie),
+        *people,
+    )
+    placed = sizes.select(F.inline("destinations"), *FILE_COLUMNS)
     per_column = (
-        fragment_rows(Tables.open(spark, data))
-        .groupBy(*FRAGMENT_KEY)
-        .agg(*sizes)
+        own_columns_only(add_up([placed], list(FRAGMENT_KEY)), tables.sites)
         .unpivot(list(FRAGMENT_KEY), list(FILE_COLUMNS), "column_name", "bytes")
         .where("bytes IS NOT NULL")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cineshard.operators.matching import with_match_counts
 from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.skew import spread_join
-from cineshard.operators.totals import collapse
+from cineshard.operators.totals import add_up, collapse
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 
@@ -21,19 +21,56 @@ SEARCHED_COLUMNS = {
     "cities": "cities",
 }
 
+# Beyond this many different rows in both movies and credits, an id's rows are not paired up.
+CROWDED_ROWS = 500
 
-def _offers(tables: Tables) -> DataFrame:
-    """The base rows under the names of the request fields. Copies are weights, not rows."""
-    movies = collapse(tables.movies("release_year", *list_columns("movies")), "movie_rows")
-    credits = collapse(tables.credits(*list_columns("credits")), "credit_rows")
+# Each such id takes two more passes, so all but the most crowded are paired up after all.
+_CROWDED_IDS = 5
+
+_LATEST_YEAR = 9999
+
+
+def _different_rows(rows: DataFrame) -> DataFrame:
+    """Movies or credits rows under the names of the request fields, with copies as ``weight``."""
+    names = {column: field for field, column in SEARCHED_COLUMNS.items()}
+    return collapse(rows, "weight").withColumnsRenamed({**names, "release_year": "level"})
+
+
+def _crowded_ids(tables: Tables, movies: DataFrame, credits: DataFrame) -> list[int]:
+    ids = [
+        tables.movies().selectExpr("movie_id", "1 AS movies"),
+        tables.credits().selectExpr("movie_id", "1 AS credits"),
+    ]
+    rows = F.least("movies", "credits")
+    frequent = add_up(ids, ["movie_id"]).dropna().where(rows > CROWDED_ROWS).orderBy(rows.desc())
+
+    def is_crowded(movie_id: int) -> bool:
+        sides = (side.where(F.col("movie_id") == movie_id) for side in (movies, credits))
+        return all(side.count() > CROWDED_ROWS for side in sides)
+
+    return [row.movie_id for row in frequent.take(_CROWDED_IDS) if is_crowded(row.movie_id)]
+
+
+def _paired(tables: Tables, movies: DataFrame, credits: DataFrame) -> DataFrame:
     base_rows = spread_join(
-        movies, credits, "movie_id", hot_in=tables.movies(), hot_in_right=tables.credits()
-    )
-    return use_all_cores(base_rows, sized_like=tables.stored("credits").rows).selectExpr(
-        *(f"{column} AS {field}" for field, column in SEARCHED_COLUMNS.items()),
-        "release_year AS level",
-        "movie_rows * credit_rows AS weight",
+        movies,
+        credits.withColumnRenamed("weight", "credit_rows"),
+        "movie_id",
+        hot_in=tables.movies(),
+        hot_in_right=tables.credits(),
     )
+    weighed = base_rows.withColumn("weight", F.col("weight") * F.col("credit_rows"))
+    return use_all_cores(weighed, sized_like=tables.stored("credits").rows)
+
+
+def _with_matches_of_one_id(answered: DataFrame, **sides: DataFrame) -> DataFrame:
+    """Add an id's matching movies rows times its matching credits rows to ``matches``."""
+    counted = answered.withColumnRenamed("matches", "so_far")
+    for name, rows in sides.items():
+        fields = [field for field in SEARCHED_COLUMNS if field in rows.columns]
+        searches = counted.select("*", *(f"wishes.{wish}" for wish in ("level", *fields)))
+        counted = with_match_counts(searches, rows, fields).withColumnRenamed("matches", name)
+    return counted.selectExpr("user_id", "wishes", f"so_far + {' * '.join(sides)} AS matches")
 
 
 def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
@@ -43,10 +80,21 @@ def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
     and is not older than the request's from-year.
     """
     tables = Tables.open(spark, data)
+    movies = _different_rows(tables.movies("release_year", *list_columns("movies")))
+    credits = _different_rows(tables.credits(*list_columns("credits")))
     searches = tables.requests("from_year", *SEARCHED_COLUMNS).selectExpr(
         "user_id", "coalesce(from_year, 0) AS level", *SEARCHED_COLUMNS
     )
-    answered = with_match_counts(searches, _offers(tables), list(SEARCHED_COLUMNS))
+    crowded = _crowded_ids(tables, movies, credits)
+    if crowded:
+        searches = searches.withColumn("wishes", F.struct("level", *SEARCHED_COLUMNS))
+
+    offers = _paired(tables, movies.where(~F.col("movie_id").isin(crowded)), credits)
+    answered = with_match_counts(searches, offers, list(SEARCHED_COLUMNS))
+    for movie_id in crowded:
+        own = F.col("movie_id") == movie_id
+        of_any_year = credits.where(own).withColumn("level", F.lit(_LATEST_YEAR))
+        answered = _with_matches_of_one_id(answered, movies=movies.where(own), credits=of_any_year)
     return answered.groupBy("user_id").agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("matches") == 0).alias("unanswered"),

@@ -38,7 +38,7 @@ def _unseen(batch: DataFrame, output: OutputFolder) -> DataFrame:
 
     A resent message has the date of its first copy, so only the batch's own dates are looked up,
     and Parquet's statistics skip the rest of the ledger. The ledger is searched for the batch's
-    messages, not the other way round, so that a small batch does not make Spark shuffle it.
+    messages, not the reverse, so that a small batch does not make Spark shuffle it.
     """
     messages = batch.withColumn("sale_date", F.to_date("sold_at"))
     if not output.has(_LEDGER):

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from cineshard.models.segments import segment_users_by_genre
-from tests.support import sql, write_tables
+from tests.support import bag, sql, write_tables
 
 
 def test_users_lie_nearest_to_the_centre_of_their_own_segment(spark, sample_dir, tmp_path):
@@ -39,3 +39,22 @@ def test_each_of_a_few_profiles_is_a_segment(spark, tmp_path, profiles):
     assert len(rows) == len(requests)
     assert len({(profile_of(row.user_id), row.segment) for row in rows}) == profiles
     assert len({row.segment for row in rows}) == profiles
+
+
+def test_all_segments_are_used_when_profiles_barely_differ(spark, tmp_path):
+    wishes = [["Action"]] + [["Drama"] * (3000 + extra) + ["Family"] for extra in range(6)]
+    requests = [{"user_id": user_id, "genres": str(wish)} for user_id, wish in enumerate(wishes)]
+    rows = segment_users_by_genre(spark, write_tables(tmp_path, queries=requests)).collect()
+    assert {row.segment for row in rows} == {0, 1, 2, 3, 4}
+
+
+def test_rare_genres_share_a_dimension_but_still_count(large_spark, odd_dir, tmp_path):
+    mentions = sql(
+        odd_dir,
+        """SELECT user_id, sum(len(genres)) AS mentions FROM request_items
+           WHERE user_id IS NOT NULL GROUP BY user_id HAVING mentions > 0""",
+    )
+    rows = segment_users_by_genre(large_spark, odd_dir, str(tmp_path), dimensions=4)
+    assert bag(rows.drop("segment")) == bag(mentions)
+    centres = large_spark.read.parquet(f"{tmp_path}/segment_centres")
+    assert bag(centres.groupBy("segment").sum("share")) == bag((n, 1.0) for n in range(5))

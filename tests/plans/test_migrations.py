@@ -1,8 +1,11 @@
 """Reports on a change of design or of cleaning rules. The names are made up for the tests."""
 
+from collections import Counter
+
 from cineshard.plans.design.storage import redeployment_moves
 from cineshard.plans.legacy import legacy_cleaning_impact
-from tests.support import bag, records, write_tables
+from tests.odd_rows import SITE_RULES
+from tests.support import bag, records, sql, write_tables
 
 
 def test_moves_between_two_designs(spark, tmp_path):
@@ -43,6 +46,29 @@ def test_moves_between_two_designs(spark, tmp_path):
     assert bag(closing) == bag([(1, 0, 0, 1), (2, 0, 0, 0)])
 
 
+def placements(rules, base_rows):
+    """Each site, fragment and number of a base row that it holds."""
+    held = set()
+    for site, _, min_year, site_cities, _, _, director_table in rules:
+        for number, (year, cities, languages) in enumerate(base_rows):
+            if year >= min_year and set(cities) & set(site_cities):
+                held.add((site, 2 if "English" in languages else 1, number))
+            if year >= min_year and director_table:
+                held.add((site, 3, number))
+    return held
+
+
+def test_moves_equal_the_difference_of_two_placements(large_spark, odd_dir, tmp_path):
+    proposal = [(*rule[:2], 1989, ["Haifa"], True, True, not rule[-1]) for rule in SITE_RULES]
+    write_tables(tmp_path, site_rules=proposal)
+    base_rows = sql(odd_dir, "SELECT release_year, cities, spoken_languages FROM base_rows")
+    old, new = placements(SITE_RULES, base_rows), placements(proposal, base_rows)
+    moves = redeployment_moves(large_spark, odd_dir, f"{tmp_path}/site_rules.parquet").collect()
+    for kind, rows in {"kept": old & new, "added": new - old, "dropped": old - new}.items():
+        found = Counter({move[:2]: move[f"{kind}_rows"] for move in moves})
+        assert found == Counter(row[:2] for row in rows) != Counter()
+
+
 def test_only_cells_whose_items_change_count_as_differing(spark, tmp_path):
     folder = write_tables(
         tmp_path,
