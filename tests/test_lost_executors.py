@@ -37,16 +37,33 @@ def shuffle_files_vanishing(spark):
         saboteur.join()
 
 
-def failed_tasks(spark):
-    return spark.sparkContext._jsc.sc().statusStore().executorList(True).head().failedTasks()
+def shuffles_since(context, first_id):
+    known = context.env().mapOutputTracker().shuffleStatuses()
+    looked_up = (known.get(shuffle_id) for shuffle_id in range(first_id, context.newShuffleId()))
+    return [found.get() for found in looked_up if found.isDefined()]
+
+
+def files_in(shuffles):
+    return sum(shuffle.numAvailableMapOutputs() for shuffle in shuffles)
 
 
 def test_lost_shuffle_files_are_made_again(large_spark, odd_dir):
     def run(name):
-        return bag(all_queries()[name](large_spark, odd_dir))
+        result = all_queries()[name](large_spark, odd_dir)
+        return result, bag(result)
 
-    failed_before = failed_tasks(large_spark)
+    context = large_spark.sparkContext._jsc.sc()
+    first_id = context.newShuffleId()
+    wanted = tuple(expected(odd_dir, name) for name in QUERIES)
     with shuffle_files_vanishing(large_spark):
-        found = concurrently(large_spark, run, QUERIES)
-    assert failed_tasks(large_spark) > failed_before
-    assert found == [expected(odd_dir, name) for name in QUERIES]
+        results, found = zip(*concurrently(large_spark, run, QUERIES), strict=True)
+    assert found == wanted
+
+    # With one file of every shuffle gone, repeated tasks have to fit in with the surviving ones.
+    shuffles = shuffles_since(context, first_id)
+    for shuffle in shuffles:
+        if shuffle.numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, context.env().blockManager().blockManagerId())
+    surviving = files_in(shuffles)
+    assert tuple(map(bag, results)) == wanted
+    assert files_in(shuffles) > surviving
