@@ -104,6 +104,8 @@ def test_with_an_interval_a_job_waits_for_more_files(spark, tmp_path):
         try:
             query.processAllAvailable()
             write_tables(tmp_path, tickets=[(1, 2, 4, "Haifa", 4)])
+            # The first wait may be ended by a look for files that began before this one was there.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
