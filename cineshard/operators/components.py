@@ -90,14 +90,14 @@ def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         hashes[codes] = np.concatenate([batch[f"{end}_hash"] for end in _ENDS for batch in chunk])
         by_hash = np.argsort(hashes)
         sources, targets = np.argsort(by_hash)[codes].reshape(2, -1)
-        into = by_hash[_lowest_connected(sources, targets, len(hashes))]
+        into = by_hash[lowest_connected(sources, targets, len(hashes))]
         nodes = encoded.dictionary
         yield pa.record_batch(
             {"node": nodes.take(by_hash), "into": nodes.take(into), "hash": hashes[into]}
         )
 
 
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ..., the lowest node of its component."""
     lowest = np.arange(nodes)
     while (lowest[sources] != lowest[targets]).any():
