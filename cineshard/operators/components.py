@@ -3,11 +3,13 @@
 In each pass every node merges into the node with the smallest hash that it is known to be connected
 to. Even if that is only its neighbours, a constant share of the nodes goes, so a chain of any
 length takes a logarithmic number of passes and the edges never grow. Here each task first connects
-its own edges, like a combiner, after which two or three passes are usually enough.
+its own edges, like a combiner, after which two or three passes are usually enough. The last pass is
+the one that has only a single task's share of edges left.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,9 @@ from cineshard.sources.workspace import Snapshots, materialize
 
 _ENDS = ("source", "target")
 
-# Arrow batches that a task connects at a time: a million edges at Spark's default batch size.
-_BATCHES_AT_A_TIME = 100
+# Setting for the number of edges that a task connects at a time.
+EDGES_PER_TASK_SETTING = "spark.cineshard.components.edgesPerTask"
+_EDGES_PER_TASK = 500_000
 
 ship_by_value(__name__)
 
@@ -47,12 +50,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` and the one that its whole component has merged ``into``."""
-    graphs = Snapshots()
-    edges = graphs.advance(edges)
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = graphs.advance(_contracted(edges, merges[-1]))
+    share = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(_EDGES_PER_TASK)))
+    graphs, merges = Snapshots(), []
+    while True:
+        edges = graphs.advance(edges)
+        tasks = ceil(edges.count() / share) or 1
+        merges.append(materialize(_merge_targets(edges.coalesce(tasks), share, seed=len(merges))))
+        if tasks == 1:
+            break
+        edges = _contracted(edges, merges[-1])
     roots = merges.pop()
     while merges:
         both = spread_join(merges.pop(), roots.toDF("into", "root"), "into", "left")
@@ -60,9 +66,10 @@ def _roots(edges: DataFrame) -> DataFrame:
     return roots
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, share: int, seed: int) -> DataFrame:
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in _ENDS})
-    proposals = hashed.mapInArrow(_connect_locally, "node string, into string, hash bigint")
+    connect = partial(_connect_locally, share)
+    proposals = hashed.mapInArrow(connect, "node string, into string, hash bigint")
     return proposals.groupBy("node").agg(F.min_by("into", "hash").alias("into"))
 
 
@@ -80,9 +87,21 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_shares(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[list[pa.RecordBatch]]:
+    chunk, edges = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        edges += len(batch)
+        if edges >= share:
+            yield chunk
+            chunk, edges = [], 0
+    if edges:
+        yield chunk
+
+
+def _connect_locally(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of some edges, with the node of smallest hash that those edges connect it to."""
-    while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
+    for chunk in _in_shares(batches, share):
         ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
         encoded = ends.dictionary_encode()
         codes = encoded.indices.to_numpy()

@@ -1,7 +1,7 @@
 import random
 
-from cineshard.operators.components import connected_components
-from tests.support import bag
+from cineshard.operators.components import EDGES_PER_TASK_SETTING, connected_components
+from tests.support import bag, configured
 
 
 def by_merging_sets(edges):
@@ -20,7 +20,8 @@ def test_chains_hubs_and_lone_nodes_across_many_tasks(large_spark):
     sparse = [(make.randint(2000, 2400), make.randint(2000, 2400)) for _ in range(200)]
     edges = chain + hub + sparse + hub[:5] + [(-1, -1)]
     graph = large_spark.createDataFrame(edges, "source long, target long")
-    assert bag(connected_components(graph)) == by_merging_sets(edges)
+    with configured(large_spark, EDGES_PER_TASK_SETTING, 150):
+        assert bag(connected_components(graph)) == by_merging_sets(edges)
 
 
 def test_text_nodes_keep_every_character(spark):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -82,5 +83,14 @@ def applied(spark, function, values: Sequence, kind: str = "string") -> list:
     return [row[0] for row in rows.select(function(rows["value"])).collect()]
 
 
+@contextmanager
+def configured(spark, setting: str, value: object):
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
