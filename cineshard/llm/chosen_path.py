@@ -82,7 +82,8 @@ def _run(sets: DataFrame, search: Search, runs: range) -> tuple[list[DataFrame],
     """Make some runs side by side. Returns their edges and the depth that they needed."""
     roots = F.array(*(F.lit(run).cast("bigint") for run in runs))
     unsplit = sets.select("set", "sketch", F.explode(roots).alias("path"), F.lit(0).alias("size"))
-    edges, depth = [], 0
+    sketches = sets.select("set", "sketch")
+    small, stars, depth = [], [], 0
     while True:
         depth += _SPLITS
         split = partial(_split, search.threshold)
@@ -92,20 +93,17 @@ def _run(sets: DataFrame, search: Search, runs: range) -> tuple[list[DataFrame],
         )
         dense = (F.col("parent") > 0) & (F.col("size") >= _DENSE_SHARE * F.col("parent"))
         fate = F.when(F.col("size") <= search.bucket_limit, "small").when(dense, "dense")
-        buckets = materialize(sizes.where("size > 1").withColumn("fate", fate.otherwise("large")))
+        buckets = sizes.where("size > 1").withColumn("fate", fate.otherwise("large"))
         members = materialize(spread_join(placed.drop("parent"), buckets, "path"))
-        sketched = members.join(sets.select("set", "sketch"), "set")
-        small = sketched.where("fate = 'small'").select("path", "set", "sketch")
-        compare = partial(_brute_force, search.matches_needed())
-        edges += [
-            small.repartition("path")
-            .sortWithinPartitions("path")
-            .mapInArrow(compare, "source bigint, target bigint"),
-            members.where("fate = 'dense'").select("set", "first"),
-        ]
-        if buckets.where("fate = 'large'").isEmpty():
-            return edges, depth
-        unsplit = sketched.where("fate = 'large'").select(unsplit.columns)
+        small.append(members.where("fate = 'small'").select("path", "set"))
+        stars.append(members.where("fate = 'dense'").select("set", "first"))
+        if members.where("fate = 'large'").isEmpty():
+            break
+        unsplit = members.where("fate = 'large'").join(sketches, "set").select(unsplit.columns)
+    sketched = reduce(DataFrame.union, small).join(sketches, "set")
+    together = sketched.repartition("path").sortWithinPartitions("path")
+    compare = partial(_brute_force, search.matches_needed())
+    return [together.mapInArrow(compare, "source bigint, target bigint"), *stars], depth
 
 
 def _sketches(batch: pa.RecordBatch) -> np.ndarray:

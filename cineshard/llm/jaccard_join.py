@@ -99,4 +99,4 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         _first("row").alias("keeper"), F.sum("copies").alias("class_size")
     )
     described = spread_join(linked.select("fingerprint", "n_links", "class"), classes, "class")
-    return materialize(described.drop("class"))
+    return described.drop("class")

@@ -34,9 +34,8 @@ def count_links(members: DataFrame, threshold: float, width: int, tile_bytes: in
     blocks = F.ceil(F.sum(load)).alias("blocks")
     large = materialize(members.groupBy("neighbourhood").agg(blocks).where("blocks > 1"))
     small = spread_join(members, large, "neighbourhood", "left_anti")
-    tiled = small.selectExpr(
-        "neighbourhood AS tile", "set", "copies", "text", "true AS left", "true AS right", "false AS core"
-    )
+    roles = ("true AS left", "true AS right", "false AS core")
+    tiled = small.selectExpr("neighbourhood AS tile", "set", "copies", "text", *roles)
     if large.isEmpty():
         return _compare_tiles(tiled, threshold, width)
 
@@ -48,7 +47,7 @@ def count_links(members: DataFrame, threshold: float, width: int, tile_bytes: in
         F.min(F.when(core, F.col("set"))).alias("root"),
         F.ceil(F.sum(F.when(~core, load))).alias("outer_blocks"),
     )
-    crowds = spread_join(crowds, materialize(totals), "neighbourhood")
+    crowds = spread_join(crowds, totals, "neighbourhood")
     in_cores = crowds.where(core).selectExpr("set", "core_copies - copies AS links", "root")
     tiled = tiled.unionByName(_deal_tiles(crowds.where("outer_blocks > 0")))
     return _compare_tiles(tiled, threshold, width).unionByName(in_cores)
