@@ -18,8 +18,17 @@ _KEYS_PER_WORD = 32
 
 _ROWS_PER_WINDOW = 4096
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the data folder.
+
+    Unless the session has chosen a size for Arrow batches, they are limited to a few megabytes.
+    Spark's default lets a task hold several copies of 64 MB of text outside its heap.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, str(4 << 20))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

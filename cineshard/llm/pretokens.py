@@ -47,10 +47,10 @@ class PreTokenizer:
         }
         longest_first = sorted(special.values(), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(token) for number, token in special.items()}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        numbers = range(self._tokenizer.get_vocab_size(False) + len(special))
+        tokens = (special.get(n) or self._tokenizer.id_to_token(n) or "" for n in numbers)
+        self._token_bytes = np.fromiter(map(len, tokens), np.int64)
         self._kinds = np.zeros(_CODE_POINTS, np.uint8)
         self._ascii_kinds = self._kinds_of(np.arange(128)).tobytes() + bytes(128)
 
