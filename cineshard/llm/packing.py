@@ -6,6 +6,7 @@ packed independently.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 from math import ceil
 
@@ -76,8 +77,8 @@ def pack_items(items: DataFrame, capacity: int, pool_size: int = 4096) -> DataFr
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
-        conflicts = (_bitmaps(pool[name]) for name in ("source", "cluster"))
-        bins, offsets = np.array(best_fit(pool["n_tokens"].to_pylist(), *conflicts, capacity)).T
+        sources, clusters = (_bitmaps(pool[name]) for name in ("source", "cluster"))
+        bins, offsets = _best_places(pool["n_tokens"].to_pylist(), sources, clusters, capacity).T
         return pool.append_column("bin", [bins]).append_column("bin_offset", [offsets])
 
     pooled = _deal(pieces, pool_size)
@@ -107,6 +108,23 @@ def pack_documents(
     return pack_items(items, capacity)
 
 
+def _best_places(
+    sizes: list[int], sources: list[int], clusters: list[int], capacity: int
+) -> np.ndarray:
+    """``best_fit`` in the given order or with the commonest source first, whichever is tighter.
+
+    Each item of that source needs a bin of its own. Left to the end, its small items would find
+    all bins full or taken, and open new ones that stay nearly empty.
+    """
+    shared = Counter(source for source, size in zip(sources, sizes) if source and size < capacity)
+    commonest, given = max(shared, key=shared.get, default=None), range(len(sizes))
+    attempts = []
+    for order in (given, sorted(given, key=lambda item: sources[item] != commonest)):
+        columns = ([column[item] for item in order] for column in (sizes, sources, clusters))
+        attempts.append(np.array(best_fit(*columns, capacity))[np.argsort(order)])
+    return min(attempts, key=lambda places: places[:, 0].max())
+
+
 def _deal(pieces: DataFrame, pool_size: int) -> DataFrame:
     """Give each piece a ``pool`` by its values. Identical rows go to successive pools."""
     pools = max(1, ceil(pieces.count() / pool_size))
