@@ -101,9 +101,8 @@ def _from_shortlists(
         .agg(F.collect_list("movie_id").alias("seen"))
     )
     unseen = f"array_except(slice(movies, 1, array_size(seen) + {places}), seen)"
-    # There is one shortlist per taste, whatever the size of the data.
     return (
-        seen.join(F.broadcast(shortlists), "taste")
+        spread_join(seen, materialize(shortlists), "taste", hot_in=members)
         .selectExpr("*", f"posexplode(slice({unseen}, 1, {places})) AS (at, movie_id)")
         .selectExpr(
             "user_id",

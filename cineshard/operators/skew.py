@@ -2,66 +2,85 @@
 
 The rows of a hot key are salted with a *lane* number, and their partners are copied to every lane.
 Adaptive execution splits skewed partitions too, but not when a side of the join comes straight out
-of an aggregation, which is the usual case in this library.
+of an aggregation, which is the usual case in this library, nor when only the output is large.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from math import ceil
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.operators.shaping import is_broadcastable
+from cineshard.operators.shaping import constant_rows, is_broadcastable
+from cineshard.sources.workspace import materialize
 
 # Setting for the number of rows of one key that a single task should get.
 ROWS_PER_LANE_SETTING = "spark.cineshard.skew.rowsPerLane"
 _ROWS_PER_LANE = 20_000
 
+# A task should make no more pairs of one key than this many times the rows of a lane.
+_PAIRS_PER_ROW = 50
+
 # A key's size is estimated from this many of every lane's worth of rows, so to about 10%.
 _SIGHTINGS_PER_LANE = 100
 
-# Keys beyond this many hold under 0.1% of the rows each and are joined in the ordinary way.
-_HOT_KEYS = 1000
-_MAX_LANES = 65_536
+# Up to this many hot keys become constants in the plan. More are stored as a table.
+_FEW_KEYS = 1000
 
-_LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
+_LEFT, _RIGHT = "_left_lane", "_right_lane"
+_LANES = {"_key_hash": "bigint", _LEFT: "bigint", _RIGHT: "bigint"}
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of ``lanes`` of each key that is too frequent for one task, by the key's hash."""
-
-    lanes: Mapping[int, int] = field(default_factory=dict)
+    """The keys that are too much for one task, if any.
 
-    def own_lane(self, keys: Sequence[str]) -> Column:
-        """The lane of a row on the skewed side.
+    ``lanes`` has a row for each: its hash, and its number of lanes on the left and on the right.
+    """
 
-        It follows from the row's input partition. That spreads even identical rows, and unlike a
-        random number it is the same when a lost task runs again.
-        """
-        return F.spark_partition_id() % self._lanes_of(keys)
+    lanes: DataFrame | None = None
 
-    def every_lane(self, keys: Sequence[str]) -> Column:
-        """One copy per lane of a row on the other side."""
-        return F.explode(F.sequence(F.lit(0), self._lanes_of(keys) - 1))
+    def counted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows`` with the numbers of lanes that their key has."""
+        if self.lanes is None:
+            return rows.withColumns({_LEFT: F.lit(1), _RIGHT: F.lit(1)})
+        known = rows.join(self.lanes, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return known.drop("_key_hash").fillna(1, [_LEFT, _RIGHT])
 
-    def _lanes_of(self, keys: Sequence[str]) -> Column:
-        key_hash = F.xxhash64(*keys)
-        entries = ", ".join(f"{hot}L, {lanes}" for hot, lanes in self.lanes.items())
-        lanes = F.expr(f"map({entries})").cast("map<bigint, int>")
-        return F.when(key_hash.isin(*self.lanes), lanes[key_hash]).otherwise(1)
 
+def find_hot_keys(rows: DataFrame, *keys: str, partners: DataFrame | None = None) -> HotKeys:
+    """Estimate which values of ``keys`` have too many rows, or too many pairs with ``partners``.
 
-def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """Estimate which values of ``keys`` are hot. That decides how a join runs, never its rows."""
-    per_lane = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
-    sightings = min(_SIGHTINGS_PER_LANE, per_lane)
-    sighted = rows.select(*keys).sample(sightings / per_lane, seed=0)
-    counts = sighted.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > sightings)
-    hot = counts.orderBy(F.desc("count")).take(_HOT_KEYS)
-    return HotKeys({key_hash: min(ceil(count / sightings), _MAX_LANES) for key_hash, count in hot})
+    That decides how a join runs, never its rows.
+    """
+    spark = rows.sparkSession
+    per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(_ROWS_PER_LANE)))
+    share = min(_SIGHTINGS_PER_LANE / per_lane, 1.0)
+
+    def sighted(side: DataFrame, is_left: bool) -> DataFrame:
+        sample = side.select(*keys).sample(share, seed=0)
+        return sample.select(F.xxhash64(*keys).alias("_key_hash"), F.lit(is_left).alias("is_left"))
+
+    def lanes(own: Column, other: Column) -> Column:
+        pairs = per_lane * _PAIRS_PER_ROW
+        fitting = F.greatest(F.lit(pairs**0.5), pairs / F.greatest(other, F.lit(1)))
+        return F.greatest(F.ceil(own / F.least(fitting, F.lit(per_lane))), F.lit(1))
+
+    seen = sighted(rows, True)
+    if partners is not None:
+        seen = seen.union(sighted(partners, False))
+    left, right = (F.count_if(F.col("is_left") == side) / share for side in (True, False))
+    hot = (
+        seen.groupBy("_key_hash")
+        .agg(lanes(left, right).alias(_LEFT), lanes(right, left).alias(_RIGHT))
+        .where(F.greatest(_LEFT, _RIGHT) > 1)
+    )
+    # Ordered, so that one job finds them instead of one job after another trying more partitions.
+    some = hot.orderBy("_key_hash").take(_FEW_KEYS + 1)
+    if len(some) > _FEW_KEYS:
+        return HotKeys(materialize(hot))
+    return HotKeys(F.broadcast(constant_rows(spark, _LANES, some)) if some else None)
 
 
 def spread_join(
@@ -70,7 +89,7 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     hot_in: DataFrame | HotKeys | None = None,
-    hot_in_right: DataFrame | HotKeys | None = None,
+    hot_in_right: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)``, with the hot keys of ``left`` spread over several tasks.
 
@@ -79,33 +98,34 @@ def spread_join(
 
     ``how`` is inner, left, left_semi or left_anti. Finding hot keys reads ``left`` once more, so
     where that is costly, ``hot_in`` names a cheaper frame with the same keys, or the keys found
-    earlier. ``hot_in_right`` also spreads the right side's hot keys, in an inner join.
+    earlier. If keys repeat on both sides of an inner join, name such a frame in ``hot_in_right``
+    too. The join is then split by the pairs that it makes, however small its sides are.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
     if hot_in_right is not None and how != "inner":
         raise ValueError("only an inner join can spread its right side")
-    if is_broadcastable(right):
+    small = is_broadcastable(right)
+    if small and hot_in_right is None:
         return left.join(F.broadcast(right), keys, how)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides to hash alike")
 
-    def resolve(source: DataFrame | HotKeys) -> HotKeys:
-        return source if isinstance(source, HotKeys) else find_hot_keys(source, *keys)
-
-    hot_left = resolve(left if hot_in is None else hot_in)
-    hot_right = resolve(HotKeys() if hot_in_right is None else hot_in_right)
-    lanes = []
-    if hot_left.lanes:
-        lanes.append(_LEFT_LANE)
-        left = left.withColumn(_LEFT_LANE, hot_left.own_lane(keys))
-        right = right.withColumn(_LEFT_LANE, hot_left.every_lane(keys))
-    if hot_right.lanes:
-        lanes.append(_RIGHT_LANE)
-        left = left.withColumn(_RIGHT_LANE, hot_right.every_lane(keys))
-        right = right.withColumn(_RIGHT_LANE, hot_right.own_lane(keys))
-    return left.join(right, keys + lanes, how).drop(*lanes)
+    hot = left if hot_in is None else hot_in
+    if not isinstance(hot, HotKeys):
+        hot = find_hot_keys(hot, *keys, partners=hot_in_right)
+    if hot.lanes is None:
+        return left.join(F.broadcast(right) if small else right, keys, how)
+    left, right, cell = hot.counted(left, keys), hot.counted(right, keys), [*keys, _LEFT, _RIGHT]
+    if hot_in_right is None:
+        left, right = _in_own_lane(left, _LEFT), _in_every_lane(right, _LEFT)
+    else:
+        # With their number fixed, partitions are not merged again for their small input.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = _in_every_lane(_in_turn(left, _LEFT), _RIGHT).repartition(tasks, *cell)
+        right = _in_every_lane(_in_turn(right, _RIGHT), _LEFT).repartition(tasks, *cell)
+    return left.join(right, cell, how).drop(_LEFT, _RIGHT)
 
 
 @contextmanager
@@ -119,15 +139,34 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         yield lambda values: rows.join(F.broadcast(values), key)
         return
     hot = find_hot_keys(rows, key)
-    on = [key, _LEFT_LANE]
-    in_lanes = rows.withColumn(_LEFT_LANE, hot.own_lane([key]))
+    on = [key, _LEFT]
+    in_lanes = _in_own_lane(hot.counted(rows, [key]), _LEFT).drop(_RIGHT)
     laid_out = in_lanes.repartition(*on).sortWithinPartitions(*on).persist()
 
     def join(values: DataFrame) -> DataFrame:
-        copies = values.withColumn(_LEFT_LANE, hot.every_lane([key]))
-        return laid_out.join(copies, on).drop(_LEFT_LANE)
+        copies = _in_every_lane(hot.counted(values, [key]), _LEFT)
+        return laid_out.join(copies, on).drop(_LEFT, _RIGHT)
 
     try:
         yield join
     finally:
         laid_out.unpersist()
+
+
+def _in_own_lane(rows: DataFrame, lanes: str) -> DataFrame:
+    """Pick one of a row's ``lanes`` by its values and its input partition.
+
+    Unlike a random number, that is the same when a lost task runs again.
+    """
+    return rows.withColumn(lanes, F.pmod(F.xxhash64("*", F.spark_partition_id()), lanes))
+
+
+def _in_turn(rows: DataFrame, lanes: str) -> DataFrame:
+    """Deal out even the identical rows of one partition. Sorted first, they keep their turns."""
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    ordered = rows.withColumn("_order", F.xxhash64("*")).sortWithinPartitions("_order")
+    return ordered.withColumn(lanes, turn % F.col(lanes)).drop("_order")
+
+
+def _in_every_lane(rows: DataFrame, lanes: str) -> DataFrame:
+    return rows.withColumn(lanes, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(lanes) - 1)))

@@ -28,10 +28,9 @@ def top_movies_by_city(spark: SparkSession, data: Data, *, places: int = 10) ->
         .groupBy("city", "movie_id")
         .agg(total("number_of_tickets").alias("tickets"))
     )
-    top = top_per_group(sold, ["city"], [F.desc("tickets"), "movie_id"], places)
+    top = materialize(top_per_group(sold, ["city"], [F.desc("tickets"), "movie_id"], places))
     movies = tables.stored("movies")
-    # The winners are at most ``places`` rows for each of the five cities.
-    ranked = movies.rows.join(F.broadcast(top), "movie_id", "left_semi")
+    ranked = spread_join(movies.rows, top, "movie_id", "left_semi")
     titles = ranked.groupBy("movie_id").agg(F.min(movies.text("title")).alias("title"))
     return top.join(titles, "movie_id", "left").select(
         "city", "place", "movie_id", "title", "tickets"
@@ -127,7 +126,8 @@ def _search_histories(tables: Tables, genres: DataFrame) -> DataFrame:
         .unpivot("user_id", fields, "field", "items")
         .select("user_id", "field", F.explode("items").alias("item"))
     )
-    useful = spread_join(asked, materialize(vocabulary.distinct()), ["field", "item"], "left_semi")
+    # Both sides are plain scans, so adaptive execution splits the hot items without a second parse.
+    useful = asked.join(materialize(vocabulary.distinct()), ["field", "item"], "left_semi")
     searchers = stack([useful, tables.requests()]).where("user_id IS NOT NULL").distinct()
     return searchers.groupBy("user_id").agg(
         *(

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cineshard.operators.skew import HotKeys, find_hot_keys, repeated_join, spread_join
-from tests.support import bag, physical_plan
+from tests.support import bag, configured, physical_plan
 
 ROWS = 3000
 
@@ -48,10 +48,28 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
 def test_each_hot_key_gets_lanes_by_its_size(spark):
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE id END AS key"
     rows = spark.range(6_000_000).selectExpr(key)
-    assert sorted(find_hot_keys(rows, "key").lanes.values()) == pytest.approx([10, 100], rel=0.2)
+    lanes = [left for _, left, _ in find_hot_keys(rows, "key").lanes.collect()]
+    assert sorted(lanes) == pytest.approx([10, 100], rel=0.2)
     assert find_hot_keys(rows.where("key > 0"), "key") == HotKeys()
 
 
+def test_any_number_of_keys_can_be_hot(large_spark):
+    left = large_spark.range(45_000).selectExpr("id % 1500 AS key", "id AS fact")
+    right = large_spark.range(1600).selectExpr("id AS key")
+    hot = find_hot_keys(left, "key")
+    assert hot.lanes.count() == 1500
+    assert spread_join(left, right, "key", hot_in=hot).count() == 45_000
+
+
+def test_repeats_within_one_small_partition_of_each_side_are_paired_by_many_tasks(spark):
+    side = spark.range(4000, numPartitions=1).selectExpr("id div 4000 AS key")
+    with configured(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64MB"):
+        joined = spread_join(side, side, "key", hot_in_right=side)
+        pairs = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(pairs) == 4000**2
+    assert max(pairs) < 0.6 * sum(pairs)
+
+
 def test_joins_that_lanes_would_falsify_are_refused(large_spark):
     left, right = facts(large_spark), partners(large_spark)
     with pytest.raises(ValueError, match="full"):
