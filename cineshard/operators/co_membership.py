@@ -2,140 +2,78 @@
 
 A group of n members stands for n * (n - 1) / 2 links. A sum over a member's neighbours is better
 taken through its groups: each group's total, less the member's own value. But that counts a
-neighbour once per shared group. So further groups of other weights are added, until the groups
-that any two neighbours share weigh exactly 1.
-"""
+neighbour once per shared group. So the network is restated in weighted groups, such that those that
+any two neighbours share weigh exactly 1.
 
-from collections.abc import Sequence
+A member's *home* is its largest group, and in all others it is a *visitor*. A group less its
+visitors covers the links of those at home there, and no two homes cover the same link. Only links
+between visitors of whom neither is in the other's home are left to be listed. Large groups that
+mostly overlap therefore cost no more than their members, however many such groups there are.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.operators.skew import spread_join
-from cineshard.operators.totals import add_up, collapse, stack
-from cineshard.session import concurrently
+from cineshard.operators.totals import collapse, stack
 from cineshard.sources.workspace import materialize
 
-# The largest few groups beyond this size are added one by one, which is cheaper for them. Each can
-# double the rows, so any others go the ordinary way. Neither number has an effect on the network.
-HUGE_SIZE = 1000
-_HUGE_GROUPS = 5
-
 
-def weighted_groups(
-    memberships: DataFrame, huge_size: int = HUGE_SIZE
-) -> tuple[DataFrame, DataFrame]:
+def weighted_groups(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The network as weighted groups, and the ``member_id`` that it gives each ``member``.
 
     ``memberships`` has distinct rows of ``group`` and ``member``, never null. The network has rows
     of ``group_id``, ``member_id``, ``group_size`` and ``weight`` for all members with neighbours.
     """
-    memberships = materialize(memberships.select("group", "member"))
-    members = collapse(memberships.select("member"), "member_size")
-    numbered = [
-        _different_groups(memberships).withColumn("group_id", F.monotonically_increasing_id()),
-        members.withColumn("member_id", F.monotonically_increasing_id()),
-    ]
-    groups, members = concurrently(memberships.sparkSession, materialize, numbered)
-    sized = spread_join(memberships, groups, "group")
-    sized = spread_join(sized, members, "member", hot_in=memberships)
-    sized = materialize(sized.drop("group", "member"))
-
-    largest = groups.where(F.col("group_size") > huge_size).orderBy(F.desc("group_size"))
-    huge_ids = [group.group_id for group in largest.take(_HUGE_GROUPS)]
-    network = _of_ordinary_groups(sized.where(~F.col("group_id").isin(huge_ids)))
-    for group_id in huge_ids:
-        network = _with_group(network, sized.where(F.col("group_id") == group_id))
-    return network, members.select("member", "member_id")
-
-
-def _different_groups(memberships: DataFrame) -> DataFrame:
-    """The groups that make links, with ``group_size``. Of those with equal members, one stays."""
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("low", "high")]
-    return (
-        memberships.groupBy("group")
-        .agg(F.count("*").alias("group_size"), *digest)
-        .where("group_size > 1")
-        .groupBy("group_size", "low", "high")
-        .agg(F.min("group").alias("group"))
-        .select("group", "group_size")
+    placed, members = with_homes(memberships)
+    visits = F.col("group") != F.col("home")
+    sizes = placed.groupBy("group").agg(F.count("*").alias("all"), F.count_if(visits).alias("visitors"))
+    in_homes = spread_join(placed, sizes.where("visitors < all"), "group")
+    pairs = (
+        uncovered_pairs(placed)
+        .distinct()
+        .withColumn("id", F.monotonically_increasing_id())
+        .selectExpr("3 * id + 2", "explode(array(a, b))", "2L", "1D")
     )
-
-
-def _with_group(network: DataFrame, group: DataFrame) -> DataFrame:
-    """Add a group, and cancel whatever linked its members before."""
-    inside = spread_join(network, group.select("member_id"), "member_id", "left_semi")
-    additions = [
-        group.selectExpr("member_id", "-1L AS origin", "1D AS weight"),
-        inside.selectExpr("member_id", "group_id AS origin", "-weight AS weight"),
+    parts = [
+        in_homes.selectExpr("3 * group.id", "member_id", "all", "1D"),
+        in_homes.where(visits).selectExpr("3 * group.id + 1", "member_id", "visitors", "-1D"),
+        pairs,
     ]
-    return _combined([network, _as_groups(stack(additions))])
+    network = stack(part.toDF("group_id", "member_id", "group_size", "weight") for part in parts)
+    return materialize(network.where("group_size > 1")), members
 
 
-def _of_ordinary_groups(sized: DataFrame) -> DataFrame:
-    """The network of some groups, with the excess of shared groups cancelled.
+def with_homes(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``group``, ``member_id`` and ``home``, and each ``member`` with its ``member_id``.
 
-    Two members and two groups that they share form a cycle of four. Each cycle is found once, from
-    its largest corner (Chiba and Nishizeki, 1985), so a membership costs only the smaller of its
-    group's and its member's size. Cycles found from a group are cancelled wholesale, by the overlap
-    of the two groups. Pairs that are still miscounted after that get a group of their own.
+    Groups become keys that sort from the largest to the smallest. Those of one member are left out.
     """
-    member_leads = F.col("member_size") > F.col("group_size")
-    between_groups = _paths_from_larger_end(sized, "group", "member", ~member_leads)
-    between_members = _paths_from_larger_end(sized, "member", "group", member_leads)
-    overlaps = materialize(_as_groups(between_groups.withColumnRenamed("middle", "member_id")))
-    pairs = (
-        _miscounted_pairs(overlaps, between_members)
-        .withColumn("group_id", F.monotonically_increasing_id())
-        .selectExpr("*", "explode(array(a, b)) AS member_id", "2 AS group_size")
-    )
-    return _combined(
-        [sized.withColumn("weight", F.lit(1.0)), overlaps.withColumn("weight", F.lit(-1.0)), pairs]
-    )
-
-
-def _paths_from_larger_end(sized: DataFrame, ends: str, middle: str, leads: Column) -> DataFrame:
-    """Paths ``first`` - ``middle`` - ``second`` on which ``first`` is the largest of the three."""
-    columns = [f"{middle}_id", f"{ends}_id", f"{ends}_size"]
-    firsts = sized.where(leads).select(*columns).toDF("middle", "first", "first_size")
-    seconds = sized.select(*columns).toDF("middle", "second", "second_size")
-    smaller = "second_size < first_size OR second_size = first_size AND second < first"
-    return spread_join(seconds, firsts, "middle").where(smaller).select("first", "middle", "second")
-
-
-def _miscounted_pairs(overlaps: DataFrame, paths_between_members: DataFrame) -> DataFrame:
-    """The members ``a`` and ``b`` whose groups and overlaps lack some ``weight`` to add up to 1."""
-    one, other = (overlaps.selectExpr("group_id", f"member_id AS {end}") for end in "ab")
-    in_overlap = spread_join(one, other, "group_id").where("a < b")
-    led_by_member = collapse(paths_between_members.drop("middle"), "paths").where("paths > 1")
-    cycles = [
-        in_overlap.selectExpr("a", "b", "1 AS cycles", "1 AS overlaps"),
-        led_by_member.selectExpr(
-            "least(first, second) AS a",
-            "greatest(first, second) AS b",
-            "paths * (paths - 1) div 2 AS cycles",
-        ),
-    ]
-    # A pair with s shared groups lies on s * (s - 1) / 2 cycles.
-    shared = "round((1 + sqrt(1 + 8D * cycles)) / 2)"
-    weighed = add_up(cycles, ["a", "b"]).selectExpr("a", "b", f"1 - {shared} + overlaps AS weight")
-    return weighed.where("weight != 0")
-
+    memberships = materialize(memberships.select("group", "member"))
+    number = F.monotonically_increasing_id()
+    sizes = collapse(memberships.select("group"), "size").where("size > 1")
+    key = F.struct((-F.col("size")).alias("order"), "group", number.alias("id")).alias("key")
+    keyed = spread_join(memberships, materialize(sizes.select("group", key)), "group")
+    homes = keyed.groupBy("member").agg(F.min("key").alias("home"))
+    members = materialize(homes.withColumn("member_id", number))
+    placed = spread_join(keyed, members, "member", hot_in=memberships)
+    return materialize(placed.selectExpr("key AS group", "member_id", "home")), members.drop("home")
 
-def _as_groups(rows: DataFrame) -> DataFrame:
-    """Make a numbered group of every two or more rows that differ only in ``member_id``."""
-    keys = rows.drop("member_id")
-    sizes = collapse(keys, "group_size").where("group_size > 1")
-    numbered = materialize(sizes.withColumn("group_id", F.monotonically_increasing_id()))
-    return spread_join(rows, numbered, keys.columns)
 
+def uncovered_pairs(placed: DataFrame) -> DataFrame:
+    """The neighbours ``a`` and ``b`` that no home covers, once for each group that they share.
 
-def _combined(networks: Sequence[DataFrame]) -> DataFrame:
-    """The groups of several networks as one stored table, with their ids kept apart."""
-    renumbered = (
-        rows.selectExpr(
-            f"group_id * {len(networks)} + {nth} AS group_id", "member_id", "group_size", "weight"
-        )
-        for nth, rows in enumerate(networks)
+    If the home of ``a`` comes first, ``b`` cannot be in it. So each visitor is only looked up in
+    the later homes of a group's visitors, before any two visitors are paired.
+    """
+    visitors = placed.where("group != home")
+    later = visitors.selectExpr("group", "home AS other_home", "member_id AS b")
+    homes = later.drop("b").distinct()
+    strangers = (
+        spread_join(visitors, homes, "group", hot_in_right=homes)
+        .where("home < other_home")
+        .join(placed.selectExpr("group AS other_home", "member_id"), ["other_home", "member_id"], "anti")
+        .selectExpr("group", "other_home", "member_id AS a")
     )
-    return materialize(stack(renumbered))
+    both = spread_join(materialize(strangers), later, ["group", "other_home"], hot_in_right=later)
+    return both.select("a", "b")

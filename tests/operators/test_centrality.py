@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cineshard.operators.centrality import co_membership_pagerank
-from cineshard.operators.co_membership import weighted_groups
+from cineshard.operators.co_membership import uncovered_pairs, weighted_groups, with_homes
 from cineshard.plans.networks import actor_influence
 from tests.support import sql
 
@@ -48,11 +48,10 @@ def memberships_of(groups):
     return [(number, member) for number, group in enumerate(groups) for member in group]
 
 
-@pytest.mark.parametrize("huge_size", [30, 1000])
-def test_the_groups_of_any_two_neighbours_weigh_one(spark, huge_size):
+def test_the_groups_of_any_two_neighbours_weigh_one(spark):
     groups = awkward_groups()
     rows = spark.createDataFrame(memberships_of(groups), "group long, member long")
-    network, members = weighted_groups(rows, huge_size)
+    network, members = weighted_groups(rows)
     weighted, weights = defaultdict(list), Counter()
     for row in network.join(members, "member_id").collect():
         weighted[row.group_id, row.group_size, row.weight].append(row.member)
@@ -68,6 +67,21 @@ def test_two_huge_groups_that_overlap_are_not_squared(spark):
     assert network.count() == 60_000 + 29_991
 
 
+@pytest.mark.parametrize("groups, size", [(7, 10_000), (40, 990)])
+def test_many_nearly_equal_groups_are_not_squared(spark, groups, size):
+    rows = spark.range(groups * size).selectExpr(
+        f"id % {groups} AS `group`", f"id div {groups} + id % {groups} AS member"
+    )
+    assert uncovered_pairs(with_homes(rows)[0]).isEmpty()
+    network, members = weighted_groups(rows)
+    assert network.count() < 2 * groups * size
+    degrees = network.join(members, "member_id").selectExpr("member", "weight * (group_size - 1) AS n")
+    assert dict(degrees.groupBy("member").sum("n").collect()) == {
+        member: min(member, groups - 1) + size - max(member - size + 1, 0) - 1
+        for member in range(size + groups - 1)
+    }
+
+
 def test_scores_with_salted_joins(large_spark):
     memberships = memberships_of(awkward_groups())
     rows = large_spark.createDataFrame(memberships, "group long, member long")
