@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.functions.measures import text_array
-from cineshard.models import classifier
+from cineshard.models.classifier import is_held_out
 from cineshard.operators.skew import spread_join
+from cineshard.operators.totals import add_up
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 from cineshard.views.catalogue import movie_genres
 
-_FEATURES = 1 << 15
+_SMOOTHING = 0.1
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -29,28 +30,59 @@ def _overviews(tables: Tables) -> DataFrame:
     )
 
 
+def _train(examples: DataFrame) -> dict[str, DataFrame]:
+    """Naive Bayes as two tables of logarithms, so that there may be any number of genres and words.
+
+    ``genres`` has each genre's ``prior`` and the probability of a word ``unseen`` with it. ``words``
+    has the ``gain`` over that for each ``token`` and ``genre`` that were seen together.
+    """
+    mentions = examples.selectExpr("genre", "explode(tokens) AS token", "weight")
+    counts = materialize(add_up([mentions], ["genre", "token"]))
+    vocabulary = counts.select("token").distinct().count() + 1
+    all_words = F.expr("sum(weight * array_size(tokens))") + _SMOOTHING * vocabulary
+    return {
+        "genres": examples.groupBy("genre").agg(
+            F.log(F.sum("weight")).alias("prior"), F.log(_SMOOTHING / all_words).alias("unseen")
+        ),
+        "words": counts.select("token", "genre", F.log1p(F.col("weight") / _SMOOTHING).alias("gain")),
+    }
+
+
+def _likeliest_genres(overviews: DataFrame, genres: DataFrame, words: DataFrame) -> DataFrame:
+    """For each ``movie_id``, the likeliest of the genres that were seen with any of its words."""
+    tokens = overviews.selectExpr("movie_id", "explode(tokens) AS token")
+    gains = add_up([spread_join(tokens, words, "token").drop("token")], ["movie_id", "genre"])
+    lengths = overviews.groupBy("movie_id").agg(F.expr("sum(array_size(tokens)) AS length"))
+    scored = spread_join(materialize(gains.join(lengths, "movie_id")), genres, "genre")
+    likeliest = "max_by(genre, (prior + length * unseen + gain, genre)) AS predicted_genre"
+    return scored.groupBy("movie_id").agg(F.expr(likeliest))
+
+
 def predict_missing_genres(
-    spark: SparkSession, data: Data, output_dir: str | None = None, *, max_genres: int = 100
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """A predicted genre for every movie with an overview that did not train the model.
 
     These are the movies without genres, and a fifth of the others, whose ``known_genres`` show how
-    often the model is right. With nothing to learn from, there is no model and no prediction.
-
-    The model holds a number per genre and feature, so it learns the ``max_genres`` commonest ones.
+    often the model is right. An overview without any known word gets the commonest genre, and with
+    nothing to learn from there is no prediction. The model is saved under ``genre_model``.
     """
     overviews = materialize(_overviews(Tables.open(spark, data)))
-    trains = (F.array_size("known_genres") > 0) & ~classifier.is_held_out("movie_id")
+    trains = (F.array_size("known_genres") > 0) & ~is_held_out("movie_id")
     examples = overviews.where(trains).selectExpr(
-        "tokens", "explode(known_genres) AS label", "1 / array_size(known_genres) AS weight"
+        "tokens", "explode(known_genres) AS genre", "1 / array_size(known_genres) AS weight"
+    )
+    output, model = OutputFolder.given_or_new(spark, output_dir, "genre-model"), _train(examples)
+    with output.commit() as draft:
+        for name, table in model.items():
+            table.write.parquet(f"{draft.path('genre_model')}/{name}")
+    genres, words = (output.read(f"genre_model/{name}", dict(model[name].dtypes)) for name in model)
+
+    unknown = overviews.where(~trains)
+    commonest = F.lit(genres.selectExpr("max_by(genre, (prior, genre))").first()[0])
+    return (
+        unknown.select("movie_id", "known_genres")
+        .distinct()
+        .join(_likeliest_genres(unknown, genres, words), "movie_id", "left")
+        .withColumn("predicted_genre", F.coalesce("predicted_genre", commonest))
     )
-    common = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_genres)
-    if not common:
-        movies = overviews.select("movie_id", "known_genres").distinct()
-        return movies.withColumn("predicted_genre", F.lit(None).cast("string"))
-
-    model = classifier.train(examples, [genre for genre, _ in common], _FEATURES)
-    with OutputFolder.given_or_new(spark, output_dir, "genre-model").commit() as draft:
-        model.save(draft.path("genre_model"))
-    predicted = classifier.predict(model, overviews.where(~trains), ["movie_id", "known_genres"])
-    return predicted.withColumnRenamed("predicted", "predicted_genre")

@@ -1,90 +1,59 @@
 """Grouping users by the genres they search for, as an alternative to grouping by location."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.functions.measures import text_array
-from cineshard.operators.arrays import item_counts
-from cineshard.operators.totals import COPIES, collapse
+from cineshard.operators.kmeans import sparse_kmeans
+from cineshard.operators.skew import spread_join
+from cineshard.operators.totals import collapse
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 
-# K-means can leave a segment empty. It then starts again from other points, at most this often.
-_ATTEMPTS = 10
-
 
-def _profiles(tables: Tables, genres: Sequence[str]) -> DataFrame:
-    """Each ``user_id`` with ``mentions`` and a ``profile``: other genres, then ``genres``."""
-    mentioned = (
-        tables.requests("genres")
-        .where("user_id IS NOT NULL")
-        .select("user_id", F.explode("genres").alias("genre"))
-    )
-    dimension = F.array_position(text_array(genres), F.col("genre")).alias("dimension")
-    per_user = (
-        collapse(mentioned.select("user_id", dimension))
-        .groupBy("user_id")
-        .agg(
-            F.sum(COPIES).alias("mentions"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", COPIES))).alias("counts"),
-        )
-    )
-    shares = f"transform(sequence(0L, {len(genres)}L), at -> coalesce(counts[at], 0) / mentions)"
-    return per_user.selectExpr("user_id", "mentions", f"{shares} AS profile")
+def _shares(tables: Tables) -> DataFrame:
+    """Each ``user_id`` with all their ``mentions``, and each ``genre`` with its ``share`` of them."""
+    requests = tables.requests("genres").where("user_id IS NOT NULL")
+    counts = materialize(collapse(requests.selectExpr("user_id", "explode(genres) AS genre"), "times"))
+    mentions = counts.groupBy("user_id").agg(F.sum("times").alias("mentions"))
+    shares = spread_join(counts, mentions, "user_id")
+    return materialize(shares.selectExpr("user_id", "mentions", "genre", "times / mentions AS share"))
 
 
-def _with_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add each ``profile``'s ``segment``. Equal profiles are clustered as one weighted point."""
-    different = materialize(collapse(profiles.select("profile")))
-    some = [row.profile for row in different.take(segments + 1)]
-    if len(some) <= segments:
-        known = F.lit(sorted(some)).cast("array<array<double>>")
-        position = F.array_position(known, F.col("profile"))
-        return profiles.withColumn("segment", (position - 1).cast("int"))
-    features = array_to_vector("profile")
-    means = KMeans(k=segments, weightCol=COPIES, predictionCol="segment", maxIter=100, tol=1e-3)
-    for attempt in range(_ATTEMPTS):
-        means.setParams(seed=seed + attempt, initMode="random" if attempt else "k-means||")
-        model = means.fit(different.withColumn("features", features))
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(profiles.withColumn("features", features))
+def _with_points(shares: DataFrame) -> DataFrame:
+    """Each user with the ``point`` that stands for the ``weight`` of users with the same profile."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "genre", "share")) for half in range(2))
+    users = shares.groupBy("user_id", "mentions").agg(F.struct(*halves).alias("profile"))
+    points = users.groupBy("profile").agg(F.expr("min(user_id) AS point"), F.expr("count(*) AS weight"))
+    return materialize(spread_join(users, points, "profile").drop("profile"))
 
 
 def segment_users_by_genre(
-    spark: SparkSession,
-    data: Data,
-    output_dir: str | None = None,
-    *,
-    segments: int = 5,
-    dimensions: int = 256,
-    seed: int = 0,
+    spark: SparkSession, data: Data, output_dir: str | None = None, *, segments: int = 5
 ) -> DataFrame:
     """Each user who names genres, with their mentions and a segment found by k-means.
 
-    A user's profile is each genre's share of their mentions. Users can type any genre, so only the
-    most mentioned get one of the ``dimensions`` each, and any others share one more. The table
-    ``segment_centres`` gets the mean profile of each segment, with a null genre for those others.
+    A user's profile is each genre's share of their mentions, with a dimension for every genre that
+    anyone has typed. The table ``segment_centres`` gets the mean profile of each segment.
     """
-    tables = Tables.open(spark, data)
-    asked = tables.stored("queries").value_counts("genres", "mentions")
-    counts = item_counts(asked, "genres", "mentions", "genre")
-    common = counts.orderBy(F.desc("mentions"), "genre").take(dimensions)
-    genres = [genre for genre, _ in common]
-    segmented = _with_segments(materialize(_profiles(tables, genres)), segments, seed)
+    shares = _shares(Tables.open(spark, data))
+    users = _with_points(shares)
+    entries = materialize(
+        spread_join(shares, users.where("user_id = point"), "user_id").selectExpr(
+            "point", "weight", "genre AS dimension", "share AS value"
+        )
+    )
+    clusters = sparse_kmeans(entries, segments).withColumnRenamed("cluster", "segment")
+    segmented = spread_join(users, clusters, "point").select("user_id", "mentions", "segment")
 
-    genre = F.get(text_array(genres), F.col("at") - 1).alias("genre")
-    centres = (
-        segmented.select("segment", F.posexplode("profile").alias("at", "share"))
-        .groupBy("segment", "at")
-        .agg(F.avg("share").alias("share"), F.count("*").alias("users"))
-        .where("share > 0")
-        .select("segment", "users", genre, "share")
+    sums = (
+        spread_join(entries, clusters, "point")
+        .groupBy("segment", "dimension")
+        .agg(F.expr("sum(weight * value) AS total"))
+    )
+    centres = spread_join(sums, collapse(segmented.select("segment"), "users"), "segment")
+    OutputFolder.given_or_new(spark, output_dir, "segments").save(
+        "segment_centres",
+        centres.selectExpr("segment", "users", "dimension AS genre", "total / users AS share"),
     )
-    OutputFolder.given_or_new(spark, output_dir, "segments").save("segment_centres", centres)
-    return segmented.select("user_id", "mentions", "segment")
+    return segmented

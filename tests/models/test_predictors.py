@@ -57,7 +57,18 @@ def test_overviews_tell_more_than_the_commonest_genre(spark, sample_dir, tmp_pat
     rows = predict_missing_genres(spark, sample_dir, str(tmp_path)).collect()
     hits = sum(row.predicted_genre in row.known_genres for row in rows)
     assert hits > sum(commonest in row.known_genres for row in rows)
-    assert commonest in PipelineModel.load(f"{tmp_path}/genre_model").stages[-1].getLabels()
+    saved = spark.read.parquet(f"{tmp_path}/genre_model/genres").collect()
+    assert {row.genre for row in saved} == {genre for genres in trained for genre in genres}
+
+
+def test_the_rarest_of_many_genres_can_be_predicted(spark, tmp_path):
+    genres = [*range(150), *range(150), 150]
+    movies = [
+        {"movie_id": 5 * number + 1, "overview": f"a tale{genre}", "genres": records(f"G{genre}")}
+        for number, genre in enumerate(genres)
+    ]
+    folder = write_tables(tmp_path, movies=[*movies, {"movie_id": 5, "overview": "A tale150"}])
+    assert bag(predict_missing_genres(spark, folder)) == bag([(5, [], "G150")])
 
 
 def test_every_movie_outside_the_training_gets_a_genre(large_spark, odd_dir):

@@ -48,13 +48,22 @@ def test_all_segments_are_used_when_profiles_barely_differ(spark, tmp_path):
     assert {row.segment for row in rows} == {0, 1, 2, 3, 4}
 
 
-def test_rare_genres_share_a_dimension_but_still_count(large_spark, odd_dir, tmp_path):
+def test_every_rare_genre_has_a_dimension(spark, tmp_path):
+    wishes = [[f"Common {n}" for n in range(256)] * 2] + [[f"Rare {n}"] for n in range(10)]
+    requests = [{"user_id": user_id, "genres": str(wish)} for user_id, wish in enumerate(wishes)]
+    rows = segment_users_by_genre(spark, write_tables(tmp_path, queries=requests), str(tmp_path))
+    assert {row.segment for row in rows.collect()} == {0, 1, 2, 3, 4}
+    centres = spark.read.parquet(f"{tmp_path}/segment_centres").collect()
+    assert {row.genre for row in centres} == set(sum(wishes, []))
+
+
+def test_every_mention_counts(large_spark, odd_dir, tmp_path):
     mentions = sql(
         odd_dir,
         """SELECT user_id, sum(len(genres)) AS mentions FROM request_items
            WHERE user_id IS NOT NULL GROUP BY user_id HAVING mentions > 0""",
     )
-    rows = segment_users_by_genre(large_spark, odd_dir, str(tmp_path), dimensions=4)
+    rows = segment_users_by_genre(large_spark, odd_dir, str(tmp_path))
     assert bag(rows.drop("segment")) == bag(mentions)
     centres = large_spark.read.parquet(f"{tmp_path}/segment_centres")
     assert bag(centres.groupBy("segment").sum("share")) == bag((n, 1.0) for n in range(5))
