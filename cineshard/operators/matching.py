@@ -37,6 +37,8 @@ _POSTINGS_PER_SHARD = 2048
 # An offer's list of more items than this is posted whole.
 _LONG_LIST = 128
 
+_DIGEST_BYTES = 32
+
 _TILE = ("shard", "column", "row")
 
 
@@ -56,6 +58,30 @@ def with_match_counts(
     return answered.select("others.*", F.zeroifnull("matches").alias("matches"))
 
 
+def match_counts_by(
+    searches: DataFrame, offers: DataFrame, fields: Sequence[str], group: str
+) -> DataFrame:
+    """Like :func:`with_match_counts`, but a row for each ``group`` of offers that has matches.
+
+    ``group`` is an integer column of ``offers``. A search goes only to the groups with its anchors.
+    """
+    sides = [_in_normal_form(searches, fields), _postings(offers, fields, group)]
+    asked, postings = concurrently(searches.sparkSession, materialize, sides)
+    places = materialize(postings.select("anchor", group).distinct())
+    placed = spread_join(_probes(asked, postings), places, "anchor", hot_in_right=places)
+    in_group = F.concat_ws("/", group, "anchor")
+    # The group travels through the tiles behind the search's digest, which has a fixed length.
+    tagged = F.concat("search", F.col(group).cast("string").cast("binary"))
+    probes = materialize(placed.withColumns({"anchor": in_group, "search": tagged}))
+    found = _count_in_tiles(probes, postings.withColumn("anchor", in_group), TILE_ROWS).selectExpr(
+        f"substring(search, 1, {_DIGEST_BYTES}) AS search",
+        f"substring(search, {_DIGEST_BYTES + 1})::string::bigint AS {group}",
+        "matches",
+    )
+    answered = spread_join(materialize(found), asked.select("others", "search"), "search")
+    return answered.select("others.*", group, "matches")
+
+
 def _anchor(item: Column) -> Column:
     """The anchor of an item of a row's ``field``, or for null that of the field itself."""
     return F.concat_ws(":", "field", item)
@@ -82,10 +108,10 @@ def _in_normal_form(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.transform(F.array_prepend("own", None), _anchor).alias("anchors"),
         F.to_json(F.struct("field", "level", "own", "later")).alias("terms"),
     )
-    return normal.withColumn("search", F.unhex(F.sha2("terms", 256)))
+    return normal.withColumn("search", F.unhex(F.sha2("terms", 8 * _DIGEST_BYTES)))
 
 
-def _postings(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _postings(offers: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
     every_field = offers.withColumn("field", F.explode(F.lit(list(range(len(fields) + 1)))))
     items = f"if(array_size(own) > {_LONG_LIST}, array(NULL), own)"
     postings = (
@@ -96,9 +122,10 @@ def _postings(offers: DataFrame, fields: Sequence[str]) -> DataFrame:
             _anchor(F.col("item")).alias("anchor"),
             F.to_json(F.struct("level", "own", "later")).alias("terms"),
             "weight",
+            *by,
         )
     )
-    return add_up([postings], ["anchor", "terms"])
+    return add_up([postings], ["anchor", "terms", *by])
 
 
 def _probes(asked: DataFrame, postings: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.operators.matching import with_match_counts
+from cineshard.operators.matching import match_counts_by, with_match_counts
 from cineshard.operators.shaping import use_all_cores
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import add_up, collapse
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
+from cineshard.sources.workspace import materialize
 
 # Each field of a request with the column that it searches, from the most to the least selective.
 SEARCHED_COLUMNS = {
@@ -21,12 +22,9 @@ SEARCHED_COLUMNS = {
     "cities": "cities",
 }
 
-# Beyond this many different rows in both movies and credits, an id's rows are not paired up.
+# Beyond this many rows in both movies and credits, an id's rows are not paired up.
 CROWDED_ROWS = 500
 
-# Each such id takes two more passes, so all but the most crowded are paired up after all.
-_CROWDED_IDS = 5
-
 _LATEST_YEAR = 9999
 
 
@@ -36,19 +34,13 @@ def _different_rows(rows: DataFrame) -> DataFrame:
     return collapse(rows, "weight").withColumnsRenamed({**names, "release_year": "level"})
 
 
-def _crowded_ids(tables: Tables, movies: DataFrame, credits: DataFrame) -> list[int]:
+def _crowded_ids(tables: Tables) -> DataFrame:
     ids = [
         tables.movies().selectExpr("movie_id", "1 AS movies"),
         tables.credits().selectExpr("movie_id", "1 AS credits"),
     ]
-    rows = F.least("movies", "credits")
-    frequent = add_up(ids, ["movie_id"]).dropna().where(rows > CROWDED_ROWS).orderBy(rows.desc())
-
-    def is_crowded(movie_id: int) -> bool:
-        sides = (side.where(F.col("movie_id") == movie_id) for side in (movies, credits))
-        return all(side.count() > CROWDED_ROWS for side in sides)
-
-    return [row.movie_id for row in frequent.take(_CROWDED_IDS) if is_crowded(row.movie_id)]
+    rows = add_up(ids, ["movie_id"]).dropna()
+    return materialize(rows.where(F.least("movies", "credits") > CROWDED_ROWS).select("movie_id"))
 
 
 def _paired(tables: Tables, movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -63,14 +55,17 @@ def _paired(tables: Tables, movies: DataFrame, credits: DataFrame) -> DataFrame:
     return use_all_cores(weighed, sized_like=tables.stored("credits").rows)
 
 
-def _with_matches_of_one_id(answered: DataFrame, **sides: DataFrame) -> DataFrame:
-    """Add an id's matching movies rows times its matching credits rows to ``matches``."""
-    counted = answered.withColumnRenamed("matches", "so_far")
-    for name, rows in sides.items():
+def _matches_without_pairing(wishes: DataFrame, movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """For different ``wishes``, each id's matching movies rows times its matching credits rows."""
+
+    def matching(rows: DataFrame, name: str) -> DataFrame:
         fields = [field for field in SEARCHED_COLUMNS if field in rows.columns]
-        searches = counted.select("*", *(f"wishes.{wish}" for wish in ("level", *fields)))
-        counted = with_match_counts(searches, rows, fields).withColumnRenamed("matches", name)
-    return counted.selectExpr("user_id", "wishes", f"so_far + {' * '.join(sides)} AS matches")
+        searches = wishes.select("wishes", *(f"wishes.{wish}" for wish in ("level", *fields)))
+        return match_counts_by(searches, rows, fields, "movie_id").withColumnRenamed("matches", name)
+
+    of_any_year = credits.withColumn("level", F.lit(_LATEST_YEAR))
+    both = matching(movies, "movies").join(matching(of_any_year, "credits"), ["wishes", "movie_id"])
+    return both.groupBy("wishes").agg(F.expr("sum(movies * credits) AS more"))
 
 
 def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
@@ -85,16 +80,18 @@ def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
     searches = tables.requests("from_year", *SEARCHED_COLUMNS).selectExpr(
         "user_id", "coalesce(from_year, 0) AS level", *SEARCHED_COLUMNS
     )
-    crowded = _crowded_ids(tables, movies, credits)
-    if crowded:
-        searches = searches.withColumn("wishes", F.struct("level", *SEARCHED_COLUMNS))
-
-    offers = _paired(tables, movies.where(~F.col("movie_id").isin(crowded)), credits)
-    answered = with_match_counts(searches, offers, list(SEARCHED_COLUMNS))
-    for movie_id in crowded:
-        own = F.col("movie_id") == movie_id
-        of_any_year = credits.where(own).withColumn("level", F.lit(_LATEST_YEAR))
-        answered = _with_matches_of_one_id(answered, movies=movies.where(own), credits=of_any_year)
+    crowded, fields = _crowded_ids(tables), list(SEARCHED_COLUMNS)
+    offers = _paired(tables, spread_join(movies, crowded, "movie_id", "left_anti"), credits)
+    if crowded.isEmpty():
+        answered = with_match_counts(searches, offers, fields)
+    else:
+        searches = searches.withColumn("wishes", F.struct("level", *fields))
+        so_far = materialize(with_match_counts(searches, offers, fields))
+        sides = (spread_join(side, crowded, "movie_id", "left_semi") for side in (movies, credits))
+        more = _matches_without_pairing(so_far.select("wishes").distinct(), *sides)
+        answered = spread_join(so_far, more, "wishes", "left").selectExpr(
+            "user_id", "matches + zeroifnull(more) AS matches"
+        )
     return answered.groupBy("user_id").agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("matches") == 0).alias("unanswered"),

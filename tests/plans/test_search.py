@@ -24,3 +24,21 @@ def test_an_id_with_a_hundred_million_base_rows(spark, tmp_path):
     )
     answers = search.answer_requests(spark, folder)
     assert bag(answers) == bag([(1, 1, 0, 10**8), (2, 1, 1, 0), (3, 1, 0, 2)])
+
+
+def test_twenty_crowded_ids_are_never_paired(spark, tmp_path, monkeypatch):
+    cells = [(movie_id, n) for movie_id in range(20) for n in range(600)] + [(99, 0)]
+    folder = write_tables(
+        tmp_path,
+        movies=[{"movie_id": i, "production_companies": records(f"Studio {n}")} for i, n in cells],
+        credits=[(i, records(f"Star {n}", f"Lead {i}"), "[]") for i, n in cells],
+        queries=[
+            {"user_id": 1},
+            {"user_id": 2, "actors": "['Lead 3', 'Star 0']", "production_company": "['Studio 0']"},
+        ],
+    )
+    paired, offers = search._paired, []
+    monkeypatch.setattr(search, "_paired", lambda *sides: offers.append(paired(*sides)) or offers[0])
+    answers = search.answer_requests(spark, folder)
+    assert bag(answers) == bag([(1, 1, 0, 20 * 600**2 + 1), (2, 1, 0, 600 + 19 + 1)])
+    assert offers[0].count() == 1
