@@ -1,12 +1,15 @@
 """The design that best balances storage against requests that a site cannot answer itself.
 
 A site's options are a first year, a set of cities, and what it keeps about people. Its choice does
-not change the cost of other sites, so trying every option for each finds the exact optimum. The
-tables are read once, into totals by year and set of cities. The search runs on those totals, whose
-number does not grow with the data.
+not change the cost of other sites. The tables are read once, into totals by year and set of cities,
+and the search runs on those totals.
+
+For a set of cities, every year and every choice about people is tried. The sets are searched step
+by step, starting from none, all and the site's current ones: a step adds all the cities that some
+request names, or gives up one city. The search ends when no step lowers the cost of any site.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +29,6 @@ from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 
-# Every city doubles the number of options.
-MAX_CITIES = 10
-
 # Bytes of the id, year and separators in a row of fragment 1 or 2, and in one of fragment 3.
 ROW_BYTES = 20
 DIRECTOR_ROW_BYTES = 10
@@ -57,9 +57,8 @@ _EFFECTS = (
 
 
 def _city_set(column: str, cities: Sequence[str]) -> Column:
-    """A list of cities as a number with one bit for each of ``cities``."""
-    named = [F.array_contains(column, city).cast("int") for city in cities]
-    return sum(flag * 2**bit for bit, flag in enumerate(named))
+    """Those of ``cities`` that a list names, in order."""
+    return F.sort_array(F.array_intersect(column, text_array(cities)))
 
 
 def _text_bytes(column: str) -> Column:
@@ -109,25 +108,39 @@ def _demand(tables: Tables, cities: Sequence[str]) -> DataFrame:
     return add_up([kinds], ["site", "year", "city_set"])
 
 
-def _row_options(tables: Tables, supply: DataFrame, demand: DataFrame, cities: int) -> DataFrame:
+def _steps_from(tables: Tables, starts: Collection[tuple], demand: DataFrame) -> DataFrame:
+    """Each ``site`` with its current and its starting sets, and those one step away, as ``chosen``."""
+    schema = {"site": "string", "chosen": "array<string>"}
+    start = constant_rows(tables.spark, schema, starts)
+    current = constant_rows(tables.spark, schema, [(s.name, s.cities) for s in tables.sites])
+    named = demand.select("site", "city_set").dropna()
+    wider = named.join(F.broadcast(start), "site").selectExpr("site", "chosen || city_set")
+    narrower = start.selectExpr("site", "chosen", "explode(chosen) AS city").selectExpr(
+        "site", "array_remove(chosen, city)"
+    )
+    steps = start.union(current).union(wider).union(narrower)
+    return materialize(steps.withColumn("chosen", F.sort_array(F.array_distinct("chosen"))).distinct())
+
+
+def _row_options(tables: Tables, supply: DataFrame, demand: DataFrame, sets: DataFrame) -> DataFrame:
     """Each ``site``, first ``year`` and ``chosen`` set of cities, with the totals it covers."""
     sites = tables.sites
     current_years = constant_rows(
         tables.spark, {"site": "string", "year": "int"}, [(s.name, s.min_year) for s in sites]
     )
     offered = supply.withColumn("site", F.explode(text_array(site.name for site in sites)))
-    per_year = (
-        stack([offered, demand, current_years])
-        .withColumn("chosen", F.explode(F.sequence(F.lit(0), F.lit(2**cities - 1))))
-        .selectExpr(
-            "site",
-            "chosen",
-            "year",
-            "asked",
-            *_ANY_CITY,
-            *(f"if(city_set & chosen != 0, {size}, 0) AS {size}" for size in _BY_CITY),
-            *(f"if(city_set & ~chosen = 0, {kind}, 0) AS {kind}" for kind in _REQUEST_KINDS),
-        )
+    totals = stack([offered, demand, current_years])
+    per_year = spread_join(totals, sets, "site", hot_in_right=sets).selectExpr(
+        "site",
+        "chosen",
+        "year",
+        "asked",
+        *_ANY_CITY,
+        *(f"if(arrays_overlap(city_set, chosen), {size}, 0) AS {size}" for size in _BY_CITY),
+        *(
+            f"if(array_size(array_except(city_set, chosen)) = 0, {kind}, 0) AS {kind}"
+            for kind in _REQUEST_KINDS
+        ),
     )
     years = with_group_total(
         add_up([per_year], ["site", "chosen", "year"]), "asked", ["site", "chosen"], "requests"
@@ -176,16 +189,16 @@ def _cheapest(options: DataFrame, cities: Sequence[str]) -> DataFrame:
     for flag in _PEOPLE_FLAGS:
         is_current &= F.col(flag) == F.col("rule")[flag]
     # Structs compare field by field, so equal costs go to the option that keeps least.
-    option = F.struct("cost", *_PEOPLE_FLAGS, "chosen", (-F.col("year")).alias("age"), *_EFFECTS)
+    rows = (F.array_size("chosen"), "chosen", (-F.col("year")).alias("age"))
+    option = F.struct("cost", *_PEOPLE_FLAGS, *rows, *_EFFECTS)
     best = options.groupBy("site", "rule.home_location").agg(
         F.min(option).alias("best"), F.max(F.when(is_current, F.col("cost"))).alias("current_cost")
     )
-    chosen = F.filter(text_array(cities), lambda _, bit: F.getbit("best.chosen", bit) == 1)
     return best.select(
         "site",
         "home_location",
         (-F.col("best.age")).alias("min_year"),
-        chosen.alias("cities"),
+        F.col("best.chosen").alias("cities"),
         *(f"best.{name}" for name in (*_PEOPLE_FLAGS, *_EFFECTS, "cost")),
         "current_cost",
     )
@@ -205,15 +218,18 @@ def optimize_fragment_design(
     """
     tables = Tables.open(spark, data)
     cities = sorted({*CITIES, *(city for site in tables.sites for city in site.cities)})
-    if len(cities) > MAX_CITIES:
-        raise ValueError(f"cannot try every set of {len(cities)} cities; the limit is {MAX_CITIES}")
     supply, demand = concurrently(
         spark, lambda totals: materialize(totals(tables, cities)), (_supply, _demand)
     )
     full_copy = supply.selectExpr("sum(movie_bytes + actor_bytes + director_bytes)").first()[0] or 1
     average_load = (demand.selectExpr("sum(asked)").first()[0] or 1) / len(tables.sites)
     storage, traffic = F.col("stored_bytes") / full_copy, F.col("remote_requests") / average_load
-    options = _with_people_options(_row_options(tables, supply, demand, len(cities))).withColumns(
-        {"cost": storage + remote_weight * traffic, "rule": site_rule(tables.sites)}
-    )
-    return _cheapest(options, cities)
+    rating = {"cost": storage + remote_weight * traffic, "rule": site_rule(tables.sites)}
+    starts = {(s.name, tuple(start)) for s in tables.sites for start in ((), s.cities, cities)}
+    while True:
+        options = _row_options(tables, supply, demand, _steps_from(tables, starts, demand))
+        best = materialize(_cheapest(_with_people_options(options).withColumns(rating), cities))
+        reached = {(site.site, tuple(site.cities)) for site in best.collect()}
+        if reached <= starts:
+            return best
+        starts = reached

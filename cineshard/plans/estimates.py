@@ -1,6 +1,7 @@
 """Estimates from sketches, which shuffle a few kilobytes per task in place of ids and names."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from cineshard.views.audience import homes
 # 2^14 HyperLogLog buckets: a standard error below 1%, and exact for small counts.
 _SKETCH_BITS = 14
 
-# Names that the frequent-items sketch tracks. Its counts are off by under 0.1% of all mentions.
-_TRACKED_NAMES = 3000
+# The frequent-items sketch tracks this many names for each that could reach the wanted share. Its
+# counts are then off by less than a seventh of that share. Spark allows it a million names.
+_TRACKED_PER_HEAVY_NAME = 22.5
+_MOST_TRACKED_NAMES = 1_000_000
 
 # Sketches are merged in this many groups first, so that no one task receives those of all tasks.
 _MERGE_GROUPS = 256
@@ -70,14 +73,18 @@ def approx_heavy_requested_actors(
     spark: SparkSession, data: Data, *, min_share: float = 0.0075
 ) -> DataFrame:
     """The actors that have about ``min_share`` or more of all mentions in the search log."""
+    least_share = _TRACKED_PER_HEAVY_NAME / _MOST_TRACKED_NAMES
+    if not least_share < min_share <= 1:
+        raise ValueError(f"a sketch can only serve a min_share above {least_share} and up to 1")
+    tracked = ceil(_TRACKED_PER_HEAVY_NAME / min_share)
     mentions = Tables.open(spark, data).requests("actors").selectExpr("explode(actors) AS actor")
     # No more names than this can reach the share, with room for the sketch's overestimates.
-    candidates = min(int(2 / min_share), _TRACKED_NAMES)
+    candidates = int(2 / min_share)
     partial = mentions.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(actor, {_TRACKED_NAMES}) AS sketch"),
+        F.expr(f"approx_top_k_accumulate(actor, {tracked}) AS sketch"),
         F.count("*").alias("mentions"),
     )
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_NAMES})"
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     # Grouped by a constant, because Spark 4.1 fails to combine the sketches of an empty partition.
     sketch = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate({merged}, {candidates}) AS top"),

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from cineshard.plans import estimates
-from tests.support import sql
+from tests.support import sql, write_tables
 
 
 @pytest.fixture(
@@ -67,3 +67,11 @@ def test_quantiles_of_activity(setting):
         assert estimate in requests
         assert (requests <= estimate).mean() >= pct / 100 - 0.005
         assert (requests < estimate).mean() <= pct / 100 + 0.005
+
+
+def test_a_small_share_loses_no_actor(spark, tmp_path):
+    requests = [{"user_id": 1, "actors": str([f"Actor {n}"] * 2)} for n in range(5000)]
+    folder = write_tables(tmp_path, queries=requests)
+    assert estimates.approx_heavy_requested_actors(spark, folder, min_share=0.0001).count() == 5000
+    with pytest.raises(ValueError, match="min_share"):
+        estimates.approx_heavy_requested_actors(spark, folder, min_share=1e-6)

@@ -3,13 +3,14 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from cineshard import Tables
+from cineshard import Site, Tables
 from cineshard.domain import CITIES
 from cineshard.fragments.placement import fragment_rows
 from cineshard.plans.design.optimizer import DIRECTOR_ROW_BYTES, ROW_BYTES, optimize_fragment_design
 from cineshard.plans.design.routing import route_requests
+from cineshard.plans.design.storage import redeployment_moves
 from cineshard.sources.tables import read_sites
-from tests.support import sql
+from tests.support import sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,22 @@ def test_sites_without_requests_store_nothing(spark, empty_dir):
     sites = optimize_fragment_design(spark, empty_dir).collect()
     assert len(sites) == len(Tables(spark, empty_dir).sites)
     assert all(site.cities == [] and site.cost == 0 for site in sites)
+
+
+def test_a_site_chooses_among_twenty_cities(spark, tmp_path):
+    cities = [f"City {number:02}" for number in range(20)]
+    asked = [cities[0:3], cities[7:9], cities[19:]] * 30 + [cities[10:16]]
+    folder = write_tables(
+        tmp_path,
+        users=[(1, "Home")],
+        movies=[
+            {"movie_id": n, "release_date": "2001-01-01", "cities": str([city])}
+            for n, city in enumerate(cities)
+        ],
+        credits=[(n, "[]", "[]") for n in range(20)],
+        queries=[{"user_id": 1, "cities": str(some), "from_realese_date": "[2000]"} for some in asked],
+    )
+    tables = Tables(spark, folder, design=[Site("Only", "Home", 1990, tuple(cities))])
+    best = optimize_fragment_design(spark, tables).first()
+    assert (best.cities, best.remote_requests) == (sum(asked[:3], []), 1)
+    assert redeployment_moves(spark, tables).count() > 0
