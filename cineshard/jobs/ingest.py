@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cineshard.operators.shaping import constant_rows, use_all_cores
 from cineshard.operators.totals import add_up, collapse, stack
 from cineshard.session import concurrently
-from cineshard.sources.csv_files import read_written_csv, write_csv
+from cineshard.sources.csv_files import read_csv, read_written_csv, write_csv
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, RAW, id_column
 from cineshard.sources.tables import CLEAN_SUFFIX, Data, Tables
@@ -27,7 +27,7 @@ def as_delivery(tables: Tables, names: Sequence[str]) -> Tables:
     def stage(name: str) -> DataFrame:
         path = f"{scratch_folder(tables.spark).path}/{name}.csv"
         write_csv(use_all_cores(tables.raw(name)), path)
-        return read_written_csv(tables.spark, path, RAW[name])
+        return read_csv(tables.spark, path, RAW[name])
 
     parts = [part for name in names for part in tables.raw_parts(name)]
     pending = [name for name in parts if tables.raw_format(name) != "csv"]
@@ -80,7 +80,7 @@ def write_clean_tables(tables: Tables, output: OutputFolder) -> Tables:
     with output.commit() as draft:
 
         def write(name: str) -> None:
-            tables.stored(name).clean().write.parquet(draft.path(f"{name}.{CLEAN_SUFFIX}"))
+            tables.stored(name).for_storage().write.parquet(draft.path(f"{name}.{CLEAN_SUFFIX}"))
 
         concurrently(tables.spark, write, CLEAN)
     return Tables(tables.spark, output.root)

@@ -36,7 +36,8 @@ def _clean(source: Tables, run: OutputFolder, folder: str) -> None:
 
 
 def _analyse(source: Tables, run: OutputFolder, folder: str) -> None:
-    insights_report(source.spark, run.path("clean"), folder)
+    clean = Tables(source.spark, run.path("clean"), rules=source.rules)
+    insights_report(source.spark, clean, folder)
 
 
 def _deploy(source: Tables, run: OutputFolder, folder: str) -> None:

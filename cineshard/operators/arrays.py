@@ -15,8 +15,9 @@ from cineshard.operators.totals import add_up, with_group_total
 
 
 def or_bucket(items: str, bucket: str) -> Column:
-    """The list, or just ``bucket`` if it is empty."""
-    return F.when(F.array_size(items) > 0, F.col(items)).otherwise(text_array([bucket]))
+    """The list with ``bucket`` in place of empty texts, or just ``bucket`` if it has no items."""
+    named = F.transform(items, lambda item: F.when(item == "", bucket).otherwise(item))
+    return F.when(F.array_size(items) > 0, named).otherwise(text_array([bucket]))
 
 
 def item_counts(

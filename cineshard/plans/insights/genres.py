@@ -6,14 +6,14 @@ A genre listed twice counts twice towards a list's length, and an empty list has
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.domain import NO_WISH
+from cineshard.domain import MISSING_ITEM, NO_WISH
 from cineshard.functions.measures import percent
 from cineshard.operators import arrays
-from cineshard.operators.ranking import top_overall
-from cineshard.operators.totals import add_up, with_group_total
+from cineshard.operators.ranking import top_overall, with_places
+from cineshard.operators.totals import add_up
 from cineshard.views.rollups import Rollups, Source
 
 # The locations whose users clearly favour a genre, with that genre.
@@ -30,13 +30,18 @@ def _movie_genres(spark: SparkSession, data: Source) -> DataFrame:
     return Rollups.of(spark, data).movie_genres()
 
 
+def _real_movie_genres(spark: SparkSession, data: Source) -> DataFrame:
+    """Under the legacy rules too, the placeholder is not one of the different genres."""
+    return _movie_genres(spark, data).withColumn("genres", F.array_remove("genres", MISSING_ITEM))
+
+
 def _requested_genres(spark: SparkSession, data: Source) -> DataFrame:
     return Rollups.of(spark, data).wishes("genres")
 
 
 def distinct_genre_count(spark: SparkSession, data: Source) -> DataFrame:
     """The number of different genres in the catalogue."""
-    return arrays.distinct_item_count(_movie_genres(spark, data), "genres")
+    return arrays.distinct_item_count(_real_movie_genres(spark, data), "genres")
 
 
 def genre_share_by_location(spark: SparkSession, data: Source) -> DataFrame:
@@ -52,14 +57,14 @@ def genre_share_by_location(spark: SparkSession, data: Source) -> DataFrame:
         by=["user_location"],
         always=NO_WISH,
     )
-    order = Window.partitionBy("user_location").orderBy(F.col("genre") == NO_WISH, "genre")
-    return with_group_total(mentions, "mentions", ["user_location"], "whole").select(
-        "user_location",
-        "genre",
-        "mentions",
-        percent("mentions", "whole").alias("pct"),
-        F.row_number().over(order).alias("place"),
+    placed = with_places(
+        mentions.withColumn("whole", F.col("mentions")),
+        ["user_location"],
+        [F.col("genre") == NO_WISH, "genre"],
+        group_totals=["whole"],
     )
+    pct = percent("mentions", "whole").alias("pct")
+    return placed.select("user_location", "genre", "mentions", pct, "place")
 
 
 def movie_genre_histogram(spark: SparkSession, data: Source) -> DataFrame:
@@ -132,7 +137,7 @@ def genres_paired_with_drama(
 
     The closer the two are, the less the genre can be stored apart from the others.
     """
-    paired = arrays.companions(_movie_genres(spark, data), "genres", "movies", genre, length=2)
+    paired = arrays.companions(_real_movie_genres(spark, data), "genres", "movies", genre, length=2)
     return paired.toDF("movies", "paired_genres", "all_genres")
 
 

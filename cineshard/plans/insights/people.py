@@ -6,7 +6,7 @@ Every name in a request is one mention, and a request without names is one menti
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.domain import NO_WISH
+from cineshard.domain import MISSING_ITEM, NO_WISH
 from cineshard.functions.measures import percent
 from cineshard.operators import arrays
 from cineshard.operators.ranking import top_per_group, with_places
@@ -36,7 +36,9 @@ def _total_then_most_mentioned() -> list[Column]:
 
 def distinct_actor_count(spark: SparkSession, data: Source) -> DataFrame:
     """The exact number of different actors in the credits."""
-    return arrays.distinct_item_count(Rollups.of(spark, data).tables.credits("actors"), "actors")
+    casts = Rollups.of(spark, data).tables.credits("actors")
+    named = casts.withColumn("actors", F.array_remove("actors", MISSING_ITEM))
+    return arrays.distinct_item_count(named, "actors")
 
 
 def frequent_actors_by_location(

@@ -12,7 +12,7 @@ from cineshard.functions import cells, legacy, scalars
 from cineshard.functions.measures import text_array
 from cineshard.operators.shaping import evaluate_once, use_all_cores
 from cineshard.operators.totals import collapse
-from cineshard.sources.schemas import CLEAN, LIST, list_columns
+from cineshard.sources.schemas import AS_GIVEN, CLEAN, LIST, list_columns
 
 
 @dataclass(frozen=True)
@@ -117,6 +117,7 @@ class StoredTable:
     name: str
     rows: DataFrame
     rules: Mapping[str, Rule]
+    counts_placeholders: bool = False
 
     def source(self, field: str) -> str:
         """The stored column that ``field`` comes from."""
@@ -128,12 +129,25 @@ class StoredTable:
 
     def text(self, field: str) -> Column:
         """A text field of a stored row, with null and not the placeholder where it is missing."""
-        return F.col(field) if field in self.rules else F.nullif(field, F.lit(MISSING_TEXT))
+        if field in self.rules:
+            return F.col(field)
+        return F.coalesce(F.nullif(field, F.lit(MISSING_TEXT)), AS_GIVEN[self.name][field])
 
     def clean(self) -> DataFrame:
         """The whole clean table, one row per stored row."""
         return self.select(list(CLEAN[self.name]), placeholders=True)
 
+    def for_storage(self) -> DataFrame:
+        """The clean table, and the real texts that cleaning has made look like missing ones."""
+        hidden = {
+            column: F.when(self.text(field).isin("", MISSING_TEXT), self.text(field))
+            for field, column in AS_GIVEN.get(self.name, {}).items()
+        }
+        if not hidden:
+            return self.clean()
+        rows, fields = use_all_cores(self.rows).withColumns(hidden), list(CLEAN[self.name])
+        return self.decode(rows, fields, list(hidden), placeholders=True).select(*fields, *hidden)
+
     def select(self, fields: Sequence[str], placeholders: bool = False) -> DataFrame:
         """Some clean columns. Lists hold only real items unless ``placeholders`` is set."""
         parses = any(self._is_parsed_list(field) for field in fields)
@@ -156,6 +170,7 @@ class StoredTable:
 
         Grouping by a stored column first and decoding the groups parses each text only once.
         """
+        placeholders |= self.counts_placeholders
         values = {field: self._value(field, placeholders).alias(field) for field in fields}
         costly = [values[field] for field in fields if self._is_parsed_list(field)]
         cheap = [values[field] for field in fields if not self._is_parsed_list(field)]

@@ -1,8 +1,13 @@
 """The CSV dialect of deliveries and fragments: a header, multi-line cells and doubled quotes."""
 
 import csv
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cineshard.sources.schemas import Schema, ddl
 
@@ -20,23 +25,24 @@ _WRITE_OPTIONS = {
 HEADER_ALIASES = {"cast": "cast_list", "crew": "crew_list"}
 
 
-class CsvDelivery:
-    """How to read some CSV files as ``schema``, learned from the first line of one of them.
+class CsvDialect:
+    """How to read as ``schema`` the CSV files that start with the line ``header``.
 
     Columns are matched by name. Text is kept character for character. Empty cells, cells that do
-    not fit their type and columns that the files lack are null; other columns are ignored.
+    not fit their type and columns that the files lack are null; other columns are ignored. Files
+    without the table's first id column are refused, since all their rows would match nothing.
 
-    Spark cannot split a file whose cells may span lines, so each file is one task. Deliver large
-    tables as many files, or pass ``multiline=False`` if no cell has a line break.
+    Spark cannot split a ``multiline`` file, whose cells may span lines, so each is one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, multiline: bool = True):
-        first_line = spark.read.text(path, lineSep="\n").first()
-        header = first_line.value if first_line else ",".join(schema)
+    def __init__(self, header: str, schema: Schema, multiline: bool = True):
         self._wanted = schema
         self._titles = {HEADER_ALIASES.get(name, name): name for name in next(csv.reader([header]))}
         if not self._titles.keys() & schema.keys():
-            raise ValueError(f"{path} has none of the columns {list(schema)}: {header!r}")
+            raise ValueError(f"the header {header!r} has none of the columns {list(schema)}")
+        key = next((name for name in schema if name.rpartition("_")[2] == "id"), None)
+        if key and key not in self._titles:
+            raise ValueError(f"the header {header!r} lacks the column {key}")
         types = {title: schema.get(name, "string") for name, title in self._titles.items()}
         self.schema = ddl(types)
         self.options = {**_READ_OPTIONS, "multiLine": multiline}
@@ -44,7 +50,7 @@ class CsvDelivery:
             self.options["lineSep"] = "\r\n"
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The wanted columns out of rows read with this delivery's ``schema`` and ``options``."""
+        """The wanted columns out of rows read with this dialect's ``schema`` and ``options``."""
         values = {
             name: f"`{self._titles[name]}`" if name in self._titles else f"CAST(NULL AS {kind})"
             for name, kind in self._wanted.items()
@@ -52,10 +58,39 @@ class CsvDelivery:
         return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
-    """Read a delivered CSV file, or a folder of them, as :class:`CsvDelivery` describes."""
-    delivery = CsvDelivery(spark, path, schema, multiline)
-    return delivery.conform(spark.read.options(**delivery.options).csv(path, delivery.schema))
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read a delivered CSV file, or a folder of them, each in its own :class:`CsvDialect`.
+
+    A first pass finds every file's header, line end, and whether a line ends inside quotes. Only
+    such files are read by one task each; deliver large tables with line breaks as many files.
+    """
+    files = _files_by_dialect(spark, path) or {(",".join(schema), False): [path]}
+    parts = []
+    for (header, multiline), paths in files.items():
+        dialect = CsvDialect(header, schema, multiline)
+        reader = spark.read.options(**dialect.options)
+        parts.append(dialect.conform(reader.csv(paths if len(files) > 1 else path, dialect.schema)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _files_by_dialect(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path",
+        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS number",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open_quote""",
+    )
+    # With a set among the aggregates Spark hashes the lines by file; otherwise it would sort them.
+    found = lines.groupBy("file_path").agg(F.min_by("value", "number"), F.collect_set("open_quote"))
+    files = defaultdict(list)
+    for file, header, open_quotes in sorted(found.collect()):
+        files[header, any(open_quotes)].append(exact_path(file))
+    return files
+
+
+def exact_path(uri: str) -> str:
+    """The pattern with which Spark reads just the file that it has reported as ``uri``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -64,6 +99,6 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> No
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
     """Read all that :func:`write_csv` wrote in or below ``path``, with exactly these columns."""
     return spark.read.options(**_READ_OPTIONS, recursiveFileLookup=True).csv(path, ddl(schema))

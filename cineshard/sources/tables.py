@@ -12,7 +12,7 @@ from cineshard.operators.totals import stack
 from cineshard.sources.cleaning import RULES, RuleSet, StoredTable
 from cineshard.sources.csv_files import read_csv
 from cineshard.sources.filesystem import FileSystem
-from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, ONE_LINE_PER_ROW, RAW, ddl
+from cineshard.sources.schemas import AS_GIVEN, CLEAN, CREDIT_DELIVERIES, RAW, ddl
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ class Tables:
     A table is the file or folder ``NAME.clean.parquet`` written by the cleaning job, or else the
     raw ``NAME.parquet`` or ``NAME.csv``, which is cleaned by ``rules`` as it is read. ``frames``
     holds raw DataFrames that take the place of stored tables, and ``design`` overrides site_rules.
+    With ``counts_placeholders``, the placeholder of a list is read as one of its items.
     """
 
     spark: SparkSession
@@ -53,6 +54,7 @@ class Tables:
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     design: Sequence[Site] | None = None
     rules: RuleSet = field(default_factory=lambda: RULES, repr=False)
+    counts_placeholders: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, data: "Data") -> "Tables":
@@ -85,9 +87,12 @@ class Tables:
     def stored(self, name: str) -> StoredTable:
         """One of the five source tables, in the cleanest form that is at hand."""
         if name in self.frames or not self._holds(name, CLEAN_SUFFIX):
-            return StoredTable(name, self.raw(name), self.rules.get(name, {}))
-        reader = self.spark.read.schema(ddl(CLEAN[name]))
-        return StoredTable(name, reader.parquet(f"{self.folder}/{name}.{CLEAN_SUFFIX}"), {})
+            rows, rules = self.raw(name), self.rules.get(name, {})
+        else:
+            schema = {**CLEAN[name], **dict.fromkeys(AS_GIVEN.get(name, {}).values(), "string")}
+            reader = self.spark.read.schema(ddl(schema))
+            rows, rules = reader.parquet(f"{self.folder}/{name}.{CLEAN_SUFFIX}"), {}
+        return StoredTable(name, rows, rules, self.counts_placeholders)
 
     @cached_property
     def sites(self) -> tuple[Site, ...]:
@@ -123,8 +128,9 @@ class Tables:
         if name in self.frames:
             return self.frames[name]
         if self.raw_format(name) == "csv":
-            multiline = name not in ONE_LINE_PER_ROW
-            return read_csv(self.spark, f"{self.folder}/{name}.csv", RAW[name], multiline)
+            if name not in self._deliveries:
+                self._deliveries[name] = read_csv(self.spark, f"{self.folder}/{name}.csv", RAW[name])
+            return self._deliveries[name]
         return self.spark.read.schema(ddl(RAW[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def _holds(self, name: str, *suffixes: str) -> bool:
@@ -132,6 +138,11 @@ class Tables:
             return False
         return any(self._files.exists(f"{self.folder}/{name}.{suffix}") for suffix in suffixes)
 
+    @cached_property
+    def _deliveries(self) -> dict[str, DataFrame]:
+        """The CSV tables opened so far. Opening one takes a pass over its files."""
+        return {}
+
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.folder)

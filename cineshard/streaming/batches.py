@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cineshard.operators.totals import add_up
-from cineshard.sources.csv_files import CsvDelivery
+from cineshard.sources.csv_files import CsvDialect
 from cineshard.sources.output import Draft, OutputFolder
-from cineshard.sources.schemas import ONE_LINE_PER_ROW, RAW, Schema, ddl
+from cineshard.sources.schemas import RAW, Schema, ddl
 from cineshard.sources.tables import Tables
 
 # Setting for the most files in one batch, which bounds the work that a failure can undo.
@@ -24,7 +24,10 @@ _ANY_AGE = "100000d"
 
 
 def arrivals(tables: Tables, name: str) -> DataFrame:
-    """The rows of a raw table's files as a stream, under the table's declared schema."""
+    """The rows of a raw table's files as a stream, under the table's declared schema.
+
+    CSV files must share their header and line end, or the stream fails at the first that differs.
+    """
     spark = tables.spark
     file_format = tables.raw_format(name)
     if file_format is None:
@@ -35,8 +38,9 @@ def arrivals(tables: Tables, name: str) -> DataFrame:
     path = f"{tables.folder}/{{{name}.{file_format}}}"
     if file_format == "parquet":
         return reader.schema(ddl(RAW[name])).parquet(path)
-    delivery = CsvDelivery(spark, path, RAW[name], multiline=name not in ONE_LINE_PER_ROW)
-    return delivery.conform(reader.options(**delivery.options).csv(path, delivery.schema))
+    header = spark.read.text(path, lineSep="\n").first()
+    dialect = CsvDialect(header.value if header else ",".join(RAW[name]), RAW[name])
+    return dialect.conform(reader.options(**dialect.options).csv(path, dialect.schema))
 
 
 def run_stream(writer: DataStreamWriter, output: OutputFolder) -> None:

@@ -1,10 +1,13 @@
 """The few totals from which all insights are drawn."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.operators.totals import add_up
 from cineshard.session import concurrently
+from cineshard.sources.cleaning import LEGACY_RULES
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 from cineshard.views import audience
@@ -15,10 +18,13 @@ PEOPLE_FIELDS = ("actors", "director")
 
 
 class Rollups:
-    """Totals that are taken from the tables when asked for, each from just the columns it needs."""
+    """Totals that are taken from the tables when asked for, each from just the columns it needs.
+
+    Under the legacy rules a list's placeholder counts as an item, as it did in the old reports.
+    """
 
     def __init__(self, tables: Tables):
-        self.tables = tables
+        self.tables = replace(tables, counts_placeholders=tables.rules is LEGACY_RULES)
 
     @staticmethod
     def of(spark: SparkSession, data: "Source") -> "Rollups":
@@ -58,7 +64,7 @@ class StoredRollups(Rollups):
     def __init__(self, tables: Tables):
         super().__init__(tables)
         wishes = audience.requests_by_location_and_each(
-            tables, *HABIT_FIELDS, *PEOPLE_FIELDS, uses=PEOPLE_FIELDS
+            self.tables, *HABIT_FIELDS, *PEOPLE_FIELDS, uses=PEOPLE_FIELDS
         )
         # Sorted by field, the table lets each insight skip the pages of the other fields.
         wishes = wishes.sortWithinPartitions("field")

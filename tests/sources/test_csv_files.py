@@ -34,6 +34,28 @@ def test_a_file_of_another_table_is_refused(spark, tmp_path):
         Tables(spark, str(tmp_path)).raw("users")
 
 
+def test_each_file_may_have_its_own_dialect(spark, tmp_path):
+    files = {
+        "plain.csv": b"user_id,user_location\n1,Haifa\n,\n",
+        "broken line [2].csv": b'user_id,user_location\n2,"Tel\nAviv"\n',
+        "windows 100%.csv": b"user_id,user_location\r\n3,Eilat\r\n",
+        "swapped.csv": b"user_location,user_id\nJerusalem,4\n",
+        "empty.csv": b"",
+    }
+    (tmp_path / "users.csv").mkdir()
+    for name, content in files.items():
+        (tmp_path / "users.csv" / name).write_bytes(content)
+    assert bag(Tables(spark, str(tmp_path)).users) == bag(
+        [(1, "Haifa"), (None, None), (2, "Tel\nAviv"), (3, "Eilat"), (4, "Jerusalem")]
+    )
+
+
+def test_a_file_without_the_id_column_is_refused(spark, tmp_path):
+    (tmp_path / "users.csv").write_text("User_ID,user_location\n1,Haifa\n")
+    with pytest.raises(ValueError, match="lacks the column user_id"):
+        Tables(spark, str(tmp_path)).raw("users")
+
+
 def test_one_large_file_of_purchases_is_read_by_many_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
