@@ -1,7 +1,7 @@
 """Fragments as folders of CSV files, ``site=NAME/fragment=NUMBER``, each with its own columns."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,23 +32,57 @@ def write_fragments(
 ) -> None:
     """Write the rows of each of ``fragments`` to its path within ``draft``.
 
-    The fragments of one layout share a partitioned write. A fragment without rows gets a file with
-    just the header.
+    A fragment without rows gets a file with just the header.
     """
-    spark = rows.sparkSession
+    spark, files = rows.sparkSession, FileSystem(rows.sparkSession, draft.folder)
+
+    def publish(fragment: Fragment, written: str) -> None:
+        if files.exists(written):
+            files.move(written, path_of(fragment))
+        else:
+            write_csv(constant_rows(spark, _schema_of(fragment), []), path_of(fragment))
+
+    _write_by_layout(rows, fragments, draft, publish)
+
+
+def append_to_fragments(rows: DataFrame, fragments: Sequence[Fragment], draft: Draft) -> None:
+    """Have ``draft`` add files with ``rows`` to the folders of those ``fragments`` that get any."""
+    files = FileSystem(rows.sparkSession, draft.folder)
+
+    def publish(fragment: Fragment, written: str) -> None:
+        for name in files.children(written):
+            if not name.startswith("."):
+                files.move(f"{written}/{name}", draft.path(f"{fragment.folder}/{name}"))
+
+    _write_by_layout(rows, fragments, draft, publish)
+
+
+def _write_by_layout(
+    rows: DataFrame,
+    fragments: Sequence[Fragment],
+    draft: Draft,
+    publish: Callable[[Fragment, str], None],
+) -> None:
+    """The fragments of one layout share a partitioned write, which skips those without rows."""
 
     def write_layout(alike: list[Fragment]) -> None:
         folder = draft.scratch_path()
         slotted = rows.select(*alike[0].columns, position_among(alike).alias("slot"))
         write_csv(slotted.where("slot > 0"), folder, partition_by="slot")
-        files = FileSystem(spark, folder)
         for slot, fragment in enumerate(alike, start=1):
-            if files.exists(f"{folder}/slot={slot}"):
-                files.move(f"{folder}/slot={slot}", path_of(fragment))
-            else:
-                write_csv(constant_rows(spark, _schema_of(fragment), []), path_of(fragment))
+            publish(fragment, f"{folder}/slot={slot}")
 
-    concurrently(spark, write_layout, by_layout(fragments))
+    concurrently(rows.sparkSession, write_layout, by_layout(fragments))
+
+
+def read_fragment_files(spark: SparkSession, paths: Mapping[Fragment, list[str]]) -> DataFrame:
+    """``site``, ``fragment``, the file columns and the ``file`` of the rows at or below ``paths``."""
+    parts = [constant_rows(spark, FRAGMENT_KEY | FILE_COLUMNS | {"file": "string"}, [])]
+    for fragment, own in paths.items():
+        rows = read_written_csv(spark, own, _schema_of(fragment))
+        origin = dict(zip(FRAGMENT_KEY, map(F.lit, fragment.key)), file=F.col("_metadata.file_path"))
+        parts.append(rows.withColumns(origin))
+    return stack(parts)
 
 
 def read_fragments(spark: SparkSession, root: str, fragments: Sequence[Fragment]) -> DataFrame:
@@ -57,9 +91,6 @@ def read_fragments(spark: SparkSession, root: str, fragments: Sequence[Fragment]
     Columns that a fragment lacks are null, and a fragment that has no folder has no rows.
     """
     files = FileSystem(spark, root)
-    parts = [constant_rows(spark, FRAGMENT_KEY | FILE_COLUMNS, [])]
-    for fragment in fragments:
-        if files.exists(f"{root}/{fragment.folder}"):
-            rows = read_written_csv(spark, f"{root}/{fragment.folder}", _schema_of(fragment))
-            parts.append(rows.withColumns(dict(zip(FRAGMENT_KEY, map(F.lit, fragment.key)))))
-    return stack(parts)
+    present = (fragment for fragment in fragments if files.exists(f"{root}/{fragment.folder}"))
+    folders = {fragment: [f"{root}/{fragment.folder}"] for fragment in present}
+    return read_fragment_files(spark, folders).drop("file")

@@ -1,11 +1,13 @@
 """Applying catalogue corrections, which may come late or twice, to stored tables and fragments."""
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cineshard.fragments.files import by_layout, read_fragments, write_fragments
+from cineshard.fragments.files import append_to_fragments, read_fragment_files
 from cineshard.fragments.placement import (
     FRAGMENT_KEY,
     Fragment,
@@ -17,13 +19,18 @@ from cineshard.jobs.deploy import deployment
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import stack
-from cineshard.session import concurrently
+from cineshard.sources.csv_files import exact_path
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import RAW
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 from cineshard.views.catalogue import narrowed_to
 
+# The batches of corrections are first folded into one at this number, and then whenever it doubles.
+_FIRST_FOLD = 8
+
+_REPORTS = "_changes"
+
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Each movie's update with the latest time and, among those, the highest id."""
@@ -34,10 +41,10 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 class StoredCatalogue:
     """The raw catalogue as a stored table into which updates are merged.
 
-    It has two parts: the ``original`` rows, and the winning update of every ``corrected`` movie,
-    which hides that movie's original rows. A merge rewrites only the second part, so its cost does
-    not depend on the size of the catalogue. Deletes stay there for good, so that an older update
-    that arrives later cannot bring a movie back.
+    It has two parts: the ``original`` rows, and batches of ``corrected`` movies, whose winning
+    update hides their original rows. A merge only adds its own batch. Batches are folded together
+    ever more rarely, so the bytes written stay in proportion to the updates. Deletes stay for good,
+    so that an older update that arrives later cannot bring a movie back.
     """
 
     def __init__(self, folder: OutputFolder):
@@ -52,7 +59,14 @@ class StoredCatalogue:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch, wholly or not at all. Order and replays of batches do not matter."""
-        self._folder.save("corrected", winning_updates(stack([self._corrected(), updates])))
+        batches = (name.partition("batch=")[2] for name in self._folder.names_in("corrected"))
+        number = max(map(int, filter(None, batches)), default=0) + 1
+        if number < _FIRST_FOLD or number.bit_count() > 1:
+            self._folder.save(f"corrected/batch={number}", winning_updates(updates))
+            return
+        with self._folder.commit() as draft:
+            folded = winning_updates(stack([self._corrected(), updates]))
+            folded.write.parquet(f"{draft.path('corrected')}/batch={number}")
 
     def compact(self) -> None:
         """Rewrite the original rows without those that updates have replaced or deleted."""
@@ -60,7 +74,7 @@ class StoredCatalogue:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` that wrote it, or null."""
-        live = self._corrected().where("NOT is_delete")
+        live = winning_updates(self._corrected()).where("NOT is_delete")
         return stack([self._uncorrected(), live.select(*RAW["movies"], "update_id")])
 
     def _corrected(self) -> DataFrame:
@@ -73,12 +87,16 @@ class StoredCatalogue:
 
 def _by_period(updates: DataFrame, periods: int) -> Iterator[DataFrame]:
     """All updates, in batches that cover equal spans of time."""
-    day = F.unix_date(F.to_date("changed_at"))
-    first, last = updates.agg(F.min(day), F.max(day)).first()
-    if first is not None:
-        days = (last - first) // periods + 1
-        for start in range(first, last + 1, days):
-            yield updates.where(day.between(start, start + days - 1))
+    day = F.to_date("changed_at")
+    start, last = updates.agg(F.min(day), F.max(day)).first()
+    if start is None:
+        return
+    span = timedelta((last - start).days // periods + 1)
+    while start <= last:
+        # Compared as it is stored, the time lets the scan skip the other periods.
+        begin, end = (F.lit(edge).cast("timestamp_ntz") for edge in (start, start + span))
+        yield updates.where((F.col("changed_at") >= begin) & (F.col("changed_at") < end))
+        start += span
 
 
 def upsert_movie_updates(
@@ -126,17 +144,28 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _rewrite(
-    output: OutputFolder, fragments: Sequence[Fragment], updated: DataFrame, fresh: DataFrame
+    output: OutputFolder,
+    fragments: Sequence[Fragment],
+    changes: DataFrame,
+    stale: DataFrame,
+    fresh: DataFrame,
 ) -> None:
-    """In one commit, replace the ``updated`` movies' rows in ``fragments`` by ``fresh`` ones."""
-    with output.commit() as draft:
-
-        def rewrite_layout(alike: list[Fragment]) -> None:
-            deployed = read_fragments(output.spark, output.root, alike)
-            rows = stack([spread_join(deployed, updated, "movie_id", "left_anti"), fresh])
-            write_fragments(rows, alike, draft, lambda fragment: draft.path(fragment.folder))
-
-        concurrently(output.spark, rewrite_layout, by_layout(fragments))
+    """In one commit, store the ``changes`` and rewrite the files with rows that they concern."""
+    key = [*FRAGMENT_KEY, "movie_id"]
+    changed = changes.select(key)
+    touched = spread_join(stale, changed, key, "left_semi").select(*FRAGMENT_KEY, "file").distinct()
+    by_key = {fragment.key: fragment for fragment in fragments}
+    label = f"refresh-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    with output.commit(label) as draft:
+        paths: dict[Fragment, list[str]] = {}
+        for *fragment_key, file in touched.collect():
+            fragment = by_key[tuple(fragment_key)]
+            paths.setdefault(fragment, []).append(exact_path(file))
+            output.withdraw("".join(unquote(file).rpartition(f"{fragment.folder}/")[1:]), draft)
+        staying = spread_join(read_fragment_files(output.spark, paths), changed, key, "left_anti")
+        arriving = spread_join(fresh, changed, key, "left_semi")
+        append_to_fragments(materialize(stack([staying, arriving])), fragments, draft)
+        changes.write.parquet(draft.path(f"{_REPORTS}/{label}"))
 
 
 def refresh_site_fragments(
@@ -146,19 +175,21 @@ def refresh_site_fragments(
 
     Refreshes the deployment in ``sites_dir``; without one, deploys first. movie_updates must be
     the whole log, since the files do not record which update a row came from. Only updated movies
-    are cleaned and placed again, and only fragments that change are rewritten, all in one commit.
+    are cleaned and placed again, and only the files that hold a changed movie are rewritten.
+
+    The report is committed with the files, under ``_changes``. A run that finishes the commit of a
+    stopped one returns that one's report along with its own.
     """
     tables = Tables.open(spark, data)
     output = deployment(tables, sites_dir)
     fragments = fragments_of(tables.sites)
     winners = materialize(winning_updates(tables.raw("movie_updates")))
-    updated = winners.select("movie_id")
     fresh = fragment_rows(narrowed_to(tables, winners.where("NOT is_delete")), store=materialize)
-    deployed = read_fragments(spark, output.root, fragments)
-    changes = materialize(_changes(spread_join(deployed, updated, "movie_id", "left_semi"), fresh))
-
-    changed_keys = {tuple(key) for key in changes.select(*FRAGMENT_KEY).distinct().collect()}
-    changed = [fragment for fragment in fragments if fragment.key in changed_keys]
-    if changed:
-        _rewrite(output, changed, updated, fresh)
-    return changes
+    folders = {each: [output.path(each.folder)] for each in fragments if output.has(each.folder)}
+    deployed = read_fragment_files(spark, folders)
+    stale = materialize(spread_join(deployed, winners.select("movie_id"), "movie_id", "left_semi"))
+    changes = materialize(_changes(stale.drop("file"), fresh))
+    if not changes.isEmpty():
+        _rewrite(output, fragments, changes, stale, fresh)
+    reports = (f"{_REPORTS}/{label}" for label in output.recovered)
+    return stack([changes, *(output.read(name, dict(changes.dtypes)) for name in reports)])

@@ -20,6 +20,9 @@ from cineshard.sources.filesystem import FileSystem
 from cineshard.sources.schemas import Schema, ddl
 from cineshard.sources.workspace import new_folder
 
+# Marks a data set that a commit takes away. No quoted name starts with this.
+_REMOVAL = "!"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -40,13 +43,15 @@ class OutputFolder:
     """A folder of named data sets. A name may have several levels, such as ``site/fragment``.
 
     Replaced data sets are never deleted: they stay under ``_replaced`` until someone prunes them.
+    ``recovered`` has the labels of the stopped commits that opening the folder has finished.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        for label in self._files.children(self.path("_pending")):
+        self.recovered = self._files.children(self.path("_pending"))
+        for label in self.recovered:
             self._move_into_place(label)
 
     @classmethod
@@ -60,6 +65,10 @@ class OutputFolder:
     def has(self, name: str) -> bool:
         return self._files.exists(self.path(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """The sorted names on the level below ``name``."""
+        return self._files.children(self.path(name))
+
     def has_committed(self, label: str) -> bool:
         return self.has(f"_committed/{label}")
 
@@ -86,11 +95,16 @@ class OutputFolder:
             attempt.remove()
         self._move_into_place(label)
 
+    def withdraw(self, name: str, draft: Draft) -> None:
+        """Have the commit of ``draft`` move ``name`` to ``_replaced``, with nothing in its place."""
+        self._files.make_folder(f"{draft.folder}/ready/{_REMOVAL}{quote(name, safe='')}")
+
     def read(self, name: str, schema: Schema) -> DataFrame:
         """The Parquet table ``name``, which has no rows until it is first published."""
         if not self.has(name):
             return constant_rows(self.spark, schema, [])
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(name))
+        reader = self.spark.read.schema(ddl(schema))
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the Parquet table ``name`` and return the stored table."""
@@ -101,8 +115,9 @@ class OutputFolder:
     def _move_into_place(self, label: str) -> None:
         pending = self.path(f"_pending/{label}")
         for entry in self._files.children(pending):
-            name = unquote(entry)
+            name = unquote(entry.removeprefix(_REMOVAL))
             if self.has(name):
                 self._files.move(self.path(name), self.path(f"_replaced/{label}/{entry}"))
-            self._files.move(f"{pending}/{entry}", self.path(name))
+            if not entry.startswith(_REMOVAL):
+                self._files.move(f"{pending}/{entry}", self.path(name))
         self._files.move(pending, self.path(f"_committed/{label}"))

@@ -1,37 +1,64 @@
 """Jobs on catalogue rows and their corrections as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
-from cineshard.fragments.files import read_fragments, write_fragments
-from cineshard.fragments.placement import FRAGMENT_KEY, Fragment, fragment_rows, fragments_of
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cineshard.fragments.files import append_to_fragments, read_fragments
+from cineshard.fragments.placement import FRAGMENT_KEY, fragment_rows, fragments_of
 from cineshard.jobs.corrections import StoredCatalogue
+from cineshard.operators.shaping import estimated_bytes
 from cineshard.operators.totals import collapse
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import Snapshots
+from cineshard.sources.workspace import Snapshots, scratch_folder
 from cineshard.streaming.batches import apply_each_batch_once, arrivals, run_stream
 from cineshard.views.catalogue import narrowed_to
 
+# Setting for the bytes of credits that a stream reads to look up one movie.
+BUCKET_BYTES_SETTING = "spark.cineshard.streaming.creditBucketBytes"
+_BUCKET_BYTES = 256 << 20
+
+
+def credits_by_bucket(tables: Tables) -> Callable[[DataFrame], DataFrame]:
+    """Store the raw credits in buckets by id. Returns a reader of the buckets of some movies."""
+    spark, credits = tables.spark, tables.raw("credits")
+    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+    buckets = estimated_bytes(credits) // bucket_bytes + 1
+
+    def bucket_of(movie_id: str) -> Column:
+        return F.pmod(F.xxhash64(movie_id), F.lit(buckets)).alias("bucket")
+
+    folder = f"{scratch_folder(spark).path}/credits"
+    bucketed = credits.select("*", bucket_of("id"))
+    bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    stored = spark.read.schema(bucketed.schema).parquet(folder)
+
+    def read_for(movies: DataFrame) -> DataFrame:
+        wanted = [bucket for (bucket,) in movies.select(bucket_of("movie_id")).distinct().collect()]
+        return stored.where(F.col("bucket").isin(wanted)).drop("bucket")
+
+    return read_for
+
 
 def stream_movies_to_fragments(
     spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Append new movies rows to the fragments that should hold them; count each movie's rows.
 
-    A batch's files go into a folder of their own within each fragment's folder. ``output_dir``
-    may already hold a deployment of other rows.
+    ``output_dir`` may already hold a deployment of other rows. The credits are those at the start
+    of the run, and each batch reads only the buckets of its own movies.
     """
     tables = Tables.open(spark, data)
     output = OutputFolder.given_or_new(spark, output_dir, "sites")
     fragments = fragments_of(tables.sites)
-    latest_batch = Snapshots()
+    latest_batch, credits_of = Snapshots(), credits_by_bucket(tables)
 
     def route(batch: DataFrame, number: int, draft: Draft) -> None:
-        def path_of(fragment: Fragment) -> str:
-            return draft.path(f"{fragment.folder}/batch={number}")
-
-        rows = fragment_rows(narrowed_to(tables, batch), store=latest_batch.advance)
-        write_fragments(rows, fragments, draft, path_of)
+        nearby = tables.replacing(credits=credits_of(batch))
+        rows = fragment_rows(narrowed_to(nearby, batch), store=latest_batch.advance)
+        append_to_fragments(rows, fragments, draft)
 
     movies = arrivals(tables, "movies").drop("overview", "revenue", "tagline", "title")
     apply_each_batch_once(movies, output, route)

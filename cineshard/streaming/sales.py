@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from cineshard.jobs.ticket_lines import with_ticket_fields
 from cineshard.plans.insights.cities import in_known_places, with_city_shares
+from cineshard.sources.filesystem import FileSystem
 from cineshard.sources.output import Draft, OutputFolder
 from cineshard.sources.tables import Data, Tables
+from cineshard.sources.workspace import Snapshots
 from cineshard.streaming.batches import RunningTotals, apply_each_batch_once, arrivals
 from cineshard.views.audience import purchases_by_location
 
-# Every message that has been handled, parsed, in one folder per batch.
+# The id of every message that has been handled, in a folder per date of sale and batch.
 _LEDGER = "messages"
-_MESSAGE_KEY = {"message_id": "bigint", "sale_date": "date"}
 
 
 def stream_ticket_shares(
@@ -36,19 +37,31 @@ def stream_ticket_shares(
 def _unseen(batch: DataFrame, output: OutputFolder) -> DataFrame:
     """The messages of a batch that the ledger lacks, once each.
 
-    A resent message has the date of its first copy, so only the batch's own dates are looked up,
-    and Parquet's statistics skip the rest of the ledger. The ledger is searched for the batch's
-    messages, not the reverse, so that a small batch does not make Spark shuffle it.
+    A resent message has the date of its first copy, so only the folders of the batch's own dates
+    are listed and read. The ledger is searched for the batch's messages, not the reverse, so that
+    a small batch does not make Spark shuffle it.
     """
     messages = batch.withColumn("sale_date", F.to_date("sold_at"))
-    if not output.has(_LEDGER):
+    folders = messages.selectExpr("concat('sale_date=', sale_date)").distinct().collect()
+    known = set(output.names_in(_LEDGER)).intersection(name for (name,) in folders)
+    if not known:
         return messages.distinct()
-    first, last = messages.agg(F.min("sale_date"), F.max("sale_date")).first()
-    seen = output.read(_LEDGER, _MESSAGE_KEY).where(F.col("sale_date").between(first, last))
+    reader = batch.sparkSession.read.schema("message_id bigint").options(recursiveFileLookup=True)
+    seen = reader.parquet(*(output.path(f"{_LEDGER}/{name}") for name in sorted(known)))
     resent = seen.join(messages.select("message_id").distinct(), "message_id", "left_semi")
     return messages.distinct().join(resent, "message_id", "left_anti")
 
 
+def _remember(messages: DataFrame, number: int, draft: Draft) -> None:
+    folder = draft.scratch_path()
+    ids = messages.select("message_id", "sale_date").hint("rebalance", "sale_date")
+    ids.write.partitionBy("sale_date").parquet(folder)
+    files = FileSystem(messages.sparkSession, folder)
+    for name in files.children(folder):
+        if name.startswith("sale_date="):
+            files.move(f"{folder}/{name}", draft.path(f"{_LEDGER}/{name}/batch={number}"))
+
+
 def stream_daily_city_sales(
     spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,12 +74,11 @@ def stream_daily_city_sales(
     output = OutputFolder.given_or_new(spark, output_dir, "daily-sales")
     keys = {"sale_date": "date", "city": "string"}
     sales = RunningTotals(output, "daily_sales", keys, ("purchases", "tickets"))
+    latest_batch = Snapshots()
 
     def book(batch: DataFrame, number: int, draft: Draft) -> None:
-        parsed = with_ticket_fields(_unseen(batch, output))
-        entry = draft.path(f"{_LEDGER}/batch={number}")
-        parsed.sortWithinPartitions("sale_date").write.parquet(entry)
-        new = spark.read.schema(parsed.schema).parquet(entry)
+        new = latest_batch.advance(with_ticket_fields(_unseen(batch, output)))
+        _remember(new, number, draft)
         invalid = new.where("malformed").select(*batch.columns)
         invalid.write.parquet(draft.path(f"quarantine/batch={number}"))
         valid = new.where("NOT malformed")

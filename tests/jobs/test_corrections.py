@@ -1,15 +1,17 @@
 from datetime import datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
-from cineshard import Tables
+from cineshard import Site, Tables
 from cineshard.fragments.files import read_fragments
 from cineshard.fragments.placement import FILE_COLUMNS, fragments_of
 from cineshard.jobs.corrections import StoredCatalogue, refresh_site_fragments, upsert_movie_updates
+from cineshard.jobs.deploy import deploy_site_fragments
 from cineshard.sources.filesystem import FileSystem
 from cineshard.sources.output import OutputFolder
-from tests.support import Stop, bag, expected, sql, write_tables
+from tests.support import Stop, bag, configured, expected, sql, write_tables
 
 
 def test_order_replays_and_compaction_do_not_change_the_catalogue(spark, odd_dir, tmp_path):
@@ -32,6 +34,36 @@ def test_a_late_update_does_not_bring_a_deleted_movie_back(spark, tmp_path):
         assert upsert_movie_updates(spark, delivery, f"{tmp_path}/store", compact=True).isEmpty()
 
 
+def test_stored_updates_grow_in_proportion_to_the_batches(spark, tmp_path):
+    catalogue = StoredCatalogue(OutputFolder(spark, f"{tmp_path}/store"))
+    for batch in range(20):
+        updates = [(n, datetime(2024, 3, 1), False, n) for n in range(10 * batch, 10 * batch + 10)]
+        folder = write_tables(tmp_path / str(batch), movie_updates=updates)
+        catalogue.merge(Tables(spark, folder).raw("movie_updates"))
+    assert catalogue.read().count() == 200
+    ever_written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("store/**/part-*"))
+    assert ever_written < 3 * 200
+
+
+def test_a_refresh_leaves_the_files_of_other_movies_alone(spark, tmp_path):
+    movie = {"release_date": "2001-01-01", "cities": "['Eilat']"}
+    folder = write_tables(
+        tmp_path,
+        movies=[{"movie_id": n, **movie} for n in range(40)],
+        credits=[(n, "[]", "[]") for n in range(40)],
+        movie_updates=[(1, datetime(2024, 3, 1), True, 7)],
+    )
+    tables = Tables(spark, folder, design=[Site("Red Sea 100%", "Eilat", 1990, ("Eilat",))])
+    with configured(spark, "spark.sql.files.maxRecordsPerFile", 10):
+        deploy_site_fragments(spark, tables, f"{tmp_path}/sites")
+    before = set(tmp_path.glob("sites/site=*/*/*.csv"))
+    report = refresh_site_fragments(spark, tables, f"{tmp_path}/sites")
+    assert bag(report) == bag([("Red Sea 100%", 1, 7, "removed", 1, 0)])
+    after = set(tmp_path.glob("sites/site=*/*/*.csv"))
+    assert len(before - after) == len(after - before) == 1 and len(after) >= 4
+    assert refresh_site_fragments(spark, tables, f"{tmp_path}/sites").isEmpty()
+
+
 def test_an_interrupted_refresh_ends_in_the_files_of_a_fresh_deploy(
     spark, odd_dir, sites, monkeypatch
 ):
@@ -45,7 +77,8 @@ def test_an_interrupted_refresh_ends_in_the_files_of_a_fresh_deploy(
     monkeypatch.setattr(FileSystem, "move", stop_at_the_third_fragment)
     with pytest.raises(Stop):
         refresh_site_fragments(spark, odd_dir, str(sites))
-    assert refresh_site_fragments(spark, odd_dir, str(sites)).isEmpty()
+    report = refresh_site_fragments(spark, odd_dir, str(sites))
+    assert bag(report) == expected(odd_dir, "refresh_site_fragments")
 
     files = read_fragments(spark, str(sites), fragments_of(Tables(spark, odd_dir).sites))
     fresh = f"SELECT site, fragment, {', '.join(FILE_COLUMNS)} FROM fragment_versions WHERE updated"

@@ -4,15 +4,18 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cineshard import Tables
 from cineshard.registry import all_queries
 from cineshard.streaming.batches import FILES_PER_BATCH_SETTING, INTERVAL_SETTING, RunningTotals
+from cineshard.streaming.catalogue import BUCKET_BYTES_SETTING, credits_by_bucket
 from cineshard.streaming.sales import stream_daily_city_sales, stream_ticket_shares
 from tests import odd_rows
-from tests.support import Stop, bag, expected, sql, write_tables
+from tests.support import Stop, bag, configured, expected, sql, write_tables
 
 STREAMED_TABLES = {
     "stream_clean_queries": "queries",
@@ -71,6 +74,24 @@ def test_a_batch_that_fails_halfway_is_booked_once(session, tmp_path, odd_dir, m
     assert bag(quarantine) == bag(invalid)
 
 
+def test_a_late_message_is_looked_up_under_its_own_date_only(session, tmp_path):
+    messages = [(day, datetime(2024, 3, day), "1,2,3,Haifa,4") for day in (1, 2, 3)]
+    stream_daily_city_sales(session, write_tables(tmp_path, ticket_feed=messages), f"{tmp_path}/out")
+    # Corrupted on purpose: the job fails if it reads the day in between.
+    [between] = tmp_path.glob("out/messages/sale_date=2024-03-02/*/part-*")
+    between.write_bytes(b"not Parquet")
+    folder = write_tables(tmp_path, ticket_feed=[messages[0], (9, *messages[2][1:])])
+    sales = stream_daily_city_sales(session, folder, f"{tmp_path}/out").collect()
+    assert {row.sale_date.day: row.purchases for row in sales} == {1: 1, 2: 1, 3: 2}
+
+
+def test_a_batch_of_one_movie_reads_a_small_part_of_the_credits(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, credits=[(n, "[]", "[]") for n in range(2000)]))
+    with configured(spark, BUCKET_BYTES_SETTING, 1000):
+        nearby = credits_by_bucket(tables)(spark.range(7, 8).toDF("movie_id")).collect()
+    assert 7 in {row.id for row in nearby} and len(nearby) < 400
+
+
 def test_a_file_that_arrives_with_an_old_date_is_not_skipped(session, tmp_path):
     folder = write_tables(tmp_path, users=[(1, "Eilat")], tickets=[(1, 2, 3, "Haifa", 4)])
     stream_ticket_shares(session, folder, f"{tmp_path}/out")
