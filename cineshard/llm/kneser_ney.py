@@ -1,9 +1,9 @@
 """A toxic and an ordinary interpolated Kneser-Ney bigram model that share their rare counts.
 
 Both models are made from the pooled counts of the two classes. An expression's *lean* is the share
-of its count that goes to the toxic model; each model's counts are then scaled up to the pooled size.
-An expression without a lean of its own backs off: a bigram to its last word, a word to its stem, and
-a stem to the toxic share of all text. Rare expressions are thus equally likely in both models.
+of its count that goes to the toxic model; each model's counts are then scaled up to the pooled
+size. An expression without a lean of its own backs off: a bigram to its last word, a word to its
+stem, and a stem to the toxic share of all text. Rare expressions are thus equally likely in both.
 """
 
 import numpy as np
@@ -57,9 +57,9 @@ class KneserNeyPair:
         stem_keys, stem_leans = stems["stem"].to_numpy(), stems["lean"].to_numpy()
         keys = np.concatenate([words["word"].to_numpy(), stem_keys << 32])
         self._words = KeyTable(mix(keys))
-        inherited = np.append(stem_leans, toxic_share)[KeyTable(mix(stem_keys)).find(mix(keys >> 32))]
+        stem_of = KeyTable(mix(stem_keys)).find(mix(keys >> 32))
         # The last entry of every array is for what its table does not hold.
-        lean = np.append(inherited, toxic_share)
+        lean = np.append(stem_leans, toxic_share)[np.append(stem_of, -1)]
         lean[: len(words)] = _own_or(words["lean"], lean[: len(words)])
         contexts = np.concatenate([words["contexts"].to_numpy(), np.ones(len(stems)), [0]])
         whole = np.array([all_contexts + len(stems)])
@@ -68,16 +68,21 @@ class KneserNeyPair:
         )
         self._unigrams = kept + left_over * (contexts + 1) / (contexts + 1).sum()
 
-        history_keys = mix(words["word"].to_numpy().astype(np.int32))
+        # Words whose 32-bit hashes collide are one and the same predecessor.
+        short, history_of = np.unique(keys[: len(words)].astype(np.int32), return_inverse=True)
         previous, last = pairs["previous"].to_numpy(), pairs["word"].to_numpy()
-        histories = KeyTable(history_keys).find(mix(previous))
+        histories = KeyTable(mix(short)).find(mix(previous))
         pair_lean = _own_or(pairs["lean"], lean[self._entries(last)])
         usable = histories >= 0
-        counts = pairs["count"].to_numpy()[usable]
-        seen = np.concatenate([words["count"].to_numpy(), np.zeros(len(stems) + 1)])
-        kept, self._backoff = _discounted(
-            counts, by_class(counts, pair_lean[usable]), histories[usable], seen, discount
+        counts, histories = pairs["count"].to_numpy()[usable], histories[usable]
+        seen = np.maximum(
+            np.bincount(history_of, words["count"].to_numpy(), len(short)),
+            np.bincount(histories, counts, len(short)),
         )
+        kept, backoff = _discounted(
+            counts, by_class(counts, pair_lean[usable]), histories, seen, discount
+        )
+        self._backoff = np.hstack([backoff[:, history_of], np.ones((2, len(stems) + 1))])
         self._pairs = KeyTable(mix(bigram_keys(previous, last)[usable]))
         self._bigrams = np.pad(kept, [(0, 0), (0, 1)])
 

@@ -27,6 +27,9 @@ _LIKELIHOODS = "struct<toxic_likelihood: double, ordinary_likelihood: double, pa
 # One labelled document in this many fits the curve instead of the counts.
 _FOLDS = 6
 
+# The curve before any example: a text needs a gap of a few nats, in a passage or overall.
+_PRIOR_WEIGHTS = (4.0, 1.0, -3.0)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -43,7 +46,7 @@ class Settings:
     max_words: int = 1 << 18
     max_bigrams: int = 1 << 18
     discount: float = 0.75
-    min_evidence: float = 15.0
+    min_evidence: float = 20.0
     min_ratio: float = 10.0
     passage_tokens: int = 4
 
@@ -62,7 +65,8 @@ class ToxicityModel:
         @F.arrow_udf(_LIKELIHOODS)
         def compare_models(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in columns):
-                yield pa.record_batch(models.value.compare(chunk["text"], passage)).to_struct_array()
+                compared = models.value.compare(chunk["text"], passage)
+                yield pa.record_batch(compared).to_struct_array()
 
         return compare_models(text_bytes()).alias("likelihoods")
 
@@ -86,10 +90,7 @@ def fit_toxicity(
     )
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
     models = share(documents.sparkSession, _language_models(examples.where(~calibrates), settings))
-    # Before any example, a passage is toxic if that model finds it e**2 times as likely.
-    uncalibrated = ToxicityModel(
-        models, settings.passage_tokens, (2.0 * settings.passage_tokens, 1.0, -4.0)
-    )
+    uncalibrated = ToxicityModel(models, settings.passage_tokens, _PRIOR_WEIGHTS)
     compared = examples.where(calibrates).select("doc_id", "toxic", uncalibrated.likelihoods())
     points = compared.groupBy("doc_id", "toxic").agg(*map(F.max, _terms(F.col("likelihoods"))))
     toxic, *terms = np.array(points.drop("doc_id").collect(), float).reshape(-1, 4).T
@@ -115,9 +116,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _terms(likelihoods: Column) -> list[Column]:
-    """The gaps are rounded so that a score does not depend on the text's place in its batch."""
+    """The passage's gap per token, the text's gap per hundred on a damped scale, and a constant.
+
+    They are rounded so that a score does not depend on the text's place in its batch.
+    """
     text_gap = likelihoods["toxic_likelihood"] - likelihoods["ordinary_likelihood"]
-    return [F.round(likelihoods["passage_gap"], 6), F.round(text_gap, 6), F.lit(1.0)]
+    return [F.round(likelihoods["passage_gap"], 6), F.asinh(F.round(100 * text_gap, 6)), F.lit(1.0)]
 
 
 def _chosen_labels(labels: DataFrame, limit: int) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cineshard.llm.kneser_ney import KneserNeyPair, hashed_bigrams
 from cineshard.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import documents, odd_rows, ordered, prose, table
 
@@ -62,6 +63,18 @@ def test_both_models_are_distributions(spark):
         assert np.exp(logs[:, bounds[:-1] + 1]).sum(axis=1) == pytest.approx([1, 1])
 
 
+def test_a_rare_word_that_collides_with_a_common_one_keeps_probabilities_positive():
+    texts = pa.array([b"a b", b"a c"])
+    common, follower = hashed_bigrams(texts)[1][:2]
+    no_lean = pa.nulls(2, pa.float64())
+    words = {"word": [common, common ^ 1 << 40], "count": [1, 1], "contexts": [1, 1]}
+    pairs = {"previous": [common.astype(np.int32)], "word": [follower], "count": [500]}
+    stems = pa.table({"stem": pa.array([], pa.int64()), "lean": no_lean[:0]})
+    tables = pa.table(words | {"lean": no_lean}), pa.table(pairs | {"lean": no_lean[:1]}), stems
+    logs, _ = KneserNeyPair(*tables, 10, 0.1, 0.75).log_probabilities(texts)
+    assert (np.isfinite(logs) & (logs <= 0)).all()
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     given = documents(spark, [*odd_rows(), (1, text_of(1, True))])
     scores = score_toxicity(given, model).collect()
