@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import merge_spans, mix, run_bounds, running_sums
 from cineshard.llm.batches import (
+    CHUNK_BYTES,
     SPANS,
     Batches,
     bytes_of,
@@ -132,7 +133,8 @@ def _thin_out(stretches: DataFrame, window: int, limit: int) -> list[DataFrame]:
         content = ["seed", "lead", "bytes"]
         example = F.min(F.struct("row", "start")).alias("example")
         different = materialize(hot.groupBy(content).agg(F.count("*").alias("count"), example))
-        copies = spread_join(hot, different.where("count > 1").select(content), content, "left_semi")
+        repeated = different.where("count > 1").select(content)
+        copies = spread_join(hot, repeated, content, "left_semi")
         copied.append(copies.selectExpr("row", "start", "start + length(bytes) AS end"))
         windows //= _FAN_OUT
         narrower = _narrowed(different.select(*content, "example.*"), window, max(windows, 1))
@@ -162,13 +164,21 @@ def _narrowed(stretches: DataFrame, window: int, width: int) -> DataFrame:
 
 
 def _sort_and_compare(window: int, batches: Batches) -> Batches:
-    for chunk in group_chunks(batches, "seed", "bytes"):
-        groups = run_bounds(chunk["seed"].to_numpy())
-        leads = chunk["lead"].to_numpy()
-        stretches, starts, ends = repeated_spans(*bytes_of(chunk["bytes"]), leads, groups, window)
-        shifts = chunk["start"].to_numpy()[stretches]
-        rows = chunk["row"].take(stretches)
-        yield pa.record_batch({"row": rows, "start": shifts + starts, "end": shifts + ends})
+    """The repeated spans. Stretches with equal bytes repeat wholly, and only one is sorted."""
+
+    def spans(rows: pa.RecordBatch, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
+        shifts = rows["start"].to_numpy()
+        return pa.record_batch({"row": rows["row"], "start": shifts + starts, "end": shifts + ends})
+
+    for chunk in group_chunks(batches, "seed", "bytes", 4 * CHUNK_BYTES):
+        contents = chunk["bytes"].dictionary_encode().indices.to_numpy()
+        _, examples, counts = np.unique(contents, return_index=True, return_counts=True)
+        copied = counts[contents] > 1
+        yield spans(chunk.filter(copied), 0, np.diff(bytes_of(chunk["bytes"])[1])[copied])
+        for part in group_chunks(iter([chunk.take(examples)]), "seed", "bytes"):
+            groups, leads = run_bounds(part["seed"].to_numpy()), part["lead"].to_numpy()
+            found, starts, ends = repeated_spans(*bytes_of(part["bytes"]), leads, groups, window)
+            yield spans(part.take(found), starts, ends)
 
 
 def _cut(batches: Batches) -> Batches:
