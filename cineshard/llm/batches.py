@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cineshard.llm.arrays import KeyTable, mix, powers, ranges, run_bounds, running_sums, sums_within
+from cineshard.llm.arrays import KeyTable, mix, ranges, run_bounds, running_sums, sums_within
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,7 +94,7 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     data, bounds = bytes_of(strings)
     lengths = np.diff(bounds)
-    weights = mix(powers(3, lengths.max(initial=0)))
+    weights = mix(np.arange(lengths.max(initial=0)))
     terms = weights[ranges(np.zeros_like(lengths), lengths)] * data
     return mix(sums_within(terms, bounds, np.uint64) + lengths.astype(np.uint64))
 

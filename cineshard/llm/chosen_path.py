@@ -66,7 +66,7 @@ class Search:
 
 
 def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
-    """Edges (``source``, ``target``) that connect the candidates among ``set`` and ``sketch`` rows."""
+    """Edges, ``source`` to ``target``, that connect each ``set`` to its candidates."""
     edges, runs, missed, depth = [], range(0), 1.0, _USUAL_DEPTH
     while missed > 1 - search.recall:
         more = ceil(log((1 - search.recall) / missed) / log(search.miss_chance(depth)))

@@ -76,8 +76,8 @@ def _summarise(width: int, batches: Batches) -> Batches:
 
     for chunk in text_chunks(batches):
         sets = ShingleSets.of(chunk["text"], width)
-        fingerprints, sketches = packed(sets.fingerprints()), packed(sets.sketches())
-        yield pa.record_batch({"row": chunk["row"], "fingerprint": fingerprints, "sketch": sketches})
+        summary = {"fingerprint": packed(sets.fingerprints()), "sketch": packed(sets.sketches())}
+        yield pa.record_batch({"row": chunk["row"], **summary})
 
 
 def _first(key: str) -> Column:

@@ -120,6 +120,7 @@ def _links_in_tiles(threshold: float, width: int, batches: Batches) -> Batches:
             links[start + left] += linked @ copies[start + right]
             links[start + right] += (copies[start + left] @ linked) * is_core[start + right]
             rows, columns = np.nonzero(linked)
-            roots[start:end] = ids[start + lowest_connected(left[rows], right[columns], end - start)]
+            lowest = lowest_connected(left[rows], right[columns], end - start)
+            roots[start:end] = ids[start + lowest]
         found = pa.record_batch({"set": ids, "links": links, "root": roots})
         yield found.filter((links > 0) | (roots != ids))

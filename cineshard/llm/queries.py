@@ -26,7 +26,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def balanced_shards(spark: SparkSession, data: str) -> DataFrame:
-    """Each document's place among eight shards of nearly equal bytes: its ``shard`` and ``slot``."""
+    """Each document's ``shard``, of eight with nearly equal bytes, and its ``slot`` in it."""
     placed = assign_shards(read_table(spark, data, "documents"), 8, SlotMapStore(spark))
     return placed.select(
         "doc_id",
@@ -91,7 +91,7 @@ def stored_token_ids(spark: SparkSession, data: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data: str) -> DataFrame:
-    """The words of each document that lie in ten words of a benchmark item, or in a shorter item."""
+    """Each document's words that lie in ten words of a benchmark item, or in a shorter item."""
     tables = (read_table(spark, data, name) for name in ("documents", "benchmark"))
     return find_contamination(*tables).select(
         "doc_id",

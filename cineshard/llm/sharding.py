@@ -155,7 +155,7 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, slot_map: SlotMap, folder: str) -> None:
-    """Write each whole row, as the struct ``document``, to ``folder/shard=N``, without a shuffle."""
+    """Write each row, as the struct ``document``, to ``folder/shard=N``, without a shuffle."""
     rows = documents.select(virtual_slot(len(slot_map.owners)), F.struct("*").alias("document"))
     owners = slot_map.rows(documents.sparkSession).drop("shards")
     rows.join(F.broadcast(owners), "virtual_slot").write.partitionBy("shard").parquet(folder)

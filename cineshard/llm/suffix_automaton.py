@@ -45,7 +45,7 @@ class SuffixAutomaton:
             self._nearest[state] = state if state in marked else self._nearest[self._links[state]]
 
     def matching_lengths(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each word, the state and length of the longest run ending there that an item has."""
+        """After each word, the state and length of the longest match that ends there."""
         state = length = 0
         for word in words:
             while True:
@@ -61,7 +61,7 @@ class SuffixAutomaton:
             yield state, length
 
     def windows(self, words: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Each window in ``words``: its start, end and number, and the matching length at its end."""
+        """Each window in ``words``: its start, end and number, and the matching length there."""
         for end, (state, length) in enumerate(self.matching_lengths(words), 1):
             while state := self._nearest[state]:
                 first = bisect_left(self._window_states, state)

@@ -109,7 +109,9 @@ class HashedSuffixes:
                 probe = (low[searching] + high[searching]) // 2
                 own, other = order[searching], order[probe]
                 common = self.common_extension(own, other)
-                ahead = self._byte_at(other, common) < self._byte_at(own, common) + second[searching]
+                # On a tie the suffix of the first run goes ahead.
+                lead = self._byte_at(own, common) - self._byte_at(other, common)
+                ahead = lead + second[searching] > 0
                 low[searching[ahead]], high[searching[~ahead]] = probe[ahead] + 1, probe[~ahead]
             # After a collision two suffixes may claim one place. The order still has to hold both.
             order = order[np.argsort(places + low - middle, kind="stable")]

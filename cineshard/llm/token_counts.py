@@ -1,6 +1,6 @@
 """Token counts and ids by a two-tier lookup on the map side. No pre-token is ever shuffled.
 
-The first tier is a broadcast hash table of frequent pre-tokens. The second is a cache in each Python
+The first tier is a broadcast hash table of frequent pre-tokens. The second is a cache in each
 worker, filled by the tokenizer library. Both only save time: the result is always the library's.
 """
 
@@ -68,7 +68,7 @@ class TokenLookup:
         return ids, running_sums(sums_within(lengths, pieces.bounds))
 
     def _locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start and length of each piece in the table's ids, followed by those of the misses."""
+        """Each piece's start and length among the table's ids and then the misses', and those."""
         entries = self._frequent.find(pieces)
         starts = self._bounds[entries].astype(np.int64)
         lengths = self._bounds[entries + 1] - starts

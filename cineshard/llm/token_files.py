@@ -143,7 +143,7 @@ def _parts(output: OutputFolder) -> DataFrame:
 
 
 def _placed(shards: DataFrame, parts: DataFrame) -> DataFrame:
-    """Count ``start`` from the very first token. There is at most one part per shuffle partition."""
+    """Count ``start`` from the first token. There is at most one part per shuffle partition."""
     placed = shards.join(F.broadcast(parts.select("part", "offset")), "part")
     return placed.withColumn("start", F.col("start") + F.col("offset"))
 

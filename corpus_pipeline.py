@@ -29,7 +29,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each class of near copies. Blank texts are one class."""
+    """Keep the row with the smallest id of each class of near copies. Blank texts are one class."""
     return drop_near_copies(docs)
 
 

@@ -71,7 +71,8 @@ def test_the_automaton_finds_every_window_and_longest_match(items, text):
         for end in range(1, len(text) + 1)
     ]
     windows = automaton.windows(text)
-    assert {(a, b, item) for a, b, window, _ in windows for item in automaton.items_with(window)} == {
+    found = {(a, b, item) for a, b, window, _ in windows for item in automaton.items_with(window)}
+    assert found == {
         (start, start + width, number)
         for number, (item, width) in enumerate(items)
         for start in range(len(text) - width + 1)

@@ -59,7 +59,8 @@ def test_a_conflict_passes_over_a_tighter_bin():
 
 def test_many_pools_pack_everything_tightly(large_spark):
     rng = random.Random(1)
-    items = [(n, rng.randint(1, 150), f"s{n % 20}" if n % 3 else "hot", n // 2) for n in range(2000)]
+    sources = [f"s{n % 20}" if n % 3 else "hot" for n in range(2000)]
+    items = [(n, rng.randint(1, 150), source, n // 2) for n, source in enumerate(sources)]
     items += [(None, None, None, None), (-1, 0, None, None), (-2, 1000, "hot", None)]
     items += [(-3, 40, None, None)] * 700
     pieces = pack_items(table(large_spark, items, **ITEM), 100, pool_size=500).collect()

@@ -21,6 +21,7 @@ PIECES = (
     *(" ", " ", "\n", "\t", "\r", "\xa0", "　", "\x1c", "\x85"),
     *("<|endoftext|>", "<|endof", "text|>"),
 )
+PHRASES = st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=4)
 ROWS = odd_rows() + [(n * 37 % 101, f"It's {prose(n, n)} <|endoftext|>") for n in range(80)]
 
 
@@ -51,11 +52,7 @@ def test_tokenizers_that_look_across_pre_tokens_are_refused(spark):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(
-    st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=4), st.integers(1, 20))),
-    st.integers(0, 100),
-    st.integers(1, 100),
-)
+@given(st.lists(st.tuples(PHRASES, st.integers(1, 20))), st.integers(0, 100), st.integers(1, 100))
 def test_a_grammar_gives_back_its_ids_and_any_range_of_them(runs, start, length):
     ids = [number for phrase, times in runs for number in phrase * times]
     grammar = Grammar.from_bytes(compress(np.array(ids, np.uint32)).to_bytes())
@@ -82,7 +79,8 @@ def test_token_files_give_back_every_document_in_order(large_spark, tmp_path):
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]
     expected = [(doc_id, library_ids(text) + [0]) for doc_id, text in ROWS]
     assert ordered(zip((row.doc_id for row in stored), ids)) == ordered(expected)
-    assert [row.doc_id for row in stored] == [None] * 3 + sorted(i for i, _ in ROWS if i is not None)
+    ascending = sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None] * 3 + ascending
     assert [row.start for row in stored] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
 
     parts = sorted(read_token_range(large_spark, folder, 700, 5000).collect())
