@@ -76,12 +76,12 @@ def _write_by_layout(
 
 
 def read_fragment_files(spark: SparkSession, paths: Mapping[Fragment, list[str]]) -> DataFrame:
-    """``site``, ``fragment``, the file columns and the ``file`` of the rows at or below ``paths``."""
+    """``site``, ``fragment``, the file columns and the ``file`` of the rows in ``paths``."""
     parts = [constant_rows(spark, FRAGMENT_KEY | FILE_COLUMNS | {"file": "string"}, [])]
     for fragment, own in paths.items():
         rows = read_written_csv(spark, own, _schema_of(fragment))
-        origin = dict(zip(FRAGMENT_KEY, map(F.lit, fragment.key)), file=F.col("_metadata.file_path"))
-        parts.append(rows.withColumns(origin))
+        key = dict(zip(FRAGMENT_KEY, map(F.lit, fragment.key)))
+        parts.append(rows.withColumns({**key, "file": F.col("_metadata.file_path")}))
     return stack(parts)
 
 

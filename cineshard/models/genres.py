@@ -33,18 +33,19 @@ def _overviews(tables: Tables) -> DataFrame:
 def _train(examples: DataFrame) -> dict[str, DataFrame]:
     """Naive Bayes as two tables of logarithms, so that there may be any number of genres and words.
 
-    ``genres`` has each genre's ``prior`` and the probability of a word ``unseen`` with it. ``words``
-    has the ``gain`` over that for each ``token`` and ``genre`` that were seen together.
+    ``genres`` has each genre's ``prior`` and the probability of a word ``unseen`` with it.
+    ``words`` has the ``gain`` over that for each ``token`` and ``genre`` that were seen together.
     """
     mentions = examples.selectExpr("genre", "explode(tokens) AS token", "weight")
     counts = materialize(add_up([mentions], ["genre", "token"]))
     vocabulary = counts.select("token").distinct().count() + 1
     all_words = F.expr("sum(weight * array_size(tokens))") + _SMOOTHING * vocabulary
+    gain = F.log1p(F.col("weight") / _SMOOTHING)
     return {
         "genres": examples.groupBy("genre").agg(
             F.log(F.sum("weight")).alias("prior"), F.log(_SMOOTHING / all_words).alias("unseen")
         ),
-        "words": counts.select("token", "genre", F.log1p(F.col("weight") / _SMOOTHING).alias("gain")),
+        "words": counts.select("token", "genre", gain.alias("gain")),
     }
 
 

@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 from cineshard.operators.kmeans import sparse_kmeans
 from cineshard.operators.skew import spread_join
-from cineshard.operators.totals import collapse
+from cineshard.operators.totals import COPIES, collapse
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
 from cineshard.sources.workspace import materialize
 
 
 def _shares(tables: Tables) -> DataFrame:
-    """Each ``user_id`` with all their ``mentions``, and each ``genre`` with its ``share`` of them."""
+    """Each ``user_id`` with all their ``mentions``, and each ``genre`` with its ``share``."""
     requests = tables.requests("genres").where("user_id IS NOT NULL")
-    counts = materialize(collapse(requests.selectExpr("user_id", "explode(genres) AS genre"), "times"))
-    mentions = counts.groupBy("user_id").agg(F.sum("times").alias("mentions"))
-    shares = spread_join(counts, mentions, "user_id")
-    return materialize(shares.selectExpr("user_id", "mentions", "genre", "times / mentions AS share"))
+    counts = materialize(collapse(requests.selectExpr("user_id", "explode(genres) AS genre")))
+    mentions = counts.groupBy("user_id").agg(F.sum(COPIES).alias("mentions"))
+    share = (F.col(COPIES) / F.col("mentions")).alias("share")
+    both = spread_join(counts, mentions, "user_id")
+    return materialize(both.select("user_id", "mentions", "genre", share))
 
 
 def _with_points(shares: DataFrame) -> DataFrame:
-    """Each user with the ``point`` that stands for the ``weight`` of users with the same profile."""
+    """Each user with the ``point`` that stands for the ``weight`` of users with that profile."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "genre", "share")) for half in range(2))
     users = shares.groupBy("user_id", "mentions").agg(F.struct(*halves).alias("profile"))
-    points = users.groupBy("profile").agg(F.expr("min(user_id) AS point"), F.expr("count(*) AS weight"))
+    points = users.groupBy("profile").agg(
+        F.min("user_id").alias("point"), F.count("*").alias("weight")
+    )
     return materialize(spread_join(users, points, "profile").drop("profile"))
 
 

@@ -27,7 +27,9 @@ def weighted_groups(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     placed, members = with_homes(memberships)
     visits = F.col("group") != F.col("home")
-    sizes = placed.groupBy("group").agg(F.count("*").alias("all"), F.count_if(visits).alias("visitors"))
+    sizes = placed.groupBy("group").agg(
+        F.count("*").alias("all"), F.count_if(visits).alias("visitors")
+    )
     in_homes = spread_join(placed, sizes.where("visitors < all"), "group")
     pairs = (
         uncovered_pairs(placed)
@@ -69,10 +71,11 @@ def uncovered_pairs(placed: DataFrame) -> DataFrame:
     visitors = placed.where("group != home")
     later = visitors.selectExpr("group", "home AS other_home", "member_id AS b")
     homes = later.drop("b").distinct()
+    inside = placed.selectExpr("group AS other_home", "member_id")
     strangers = (
         spread_join(visitors, homes, "group", hot_in_right=homes)
         .where("home < other_home")
-        .join(placed.selectExpr("group AS other_home", "member_id"), ["other_home", "member_id"], "anti")
+        .join(inside, ["other_home", "member_id"], "anti")
         .selectExpr("group", "other_home", "member_id AS a")
     )
     both = spread_join(materialize(strangers), later, ["group", "other_home"], hot_in_right=later)

@@ -76,7 +76,7 @@ def _refilled(state: DataFrame, points: list[int], weights: list[int]) -> Column
 
 
 def _distances(entries: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    """Each point's squared ``distances`` to all centres, from entries that have their ``centre``."""
+    """Each point's squared ``distances`` to all centres, from entries with their ``centre``."""
     norms = centres.selectExpr(*(f"sum(pow(centre[{n}], 2))" for n in range(clusters))).first()
     squares = (
         F.expr(f"sum(value * (value - 2 * centre[{cluster}]))") + norm
@@ -91,4 +91,4 @@ def _with_nearest(points: DataFrame, weights: list[int]) -> DataFrame:
     options = (F.struct(distances[n].alias("distance"), F.lit(n).alias("cluster")) for n in used)
     best = F.array_min(F.array(*options))
     nearest = F.when(best["distance"] < own - _MARGIN, best["cluster"]).otherwise(F.col("cluster"))
-    return points.select("point", "weight", "cluster", nearest.alias("nearest"), own.alias("distance"))
+    return points.withColumns({"nearest": nearest, "distance": own}).drop("distances")

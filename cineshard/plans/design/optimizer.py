@@ -109,7 +109,7 @@ def _demand(tables: Tables, cities: Sequence[str]) -> DataFrame:
 
 
 def _steps_from(tables: Tables, starts: Collection[tuple], demand: DataFrame) -> DataFrame:
-    """Each ``site`` with its current and its starting sets, and those one step away, as ``chosen``."""
+    """Each ``site`` with ``chosen`` sets: its current one, its starts, and those a step away."""
     schema = {"site": "string", "chosen": "array<string>"}
     start = constant_rows(tables.spark, schema, starts)
     current = constant_rows(tables.spark, schema, [(s.name, s.cities) for s in tables.sites])
@@ -119,10 +119,13 @@ def _steps_from(tables: Tables, starts: Collection[tuple], demand: DataFrame) ->
         "site", "array_remove(chosen, city)"
     )
     steps = start.union(current).union(wider).union(narrower)
-    return materialize(steps.withColumn("chosen", F.sort_array(F.array_distinct("chosen"))).distinct())
+    in_order = F.sort_array(F.array_distinct("chosen"))
+    return materialize(steps.withColumn("chosen", in_order).distinct())
 
 
-def _row_options(tables: Tables, supply: DataFrame, demand: DataFrame, sets: DataFrame) -> DataFrame:
+def _row_options(
+    tables: Tables, supply: DataFrame, demand: DataFrame, sets: DataFrame
+) -> DataFrame:
     """Each ``site``, first ``year`` and ``chosen`` set of cities, with the totals it covers."""
     sites = tables.sites
     current_years = constant_rows(

@@ -61,7 +61,8 @@ def _matches_without_pairing(wishes: DataFrame, movies: DataFrame, credits: Data
     def matching(rows: DataFrame, name: str) -> DataFrame:
         fields = [field for field in SEARCHED_COLUMNS if field in rows.columns]
         searches = wishes.select("wishes", *(f"wishes.{wish}" for wish in ("level", *fields)))
-        return match_counts_by(searches, rows, fields, "movie_id").withColumnRenamed("matches", name)
+        counts = match_counts_by(searches, rows, fields, "movie_id")
+        return counts.withColumnRenamed("matches", name)
 
     of_any_year = credits.withColumn("level", F.lit(_LATEST_YEAR))
     both = matching(movies, "movies").join(matching(of_any_year, "credits"), ["wishes", "movie_id"])

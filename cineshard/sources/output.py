@@ -96,7 +96,7 @@ class OutputFolder:
         self._move_into_place(label)
 
     def withdraw(self, name: str, draft: Draft) -> None:
-        """Have the commit of ``draft`` move ``name`` to ``_replaced``, with nothing in its place."""
+        """Have ``draft``'s commit move ``name`` to ``_replaced``, with nothing in its place."""
         self._files.make_folder(f"{draft.folder}/ready/{_REMOVAL}{quote(name, safe='')}")
 
     def read(self, name: str, schema: Schema) -> DataFrame:

@@ -129,7 +129,8 @@ class Tables:
             return self.frames[name]
         if self.raw_format(name) == "csv":
             if name not in self._deliveries:
-                self._deliveries[name] = read_csv(self.spark, f"{self.folder}/{name}.csv", RAW[name])
+                path = f"{self.folder}/{name}.csv"
+                self._deliveries[name] = read_csv(self.spark, path, RAW[name])
             return self._deliveries[name]
         return self.spark.read.schema(ddl(RAW[name])).parquet(f"{self.folder}/{name}.parquet")
 

@@ -75,7 +75,8 @@ def test_many_nearly_equal_groups_are_not_squared(spark, groups, size):
     assert uncovered_pairs(with_homes(rows)[0]).isEmpty()
     network, members = weighted_groups(rows)
     assert network.count() < 2 * groups * size
-    degrees = network.join(members, "member_id").selectExpr("member", "weight * (group_size - 1) AS n")
+    named = network.join(members, "member_id")
+    degrees = named.selectExpr("member", "weight * (group_size - 1) AS n")
     assert dict(degrees.groupBy("member").sum("n").collect()) == {
         member: min(member, groups - 1) + size - max(member - size + 1, 0) - 1
         for member in range(size + groups - 1)

@@ -91,7 +91,9 @@ def test_a_site_chooses_among_twenty_cities(spark, tmp_path):
             for n, city in enumerate(cities)
         ],
         credits=[(n, "[]", "[]") for n in range(20)],
-        queries=[{"user_id": 1, "cities": str(some), "from_realese_date": "[2000]"} for some in asked],
+        queries=[
+            {"user_id": 1, "cities": str(some), "from_realese_date": "[2000]"} for some in asked
+        ],
     )
     tables = Tables(spark, folder, design=[Site("Only", "Home", 1990, tuple(cities))])
     best = optimize_fragment_design(spark, tables).first()

@@ -38,7 +38,12 @@ def test_twenty_crowded_ids_are_never_paired(spark, tmp_path, monkeypatch):
         ],
     )
     paired, offers = search._paired, []
-    monkeypatch.setattr(search, "_paired", lambda *sides: offers.append(paired(*sides)) or offers[0])
+
+    def watched(*sides):
+        offers.append(paired(*sides))
+        return offers[0]
+
+    monkeypatch.setattr(search, "_paired", watched)
     answers = search.answer_requests(spark, folder)
     assert bag(answers) == bag([(1, 1, 0, 20 * 600**2 + 1), (2, 1, 0, 600 + 19 + 1)])
     assert offers[0].count() == 1

@@ -16,10 +16,13 @@ SITES = (
 
 
 def movie(movie_id, year, city, title, *genres):
-    cells = {"genres": records(*genres), "spoken_languages": records("English")}
-    return {"movie_id": movie_id, "release_date": f"1/1/{year}", "cities": str([city])} | {
+    return {
+        "movie_id": movie_id,
+        "release_date": f"1/1/{year}",
+        "cities": str([city]),
         "title": title,
-        **cells,
+        "genres": records(*genres),
+        "spoken_languages": records("English"),
     }
 
 
@@ -101,7 +104,8 @@ LEGACY_RESULTS = {
 
 @pytest.mark.parametrize("name", RESULTS)
 def test_result(spark, folder, name):
-    assert bag(all_queries()[name](spark, Tables(spark, folder, design=SITES))) == bag(RESULTS[name])
+    tables = Tables(spark, folder, design=SITES)
+    assert bag(all_queries()[name](spark, tables)) == bag(RESULTS[name])
 
 
 @pytest.mark.parametrize("name", LEGACY_RESULTS)
@@ -122,7 +126,8 @@ def test_column_sizes_are_the_lengths_of_the_stored_texts(spark, folder):
         "cities": "['Eilat']",
     }
     assert bag(sizes.where("site = 'South'")) == bag(
-        ("South", 2, name, len(text), round(100 * len(text) / 45, 2)) for name, text in stored.items()
+        ("South", 2, name, len(text), round(100 * len(text) / 45, 2))
+        for name, text in stored.items()
     )
 
 

@@ -76,11 +76,12 @@ def test_a_batch_that_fails_halfway_is_booked_once(session, tmp_path, odd_dir, m
 
 def test_a_late_message_is_looked_up_under_its_own_date_only(session, tmp_path):
     messages = [(day, datetime(2024, 3, day), "1,2,3,Haifa,4") for day in (1, 2, 3)]
-    stream_daily_city_sales(session, write_tables(tmp_path, ticket_feed=messages), f"{tmp_path}/out")
+    folder = write_tables(tmp_path, ticket_feed=messages)
+    stream_daily_city_sales(session, folder, f"{tmp_path}/out")
     # Corrupted on purpose: the job fails if it reads the day in between.
     [between] = tmp_path.glob("out/messages/sale_date=2024-03-02/*/part-*")
     between.write_bytes(b"not Parquet")
-    folder = write_tables(tmp_path, ticket_feed=[messages[0], (9, *messages[2][1:])])
+    write_tables(tmp_path, ticket_feed=[messages[0], (9, *messages[2][1:])])
     sales = stream_daily_city_sales(session, folder, f"{tmp_path}/out").collect()
     assert {row.sale_date.day: row.purchases for row in sales} == {1: 1, 2: 1, 3: 2}
 
