@@ -14,7 +14,7 @@ from cineshard.session import concurrently
 from cineshard.sources.csv_files import read_csv, read_written_csv, write_csv
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, RAW, id_column
-from cineshard.sources.tables import CLEAN_SUFFIX, Data, Tables
+from cineshard.sources.tables import CLEAN_SUFFIX, LOOKALIKE_TEXTS, Data, Tables
 from cineshard.sources.workspace import scratch_folder
 from cineshard.views.catalogue import base_rows
 
@@ -80,9 +80,10 @@ def write_clean_tables(tables: Tables, output: OutputFolder) -> Tables:
     with output.commit() as draft:
 
         def write(name: str) -> None:
-            tables.stored(name).for_storage().write.parquet(draft.path(f"{name}.{CLEAN_SUFFIX}"))
+            tables.stored(name).clean().write.parquet(draft.path(f"{name}.{CLEAN_SUFFIX}"))
 
         concurrently(tables.spark, write, CLEAN)
+        tables.lookalike_texts().write.parquet(draft.path(LOOKALIKE_TEXTS))
     return Tables(tables.spark, output.root)
 
 

@@ -19,8 +19,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 def _overviews(tables: Tables) -> DataFrame:
     """Each different overview of a ``movie_id`` as ``tokens``, with its ``known_genres``."""
-    movies = tables.stored("movies")
-    described = movies.rows.select("movie_id", movies.text("overview").alias("overview")).dropna()
+    described = tables.movie_texts("overview").dropna()
     genres = movie_genres(tables).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
     words = F.regexp_extract_all(F.lower("overview"), F.lit(_WORD), 0)
     return spread_join(described.distinct(), genres, "movie_id", "left", hot_in=described).select(

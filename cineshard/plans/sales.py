@@ -29,9 +29,8 @@ def top_movies_by_city(spark: SparkSession, data: Data, *, places: int = 10) ->
         .agg(total("number_of_tickets").alias("tickets"))
     )
     top = materialize(top_per_group(sold, ["city"], [F.desc("tickets"), "movie_id"], places))
-    movies = tables.stored("movies")
-    ranked = spread_join(movies.rows, top, "movie_id", "left_semi")
-    titles = ranked.groupBy("movie_id").agg(F.min(movies.text("title")).alias("title"))
+    ranked = spread_join(tables.movie_texts("title"), top, "movie_id", "left_semi")
+    titles = ranked.groupBy("movie_id").agg(F.min("title").alias("title"))
     return top.join(titles, "movie_id", "left").select(
         "city", "place", "movie_id", "title", "tickets"
     )

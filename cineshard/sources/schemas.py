@@ -98,10 +98,6 @@ CLEAN: Mapping[str, Schema] = {
 # Credits arrive in two deliveries; the credits table is all rows of both.
 CREDIT_DELIVERIES = ("credits_1", "credits_2")
 
-# Further columns of the stored clean tables. Where a text has become the placeholder although it
-# was not null, they hold what it was.
-AS_GIVEN = {"movies": {text: f"{text}_as_given" for text in ("overview", "tagline", "title")}}
-
 
 def ddl(schema: Schema) -> str:
     """A schema as the text that Spark's readers take."""

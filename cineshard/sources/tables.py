@@ -6,19 +6,24 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cineshard.domain import DEFAULT_SITES, Site
+from cineshard.domain import DEFAULT_SITES, MISSING_TEXT, Site
 from cineshard.operators.totals import stack
 from cineshard.sources.cleaning import RULES, RuleSet, StoredTable
 from cineshard.sources.csv_files import read_csv
 from cineshard.sources.filesystem import FileSystem
-from cineshard.sources.schemas import AS_GIVEN, CLEAN, CREDIT_DELIVERIES, RAW, ddl
+from cineshard.sources.schemas import CLEAN, CREDIT_DELIVERIES, RAW, ddl
 
 log = logging.getLogger(__name__)
 
 CLEAN_SUFFIX = "clean.parquet"
 RAW_FORMATS = ("parquet", "csv")
 
+# The cleaning job lists here the real texts of movies that it has made look like missing ones.
+LOOKALIKE_TEXTS = "movies.lookalikes.parquet"
+_LOOKALIKES = {"movie_id": "bigint", "field": "string", "text": "string"}
+
 # Site rules become constants in query plans, so their number is checked.
 MAX_SITES = 1000
 
@@ -89,8 +94,7 @@ class Tables:
         if name in self.frames or not self._holds(name, CLEAN_SUFFIX):
             rows, rules = self.raw(name), self.rules.get(name, {})
         else:
-            schema = {**CLEAN[name], **dict.fromkeys(AS_GIVEN.get(name, {}).values(), "string")}
-            reader = self.spark.read.schema(ddl(schema))
+            reader = self.spark.read.schema(ddl(CLEAN[name]))
             rows, rules = reader.parquet(f"{self.folder}/{name}.{CLEAN_SUFFIX}"), {}
         return StoredTable(name, rows, rules, self.counts_placeholders)
 
@@ -120,6 +124,26 @@ class Tables:
         """``movie_id`` and ``fields`` of every movies row."""
         return self.stored("movies").select(["movie_id", *fields])
 
+    def movie_texts(self, field: str) -> DataFrame:
+        """``movie_id`` and the text ``field`` of each movies row that has one, as it was given."""
+        movies = self.stored("movies")
+        texts = movies.rows.select("movie_id", field).dropna(subset=field)
+        if field in movies.rules:
+            return texts
+        texts = texts.where(F.col(field) != MISSING_TEXT)
+        if not self._files.exists(path := f"{self.folder}/{LOOKALIKE_TEXTS}"):
+            return texts
+        listed = self.spark.read.schema(ddl(_LOOKALIKES)).parquet(path)
+        return texts.union(listed.where(F.col("field") == field).drop("field"))
+
+    def lookalike_texts(self) -> DataFrame:
+        """The titles and overviews that are empty or happen to equal the placeholder."""
+        texts = stack(
+            self.movie_texts(name).select("movie_id", F.lit(name), name).toDF(*_LOOKALIKES)
+            for name in ("title", "overview")
+        )
+        return texts.where(F.col("text").isin("", MISSING_TEXT))
+
     def credits(self, *fields: str) -> DataFrame:
         """``movie_id`` and ``fields`` of every credits row."""
         return self.stored("credits").select(["id", *fields]).withColumnRenamed("id", "movie_id")
