@@ -8,6 +8,7 @@ from cineshard import Tables
 from cineshard.fragments.placement import fragment_rows
 from cineshard.jobs.ingest import write_clean_tables
 from cineshard.jobs.report import INSIGHTS
+from cineshard.operators import ranking
 from cineshard.plans.insights import cities, genres, people
 from cineshard.plans.insights.summary import location_summary
 from cineshard.sources.output import OutputFolder
@@ -25,8 +26,9 @@ def session(spark):
     return session
 
 
-def scanned_columns(rows):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows))
+def scanned_columns(folder, frames):
+    plans = "\n".join(map(physical_plan, frames))
+    schemas = re.findall(rf"{re.escape(folder)}.*ReadSchema: struct<(.*)>", plans)
     return sorted(re.findall(r"(\w+):", schema) for schema in schemas)
 
 
@@ -52,8 +54,11 @@ def test_cleaning_needs_no_python_and_no_shuffle(session, sample_dir, table):
         (cities.ticket_matrix, ["user_id", "number_of_tickets", "city"]),
     ],
 )
-def test_each_table_is_read_once_and_only_in_part(session, sample_dir, query, columns):
-    assert scanned_columns(query(session, sample_dir)) == [columns, ["user_id", "user_location"]]
+def test_each_table_is_read_once_and_only_in_part(session, sample_dir, monkeypatch, query, columns):
+    frames, store = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda rows: frames.append(rows) or store(rows))
+    frames.append(query(session, sample_dir))
+    assert scanned_columns(sample_dir, frames) == [columns, ["user_id", "user_location"]]
 
 
 def test_the_summary_reads_the_search_log_once(session, sample_dir):
