@@ -5,6 +5,7 @@ Adaptive execution splits skewed partitions too, but not when a side of the join
 of an aggregation, which is the usual case in this library, nor when only the output is large.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ _SIGHTINGS_PER_LANE = 100
 # Up to this many hot keys become constants in the plan. More are stored as a table.
 _FEW_KEYS = 1000
 
+_UNSTEADY = re.compile("double|float|array<|map<")
+
 _LEFT, _RIGHT = "_left_lane", "_right_lane"
 _LANES = {"_key_hash": "bigint", _LEFT: "bigint", _RIGHT: "bigint"}
 
@@ -156,9 +159,11 @@ def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
 def _in_own_lane(rows: DataFrame, lanes: str) -> DataFrame:
     """Pick one of a row's ``lanes`` by its values and its input partition.
 
-    Unlike a random number, that is the same when a lost task runs again.
+    Unlike a random number, that is the same when a lost task runs again. Floating-point sums and
+    gathered lists might not be, so they are left out.
     """
-    return rows.withColumn(lanes, F.pmod(F.xxhash64("*", F.spark_partition_id()), lanes))
+    steady = (f"`{name}`" for name, kind in rows.dtypes if not _UNSTEADY.search(kind))
+    return rows.withColumn(lanes, F.pmod(F.xxhash64(*steady, F.spark_partition_id()), lanes))
 
 
 def _in_turn(rows: DataFrame, lanes: str) -> DataFrame:
