@@ -23,7 +23,7 @@ from cineshard.sources.csv_files import exact_path
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.schemas import RAW
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 from cineshard.views.catalogue import narrowed_to
 
 # The batches of corrections are first folded into one at this number, and then whenever it doubles.
@@ -168,6 +168,7 @@ def _rewrite(
         changes.write.parquet(draft.path(f"{_REPORTS}/{label}"))
 
 
+@frees_scratch
 def refresh_site_fragments(
     spark: SparkSession, data: Data, sites_dir: str | None = None
 ) -> DataFrame:

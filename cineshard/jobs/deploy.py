@@ -20,7 +20,7 @@ from cineshard.functions.list_text import from_list_text
 from cineshard.operators.skew import spread_join
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 
 def deploy(tables: Tables, output: OutputFolder, replace: bool = False) -> None:
@@ -36,6 +36,7 @@ def deploy(tables: Tables, output: OutputFolder, replace: bool = False) -> None:
         write_fragments(rows, fragments_of(tables.sites), draft, path_of)
 
 
+@frees_scratch
 def deploy_site_fragments(
     spark: SparkSession, data: Data, output_dir: str | None = None, *, replace: bool = False
 ) -> DataFrame:

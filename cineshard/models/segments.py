@@ -8,7 +8,7 @@ from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import COPIES, collapse
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 
 def _shares(tables: Tables) -> DataFrame:
@@ -31,6 +31,7 @@ def _with_points(shares: DataFrame) -> DataFrame:
     return materialize(spread_join(users, points, "profile").drop("profile"))
 
 
+@frees_scratch
 def segment_users_by_genre(
     spark: SparkSession, data: Data, output_dir: str | None = None, *, segments: int = 5
 ) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cineshard.operators.co_membership import weighted_groups
 from cineshard.operators.skew import repeated_join
 from cineshard.operators.totals import add_up
-from cineshard.sources.workspace import Snapshots
+from cineshard.sources.workspace import Snapshots, frees_scratch
 
 # Conjugate gradients gain a digit in at most four passes at damping 0.85, so this is never near.
 _MAX_PASSES = 500
 
 
+@frees_scratch
 def co_membership_pagerank(
     memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cineshard.operators.skew import spread_join
 from cineshard.session import ship_by_value
-from cineshard.sources.workspace import Snapshots, materialize
+from cineshard.sources.workspace import Snapshots, frees_scratch, materialize
 
 _ENDS = ("source", "target")
 
@@ -29,6 +29,7 @@ _EDGES_PER_TASK = 500_000
 ship_by_value(__name__)
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and the component's ``size``.
 

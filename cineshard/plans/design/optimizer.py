@@ -27,7 +27,7 @@ from cineshard.plans.design.routing import request_needs
 from cineshard.session import concurrently
 from cineshard.sources.schemas import list_columns
 from cineshard.sources.tables import Data, Tables
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 # Bytes of the id, year and separators in a row of fragment 1 or 2, and in one of fragment 3.
 ROW_BYTES = 20
@@ -207,6 +207,7 @@ def _cheapest(options: DataFrame, cities: Sequence[str]) -> DataFrame:
     )
 
 
+@frees_scratch
 def optimize_fragment_design(
     spark: SparkSession, data: Data, *, remote_weight: float = 2.0
 ) -> DataFrame:

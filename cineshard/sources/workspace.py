@@ -4,12 +4,18 @@ That folder is shared by the cluster, so nothing in it is lost with an executor.
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.sources.filesystem import FileSystem, TemporaryFolder
 
+# The intermediate tables made so far by the innermost running function that frees its scratch.
+_MADE: ContextVar[list[TemporaryFolder]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -44,6 +50,7 @@ class Snapshots:
         """Store ``rows`` and return them without their lineage. The previous state is removed."""
         spark = rows.sparkSession
         folder = scratch_folder(spark)
+        _MADE.get([]).append(folder)
         rows.write.mode("append").parquet(folder.path)
         if self._latest:
             self._latest.remove()
@@ -52,9 +59,34 @@ class Snapshots:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts until the Spark application ends.
+    """Compute ``rows`` once into a table that lasts at most until the Spark application ends.
 
     Unlike a cache it survives lost executors, and unlike ``checkpoint()`` it can be read by
     column and tells the planner its true size.
     """
     return Snapshots().advance(rows)
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have ``operator`` remove the intermediate tables that it made and its result does not scan.
+
+    Subqueries are not seen, so the result must not reach such a table only through one.
+    """
+
+    @wraps(operator)
+    def tidy(*arguments, **options) -> DataFrame:
+        made: list[TemporaryFolder] = []
+        outer = _MADE.set(made)
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _MADE.reset(outer)
+        scanned = {file.split("/")[-2] for file in result.inputFiles()}
+        for folder in made:
+            if folder.path.split("/")[-1] in scanned:
+                _MADE.get([]).append(folder)
+            else:
+                folder.remove()
+        return result
+
+    return tidy

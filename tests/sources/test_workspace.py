@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from cineshard.sources.filesystem import FileSystem
-from cineshard.sources.workspace import Snapshots, materialize, shared_folder
+from cineshard.sources.workspace import Snapshots, frees_scratch, materialize, shared_folder
 
 
 def files_of(rows):
@@ -35,3 +35,16 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         FileSystem(spark, str(tmp_path)).temporary_folder(str(tmp_path))
+
+
+def test_an_operator_keeps_only_the_tables_that_its_result_reads(spark):
+    given, steps = materialize(spark.range(5)), []
+
+    @frees_scratch
+    def doubled(rows):
+        steps.append(materialize(rows.selectExpr("2 * id AS id")))
+        return materialize(steps[0])
+
+    result = doubled(given)
+    assert (result.count(), given.count()) == (5, 5)
+    assert not any(file.exists() for file in files_of(steps[0]))
