@@ -63,10 +63,10 @@ class KneserNeyPair:
         lean[: len(words)] = _own_or(words["lean"], lean[: len(words)])
         contexts = np.concatenate([words["contexts"].to_numpy(), np.ones(len(stems)), [0]])
         whole = np.array([all_contexts + len(stems)])
-        kept, left_over = _discounted(
-            contexts, by_class(contexts, lean), np.zeros(len(contexts), np.int64), whole, discount
-        )
-        self._unigrams = kept + left_over * (contexts + 1) / (contexts + 1).sum()
+        counts, one_history = by_class(contexts, lean), np.zeros(len(contexts), np.int64)
+        kept, left_over = _discounted(contexts, counts, one_history, whole, discount)
+        shared = counts.min(axis=0) + 1
+        self._unigrams = kept + left_over * shared / shared.sum()
 
         # Words whose 32-bit hashes collide are one and the same predecessor.
         short, history_of = np.unique(keys[: len(words)].astype(np.int32), return_inverse=True)
