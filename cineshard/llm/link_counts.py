@@ -1,8 +1,9 @@
 """Counting the exact links inside neighbourhoods of candidate near copies, without listing pairs.
 
 Jaccard distance is a metric, so all sets within half the allowed distance of a centre are linked to
-each other. That *core* of a large neighbourhood is counted by arithmetic. The other sets are
-compared with their whole neighbourhood in tiles of bounded size, by matrix products.
+each other. That *core* of a large neighbourhood is counted by arithmetic. A set with too many
+shingles that no other member has cannot have a link, as when texts share only a long passage. The
+sets in between are compared with their neighbourhood in tiles of bounded size, by matrix products.
 """
 
 from functools import partial
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.llm.arrays import run_bounds
-from cineshard.llm.batches import Batches, group_chunks
+from cineshard.llm.arrays import run_bounds, running_sums, sums_within
+from cineshard.llm.batches import Batches, group_chunks, lists_of
 from cineshard.llm.shingles import ShingleSets
 from cineshard.operators.components import lowest_connected
 from cineshard.operators.skew import spread_join
@@ -30,7 +31,8 @@ def count_links(members: DataFrame, threshold: float, width: int, tile_bytes: in
     ``members`` is a stored table with the ``neighbourhood`` and ``text`` of each ``set``, and the
     number of ``copies`` that a link to it stands for. A side of a tile has about ``tile_bytes``.
     """
-    load = F.greatest(F.length("text"), F.lit(_LEAST_BYTES)) / tile_bytes
+    # A text fills one block at most, so that a few very long ones do not make many empty tiles.
+    load = F.least(F.greatest(F.length("text"), F.lit(_LEAST_BYTES)) / tile_bytes, F.lit(1.0))
     blocks = F.ceil(F.sum(load)).alias("blocks")
     large = materialize(members.groupBy("neighbourhood").agg(blocks).where("blocks > 1"))
     small = spread_join(members, large, "neighbourhood", "left_anti")
@@ -40,7 +42,8 @@ def count_links(members: DataFrame, threshold: float, width: int, tile_bytes: in
         return _compare_tiles(tiled, threshold, width)
 
     crowds = spread_join(members, large, "neighbourhood").withColumn("block", _block("blocks"))
-    crowds = materialize(_mark_cores(crowds, (1 + threshold) / 2, width))
+    marked = materialize(_mark_cores(crowds, (1 + threshold) / 2, width))
+    crowds = materialize(_without_loners(marked, threshold))
     core = F.col("core")
     totals = crowds.groupBy("neighbourhood").agg(
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
@@ -58,7 +61,10 @@ def _block(blocks: str) -> Column:
 
 
 def _mark_cores(crowds: DataFrame, similarity: float, width: int) -> DataFrame:
-    """Whether each set is in the ``core``. Any centre gives right counts; a good one saves work."""
+    """Whether each set is in the ``core``, its ``size``, and its shingles ``off_centre``.
+
+    Any centre gives right counts; a good one saves work.
+    """
 
     def find_centre(block: pa.Table) -> pa.Table:
         centre = ShingleSets.of(block["text"].combine_chunks(), width).consensus().tobytes()
@@ -67,7 +73,14 @@ def _mark_cores(crowds: DataFrame, similarity: float, width: int) -> DataFrame:
     def mark(block: pa.Table, centre: pa.Table) -> pa.Table:
         shingles = np.frombuffer(b"".join(centre["centre"].to_pylist()), np.uint64)
         sets = ShingleSets.of(block["text"].combine_chunks(), width)
-        return block.append_column("core", [sets.similarities_to(shingles) > similarity])
+        off_centre = ~np.isin(sets.hashes, shingles)
+        extra = sums_within(off_centre, sets.bounds)
+        columns = {
+            "core": (sets.sizes() - extra) / (len(shingles) + extra) > similarity,
+            "size": sets.sizes(),
+            "off_centre": lists_of(sets.hashes[off_centre].view(np.int64), running_sums(extra)),
+        }
+        return pa.table(dict(zip(block.column_names, block.columns)) | columns)
 
     centres = (
         crowds.where("block = 0")
@@ -77,7 +90,21 @@ def _mark_cores(crowds: DataFrame, similarity: float, width: int) -> DataFrame:
     )
     keys = ("neighbourhood", "block")
     paired = crowds.groupBy(*keys).cogroup(centres.groupBy(*keys))
-    return paired.applyInArrow(mark, f"{crowds.schema.toDDL()}, core boolean")
+    added = "core boolean, size bigint, off_centre array<bigint>"
+    return paired.applyInArrow(mark, f"{crowds.schema.toDDL()}, {added}")
+
+
+def _without_loners(marked: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share enough shingles with the rest of their neighbourhood to have a link."""
+    holders = (
+        marked.select("neighbourhood", "set", F.explode("off_centre").alias("shingle"))
+        .groupBy("neighbourhood", "shingle")
+        .agg(F.count("*").alias("sets"), F.min("set").alias("set"))
+    )
+    private = holders.where("sets = 1").groupBy("set").agg(F.count("*").alias("private"))
+    at_best = (F.col("size") - F.zeroifnull("private")) / F.col("size")
+    hopeful = marked.join(private, "set", "left").where(at_best >= threshold)
+    return hopeful.drop("size", "off_centre", "private")
 
 
 def _deal_tiles(crowds: DataFrame) -> DataFrame:

@@ -66,11 +66,6 @@ class ShingleSets(NamedTuple):
         shingles, counts = np.unique(self.hashes, return_counts=True)
         return shingles[2 * counts > len(self.bounds) - 1]
 
-    def similarities_to(self, shingles: np.ndarray) -> np.ndarray:
-        """The Jaccard similarity of each set with one other."""
-        common = sums_within(np.isin(self.hashes, shingles), self.bounds)
-        return common / (self.sizes() + len(shingles) - common)
-
     def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The matrix of Jaccard similarities between the sets numbered ``left`` and ``right``.
 

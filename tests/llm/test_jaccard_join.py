@@ -1,8 +1,10 @@
+import pyarrow as pa
 import pytest
 
+from cineshard.llm import link_counts
 from cineshard.llm.chosen_path import Search
 from cineshard.llm.jaccard_join import jaccard_join
-from tests.llm.support import documents, edited, odd_rows, ordered, prose
+from tests.llm.support import documents, edited, odd_rows, ordered, prose, table
 
 
 def shingles(text):
@@ -36,6 +38,7 @@ def corpus():
         *((n, edited(base, n, n % 9)) for n in range(70)),
         *((100 + n, " ".join(chain[8 * n : 8 * n + 100])) for n in range(20)),
         *((200 + n, f"{header} {prose(n, 50)}") for n in range(40)),
+        *((250 + n, edited(prose("long", 9000), n, 50)) for n in range(3)),
         (300, "Two  Words"),
         (301, "two\nwords"),
         (302, "two words more"),
@@ -60,6 +63,24 @@ def test_pairs_just_at_the_threshold_reach_the_recall(spark):
     assert sum(links[pair] for pair in range(1, 600, 2)) == 0
 
 
+def test_tight_copies_and_texts_that_share_only_a_passage_need_no_tile(spark, monkeypatch):
+    passage = prose("passage", 200)
+    texts = [f"{passage} tight{n}" for n in range(300)]
+    texts += [f"{passage} {prose(n, 80)}" for n in range(300)]
+    columns = dict.fromkeys(("neighbourhood", "set", "copies"), pa.int64()) | {"text": pa.binary()}
+    members = table(spark, [(0, n, 2, text.encode()) for n, text in enumerate(texts)], **columns)
+    compare, tiled_rows = link_counts._compare_tiles, []
+
+    def watched(tiled, *options):
+        tiled_rows.append(tiled.count())
+        return compare(tiled, *options)
+
+    monkeypatch.setattr(link_counts, "_compare_tiles", watched)
+    links = link_counts.count_links(members, 0.8, 5, tile_bytes=100_000).collect()
+    assert ordered(links) == ordered((n, 2 * 299, 0) for n in range(300))
+    assert tiled_rows == [0]
+
+
 def test_an_impossible_recall_is_refused():
     with pytest.raises(ValueError):
         Search(recall=1.0)
