@@ -84,17 +84,25 @@ class PreTokenizer:
         bounds = np.searchsorted(cuts, text_bounds)
         return Words(encoded.indices.to_numpy(), encoded.dictionary, bounds, cuts[:-1], cuts[1:])
 
-    def encode(self, pieces: pa.Array, at_a_time: int = 500) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, pieces: pa.Array, at_a_time: int = 200) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some pre-tokens, and their bounds."""
+        data, bounds = bytes_of(pieces)
+        # The library always splits between a visible character and a blank, and fewer and longer
+        # strings cost it less. So pieces that meet in that way are handed over as one.
+        before, after = data[bounds[1:-1] - 1], data[bounds[1:-1]]
+        apart = np.ones(len(bounds), bool)
+        apart[1:-1] = (after != ord(" ")) | (before <= ord(" ")) | (before > ord("~"))
+        apart[::at_a_time] = True
         ids = [np.zeros(0, np.uint32)]
         for start in range(0, len(pieces), at_a_time):
-            words = pieces.slice(start, at_a_time).cast(pa.string()).to_pylist()
+            some = slice(start, start + at_a_time + 1)
+            strings = strings_of(data, bounds[some][apart[some]]).view(pa.string()).to_pylist()
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words], is_pretokenized=True, add_special_tokens=False
+                [strings], is_pretokenized=True, add_special_tokens=False
             )
             ids.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(ids)
-        return ids, np.searchsorted(running_sums(self._token_bytes[ids]), bytes_of(pieces)[1])
+        return ids, np.searchsorted(running_sums(self._token_bytes[ids]), bounds)
 
     def _byte_kinds(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The kind of each byte's character, and the starts and widths of multibyte characters."""
