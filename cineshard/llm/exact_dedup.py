@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cineshard.llm.corpus import keep_one_per_group, row_key, sift, text_bytes
 from cineshard.operators.skew import spread_join
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 
 def content_hash(text: Column) -> Column:
@@ -58,6 +58,7 @@ def find_exact_copies(
     )
 
 
+@frees_scratch
 def drop_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents that ``find_exact_copies`` keeps, with all their columns unchanged."""
     copies = find_exact_copies(documents, keep).where("group_size > 1")

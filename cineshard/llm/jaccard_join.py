@@ -19,9 +19,10 @@ from cineshard.llm.link_counts import count_links
 from cineshard.llm.shingles import ShingleSets
 from cineshard.operators.components import connected_components
 from cineshard.operators.skew import spread_join
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 
+@frees_scratch
 def jaccard_join(
     documents: DataFrame, search: Search = Search(), width: int = 5, tile_bytes: int = 2 << 20
 ) -> DataFrame:
@@ -64,6 +65,7 @@ def jaccard_join(
     )
 
 
+@frees_scratch
 def drop_near_copies(documents: DataFrame, search: Search = Search(), width: int = 5) -> DataFrame:
     """The first document of each class of ``jaccard_join``, with all its columns unchanged."""
     linked = jaccard_join(documents, search, width).where("class_size > 1")

@@ -20,7 +20,7 @@ from cineshard.llm.corpus import doc_id, text_bytes, with_offsets
 from cineshard.llm.exact_dedup import content_hash
 from cineshard.llm.token_counts import build_lookup, token_count
 from cineshard.operators.shaping import use_all_cores
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 _PIECE = ("doc_id", "source", "cluster", "piece", "token_start", "n_tokens")
 
@@ -51,6 +51,7 @@ def best_fit(
     return places
 
 
+@frees_scratch
 def pack_items(items: DataFrame, capacity: int, pool_size: int = 4096) -> DataFrame:
     """Pack ``items`` (``doc_id``, ``n_tokens``, ``source``, ``cluster``) into bins of ``capacity``.
 

@@ -30,7 +30,7 @@ from cineshard.llm.batches import (
 from cineshard.llm.corpus import ROW, keyed_texts, sift
 from cineshard.llm.suffix_sort import Stretches, anchored_stretches, repeated_spans
 from cineshard.operators.skew import spread_join
-from cineshard.sources.workspace import materialize
+from cineshard.sources.workspace import frees_scratch, materialize
 
 _STRETCH = f"seed bigint, {ROW}, start bigint, lead bigint, bytes binary"
 _SPAN_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -39,6 +39,7 @@ _SPAN_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _FAN_OUT = 8
 
 
+@frees_scratch
 def remove_repeats(documents: DataFrame, window: int = 400, group_limit: int = 20_000) -> DataFrame:
     """Remove each byte inside a string of ``window`` bytes that also starts anywhere else.
 

@@ -15,8 +15,10 @@ from cineshard.llm.jaccard_join import drop_near_copies
 from cineshard.llm.packing import pack_documents
 from cineshard.llm.toxicity import drop_toxic, fit_toxicity
 from cineshard.sources.output import OutputFolder
+from cineshard.sources.workspace import frees_scratch
 
 
+@frees_scratch
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Equal texts fare alike."""
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
@@ -52,6 +54,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
