@@ -8,13 +8,16 @@ from cineshard.sources.schemas import RAW
 from tests.support import bag
 
 # Made-up text from the characters that CSV readers tend to mangle.
-AWKWARD = ["a", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\0", "🎬"]
+AWKWARD = ["a", " ", ",", '"', "'", "\\", "\r", "\t", "#", "\0", "🎬"]
 
 
-def test_text_survives_the_round_trip_character_for_character(spark, tmp_path):
-    texts = ["".join(letters) for size in (1, 2, 3) for letters in product(AWKWARD, repeat=size)]
+@pytest.mark.parametrize("line_break", ["\n", "n"], ids=["whole files", "split files"])
+def test_text_survives_the_round_trip_character_for_character(spark, tmp_path, line_break):
+    signs = [*AWKWARD, line_break]
+    texts = ["".join(letters) for size in (1, 2, 3) for letters in product(signs, repeat=size)]
     rows = [(text, number, text) for number, text in enumerate(texts)]
-    rows += [(None, None, None), ("first", None, "last"), ("long\n" * 300_000, 2**63 - 1, None)]
+    rows += [(None, None, None), ("first", None, "last")]
+    rows.append((f"long{line_break}" * 300_000, 2**63 - 1, None))
     schema = {"first": "string", "id": "bigint", "last": "string"}
     write_csv(spark.createDataFrame(rows, "first string, id long, last string"), f"{tmp_path}/t")
     assert bag(read_csv(spark, f"{tmp_path}/t", schema)) == bag(rows)

@@ -1,5 +1,6 @@
 """Building small data folders, and comparing results."""
 
+import threading
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -92,5 +93,26 @@ def configured(spark, setting: str, value: object):
         spark.conf.unset(setting)
 
 
+@contextmanager
+def shuffle_files_vanishing(spark):
+    environment = spark.sparkContext._jsc.sc().env()
+    executor = environment.executorId()
+    finished = threading.Event()
+
+    def lose_them_again_and_again():
+        for _ in range(20):
+            if finished.wait(1.0):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+
+    saboteur = threading.Thread(target=lose_them_again_and_again)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,8 @@
 """Results stay whole when shuffle files vanish in mid-query, as they do with a lost executor."""
 
-import threading
-from contextlib import contextmanager
-
 from cineshard.registry import all_queries
 from cineshard.session import concurrently
-from tests.support import bag, expected
+from tests.support import bag, expected, shuffle_files_vanishing
 
 # The queries that salt joins, number rows or iterate, and so depend most on repeatable tasks.
 QUERIES = (
@@ -16,27 +13,6 @@ QUERIES = (
 )
 
 
-@contextmanager
-def shuffle_files_vanishing(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    executor = environment.executorId()
-    finished = threading.Event()
-
-    def lose_them_again_and_again():
-        for _ in range(20):
-            if finished.wait(1.0):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-
-    saboteur = threading.Thread(target=lose_them_again_and_again)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
-
-
 def shuffles_since(context, first_id):
     known = context.env().mapOutputTracker().shuffleStatuses()
     looked_up = (known.get(shuffle_id) for shuffle_id in range(first_id, context.newShuffleId()))
