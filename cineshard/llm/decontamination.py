@@ -131,7 +131,8 @@ def decontaminate(
     """The documents with all their columns, and with the spans of ``find_contamination`` cut out.
 
     A document goes altogether if more than ``max_share`` of its words are hit. Clean documents,
-    null texts among them, stay as they are. A column ``n_chars`` follows the new text.
+    null texts among them, stay as they are. A column ``n_chars`` follows the new text. Spans are
+    judged on the input, so words that a cut brings together are not searched again.
     """
     scanned = evaluate_once(_scan(documents, benchmark, limits), ["document"], [F.col("found")])
     rest = F.col("found.rest").cast("string")

@@ -1,27 +1,12 @@
 import os
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from cineshard.llm import queries, statements
-from tests.llm.support import CLASHING, document_table, edited, odd_rows, ordered, prose
-
-ITEM = prose("item", 30)
-
-
-def write_corpus(folder, rows, toxic_ids=()):
-    table = document_table(rows)
-    for name in CLASHING:
-        table = table.append_column(name, pa.array(["extra"] * len(rows), pa.string()))
-    toxic = pa.array([int(doc_id in toxic_ids) for doc_id, _ in rows], pa.int32())
-    pq.write_table(table, folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": table["doc_id"], "toxic": toxic}), folder / "labels.parquet")
-    items = pa.table({"item_id": [1, 2, None], "text": [ITEM, None, "one two"]})
-    pq.write_table(items, folder / "benchmark.parquet")
-    return str(folder)
+from tests.llm.support import ITEM, edited, odd_rows, ordered, prose, write_corpus
 
 
 @pytest.fixture(scope="module")
