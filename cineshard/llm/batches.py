@@ -104,7 +104,8 @@ class Lexicon:
 
     def __init__(self, strings: pa.Array):
         self._strings = strings.cast(pa.binary())
-        self._table = KeyTable(string_hashes(strings))
+        parts = (strings.slice(start, 1 << 16) for start in range(0, len(strings) + 1, 1 << 16))
+        self._table = KeyTable(np.concatenate([string_hashes(part) for part in parts]))
 
     def find(self, strings: pa.Array) -> np.ndarray:
         """The position of each string, or -1."""

@@ -6,7 +6,7 @@ worker, filled by the tokenizer library. Both only save time: the result is alwa
 
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -17,16 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import ranges, running_sums, sums_within
-from cineshard.llm.batches import Batches, Lexicon, bytes_of, text_chunks, totals
+from cineshard.llm.batches import Batches, Lexicon, bytes_of, strings_of, text_chunks, totals
 from cineshard.llm.corpus import doc_id, share, text_bytes
 from cineshard.llm.pretokens import PreTokenizer, check_byte_level
 from cineshard.operators.shaping import use_all_cores
 
-_NOMINATING_TASKS = 8
+_NOMINATING_TASKS = 4
 
 # Longer pre-tokens are left to the workers, so that the size of the table has a bound.
 _ENTRY_BYTES = 64
 
+_ENTRY = "piece binary, count bigint, ids binary"
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -39,13 +41,16 @@ def tokenizable_text() -> Column:
 
 
 class TokenLookup:
-    """The ids of pre-tokens, from the table of ``frequent`` ones or from the worker's cache."""
+    """The ids of pre-tokens, from the table of ``frequent`` ones or from the worker's cache.
+
+    The table has each ``piece`` with its ``ids``, packed as 32-bit numbers.
+    """
 
-    def __init__(self, definition: str, frequent: pa.Array, cache_entries: int = 200_000):
+    def __init__(self, definition: str, frequent: pa.Table, cache_entries: int = 300_000):
         self._definition = definition
-        self._frequent = Lexicon(frequent)
-        self._ids, bounds = PreTokenizer(definition).encode(frequent)
-        self._bounds = bounds.astype(np.int32)
+        self._frequent = Lexicon(frequent["piece"].combine_chunks())
+        packed, bounds = bytes_of(frequent["ids"].combine_chunks())
+        self._ids, self._bounds = packed.view(np.uint32), (bounds // 4).astype(np.int32)
         self._cache_entries = cache_entries
         self._cache: dict[bytes, bytes] = {}
 
@@ -107,32 +112,35 @@ def build_lookup(
     """
     definition = Path(tokenizer or tokenizer_file()).read_text(encoding="utf-8")
     check_byte_level(definition)
-
-    def most_frequent(counts: Batches) -> pa.RecordBatch:
-        best = pa.record_batch([[], []], pa.schema({"piece": pa.binary(), "count": pa.int64()}))
-        for more in totals(counts, "piece"):
-            (both,) = totals([pa.concat_batches([best, more])], "piece")
-            best = both.take(np.argsort(-both["count"].to_numpy(), kind="stable")[:table_entries])
-        return best
-
-    def count_pieces(batches: Batches) -> Batches:
-        splitter = PreTokenizer(definition)
-        for chunk in text_chunks(batches):
-            pieces = splitter.split(chunk["text"])
-            yield pa.record_batch({"piece": pieces.distinct, "count": np.bincount(pieces.codes)})
-
     share_of_rows = min(1.0, warm_up_documents / max(documents.count(), 1))
     nominees = (
         documents.sample(share_of_rows, seed=0)
         .select(tokenizable_text())
         .repartition(_NOMINATING_TASKS)
-        .mapInArrow(lambda rows: [most_frequent(count_pieces(rows))], "piece binary, count long")
-        .where(F.length("piece") <= _ENTRY_BYTES)
+        .mapInArrow(partial(_nominate, definition, table_entries), _ENTRY)
+        .toArrow()
     )
-    frequent = most_frequent(iter(nominees.toArrow().to_batches()))["piece"]
+    codes = nominees["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
+    best = np.argsort(-np.bincount(codes, nominees["count"].to_numpy()))[:table_entries]
+    frequent = nominees.take(np.unique(codes, return_index=True)[1][best])
     return share(documents.sparkSession, TokenLookup(definition, frequent))
 
 
+def _nominate(definition: str, entries: int, batches: Batches) -> Batches:
+    """The most frequent of the pre-tokens that recur in a task's texts, with their ids."""
+    splitter = PreTokenizer(definition)
+    chunks = (splitter.split(chunk["text"]) for chunk in text_chunks(batches))
+    counts = (pa.record_batch({"piece": p.distinct, "count": np.bincount(p.codes)}) for p in chunks)
+    best = pa.record_batch([[], []], pa.schema({"piece": pa.binary(), "count": pa.int64()}))
+    for more in totals(counts, "piece"):
+        (both,) = totals([pa.concat_batches([best, more])], "piece")
+        best = both.take(np.argsort(-both["count"].to_numpy())[:entries])
+    short = np.diff(bytes_of(best["piece"])[1]) <= _ENTRY_BYTES
+    best = best.filter(short & (best["count"].to_numpy() > 1))
+    ids, bounds = splitter.encode(best["piece"])
+    yield best.append_column("ids", strings_of(ids, 4 * bounds))
+
+
 def token_count(lookup: Broadcast) -> Column:
     """The number of tokens of a document's whole text, without begin or end tokens."""
 

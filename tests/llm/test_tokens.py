@@ -13,9 +13,13 @@ from cineshard.llm.token_files import read_token_files, read_token_range, write_
 from tests.llm.support import documents, odd_rows, ordered, prose
 
 LIBRARY = Tokenizer.from_file(tokenizer_file())
-TINY_LOOKUP = TokenLookup(
-    Path(tokenizer_file()).read_text("utf-8"), pa.array([b" a", b"'s", b"\n"]), cache_entries=8
+FREQUENT = pa.Table.from_pylist(
+    [
+        {"piece": piece.encode(), "ids": np.uint32(LIBRARY.encode(piece).ids).tobytes()}
+        for piece in (" a", "'s", "\n", "漢")
+    ]
 )
+TINY_LOOKUP = TokenLookup(Path(tokenizer_file()).read_text("utf-8"), FREQUENT, cache_entries=8)
 PIECES = (
     *("a", "B", "s", "'", "'s", "'ll", "1", "²", "é", "😀", "漢", ".", "\0", "́"),
     *(" ", " ", "\n", "\t", "\r", "\xa0", "　", "\x1c", "\x85"),
