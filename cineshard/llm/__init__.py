@@ -7,6 +7,9 @@ says otherwise, it treats odd rows in the same way:
 - Ids may be null or repeated. Every input row is a document and gets its own result.
 - Other columns are ignored or passed through, whatever their names.
 - An empty table gives an empty result with the usual columns.
+
+Most operators read their documents more than once, so give them a stored table. A task needs some
+tens of times the memory of its longest text.
 """
 
 from cineshard.session import ship_by_value

@@ -24,7 +24,7 @@ from cineshard.operators.shaping import use_all_cores
 
 _NOMINATING_TASKS = 4
 
-# Longer pre-tokens are left to the workers, so that the size of the table has a bound.
+# Longer pre-tokens are encoded anew in each batch, so that the bytes of both tiers have a bound.
 _ENTRY_BYTES = 64
 
 _ENTRY = "piece binary, count bigint, ids binary"
@@ -91,6 +91,8 @@ class TokenLookup:
         packed = ids.tobytes()
         self._cache.update(zip(new, (packed[a:b] for a, b in pairwise((4 * bounds).tolist()))))
         found = pa.array([self._cache[key] for key in keys], pa.binary())
+        for long_piece in np.flatnonzero(np.diff(bytes_of(pieces)[1]) > _ENTRY_BYTES):
+            del self._cache[keys[long_piece]]
         if len(self._cache) > self._cache_entries:
             older = len(self._cache) - self._cache_entries // 2
             self._cache = dict(islice(self._cache.items(), older, None))

@@ -23,7 +23,7 @@ TINY_LOOKUP = TokenLookup(Path(tokenizer_file()).read_text("utf-8"), FREQUENT, c
 PIECES = (
     *("a", "B", "s", "'", "'s", "'ll", "1", "²", "é", "😀", "漢", ".", "\0", "́"),
     *(" ", " ", "\n", "\t", "\r", "\xa0", "　", "\x1c", "\x85"),
-    *("<|endoftext|>", "<|endof", "text|>"),
+    *("<|endoftext|>", "<|endof", "text|>", "long" * 20),
 )
 PHRASES = st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=4)
 ROWS = odd_rows() + [(n * 37 % 101, f"It's {prose(n, n)} <|endoftext|>") for n in range(80)]
