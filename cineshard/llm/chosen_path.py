@@ -3,7 +3,8 @@
 A run starts with all sets in one bucket. A bucket is split by sampling sketch tokens: the sets that
 share a sampled token go on together. On average 1 / threshold tokens are sampled, so a similar pair
 keeps a common path with a chance that falls only slowly with depth, while other pairs soon part.
-Small buckets are compared by brute force, and runs are repeated until the recall is reached.
+Small buckets are compared by brute force, and runs are repeated until the recall is reached. A
+large bucket whose sets are much alike would hardly shrink, so all its sets are candidates at once.
 
 Pairs are never listed. The search yields only enough edges to connect the sets that may be similar.
 """
@@ -14,7 +15,7 @@ from math import ceil, floor, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import mix, owners, ranges, run_bounds
@@ -30,16 +31,17 @@ _SPLITS = 3
 # The first runs are planned for this depth. If they go deeper, more runs make up for it.
 _USUAL_DEPTH = 9
 
-# A large bucket that keeps this share of its parent is so alike that splitting it is in vain.
-_DENSE_SHARE = 0.25
+# A large bucket is dense if the mean similarity in it is this share of the threshold.
+_DENSE_SHARE = 0.6
+_SAMPLED_PAIRS = 8
 
 
 @dataclass(frozen=True)
 class Search:
     """A search for pairs of at least the similarity ``threshold``.
 
-    Each such pair is found with a chance of ``recall`` or more. Buckets of up to ``bucket_limit``
-    sets are compared by brute force; larger ones are split, never cut short.
+    Each such pair is found with a chance of about ``recall`` or more. Buckets of up to
+    ``bucket_limit`` sets are compared by brute force; larger ones are split, never cut short.
     """
 
     threshold: float = 0.8
@@ -81,20 +83,22 @@ def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
 def _run(sets: DataFrame, search: Search, runs: range) -> tuple[list[DataFrame], int]:
     """Make some runs side by side. Returns their edges and the depth that they needed."""
     roots = F.array(*(F.lit(run).cast("bigint") for run in runs))
-    unsplit = sets.select("set", "sketch", F.explode(roots).alias("path"), F.lit(0).alias("size"))
+    unsplit = sets.select("set", "sketch", F.explode(roots).alias("path"))
     sketches = sets.select("set", "sketch")
     small, stars, depth = [], [], 0
     while True:
         depth += _SPLITS
         split = partial(_split, search.threshold)
-        placed = materialize(unsplit.mapInArrow(split, "set bigint, path bigint, parent bigint"))
-        sizes = placed.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("set").alias("first"), F.max("parent").alias("parent")
+        placed = materialize(unsplit.mapInArrow(split, "set bigint, path bigint, bits bigint"))
+        # Nearly all of the first buckets have one set, so they are spared the estimate.
+        similarity = _mean_similarity() if depth > _SPLITS else F.lit(0)
+        dense = similarity >= _DENSE_SHARE * search.threshold
+        fate = F.when(F.count("*") <= search.bucket_limit, "small").when(dense, "dense")
+        buckets = placed.groupBy("path").agg(
+            F.when(F.count("*") > 1, fate.otherwise("large")).alias("fate"),
+            F.min("set").alias("first"),
         )
-        dense = (F.col("parent") > 0) & (F.col("size") >= _DENSE_SHARE * F.col("parent"))
-        fate = F.when(F.col("size") <= search.bucket_limit, "small").when(dense, "dense")
-        buckets = sizes.where("size > 1").withColumn("fate", fate.otherwise("large"))
-        members = materialize(spread_join(placed.drop("parent"), buckets, "path"))
+        members = materialize(spread_join(placed.drop("bits"), buckets.dropna(), "path"))
         small.append(members.where("fate = 'small'").select("path", "set"))
         stars.append(members.where("fate = 'dense'").select("set", "first"))
         if members.where("fate = 'large'").isEmpty():
@@ -106,12 +110,22 @@ def _run(sets: DataFrame, search: Search, runs: range) -> tuple[list[DataFrame],
     return [together.mapInArrow(compare, "source bigint, target bigint"), *stars], depth
 
 
+def _mean_similarity() -> Column:
+    """An estimate from random pairs of a bucket. Half of a pair's unequal tokens flip a bit."""
+    orders = (F.xxhash64("set", "path", F.lit(pair)) for pair in range(_SAMPLED_PAIRS))
+    flips = (F.min_by("bits", order).bitwiseXOR(F.max_by("bits", order)) for order in orders)
+    return 1 - 2 * sum(map(F.bit_count, flips)) / (64 * _SAMPLED_PAIRS)
+
+
 def _sketches(batch: pa.RecordBatch) -> np.ndarray:
     return bytes_of(batch["sketch"])[0].view(np.uint16).reshape(-1, SKETCH_TOKENS)
 
 
 def _split(threshold: float, batches: Batches) -> Batches:
-    """The buckets that each set reaches from its bucket. A path's hash makes its random choices."""
+    """The buckets that each set reaches from its bucket, and the low ``bits`` of 64 of its tokens.
+
+    A path's hash makes its random choices.
+    """
     for batch in batches:
         sketches, rows = _sketches(batch), np.arange(len(batch))
         paths = mix(batch["path"].to_numpy())
@@ -120,9 +134,9 @@ def _split(threshold: float, batches: Batches) -> Batches:
             branch = ranges(np.zeros_like(branches), branches).astype(np.uint64)
             rows, paths = np.repeat(rows, branches), mix(np.repeat(paths, branches) + branch)
             paths = mix(paths + sketches[rows, paths % SKETCH_TOKENS])
-        parents = batch["size"].take(rows).cast(pa.int64())
+        bits = np.packbits(sketches[:, :64] & 1).view(np.int64)
         yield pa.record_batch(
-            {"set": batch["set"].take(rows), "path": paths.view(np.int64), "parent": parents}
+            {"set": batch["set"].take(rows), "path": paths.view(np.int64), "bits": bits[rows]}
         )
 
 
