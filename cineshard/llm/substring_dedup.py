@@ -182,12 +182,16 @@ def _sort_and_compare(window: int, batches: Batches) -> Batches:
             yield spans(part.take(found), starts, ends)
 
 
+def _merged(spans: pa.ListScalar) -> list[tuple[int, int]]:
+    if not spans.is_valid:
+        return []
+    starts, ends = (edges.to_numpy() for edges in spans.values.flatten())
+    return list(zip(*merge_spans(starts, ends)))
+
+
 def _cut(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        texts, removed = chunk["text"].to_pylist(), []
-        for spans in chunk["spans"]:
-            edges = (edge.to_numpy() for edge in spans.values.flatten()) if spans.is_valid else None
-            removed.append(list(zip(*merge_spans(*edges))) if edges else [])
+        texts, removed = chunk["text"].to_pylist(), list(map(_merged, chunk["spans"]))
         yield pa.record_batch(
             {
                 "doc_id": chunk["row"].field("doc_id"),
