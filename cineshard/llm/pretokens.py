@@ -5,6 +5,7 @@ bytes only inside a run. A text's ids are therefore those of its pre-tokens, one
 """
 
 import json
+import os
 import re
 
 import numpy as np
@@ -38,6 +39,8 @@ class PreTokenizer:
     """Finds the pre-tokens of texts, and has the tokenizer library encode them."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core, so the library's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
