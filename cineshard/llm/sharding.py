@@ -2,6 +2,8 @@
 
 A document's slot follows from its hash and never changes. A small, versioned map says which shard
 owns each slot. Rebalancing edits that map, so only the documents of reassigned slots have to move.
+
+Rows that repeat both id and text hash alike, so they are dealt to successive slots from there on.
 """
 
 import heapq
@@ -11,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cineshard.llm.corpus import doc_id, text_bytes
+from cineshard.llm.corpus import doc_id, sift, text_bytes
 from cineshard.operators.shaping import constant_rows
+from cineshard.operators.totals import collapse
 from cineshard.sources.filesystem import FileSystem
 from cineshard.sources.output import OutputFolder
 from cineshard.sources.workspace import materialize
@@ -106,12 +109,6 @@ class SlotMapStore:
         self._folder.save(name, slot_map.rows(self._folder.spark))
 
 
-def virtual_slot(slots: int) -> Column:
-    """A document's slot. Id and text both count, so that copies and shared ids spread out."""
-    slot = F.pmod(F.xxhash64(doc_id(), F.crc32(text_bytes())), F.lit(slots))
-    return slot.cast("int").alias("virtual_slot")
-
-
 def assign_shards(
     documents: DataFrame, shards: int, store: SlotMapStore, slots: int = SLOTS
 ) -> DataFrame:
@@ -121,19 +118,17 @@ def assign_shards(
     result has ``doc_id``, ``size`` (UTF-8 bytes and one for a separator), ``text_crc32``,
     ``virtual_slot``, ``shard``, ``position`` (gapless from 0 in the shard) and ``map_version``.
 
-    A null text has size 1. Null ids are placed like any other. Rows that repeat id and text share
-    a slot and get successive positions. Other columns are ignored. An empty table gives no rows,
-    but still a map.
+    A null text has size 1. Null ids are placed like any other. Rows that repeat id and text spread
+    evenly over the slots, each with a position of its own. Other columns are ignored. An empty
+    table gives no rows, but still a map.
     """
     spark = documents.sparkSession
     current = store.load() if store.versions() else SlotMap.unassigned(slots)
     slots = len(current.owners)
-    size = (F.length(text_bytes()).cast("bigint") + 1).alias("size")
-    checksum = F.crc32(text_bytes()).alias("text_crc32")
-    records = materialize(documents.select(doc_id(), size, checksum, virtual_slot(slots)))
+    records = materialize(_slotted_records(documents, slots))
 
     slot_bytes, slot_rows = np.zeros((2, slots), np.int64)
-    loads = records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
+    loads = records.groupBy("virtual_slot").agg(F.expr("sum(size * copies)"), F.sum("copies"))
     for slot, total, count in loads.collect():
         slot_bytes[slot], slot_rows[slot] = total, count
     balanced = current.rebalanced(slot_bytes, shards)
@@ -146,16 +141,57 @@ def assign_shards(
         filled[shard] += int(slot_rows[slot])
     places = constant_rows(spark, {"virtual_slot": "int", "shard": "int", "first": "long"}, layout)
     in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
-    return records.join(F.broadcast(places), "virtual_slot").select(
-        *records.columns,
+    placed = records.join(F.broadcast(places), "virtual_slot")
+    return placed.withColumn("first", F.col("first") + _copies_before(in_slot)).select(
+        *records.drop("copies").columns,
         "shard",
-        (F.col("first") + F.row_number().over(in_slot) - 1).alias("position"),
+        F.expr("explode(sequence(first, first + copies - 1))").alias("position"),
         F.lit(balanced.version).alias("map_version"),
     )
 
 
 def write_shards(documents: DataFrame, slot_map: SlotMap, folder: str) -> None:
-    """Write each row, as the struct ``document``, to ``folder/shard=N``, without a shuffle."""
-    rows = documents.select(virtual_slot(len(slot_map.owners)), F.struct("*").alias("document"))
+    """Write each row, as the struct ``document``, to ``folder/shard=N``.
+
+    The shards are those of ``assign_shards``. Only rows that may repeat id and text are shuffled.
+    """
+    rows = _numbered_copies(documents.select(_record(), F.struct("*").alias("document")))
+    rows = rows.select(_virtual_slot(len(slot_map.owners)), "document")
     owners = slot_map.rows(documents.sparkSession).drop("shards")
     rows.join(F.broadcast(owners), "virtual_slot").write.partitionBy("shard").parquet(folder)
+
+
+def _record() -> Column:
+    size = (F.length(text_bytes()).cast("bigint") + 1).alias("size")
+    return F.struct(doc_id(), size, F.crc32(text_bytes()).alias("text_crc32")).alias("record")
+
+
+def _virtual_slot(slots: int) -> Column:
+    """The slot of a ``copy`` of a ``record``. Equal texts and shared ids spread by their hash."""
+    home = F.pmod(F.xxhash64("record.doc_id", "record.text_crc32"), F.lit(slots))
+    return ((home + F.col("copy")) % slots).cast("int").alias("virtual_slot")
+
+
+def _slotted_records(documents: DataFrame, slots: int) -> DataFrame:
+    """Each different record in each of its slots, with the ``copies`` that it has there."""
+    first_round = F.sequence(F.lit(0), F.least("copies", F.lit(slots)) - 1)
+    dealt = collapse(documents.select(_record())).withColumn("copy", F.explode(first_round))
+    here = F.expr(f"(copies - copy - 1) DIV {slots} + 1").alias("copies")
+    return dealt.select("record.*", _virtual_slot(slots), here)
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Number each ``copy`` of a ``record`` from 0. No task gets more than one partition's."""
+    repeated = materialize(collapse(rows.select("record")).where("copies > 1"))
+    suspects, single = sift(rows, repeated, "record")
+    suspects = materialize(suspects.withColumn("part", F.spark_partition_id()))
+    group = ["record", "part"]
+    first = _copies_before(Window.partitionBy("record").orderBy("part"))
+    firsts = collapse(suspects.select(group)).withColumn("first", first)
+    copy = F.col("first") + F.row_number().over(Window.partitionBy(group).orderBy("part")) - 1
+    numbered = suspects.join(firsts, group).select(*rows.columns, copy.alias("copy"))
+    return numbered.unionByName(single.withColumn("copy", F.lit(0)))
+
+
+def _copies_before(window: Window) -> Column:
+    return F.sum("copies").over(window) - F.col("copies")

@@ -44,6 +44,23 @@ def test_growing_edits_the_stored_map_and_moves_little(spark, tmp_path):
     assert dict(written.collect()) == was
 
 
+@pytest.mark.parametrize("repeated", [(7, "one row again and again " * 20), (None, None)])
+def test_a_third_of_the_rows_may_be_one_repeated_row(spark, tmp_path, repeated):
+    given, store = documents(spark, ROWS + [repeated] * 450).repartition(3), SlotMapStore(spark)
+    placed = assign_shards(given, 8, store, slots=256).collect()
+    sizes = shard_bytes(placed)
+    assert len(placed) == 1350 and max(sizes) < 1.03 * min(sizes)
+    assert max(Counter(row.virtual_slot for row in placed).values()) < 20
+    for shard in range(8):
+        positions = sorted(row.position for row in placed if row.shard == shard)
+        assert positions == list(range(len(positions)))
+
+    write_shards(given, store.load(), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    expected = ordered((row.doc_id, row.virtual_slot, row.shard) for row in placed)
+    assert ordered(written.select("document.doc_id", "virtual_slot", "shard").collect()) == expected
+
+
 def test_shrinking_moves_only_the_slots_of_the_lost_shard():
     loads = np.random.default_rng(0).integers(0, 1000, 4096)
     eight = SlotMap.unassigned().rebalanced(loads, 8)
