@@ -14,6 +14,10 @@ once, whole, under an anchor that stands for its field, where every search of th
 
 Anchors are hashed into shards. A shard that is large on either side, as that of a star or a common
 genre, is cut into tiles, and each tile is counted on bitmaps by :mod:`cineshard.operators.bitmaps`.
+
+An index is no help in *broad* fields, where one item is on a large share of all offers. A search
+that has only a few items, all in such fields, is counted by :mod:`cineshard.operators.subsets`. In
+the tiles it meets just the offers that have too many items for that.
 """
 
 from collections.abc import Sequence
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cineshard.operators.bitmaps import count_tile
 from cineshard.operators.skew import spread_join
+from cineshard.operators.subsets import count_by_subsets, is_short
 from cineshard.operators.totals import add_up
 from cineshard.session import concurrently
 from cineshard.sources.workspace import materialize
@@ -41,19 +46,39 @@ _DIGEST_BYTES = 32
 
 _TILE = ("shard", "column", "row")
 
+# A field ahead of all others. Searches that are counted by subsets ask for its only item, and the
+# offers that this count leaves out have it.
+_LEFT_OUT = "_left_out"
+
 
 def with_match_counts(
-    searches: DataFrame, offers: DataFrame, fields: Sequence[str], tile_rows: int = TILE_ROWS
+    searches: DataFrame,
+    offers: DataFrame,
+    fields: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    broad: Sequence[str] = (),
 ) -> DataFrame:
     """Each search's other columns, and in ``matches`` the weight of the offers that satisfy it.
 
     Both sides have an integer ``level`` and the list columns ``fields``, which are named from the
     most to the least selective. ``offers`` also has a ``weight`` above 0. None of these is null.
-    Equal searches are answered once.
+    Equal searches are answered once. Which fields are called ``broad`` changes only the cost.
     """
-    sides = [_in_normal_form(searches, fields), _postings(offers, fields)]
-    asked, postings = concurrently(searches.sparkSession, materialize, sides)
-    found = _count_in_tiles(materialize(_probes(asked, postings)), postings, tile_rows)
+    spark, short = searches.sparkSession, is_short(broad)
+    narrow_items = sum((F.array_size(name) for name in fields if name not in broad), F.lit(0))
+    searches = searches.withColumn(_LEFT_OUT, _one_item_if(short & (narrow_items == 0)))
+    fields = [_LEFT_OUT, *fields]
+    sides = [_in_normal_form(searches, fields), offers.withColumn(_LEFT_OUT, _one_item_if(~short))]
+    asked, offers = concurrently(spark, materialize, sides)
+
+    def in_tiles() -> DataFrame:
+        postings = materialize(_postings(offers, fields))
+        return _count_in_tiles(materialize(_probes(asked, postings)), postings, tile_rows)
+
+    def by_subsets() -> DataFrame:
+        return count_by_subsets(_broad_searches(asked, fields, broad), offers.where(short), broad)
+
+    found = add_up(concurrently(spark, lambda count: count(), [in_tiles, by_subsets]), ["search"])
     answered = spread_join(asked.select("others", "search"), found, "search", "left")
     return answered.select("others.*", F.zeroifnull("matches").alias("matches"))
 
@@ -82,6 +107,18 @@ def match_counts_by(
     return answered.select("others.*", group, "matches")
 
 
+def _one_item_if(condition: Column) -> Column:
+    return F.array_repeat(F.lit(""), condition.cast("int"))
+
+
+def _broad_searches(asked: DataFrame, fields: Sequence[str], broad: Sequence[str]) -> DataFrame:
+    """The ``level`` and ``broad`` lists of each different ``search`` that uses the first field."""
+    different = asked.where(F.col("anchors")[0] == "0").select("search", "terms").distinct()
+    terms = F.from_json("terms", "level bigint, later array<array<string>>").alias("terms")
+    lists = (F.col("terms.later")[fields.index(name)].alias(name) for name in broad)
+    return different.select("search", terms).select("search", "terms.level", *lists)
+
+
 def _anchor(item: Column) -> Column:
     """The anchor of an item of a row's ``field``, or for null that of the field itself."""
     return F.concat_ws(":", "field", item)

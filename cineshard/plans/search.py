@@ -22,6 +22,9 @@ SEARCHED_COLUMNS = {
     "cities": "cities",
 }
 
+# The fields with only a few dozen common values, each of them on a large share of the movies.
+BROAD_FIELDS = ("genres", "country", "lang", "cities")
+
 # Beyond this many rows in both movies and credits, an id's rows are not paired up.
 CROWDED_ROWS = 500
 
@@ -84,10 +87,10 @@ def answer_requests(spark: SparkSession, data: Data) -> DataFrame:
     crowded, fields = _crowded_ids(tables), list(SEARCHED_COLUMNS)
     offers = _paired(tables, spread_join(movies, crowded, "movie_id", "left_anti"), credits)
     if crowded.isEmpty():
-        answered = with_match_counts(searches, offers, fields)
+        answered = with_match_counts(searches, offers, fields, broad=BROAD_FIELDS)
     else:
         searches = searches.withColumn("wishes", F.struct("level", *fields))
-        so_far = materialize(with_match_counts(searches, offers, fields))
+        so_far = materialize(with_match_counts(searches, offers, fields, broad=BROAD_FIELDS))
         sides = (spread_join(side, crowded, "movie_id", "left_semi") for side in (movies, credits))
         more = _matches_without_pairing(so_far.select("wishes").distinct(), *sides)
         answered = spread_join(so_far, more, "wishes", "left").selectExpr(

@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from cineshard.operators import matching
 from cineshard.operators.matching import TILE_ROWS, with_match_counts
+from cineshard.operators.subsets import MOST_ITEMS
 from tests.support import bag
 
 FIELDS = ["rare", "common"]
@@ -44,6 +46,43 @@ def test_counts_do_not_depend_on_the_tiling(spark, tile_rows):
     assert bag(found) == by_trying_all_pairs(searches, offers)
 
 
+@pytest.mark.parametrize(("session", "broad"), [("spark", FIELDS), ("large_spark", ["common"])])
+def test_counts_do_not_depend_on_the_broad_fields(request, session, broad):
+    spark, make = request.getfixturevalue(session), random.Random(7)
+    searches = [(number, make.randint(-1, 4), *random_lists(make)) for number in range(300)]
+    weights = [1, 1, 2, 2**40]
+    offers = [(make.randint(-1, 3), make.choice(weights), *random_lists(make)) for _ in range(300)]
+    for size in (MOST_ITEMS - 1, MOST_ITEMS, MOST_ITEMS + 1, 200):
+        items = ["star", *map(str, range(size - 1))]
+        for lists in [(items, ["star"]), ([], items), ([], items + items)]:
+            searches.append((len(searches), 1, *lists))
+            offers.append((2, 3, *lists))
+    found = with_match_counts(
+        spark.createDataFrame(searches, f"search long, level int, {LISTS}"),
+        spark.createDataFrame(offers, f"level int, weight long, {LISTS}"),
+        FIELDS,
+        broad=broad,
+    )
+    assert bag(found) == by_trying_all_pairs(searches, offers)
+
+
+def test_broad_searches_are_compared_with_no_offer(spark, monkeypatch):
+    count_in_tiles, compared = matching._count_in_tiles, []
+
+    def watched(probes, postings, tile_rows):
+        compared.append(probes.join(postings, "anchor", "left_semi").count())
+        return count_in_tiles(probes, postings, tile_rows)
+
+    monkeypatch.setattr(matching, "_count_in_tiles", watched)
+    rows = spark.range(20_000).selectExpr(
+        "id", "int(id % 100) AS level", "array('star', string(id)) AS rare", "array('a') AS common"
+    )
+    offers = rows.selectExpr("level", "1L AS weight", *FIELDS)
+    found = with_match_counts(rows, offers, FIELDS, broad=FIELDS)
+    assert bag(found) == bag((n, 200 * (100 - n % 100)) for n in range(20_000))
+    assert compared == [0]
+
+
 def test_an_anchor_with_more_offers_than_one_block(spark):
     offers = spark.range(40_000).selectExpr(
         "int(id) AS level",
