@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.llm.arrays import mix, owners, run_bounds
+from cineshard.llm.arrays import owners
 from cineshard.llm.batches import Batches, text_chunks
 from cineshard.llm.corpus import commonest, doc_id, share, text_bytes
-from cineshard.llm.kneser_ney import KneserNeyPair, bigram_keys, hashed_bigrams
+from cineshard.llm.kneser_ney import KneserNeyPair, hashed_bigrams
 from cineshard.operators.shaping import evaluate_once, use_all_cores
 from cineshard.sources.workspace import materialize
 
@@ -134,48 +134,46 @@ def _chosen_labels(labels: DataFrame, limit: int) -> DataFrame:
     return toxic.unionByName(ordinary)
 
 
-def _count_bigrams(batches: Batches) -> Batches:
-    """The bigrams of each class, with a 32-bit mask of the words that were seen before them."""
+def _count_trigrams(batches: Batches) -> Batches:
+    """How often each class has each bigram after each ``earlier`` word, a chunk at a time."""
     for chunk in text_chunks(batches, 4 << 20):
         previous, tokens, bounds = hashed_bigrams(chunk["text"])
-        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners(bounds)]
-        earlier = np.where(previous == 0, 0, np.roll(previous, 1))
-        context_bits = np.uint32(1) << (mix(earlier) >> 59).astype(np.uint32)
-        keys = mix(bigram_keys(previous, tokens)) << 1 | toxic
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        first = order[runs[:-1]]
-        yield pa.record_batch(
-            {
-                "previous": previous[first],
-                "word": tokens[first],
-                "toxic": toxic[first],
-                "count": np.diff(runs),
-                "before": np.bitwise_or.reduceat(context_bits[order], runs[:-1]).view(np.int32),
-            }
-        )
-
+        columns = {
+            "earlier": np.where(previous == 0, 0, np.roll(tokens, 2)),
+            "previous": previous,
+            "word": tokens,
+            "toxic": chunk["toxic"].to_numpy(zero_copy_only=False)[owners(bounds)],
+        }
+        grouped = pa.table(columns).group_by(list(columns), use_threads=False)
+        counted = grouped.aggregate([([], "count_all")]).select([*columns, "count_all"])
+        yield from counted.rename_columns([*columns, "count"]).to_batches()
 
-def _language_models(examples: DataFrame, settings: Settings) -> KneserNeyPair:
-    toxic = F.col("toxic")
-    schema = "previous int, word bigint, toxic boolean, count bigint, before int"
-    counted = examples.mapInArrow(_count_bigrams, schema)
 
-    def contexts(of_class: Column) -> Column:
-        bits = F.when(of_class, F.col("before").cast("bigint")).otherwise(0)
-        return F.bit_count(F.bit_or(bits).bitwiseAND((1 << 32) - 1))
+def _bigram_counts(examples: DataFrame) -> DataFrame:
+    """Each bigram's ``count``, and the different words before it ``in_toxic`` and ``in_ordinary``.
 
-    pairs = materialize(
-        counted.groupBy("previous", "word").agg(
+    Both groupings share one shuffle, in which a bigram has a row per class, context and chunk.
+    """
+    schema = "earlier bigint, previous int, word bigint, toxic boolean, count bigint"
+    return (
+        examples.mapInArrow(_count_trigrams, schema)
+        .repartition("previous", "word")
+        .groupBy("previous", "word", "earlier", "toxic")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("previous", "word")
+        .agg(
             F.sum("count").alias("count"),
-            F.sum(F.when(toxic, F.col("count")).otherwise(0)).alias("toxic_count"),
-            contexts(toxic).alias("in_toxic"),
-            contexts(~toxic).alias("in_ordinary"),
+            F.count_if(F.col("toxic")).alias("in_toxic"),
+            F.count_if(~F.col("toxic")).alias("in_ordinary"),
         )
     )
+
+
+def _language_models(examples: DataFrame, settings: Settings) -> KneserNeyPair:
+    pairs = materialize(_bigram_counts(examples))
     words = materialize(
         pairs.groupBy("word").agg(
-            *(F.sum(name).alias(name) for name in ("count", "toxic_count")),
+            F.sum("count").alias("count"),
             *(F.count_if(F.col(name) > 0).alias(name) for name in ("in_toxic", "in_ordinary")),
             F.count("*").alias("contexts"),
         )
@@ -183,34 +181,45 @@ def _language_models(examples: DataFrame, settings: Settings) -> KneserNeyPair:
     stems = words.groupBy(F.shiftright("word", 32).alias("stem")).agg(
         *(F.sum(name).alias(name) for name in ("count", "in_toxic", "in_ordinary"))
     )
-    sums = words.agg(*map(F.sum, ("count", "toxic_count", "contexts"))).fillna(0)
-    tokens, toxic_tokens, all_contexts = sums.first()
-    toxic_share = (toxic_tokens + 0.5) / (tokens + 1)
-    lean = _lean(toxic_share, settings).alias("lean")
-    # Pruning spares the expressions that tell the classes apart.
-    worth = (F.col("count") * F.when(lean.isNull(), 1).otherwise(1000)).alias("worth")
+    all_contexts = words.agg(F.sum("contexts")).first()[0] or 0
+    toxic_share = _toxic_share(words)
+    pairs = _with_lean(pairs, _toxic_share(pairs), toxic_share, settings)
+    words, stems = (_with_lean(rows, toxic_share, toxic_share, settings) for rows in (words, stems))
     return KneserNeyPair(
-        commonest(words.select("*", lean, worth), settings.max_words, "worth"),
-        commonest(pairs.select("*", lean, worth).where("count > 1"), settings.max_bigrams, "worth"),
-        commonest(stems.select("*", lean).dropna(), settings.max_words),
+        commonest(words, settings.max_words, "worth"),
+        commonest(pairs.where("count > 1"), settings.max_bigrams, "worth"),
+        commonest(stems.dropna(), settings.max_words),
         all_contexts,
         toxic_share,
         settings.discount,
     )
 
 
-def _lean(toxic_share: float, settings: Settings) -> Column:
-    """The toxic share of an expression's contexts, or null if it may well be the usual one."""
+def _toxic_share(expressions: DataFrame) -> float:
+    """The toxic share of the contexts of all ``expressions``, never quite 0 or 1."""
+    toxic, ordinary = expressions.agg(F.sum("in_toxic"), F.sum("in_ordinary")).fillna(0).first()
+    return (toxic + 0.5) / (toxic + ordinary + 1)
+
+
+def _with_lean(rows: DataFrame, usual: float, neutral: float, settings: Settings) -> DataFrame:
+    """Add each expression's ``lean``, null if it may well be neutral, and its ``worth``.
+
+    The lean is the toxic share of its contexts, on a scale where the ``usual`` one is ``neutral``.
+    """
     toxic, ordinary = F.col("in_toxic"), F.col("in_ordinary")
     both = toxic + ordinary
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (both * expected_share))).otherwise(0)
 
-    evidence = 2 * (surprise(toxic, toxic_share) + surprise(ordinary, 1 - toxic_share))
-    log_ratio = F.log((toxic / toxic_share + 1) / (ordinary / (1 - toxic_share) + 1))
+    evidence = 2 * (surprise(toxic, usual) + surprise(ordinary, 1 - usual))
+    toxic_use, ordinary_use = toxic / usual, ordinary / (1 - usual)
+    log_ratio = F.log((toxic_use + 1) / (ordinary_use + 1))
     telling = (evidence >= settings.min_evidence) & (F.abs(log_ratio) >= log(settings.min_ratio))
-    return F.when(telling, toxic / both)
+    lean = neutral * toxic_use / (neutral * toxic_use + (1 - neutral) * ordinary_use)
+    # Pruning spares the expressions that tell the classes apart.
+    worth = F.col("count") * F.when(telling, 1000).otherwise(1)
+    return rows.withColumns({"lean": F.when(telling, lean), "worth": worth})
 
 
 def _logistic_weights(terms: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:

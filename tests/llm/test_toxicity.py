@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cineshard.llm.corpus import text_bytes
 from cineshard.llm.kneser_ney import KneserNeyPair, hashed_bigrams
-from cineshard.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from cineshard.llm.toxicity import _bigram_counts, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import documents, odd_rows, ordered, prose, table
 
 # These insults are made up for the test. The words of the last one are harmless apart.
@@ -53,6 +54,29 @@ def test_rare_expressions_back_off(spark, model):
     assert predictions(spark, model, list(texts)) == list(texts.values())
 
 
+def test_contexts_are_counted_exactly(spark):
+    rows = [(f"w{n % 300} of the", False) for n in range(600)]
+    rows += [(f"w{n} of the", True) for n in range(70)]
+    examples = table(spark, rows, text=pa.string(), toxic=pa.bool_()).repartition(3)
+    pairs = _bigram_counts(examples.select(text_bytes(), "toxic")).where("in_toxic > 1")
+    assert ordered(pairs.select("count", "in_toxic", "in_ordinary").collect()) == [(670, 70, 300)]
+
+
+@pytest.mark.parametrize("toxic_every, copies", [(25, 0), (8, 500)])
+def test_common_pairs_stay_neutral_when_toxic_text_is_scarce(spark, toxic_every, copies):
+    def with_pairs(text):
+        return " of the ".join([*prose(text, 8).split(), text])
+
+    rows = [(n, with_pairs(text_of(n, n % toxic_every == 0))) for n in range(1000)]
+    rows += [(1000 + n, with_pairs(text_of(99, False))) for n in range(copies)]
+    marks = [(n, int(n < 1000 and n % toxic_every == 0)) for n, _ in rows]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    (ordinary, toxic), _ = fitted.models.value.log_probabilities(pa.array([b"of the of ka"]))
+    assert np.abs(toxic - ordinary).max() < 0.5
+    texts = [with_pairs(f"{prose(n, 30)} {'grobnak' * (n % 2)} ka") for n in range(2000, 2100)]
+    assert predictions(spark, fitted, texts) == [False, True] * 50
+
+
 def test_both_models_are_distributions(spark):
     rng, words = random.Random(0), ["a", "b", "c", "d", "e"]
     rows = [(n, " ".join(rng.choices(words[n % 2 :], k=9))) for n in range(60)]
