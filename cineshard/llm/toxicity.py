@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.llm.arrays import owners
+from cineshard.llm.arrays import mix, owners
 from cineshard.llm.batches import Batches, text_chunks
 from cineshard.llm.corpus import commonest, doc_id, share, text_bytes
-from cineshard.llm.kneser_ney import KneserNeyPair, hashed_bigrams
+from cineshard.llm.kneser_ney import KneserNeyPair, bigram_keys, hashed_bigrams
 from cineshard.operators.shaping import evaluate_once, use_all_cores
 from cineshard.sources.workspace import materialize
 
@@ -30,6 +30,10 @@ _FOLDS = 6
 # The curve before any example: a text needs a gap of a few nats, in a passage or overall.
 _PRIOR_WEIGHTS = (4.0, 1.0, -3.0)
 
+# The columns with an expression's different contexts and its different texts, by class.
+_CONTEXTS = ("in_toxic", "in_ordinary")
+_TEXTS = ("toxic_texts", "ordinary_texts")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -38,8 +42,10 @@ class Settings:
     At most ``max_labelled`` labelled ids are used, half of them for each class, chosen by hash. The
     models are pruned to ``max_words`` words and as many stems, and ``max_bigrams`` bigrams. An
     expression gets class counts of its own if a G-test of its different contexts reaches
-    ``min_evidence`` and one class uses it ``min_ratio`` times as much as the other. Counting
-    contexts rather than occurrences keeps copies of one toxic text from tainting its other words.
+    ``min_evidence``. Unless one class uses it ``min_ratio`` times as much as the other, the same
+    test of the different texts that have it must agree, since a few long texts can repeat a word
+    in many contexts. Counting contexts rather than occurrences keeps near copies of one toxic text
+    from tainting its other words; exact copies count once.
     """
 
     max_labelled: int = 40_000
@@ -135,91 +141,136 @@ def _chosen_labels(labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_trigrams(batches: Batches) -> Batches:
-    """How often each class has each bigram after each ``earlier`` word, a chunk at a time."""
+    """How often each class has each bigram after each ``earlier`` word, a chunk at a time.
+
+    ``texts``, ``word_texts`` and ``stem_texts`` count only the first use in a text of the bigram,
+    of its last word and of that word's stem.
+    """
     for chunk in text_chunks(batches, 4 << 20):
         previous, tokens, bounds = hashed_bigrams(chunk["text"])
-        columns = {
+        text_of = owners(bounds)
+        keys = {
             "earlier": np.where(previous == 0, 0, np.roll(tokens, 2)),
             "previous": previous,
             "word": tokens,
-            "toxic": chunk["toxic"].to_numpy(zero_copy_only=False)[owners(bounds)],
+            "toxic": chunk["toxic"].to_numpy(zero_copy_only=False)[text_of],
         }
-        grouped = pa.table(columns).group_by(list(columns), use_threads=False)
-        counted = grouped.aggregate([([], "count_all")]).select([*columns, "count_all"])
-        yield from counted.rename_columns([*columns, "count"]).to_batches()
+        pairs = bigram_keys(previous, tokens)
+        hashes = mix(mix(pairs).view(np.int64) + keys["earlier"]) << 1 | keys["toxic"]
+        _, first, trigrams = np.unique(hashes, return_index=True, return_inverse=True)
+        uses = {
+            "count": trigrams,
+            "texts": trigrams[_first_uses(pairs, text_of)],
+            "word_texts": trigrams[_first_uses(tokens, text_of)],
+            "stem_texts": trigrams[_first_uses(tokens >> 32, text_of)],
+        }
+        yield pa.record_batch(
+            {name: values[first] for name, values in keys.items()}
+            | {name: np.bincount(used, minlength=len(first)) for name, used in uses.items()}
+        )
+
+
+def _first_uses(keys: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """The places where a key occurs for the first time in its text."""
+    return np.unique(mix(keys).view(np.int64) + text_of, return_index=True)[1]
 
 
 def _bigram_counts(examples: DataFrame) -> DataFrame:
-    """Each bigram's ``count``, and the different words before it ``in_toxic`` and ``in_ordinary``.
+    """Each bigram's ``count`` and, by class, its texts and the different words before it.
 
     Both groupings share one shuffle, in which a bigram has a row per class, context and chunk.
     """
-    schema = "earlier bigint, previous int, word bigint, toxic boolean, count bigint"
+    schema = """earlier bigint, previous int, word bigint, toxic boolean,
+        count bigint, texts bigint, word_texts bigint, stem_texts bigint"""
+    classes = (F.col("toxic"), ~F.col("toxic"))
     return (
         examples.mapInArrow(_count_trigrams, schema)
         .repartition("previous", "word")
         .groupBy("previous", "word", "earlier", "toxic")
-        .agg(F.sum("count").alias("count"))
+        .agg(*(F.sum(name).alias(name) for name in ("count", "texts", "word_texts", "stem_texts")))
         .groupBy("previous", "word")
         .agg(
             F.sum("count").alias("count"),
-            F.count_if(F.col("toxic")).alias("in_toxic"),
-            F.count_if(~F.col("toxic")).alias("in_ordinary"),
+            *(F.count_if(of_class).alias(name) for name, of_class in zip(_CONTEXTS, classes)),
+            *(
+                F.sum(F.when(of_class, F.col(f"{prefix}texts")).otherwise(0)).alias(prefix + name)
+                for prefix in ("", "word_", "stem_")
+                for name, of_class in zip(_TEXTS, classes)
+            ),
         )
     )
 
 
 def _language_models(examples: DataFrame, settings: Settings) -> KneserNeyPair:
-    pairs = materialize(_bigram_counts(examples))
+    pairs = materialize(_bigram_counts(examples.select("text", "toxic").distinct()))
     words = materialize(
         pairs.groupBy("word").agg(
             F.sum("count").alias("count"),
-            *(F.count_if(F.col(name) > 0).alias(name) for name in ("in_toxic", "in_ordinary")),
+            *(F.count_if(F.col(name) > 0).alias(name) for name in _CONTEXTS),
+            *(F.sum(f"word_{name}").alias(name) for name in _TEXTS),
+            *(F.sum(f"stem_{name}").alias(f"stem_{name}") for name in _TEXTS),
             F.count("*").alias("contexts"),
         )
     )
     stems = words.groupBy(F.shiftright("word", 32).alias("stem")).agg(
-        *(F.sum(name).alias(name) for name in ("count", "in_toxic", "in_ordinary"))
+        *(F.sum(name).alias(name) for name in ("count", *_CONTEXTS)),
+        *(F.sum(f"stem_{name}").alias(name) for name in _TEXTS),
     )
-    all_contexts = words.agg(F.sum("contexts")).first()[0] or 0
-    toxic_share = _toxic_share(words)
-    pairs = _with_lean(pairs, _toxic_share(pairs), toxic_share, settings)
-    words, stems = (_with_lean(rows, toxic_share, toxic_share, settings) for rows in (words, stems))
+    of_words, of_pairs = _toxic_shares(words), _toxic_shares(pairs)
+    toxic_share = of_words[_CONTEXTS]
+    pairs = _with_lean(pairs, of_pairs, toxic_share, settings)
+    words, stems = (_with_lean(rows, of_words, toxic_share, settings) for rows in (words, stems))
+    needed = ("word", "count", "lean", "worth")
     return KneserNeyPair(
-        commonest(words, settings.max_words, "worth"),
-        commonest(pairs.where("count > 1"), settings.max_bigrams, "worth"),
-        commonest(stems.dropna(), settings.max_words),
-        all_contexts,
+        commonest(words.select("contexts", *needed), settings.max_words, "worth"),
+        commonest(
+            pairs.select("previous", *needed).where("count > 1"), settings.max_bigrams, "worth"
+        ),
+        commonest(stems.select("stem", "count", "lean").dropna(), settings.max_words),
+        pairs.count(),
         toxic_share,
         settings.discount,
     )
 
 
-def _toxic_share(expressions: DataFrame) -> float:
-    """The toxic share of the contexts of all ``expressions``, never quite 0 or 1."""
-    toxic, ordinary = expressions.agg(F.sum("in_toxic"), F.sum("in_ordinary")).fillna(0).first()
-    return (toxic + 0.5) / (toxic + ordinary + 1)
+def _toxic_shares(expressions: DataFrame) -> dict[tuple[str, str], float]:
+    """The toxic share of the contexts and of the texts of all expressions, never quite 0 or 1."""
+    sums = expressions.agg(*(F.sum(n).alias(n) for n in _CONTEXTS + _TEXTS)).fillna(0).first()
+    return {
+        (toxic, ordinary): (sums[toxic] + 0.5) / (sums[toxic] + sums[ordinary] + 1)
+        for toxic, ordinary in (_CONTEXTS, _TEXTS)
+    }
 
 
-def _with_lean(rows: DataFrame, usual: float, neutral: float, settings: Settings) -> DataFrame:
-    """Add each expression's ``lean``, null if it may well be neutral, and its ``worth``.
-
-    The lean is the toxic share of its contexts, on a scale where the ``usual`` one is ``neutral``.
-    """
-    toxic, ordinary = F.col("in_toxic"), F.col("in_ordinary")
+def _evidence(columns: tuple[str, str], usual: float) -> Column:
+    """The G statistic against the ``usual`` toxic share, negative if the share seen is lower."""
+    toxic, ordinary = map(F.col, columns)
     both = toxic + ordinary
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (both * expected_share))).otherwise(0)
 
-    evidence = 2 * (surprise(toxic, usual) + surprise(ordinary, 1 - usual))
-    toxic_use, ordinary_use = toxic / usual, ordinary / (1 - usual)
-    log_ratio = F.log((toxic_use + 1) / (ordinary_use + 1))
-    telling = (evidence >= settings.min_evidence) & (F.abs(log_ratio) >= log(settings.min_ratio))
-    lean = neutral * toxic_use / (neutral * toxic_use + (1 - neutral) * ordinary_use)
+    direction = F.signum(toxic - usual * both)
+    return 2 * direction * (surprise(toxic, usual) + surprise(ordinary, 1 - usual))
+
+
+def _with_lean(
+    rows: DataFrame, usual: dict[tuple[str, str], float], neutral: float, settings: Settings
+) -> DataFrame:
+    """Add each expression's ``lean``, null if it may well be neutral, and its ``worth``.
+
+    The lean is the toxic share of its contexts, on a scale where the ``usual`` one is ``neutral``.
+    """
+    toxic = F.col("in_toxic") / usual[_CONTEXTS]
+    ordinary = F.col("in_ordinary") / (1 - usual[_CONTEXTS])
+    by_contexts, by_texts = (_evidence(columns, usual[columns]) for columns in (_CONTEXTS, _TEXTS))
+    stark = F.abs(F.log((toxic + 1) / (ordinary + 1))) >= log(settings.min_ratio)
+    widespread = F.signum(by_contexts) * by_texts >= settings.min_evidence
+    telling = (F.abs(by_contexts) >= settings.min_evidence) & (stark | widespread)
+    lean = F.when(telling, neutral * toxic / (neutral * toxic + (1 - neutral) * ordinary))
     # Pruning spares the expressions that tell the classes apart.
-    worth = F.col("count") * F.when(telling, 1000).otherwise(1)
-    return rows.withColumns({"lean": F.when(telling, lean), "worth": worth})
+    worth = F.col("count") * F.when(F.col("lean").isNull(), 1).otherwise(1000)
+    return rows.withColumn("lean", lean).withColumn("worth", worth)
 
 
 def _logistic_weights(terms: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,14 @@ import pytest
 
 from cineshard.llm.corpus import text_bytes
 from cineshard.llm.kneser_ney import KneserNeyPair, hashed_bigrams
-from cineshard.llm.toxicity import _bigram_counts, drop_toxic, fit_toxicity, score_toxicity
+from cineshard.llm.toxicity import (
+    Settings,
+    _bigram_counts,
+    _language_models,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.support import documents, odd_rows, ordered, prose, table
 
 # These insults are made up for the test. The words of the last one are harmless apart.
@@ -77,6 +85,31 @@ def test_common_pairs_stay_neutral_when_toxic_text_is_scarce(spark, toxic_every,
     assert predictions(spark, fitted, texts) == [False, True] * 50
 
 
+def test_a_moderate_lean_counts_if_many_texts_bear_it_out(spark):
+    def text(n):
+        extras = ["blarg"] * (n % 4 == 0 or n % 5 == 0)
+        extras += ["topic"] * (40 if n % 200 == 0 else n % 5 == 1)
+        parts = (f"{prose(100 * n + i, 6)} {word}" for i, word in enumerate(extras, 1))
+        return " ".join([*parts, prose(100 * n, 30)])
+
+    rows, pairs = [(text(n), n % 4 == 0) for n in range(1200)], (set(), set())
+    for words, label in rows:
+        pairs[label].update(pairwise(["", *words.split(), ""]))
+    shares = [sum(word == "blarg" for _, word in seen) / len(seen) for seen in pairs]
+    # Smoothing hands the discounted counts back, to both models alike.
+    vocabulary = len({word for seen in pairs for _, word in seen})
+    smoothing = Settings.discount * vocabulary / (len(pairs[0] | pairs[1]) + vocabulary)
+    expected = (shares[1] / shares[0] + smoothing) / (1 + smoothing)
+
+    examples = table(spark, rows, text=pa.string(), toxic=pa.bool_())
+    models = _language_models(examples.select(text_bytes(), "toxic"), Settings())
+    texts = pa.array([b"unseen blarg", b"unseen topic"])
+    (ordinary, toxic), bounds = models.log_probabilities(texts)
+    widespread, repeated = np.exp(toxic - ordinary)[bounds[:-1] + 1]
+    assert widespread == pytest.approx(expected, rel=0.02)
+    assert repeated == pytest.approx(1, abs=0.1)
+
+
 def test_both_models_are_distributions(spark):
     rng, words = random.Random(0), ["a", "b", "c", "d", "e"]
     rows = [(n, " ".join(rng.choices(words[n % 2 :], k=9))) for n in range(60)]
