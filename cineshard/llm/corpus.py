@@ -120,12 +120,17 @@ def commonest(rows: DataFrame, limit: int, count: str = "count") -> pa.Table:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size along with its code. A worker unpacks it only once."""
-    return spark.sparkContext.broadcast(_ByValue(model))
+    return share_pickled(spark, cloudpickle.dumps(model))
 
 
-class _ByValue:
-    def __init__(self, model: object):
-        self._model = model
+def share_pickled(spark: SparkSession, pickled: bytes) -> Broadcast:
+    """``share`` for a model that is pickled already. It is unpacked only where it is used."""
+    return spark.sparkContext.broadcast(_Pickled(pickled))
+
+
+class _Pickled:
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._model),)
+        return pickle.loads, (self._pickled,)

@@ -1,7 +1,8 @@
 """Finding and cutting passages of benchmark items, with a suffix automaton of the items.
 
 The automaton is broadcast and the documents stream through it where they lie. A benchmark too large
-for one automaton is taken in blocks, at one pass over the documents each.
+for one automaton is taken in blocks, at one pass over the documents each. Tasks build the blocks'
+automata side by side and store them, to be fetched and broadcast one at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,14 +27,25 @@ from cineshard.llm.batches import (
     text_chunks,
     without_spans,
 )
-from cineshard.llm.corpus import doc_id, row_key, share, sift, text_bytes
+from cineshard.llm.corpus import (
+    doc_id,
+    row_key,
+    share,
+    share_pickled,
+    sift,
+    text_bytes,
+    with_offsets,
+)
 from cineshard.llm.suffix_automaton import SuffixAutomaton
 from cineshard.operators.shaping import evaluate_once, use_all_cores
-from cineshard.sources.workspace import Snapshots
+from cineshard.sources.workspace import Snapshots, materialize
 
 _FOUND = f"""struct<n_words: bigint, n_hit: bigint, longest_match: bigint,
     item_ids: array<string>, word_spans: {SPANS}, rest: binary>"""
 
+# An automaton is stored in parts of this size, since Parquet is read thousands of rows at a time.
+_PART_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -148,40 +161,61 @@ def _scan(documents: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFra
     """Each whole ``document`` and what was ``found`` in it."""
     rows = documents.select(row_key(), text_bytes(), F.struct("*").alias("document"))
     nothing = F.lit(None).cast(_FOUND)
-    blocks = _blocks(benchmark, limits.block_bytes)
-    scanned = _search(rows.withColumn("found", nothing), _Matcher(next(blocks, []), limits))
+    matchers = _matchers(benchmark, limits)
+    scanned = _search(rows.withColumn("found", nothing), next(matchers))
     findings = Snapshots()
-    for block in blocks:
+    for matcher in matchers:
         hit = evaluate_once(scanned, ["row"], [F.col("found")]).where("found.n_hit > 0")
         so_far = findings.advance(hit.dropDuplicates(["row"]))
         suspects, others = sift(rows, so_far, "row")
         both = suspects.join(so_far, "row", "left").unionByName(others.withColumn("found", nothing))
-        scanned = _search(both, _Matcher(block, limits))
+        scanned = _search(both, matcher)
     return scanned
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    block, size = [], 0
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    for item_id, text in items.toLocalIterator():
-        block.append((item_id, bytes(text)))
-        size += len(text) + 1
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _search(rows: DataFrame, matcher: _Matcher) -> DataFrame:
+def _matchers(benchmark: DataFrame, limits: Limits) -> Iterator[Broadcast]:
+    """The broadcast matcher of each block, or an empty one if there are no items."""
+
+    def build(items: pa.Table) -> pa.Table:
+        pairs = list(zip(items["item_id"].to_pylist(), items["text"].to_pylist()))
+        pickled = cloudpickle.dumps(_Matcher(pairs, limits))
+        starts = range(0, len(pickled), _PART_BYTES)
+        return pa.table(
+            {
+                "block": pa.repeat(items["block"][0], len(starts)),
+                "start": starts,
+                "part": [pickled[start : start + _PART_BYTES] for start in starts],
+            }
+        )
+
+    spark, schema = benchmark.sparkSession, "block bigint, start bigint, part binary"
+    blocks = _blocks(benchmark, limits.block_bytes).groupBy("block")
+    built = materialize(blocks.applyInArrow(build, schema))
+    numbers = sorted(row.block for row in built.where("start = 0").select("block").collect())
+    if not numbers:
+        yield share(spark, _Matcher([], limits))
+    for number in numbers:
+        parts = sorted(built.where(F.col("block") == number).select("start", "part").collect())
+        yield share_pickled(spark, b"".join(part for _, part in parts))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The items, each with the ``block`` that it starts in when all are laid end to end."""
+    number = F.monotonically_increasing_id().alias("number")
+    # Stored, so that every later read sees the same numbers.
+    items = materialize(benchmark.select(number, F.col("item_id").cast("string"), text_bytes()))
+    placed = with_offsets(items.withColumn("size", F.length("text") + 1), "number", "size")
+    return placed.select("item_id", "text", F.floor(F.col("offset") / block_bytes).alias("block"))
+
+
+def _search(rows: DataFrame, matcher: Broadcast) -> DataFrame:
     """Add what one block of items finds in each ``text`` to what has been ``found`` there."""
-    shared = share(rows.sparkSession, matcher)
     found_type = to_arrow_type(DataType.fromDDL(_FOUND))
 
     @F.arrow_udf(_FOUND)
     def search_block(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts, "earlier": earlier})])
-        results = [found for chunk in chunks for found in _findings(chunk, shared.value)]
+        results = [found for chunk in chunks for found in _findings(chunk, matcher.value)]
         return pa.array(results, found_type)
 
     return rows.withColumn("found", search_block("text", "found"))

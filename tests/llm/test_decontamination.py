@@ -1,4 +1,5 @@
 import math
+import os
 import re
 
 import pyarrow as pa
@@ -87,6 +88,20 @@ def test_hits_equal_brute_force(spark, limits):
     assert ordered(summary) == ordered(brute_force(ROWS, ITEMS, limits))
 
 
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    caller, limits = os.getpid(), Limits(block_bytes=400)
+
+    def built_elsewhere(items, widths):
+        assert os.getpid() != caller
+        return SuffixAutomaton(items, widths)
+
+    monkeypatch.setattr("cineshard.llm.decontamination.SuffixAutomaton", built_elsewhere)
+    items = benchmark(spark, ITEMS).repartition(3)
+    found = find_contamination(documents(spark, ROWS), items, limits)
+    summary = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
+    assert ordered(summary) == ordered(brute_force(ROWS, ITEMS, limits))
+
+
 def test_spans_are_cut_and_clean_documents_stay_as_they_are(spark):
     given_rows = documents(spark, ROWS)
     cleaned = decontaminate(given_rows, benchmark(spark, ITEMS))
