@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.operators.co_membership import weighted_groups
-from cineshard.operators.skew import repeated_join
-from cineshard.operators.totals import add_up
+from cineshard.operators.group_sums import from_blocks, group_sums, to_blocks
 from cineshard.sources.workspace import Snapshots, frees_scratch
 
 # Conjugate gradients gain a digit in at most four passes at damping 0.85, so this is never near.
@@ -34,61 +33,88 @@ def co_membership_pagerank(
 def _scores(network: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Solve (D - damping * A) x = 1 - damping for x = score / degree.
 
-    The inverse of that matrix has no negative entry, so residuals that are all within
-    ``tolerance`` of the right-hand side put every score within ``tolerance`` too.
+    The inverse of that matrix has no negative entry, and takes (1 - damping) * degree to 1. So
+    residuals within t * (1 - damping) * (1 + min(x) * degree) put every x within t * (x + true x)
+    of the true one. That allows for a hub's many links, which would otherwise cost more passes.
     """
     start = network.groupBy("member_id").agg(
         F.expr("sum(weight * (group_size - 1)) AS degree"),
         F.sum("weight").alias("own_weight"),
         F.lit(1.0 - damping).alias("residual"),
     )
-    with (
-        repeated_join(network, "member_id") as by_member,
-        repeated_join(network, "group_id") as by_group,
-    ):
+    image = _per_member(
+        lambda degree, own, value, sums: degree * value - damping * (sums - own * value),
+        "degree",
+        "own_weight",
+        "direction",
+        "sums",
+    )
+    with group_sums(network) as sums_of:
 
         def multiply(state: DataFrame) -> DataFrame:
-            carried = by_member(state.select("member_id", "direction"))
-            totals = carried.groupBy("group_id").agg(F.sum("direction").alias("total"))
-            around = by_group(totals).selectExpr("member_id", "weight * total AS around")
-            neighbours = F.expr("around - own_weight * direction")
-            image = F.expr("degree * direction") - damping * neighbours
-            return add_up([state, around], ["member_id"]).withColumn("image", image).drop("around")
+            sums = sums_of(state.select("block", F.col("direction").alias("values")))
+            return state.join(sums.hint("merge"), "block").withColumn("image", image).drop("sums")
+
+        allowed = (1 - damping) * tolerance / (2 + tolerance)
+        solved = _conjugate_gradients(to_blocks(start), multiply, allowed)
+    return from_blocks(solved, "degree", "x").selectExpr(
+        "member_id", "degree::bigint AS degree", "x * degree AS score"
+    )
+
 
-        solved = _conjugate_gradients(start, multiply, tolerance * (1 - damping))
-    return solved.selectExpr("member_id", "degree::bigint AS degree", "x * degree AS score")
+def _per_member(formula: Callable[..., Column], *arrays: str) -> Column:
+    """The array of what ``formula`` makes of each member's values in a block's ``arrays``."""
+    return F.transform(F.arrays_zip(*arrays), lambda own: formula(*(own[name] for name in arrays)))
 
 
 def _conjugate_gradients(
-    start: DataFrame, multiply: Callable[[DataFrame], DataFrame], largest_residual: float
+    start: DataFrame, multiply: Callable[[DataFrame], DataFrame], allowed: float
 ) -> DataFrame:
     """Add the ``x`` that solves a symmetric system, in a fraction of power iteration's passes.
 
     ``start`` has the matrix's diagonal in ``degree`` and the right-hand side in ``residual``.
-    ``multiply`` adds ``image``, the matrix times the column ``direction``.
+    ``multiply`` adds ``image``, the matrix times the column ``direction``. All are in blocks.
+    It ends when every residual is within ``allowed`` * (1 + min(x) * degree).
+
+    Directions travel most, so they are rounded to single precision. That costs no accuracy, since
+    ``x`` and the residual both follow the rounded direction.
     """
     states = Snapshots()
-    state = start.withColumns({"x": F.lit(0.0), "direction": F.expr("residual / degree")})
+    first = {
+        "x": F.array_repeat(F.lit(0.0), F.array_size("degree")),
+        "direction": F.zip_with("residual", "degree", lambda a, b: (a / b).cast("float")),
+    }
+    state, earlier_least = states.advance(start.withColumns(first)), 0.0
     for _ in range(_MAX_PASSES):
         state = states.advance(multiply(state))
-        worst, norm, curvature, overlap, image_norm = state.selectExpr(
-            "coalesce(max(abs(residual)), 0)",
+        members = from_blocks(state, "degree", "x", "residual", "direction", "image")
+        worst, least, norm, curvature, overlap, image_norm = members.selectExpr(
+            f"coalesce(max(abs(residual) / (1 + {earlier_least}D * degree)), 0)",
+            "coalesce(min(x), 0)",
             "sum(residual * residual / degree)",
             "sum(direction * image)",
             "sum(residual * image / degree)",
             "sum(image * image / degree)",
         ).first()
-        if worst <= largest_residual:
+        if worst <= allowed and worst * earlier_least <= allowed * least:
             return state
+        earlier_least = max(least, 0.0)
         step = norm / curvature
         # The next residual's norm follows from these sums, which saves a pass to measure it.
         carry_over = max(1 - (2 * step * overlap - step * step * image_norm) / norm, 0.0)
-        residual = F.col("residual") - step * F.col("image")
-        state = state.withColumns(
-            {
-                "x": F.col("x") + step * F.col("direction"),
-                "residual": residual,
-                "direction": residual / F.col("degree") + carry_over * F.col("direction"),
-            }
-        ).drop("image")
+        state = _stepped(state, step, carry_over)
     raise ArithmeticError(f"no convergence in {_MAX_PASSES} passes")
+
+
+def _stepped(state: DataFrame, step: float, carry_over: float) -> DataFrame:
+    moved = {
+        "x": F.zip_with("x", "direction", lambda x, direction: x + step * direction),
+        "residual": F.zip_with("residual", "image", lambda rest, image: rest - step * image),
+    }
+    direction = _per_member(
+        lambda residual, degree, before: residual / degree + carry_over * before,
+        "residual",
+        "degree",
+        "direction",
+    ).cast("array<float>")
+    return state.withColumns(moved).withColumn("direction", direction).drop("image")

@@ -18,59 +18,66 @@ from cineshard.operators.skew import spread_join
 from cineshard.operators.totals import collapse, stack
 from cineshard.sources.workspace import materialize
 
+# The pairs of a large group get several origins, each with about this many members on either side.
+_PAIRED_MEMBERS = 256
+
 
 def weighted_groups(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The network as weighted groups, and the ``member_id`` that it gives each ``member``.
 
     ``memberships`` has distinct rows of ``group`` and ``member``, never null. The network has rows
     of ``group_id``, ``member_id``, ``group_size`` and ``weight`` for all members with neighbours.
+    Weighted groups that restate the same part of a given group have the same ``origin``.
     """
     placed, members = with_homes(memberships)
     visits = F.col("group") != F.col("home")
-    sizes = placed.groupBy("group").agg(
-        F.count("*").alias("all"), F.count_if(visits).alias("visitors")
-    )
-    in_homes = spread_join(placed, sizes.where("visitors < all"), "group")
+    residents = collapse(placed.where(~visits).select("group"), "residents")
+    in_homes = spread_join(placed, materialize(residents), "group")
+    lanes = F.ceil(F.col("size") / _PAIRED_MEMBERS)
+    lane_a, lane_b = (F.pmod(F.xxhash64(end), lanes) for end in ("a", "b"))
     pairs = (
         uncovered_pairs(placed)
-        .distinct()
+        .groupBy("a", "b")
+        .agg(F.min(F.col("group") + lane_a * lanes + lane_b).alias("origin"))
         .withColumn("id", F.monotonically_increasing_id())
-        .selectExpr("3 * id + 2", "explode(array(a, b))", "2L", "1D")
+        .selectExpr("3 * id + 2", "explode(array(a, b))", "2L", "1D", "origin")
     )
+    visiting = in_homes.where(visits)
     parts = [
-        in_homes.selectExpr("3 * group.id", "member_id", "all", "1D"),
-        in_homes.where(visits).selectExpr("3 * group.id + 1", "member_id", "visitors", "-1D"),
+        in_homes.selectExpr("3 * group", "member_id", "size", "1D", "group"),
+        visiting.selectExpr("3 * group + 1", "member_id", "size - residents", "-1D", "group"),
         pairs,
     ]
-    network = stack(part.toDF("group_id", "member_id", "group_size", "weight") for part in parts)
+    names = ("group_id", "member_id", "group_size", "weight", "origin")
+    network = stack(part.toDF(*names) for part in parts)
     return materialize(network.where("group_size > 1")), members
 
 
 def with_homes(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``group``, ``member_id`` and ``home``, and each ``member`` with its ``member_id``.
+    """Rows of ``group``, its ``size``, ``member_id`` and ``home``, and each ``member`` with its id.
 
-    Groups become keys that sort from the largest to the smallest. Those of one member are left out.
+    Groups are numbered from the largest to the smallest. Those of one member are left out.
     """
     memberships = materialize(memberships.select("group", "member"))
     number = F.monotonically_increasing_id()
     sizes = collapse(memberships.select("group"), "size").where("size > 1")
-    key = F.struct((-F.col("size")).alias("order"), "group", number.alias("id")).alias("key")
-    keyed = spread_join(memberships, materialize(sizes.select("group", key)), "group")
+    keys = materialize(sizes.orderBy(F.desc("size"), "group").withColumn("key", number))
+    keyed = materialize(spread_join(memberships, keys, "group").drop("group"))
     homes = keyed.groupBy("member").agg(F.min("key").alias("home"))
     members = materialize(homes.withColumn("member_id", number))
-    placed = spread_join(keyed, members, "member", hot_in=memberships)
-    return materialize(placed.selectExpr("key AS group", "member_id", "home")), members.drop("home")
+    placed = spread_join(keyed, members, "member").withColumnRenamed("key", "group")
+    return materialize(placed.drop("member")), members.drop("home")
 
 
 def uncovered_pairs(placed: DataFrame) -> DataFrame:
-    """The neighbours ``a`` and ``b`` that no home covers, once for each group that they share.
+    """The neighbours ``a`` and ``b`` that no home covers, once for each ``group`` that they share.
 
     If the home of ``a`` comes first, ``b`` cannot be in it. So each visitor is only looked up in
     the later homes of a group's visitors, before any two visitors are paired.
     """
     visitors = placed.where("group != home")
-    later = visitors.selectExpr("group", "home AS other_home", "member_id AS b")
-    homes = later.drop("b").distinct()
+    later = visitors.selectExpr("group", "home AS other_home", "member_id AS b", "size")
+    homes = later.select("group", "other_home").distinct()
     inside = placed.selectExpr("group AS other_home", "member_id")
     strangers = (
         spread_join(visitors, homes, "group", hot_in_right=homes)
@@ -79,4 +86,4 @@ def uncovered_pairs(placed: DataFrame) -> DataFrame:
         .selectExpr("group", "other_home", "member_id AS a")
     )
     both = spread_join(materialize(strangers), later, ["group", "other_home"], hot_in_right=later)
-    return both.select("a", "b")
+    return both.select("group", "size", "a", "b")

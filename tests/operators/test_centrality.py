@@ -5,10 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cineshard.operators import group_sums
 from cineshard.operators.centrality import co_membership_pagerank
 from cineshard.operators.co_membership import uncovered_pairs, weighted_groups, with_homes
 from cineshard.plans.networks import actor_influence
-from tests.support import sql
+from tests.support import megabytes_moved, sql
 
 
 def by_dense_matrix(memberships, damping):
@@ -89,6 +90,32 @@ def test_scores_with_salted_joins(large_spark):
     assert as_dict(co_membership_pagerank(rows, damping=0.5)) == by_dense_matrix(memberships, 0.5)
 
 
+def test_links_are_not_moved_again_in_every_pass(spark):
+    make = random.Random(5)
+    groups = [make.sample(range(start, start + 100), k=15) for start in range(0, 1500, 2)]
+    memberships = memberships_of(groups)
+    rows = spark.createDataFrame(memberships, "group long, member long")
+    before = megabytes_moved(spark)
+    assert as_dict(co_membership_pagerank(rows)) == by_dense_matrix(memberships, 0.85)
+    assert megabytes_moved(spark) - before < 7
+
+
+def test_groups_that_are_too_large_for_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(group_sums, "CELL_ROWS", 45)
+    memberships = memberships_of(awkward_groups())
+    rows = spark.createDataFrame(memberships, "group long, member long")
+    assert as_dict(co_membership_pagerank(rows, damping=0.5)) == by_dense_matrix(memberships, 0.5)
+
+
+def test_a_hub_with_several_blocks_of_neighbours(spark):
+    leaves = 70_000
+    rows = spark.range(leaves).selectExpr("id AS `group`", "explode(array(id, -1)) AS member")
+    hub = (1 + 0.85 * leaves) / 1.85
+    leaf = (1, pytest.approx(0.15 + 0.85 * hub / leaves, rel=0.001))
+    wanted = dict.fromkeys(range(leaves), leaf) | {-1: (leaves, pytest.approx(hub, rel=0.001))}
+    assert as_dict(co_membership_pagerank(rows)) == wanted
+
+
 def test_actor_influence_on_the_sample(spark, sample_dir):
     roles = sql(
         sample_dir, "SELECT movie_id, unnest(actors) FROM credit_items WHERE movie_id IS NOT NULL"

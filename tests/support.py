@@ -114,5 +114,13 @@ def shuffle_files_vanishing(spark):
         saboteur.join()
 
 
+def megabytes_moved(spark) -> float:
+    """What the tasks of a local session have shuffled, spilled and written so far."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    counters = metrics.getSourcesByName("executor").head().metricRegistry()
+    names = ("shuffleBytesWritten", "diskBytesSpilled", "bytesWritten")
+    return sum(counters.counter(name).getCount() for name in names) / 1e6
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
