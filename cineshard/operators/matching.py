@@ -6,8 +6,8 @@ its level is at least the search's. The count is exact.
 It is an inverted index. A search is looked up in the most selective field that it uses, once for
 each of its items there, its *anchors*. An offer is posted under each of its items. A match is
 counted under the smallest item that the two share, so only the smaller items of that field and the
-less selective fields travel along, and offers that agree in those collapse into one weighted row.
-They travel as JSON text, which costs about half as much to shuffle and store as nested lists.
+less selective fields travel along. They travel as JSON text, which costs about half as much to
+shuffle as nested lists. That text is made from the stored lists on the way into its one shuffle.
 
 The smaller items of a long list would add up to the square of its length. Such a list is posted
 once, whole, under an anchor that stands for its field, where every search of that field looks too.
@@ -20,7 +20,7 @@ that has only a few items, all in such fields, is counted by :mod:`cineshard.ope
 the tiles it meets just the offers that have too many items for that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cineshard.operators.bitmaps import count_tile
 from cineshard.operators.skew import spread_join
 from cineshard.operators.subsets import count_by_subsets, is_short
-from cineshard.operators.totals import add_up
+from cineshard.operators.totals import add_up, stack
 from cineshard.session import concurrently
 from cineshard.sources.workspace import materialize
 
@@ -39,6 +39,9 @@ TILE_ROWS = 50_000
 # Every probe pays for all postings of its shard, so shards of rare anchors are kept narrow.
 _POSTINGS_PER_SHARD = 2048
 
+# Probes and postings that a task gets, so that it can sort them into tiles in memory.
+_ROWS_PER_TASK = 400_000
+
 # An offer's list of more items than this is posted whole.
 _LONG_LIST = 128
 
@@ -62,25 +65,43 @@ def with_match_counts(
 
     Both sides have an integer ``level`` and the list columns ``fields``, which are named from the
     most to the least selective. ``offers`` also has a ``weight`` above 0. None of these is null.
-    Equal searches are answered once. Which fields are called ``broad`` changes only the cost.
+    Which fields are called ``broad`` changes only the cost.
     """
     spark, short = searches.sparkSession, is_short(broad)
     narrow_items = sum((F.array_size(name) for name in fields if name not in broad), F.lit(0))
     searches = searches.withColumn(_LEFT_OUT, _one_item_if(short & (narrow_items == 0)))
+    offers = add_up([offers.select("level", *fields, "weight")], ["level", *fields])
     fields = [_LEFT_OUT, *fields]
-    sides = [_in_normal_form(searches, fields), offers.withColumn(_LEFT_OUT, _one_item_if(~short))]
+    sides = [
+        _with_first_field(searches, fields).withColumn("search", F.monotonically_increasing_id()),
+        offers.withColumn(_LEFT_OUT, _one_item_if(~short)),
+    ]
     asked, offers = concurrently(spark, materialize, sides)
 
+    # Searches in broad fields recur often, so the first of equal ones is answered for all.
+    wishes = F.to_json(F.struct("level", F.array(*map(F.sort_array, broad)))).alias("wishes")
+    specific, general = asked.where("field > 0"), asked.where("field = 0")
+    in_order = general.withColumns({name: F.sort_array(name) for name in fields})
+    different = materialize(
+        in_order.groupBy("level", "field", *fields).agg(F.min("search").alias("search"))
+    )
+
     def in_tiles() -> DataFrame:
-        postings = materialize(_postings(offers, fields))
-        return _count_in_tiles(materialize(_probes(asked, postings)), postings, tile_rows)
+        postings = _postings_in_use(offers, asked, fields, broad)
+        normal = _with_terms(stack([specific.drop("others"), different]), fields)
+        return _count_in_tiles(_probes(normal, postings), postings, tile_rows)
 
     def by_subsets() -> DataFrame:
-        return count_by_subsets(_broad_searches(asked, fields, broad), offers.where(short), broad)
+        return count_by_subsets(different, offers.where(short), broad)
 
-    found = add_up(concurrently(spark, lambda count: count(), [in_tiles, by_subsets]), ["search"])
-    answered = spread_join(asked.select("others", "search"), found, "search", "left")
-    return answered.select("others.*", F.zeroifnull("matches").alias("matches"))
+    counts = concurrently(spark, lambda count: count(), [in_tiles, by_subsets])
+    found = materialize(add_up(counts, ["search"]))
+    shared = different.select("search", wishes).join(found, "search").drop("search")
+    answered = [
+        specific.select("others", "search").join(found, "search", "left"),
+        spread_join(general.select("others", wishes), shared, "wishes", "left"),
+    ]
+    return stack(answered).select("others.*", F.zeroifnull("matches").alias("matches"))
 
 
 def match_counts_by(
@@ -90,10 +111,17 @@ def match_counts_by(
 
     ``group`` is an integer column of ``offers``. A search goes only to the groups with its anchors.
     """
-    sides = [_in_normal_form(searches, fields), _postings(offers, fields, group)]
+    normal = _with_terms(_with_first_field(searches, fields), fields)
+    digest = F.unhex(F.sha2(F.concat_ws(":", "field", "terms"), 8 * _DIGEST_BYTES)).alias("search")
+    postings = _postings(offers, fields, range(len(fields) + 1), group)
+    sides = [
+        normal.select("others", "anchors", "terms", digest),
+        add_up([postings], ["anchor", "terms", group]),
+    ]
     asked, postings = concurrently(searches.sparkSession, materialize, sides)
     places = materialize(postings.select("anchor", group).distinct())
-    placed = spread_join(_probes(asked, postings), places, "anchor", hot_in_right=places)
+    different = asked.drop("others").distinct()
+    placed = spread_join(_probes(different, postings), places, "anchor", hot_in_right=places)
     in_group = F.concat_ws("/", group, "anchor")
     # The group travels through the tiles behind the search's digest, which has a fixed length.
     tagged = F.concat("search", F.col(group).cast("string").cast("binary"))
@@ -111,14 +139,6 @@ def _one_item_if(condition: Column) -> Column:
     return F.array_repeat(F.lit(""), condition.cast("int"))
 
 
-def _broad_searches(asked: DataFrame, fields: Sequence[str], broad: Sequence[str]) -> DataFrame:
-    """The ``level`` and ``broad`` lists of each different ``search`` that uses the first field."""
-    different = asked.where(F.col("anchors")[0] == "0").select("search", "terms").distinct()
-    terms = F.from_json("terms", "level bigint, later array<array<string>>").alias("terms")
-    lists = (F.col("terms.later")[fields.index(name)].alias(name) for name in broad)
-    return different.select("search", terms).select("search", "terms.level", *lists)
-
-
 def _anchor(item: Column) -> Column:
     """The anchor of an item of a row's ``field``, or for null that of the field itself."""
     return F.concat_ws(":", "field", item)
@@ -135,45 +155,57 @@ def _with_own_items(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({"own": own, "later": F.expr(f"array({later})")})
 
 
-def _in_normal_form(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each search's ``anchors`` and ``terms``, their digest ``search``, and its ``others``."""
+def _with_first_field(searches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each search's level and lists, the first ``field`` that it uses, and its ``others``."""
     others = F.struct(*searches.drop("level", *fields).columns).alias("others")
     used = [F.when(F.array_size(name) > 0, at) for at, name in enumerate(fields)]
     first_used = F.coalesce(*used, F.lit(len(fields))).alias("field")
-    normal = _with_own_items(searches.select(others, "level", *fields, first_used), fields).select(
-        "others",
-        F.transform(F.array_prepend("own", None), _anchor).alias("anchors"),
-        F.to_json(F.struct("field", "level", "own", "later")).alias("terms"),
-    )
-    return normal.withColumn("search", F.unhex(F.sha2("terms", 8 * _DIGEST_BYTES)))
+    return searches.select(others, "level", *fields, first_used)
+
+
+def _with_terms(asked: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the ``anchors`` and ``terms`` of searches that have their first ``field``."""
+    anchors = F.transform(F.array_prepend("own", None), _anchor)
+    return _with_own_items(asked, fields).withColumns({"anchors": anchors, "terms": _terms()})
+
+
+def _terms() -> Column:
+    return F.to_json(F.struct("level", "own", "later"))
 
 
-def _postings(offers: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
-    every_field = offers.withColumn("field", F.explode(F.lit(list(range(len(fields) + 1)))))
+def _postings_in_use(
+    offers: DataFrame, asked: DataFrame, fields: Sequence[str], broad: Sequence[str]
+) -> DataFrame:
+    """The postings in the fields where searches are looked up.
+
+    Outside the selective fields, many offers agree in their terms and become one weighted row.
+    """
+    used = {field for (field,) in asked.select("field").distinct().collect()}
+    selective = {at for at, name in enumerate(fields) if name not in (_LEFT_OUT, *broad)}
+    alike = add_up([_postings(offers, fields, used - selective)], ["anchor", "terms"])
+    return stack([_postings(offers, fields, used & selective), materialize(alike)])
+
+
+def _postings(
+    offers: DataFrame, fields: Sequence[str], posted: Iterable[int], *by: str
+) -> DataFrame:
+    every_field = offers.withColumn("field", F.explode(F.lit(sorted(posted)).cast("array<int>")))
     items = f"if(array_size(own) > {_LONG_LIST}, array(NULL), own)"
-    postings = (
+    return (
         _with_own_items(every_field, fields)
         .selectExpr("*", f"posexplode({items}) AS (at, item)")
         .withColumn("own", F.expr("if(item IS NULL, own, slice(own, 1, at))"))
-        .select(
-            _anchor(F.col("item")).alias("anchor"),
-            F.to_json(F.struct("level", "own", "later")).alias("terms"),
-            "weight",
-            *by,
-        )
+        .select(_anchor(F.col("item")).alias("anchor"), _terms().alias("terms"), "weight", *by)
     )
-    return add_up([postings], ["anchor", "terms", *by])
 
 
 def _probes(asked: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each different search under each ``anchor``: its item ``at`` an index, or its field at -1."""
+    """Each search under each ``anchor``: its item ``at`` an index, or its field at -1."""
     # There is at most one such anchor per field.
     of_long_lists = postings.where(~F.col("anchor").contains(":")).select("anchor").distinct()
     field_is_posted = F.col("anchor").isin([anchor for (anchor,) in of_long_lists.collect()])
     return (
-        asked.drop("others")
-        .distinct()
-        .selectExpr("search", "terms", "posexplode(anchors) AS (at, anchor)")
+        asked.selectExpr("search", "terms", "posexplode(anchors) AS (at, anchor)")
         .withColumn("at", F.col("at") - 1)
         .where((F.col("at") >= 0) | field_is_posted)
     )
@@ -185,23 +217,24 @@ def _count_in_tiles(probes: DataFrame, postings: DataFrame, tile_rows: int) -> D
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
     postings, probes = postings.withColumn("shard", shard), probes.withColumn("shard", shard)
     sizes = [postings.selectExpr("shard", "1 AS offers"), probes.selectExpr("shard", "1 AS probes")]
-    grid = materialize(
-        add_up(sizes, ["shard"])
-        .where("offers > 0 AND probes > 0")
-        .select(
-            "shard",
-            F.ceil(F.col("offers") / tile_rows).alias("columns"),
-            F.ceil(F.col("probes") / tile_rows).alias("rows"),
-        )
-    )
+    sizes = materialize(add_up(sizes, ["shard"]).where("offers > 0 AND probes > 0"))
+    columns, rows = (F.ceil(F.col(side) / tile_rows) for side in ("offers", "probes"))
+    (dealt,) = sizes.agg(F.sum(F.col("offers") * rows + F.col("probes") * columns)).first()
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil((dealt or 0) / _ROWS_PER_TASK), cores)
+    grid = materialize(sizes.select("shard", columns.alias("columns"), rows.alias("rows")))
     postings = spread_join(postings, grid, "shard").withColumns(
         {"column": _one_of("columns", "anchor", "terms"), "row": _each_of("rows")}
     )
     probes = spread_join(probes, grid, "shard").withColumns(
         {"column": _each_of("columns"), "row": _one_of("rows", "search")}
     )
-    probes, postings = (side.drop("columns", "rows").groupBy(*_TILE) for side in (probes, postings))
-    counts = probes.cogroup(postings).applyInArrow(count_tile, "search binary, matches bigint")
+    schema = f"search {dict(probes.dtypes)['search']}, matches bigint"
+    probes, postings = (
+        side.drop("columns", "rows").repartition(tasks, *_TILE).groupBy(*_TILE)
+        for side in (probes, postings)
+    )
+    counts = probes.cogroup(postings).applyInArrow(count_tile, schema)
     return add_up([counts], ["search"])
 
 

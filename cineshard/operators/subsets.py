@@ -2,25 +2,34 @@
 
 The offers with Drama or Comedy are those with Drama, plus those with Comedy, less those with both.
 Over several fields, a search thus becomes a signed sum over sets of its items. Offers are summed
-under every set of their own items, and the two sides meet in a join on the set. No search is ever
+under every set of their own items, and the two sides meet under the set. No search is ever
 compared with an offer, so the work grows with the sum of the two sides and not with their product.
 
+Rows are dealt out by the part of a set that lies ahead of the last field. That field, which should
+have the fewest different lists, travels whole, and its sets are only made where they are summed.
+
 A set is known by the XOR of its items' 128-bit hashes.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cineshard.operators.skew import spread_join
-from cineshard.operators.totals import add_up
+from cineshard.operators.skew import spread_groups
+from cineshard.operators.totals import add_up, stack
+from cineshard.session import concurrently
 from cineshard.sources.workspace import materialize
 
 # A row with n different items has 2 ** n sets of them.
 MOST_ITEMS = 12
 
+# Rows that a task gets, so that it can sort their sets in memory.
+_ROWS_PER_TASK = 200_000
+
 _SET = ("high", "low")
+_FRONT = ("front_high", "front_low")
 
 
 def is_short(fields: Sequence[str]) -> Column:
@@ -33,19 +42,46 @@ def count_by_subsets(searches: DataFrame, offers: DataFrame, fields: Sequence[st
 
     ``searches`` have one row per ``search``. All rows of both sides must be :func:`is_short`.
     """
-    different = add_up([offers.select("level", *fields, "weight")], ["level", *fields])
-    held = _subsets(_hashed(different, fields)).select(*_SET, "level", "weight")
-    terms = _signed(_subsets(materialize(_hashed(searches, fields))), len(fields))
-    per_level = add_up([held, terms.selectExpr(*_SET, "level", "1 AS asked")], [*_SET, "level"])
-    # A set has one row per level here, however many offers and searches have it.
-    from_the_top = Window.partitionBy(*_SET).orderBy(F.desc("level"))
-    reaching = materialize(
-        per_level.withColumn("weight", F.sum("weight").over(from_the_top))
-        .where("asked > 0 AND weight > 0")
-        .drop("asked")
+    terms, held = _front_sets(searches, offers, fields)
+    rows = sum(concurrently(searches.sparkSession, lambda side: side.count(), [terms, held]))
+    tasks = max(ceil(rows / _ROWS_PER_TASK), searches.sparkSession.sparkContext.defaultParallelism)
+    terms, held, group = spread_groups(terms, held, _FRONT)
+    sets = _subsets(_hashed(stack([terms, held]).repartition(tasks, *group), ["last"]))
+    is_offer = F.col("weight").isNotNull()
+    is_term, sign = _inclusion(1)
+    from_the_top = (
+        Window.partitionBy(*group, *_SET)
+        .orderBy(F.desc("level"), F.desc_nulls_last("weight"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    found = spread_join(terms, reaching, [*_SET, "level"])
-    return found.selectExpr("search", "sign * weight AS matches")
+    return (
+        sets.where(is_offer | is_term)
+        .select(*group, *_SET, "level", "weight", "search", (F.col("sign") * sign).alias("sign"))
+        .select("search", (F.col("sign") * F.sum("weight").over(from_the_top)).alias("matches"))
+        .where("matches != 0")
+    )
+
+
+def _front_sets(
+    searches: DataFrame, offers: DataFrame, fields: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Signed searches and summed offers under the sets of their items before the ``last`` list."""
+    front = fields[:-1]
+    last = F.sort_array(F.array_distinct(fields[-1])) if fields else F.array().cast("array<string>")
+    # With their number fixed, partitions are not merged for being small before they are expanded.
+    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def expanded(rows: DataFrame, kept: str) -> DataFrame:
+        rows = rows.select(kept, "level", *front, last.alias("last"))
+        sets = _subsets(_hashed(materialize(rows.repartition(tasks, *rows.columns)), front))
+        return sets.withColumnsRenamed(dict(zip(_SET, _FRONT, strict=True)))
+
+    place = [*_FRONT, "level", "last"]
+    is_term, sign = _inclusion(len(front))
+    terms = expanded(searches, "search").where(is_term).select(*place, "search", sign.alias("sign"))
+    different = add_up([offers.select("level", *fields, "weight")], ["level", *fields])
+    held = add_up([expanded(different, "weight").select(*place, "weight")], place)
+    return terms, materialize(held)
 
 
 def _sizes(fields: Sequence[str]) -> list[Column]:
@@ -74,21 +110,16 @@ def _subsets(hashed: DataFrame) -> DataFrame:
         parts = (f"if(getbit(chosen, {at}) = 1, {half}[{at}], 0L)" for at in range(MOST_ITEMS))
         return F.expr(" ^ ".join(parts))
 
-    # With their number fixed, partitions are not merged for being small before they are expanded.
-    tasks = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        hashed.repartition(tasks, *hashed.columns)
-        .withColumn("chosen", F.expr("explode(sequence(0, shiftleft(1, array_size(low)) - 1))"))
-        .withColumns({half: combined(half) for half in _SET})
-    )
+    chosen = F.expr("explode(sequence(0, shiftleft(1, array_size(low)) - 1))")
+    return hashed.withColumn("chosen", chosen).withColumns({half: combined(half) for half in _SET})
 
 
-def _signed(subsets: DataFrame, fields: int) -> DataFrame:
-    """The sets with an item of each field in use. Every item beyond those flips the ``sign``."""
-    rest, beyond = F.col("chosen"), F.bit_count("chosen")
+def _inclusion(fields: int) -> tuple[Column, Column]:
+    """Whether a set has an item of each field in use, and its sign, which any other item flips."""
+    rest, beyond, complete = F.col("chosen"), F.bit_count("chosen"), F.lit(True)
     for at in range(fields):
         size = F.col("sizes")[at]
         in_field = rest % F.call_function("shiftleft", F.lit(1), size)
-        subsets = subsets.where((size == 0) | (in_field > 0))
+        complete &= (size == 0) | (in_field > 0)
         rest, beyond = F.call_function("shiftright", rest, size), beyond - (size > 0).cast("int")
-    return subsets.select("search", *_SET, "level", (1 - 2 * (beyond % 2)).alias("sign"))
+    return complete, 1 - 2 * (beyond % 2)

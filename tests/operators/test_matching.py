@@ -5,7 +5,7 @@ import pytest
 from cineshard.operators import matching
 from cineshard.operators.matching import TILE_ROWS, with_match_counts
 from cineshard.operators.subsets import MOST_ITEMS
-from tests.support import bag
+from tests.support import bag, megabytes_moved
 
 FIELDS = ["rare", "common"]
 LISTS = "rare array<string>, common array<string>"
@@ -83,6 +83,21 @@ def test_broad_searches_are_compared_with_no_offer(spark, monkeypatch):
     assert compared == [0]
 
 
+def test_a_search_moves_few_bytes(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id",
+        "int(id % 100) AS level",
+        "array(string(id)) AS rare",
+        "array('a', 'b', 'c', 'd') AS common",
+    )
+    offers = rows.selectExpr("level", "1L AS weight", *FIELDS)
+    for broad in (["common"], FIELDS):
+        before = megabytes_moved(spark)
+        found = with_match_counts(rows, offers, FIELDS, broad=broad)
+        assert bag(found) == bag((n, 1) for n in range(30_000))
+        assert megabytes_moved(spark) - before < 7 * len(broad)
+
+
 def test_an_anchor_with_more_offers_than_one_block(spark):
     offers = spark.range(40_000).selectExpr(
         "int(id) AS level",
