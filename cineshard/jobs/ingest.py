@@ -22,11 +22,11 @@ MERGED_CREDITS = "credits.csv"
 
 
 def as_delivery(tables: Tables, names: Sequence[str]) -> Tables:
-    """``tables`` with the raw tables ``names`` read from CSV, staged as such if need be."""
+    """``tables`` with the raw tables ``names`` read from CSV, staged as gzipped CSV if need be."""
 
     def stage(name: str) -> DataFrame:
         path = f"{scratch_folder(tables.spark).path}/{name}.csv"
-        write_csv(use_all_cores(tables.raw(name)), path)
+        write_csv(use_all_cores(tables.raw(name)), path, compressed=True)
         return read_csv(tables.spark, path, RAW[name])
 
     parts = [part for name in names for part in tables.raw_parts(name)]
@@ -66,12 +66,18 @@ def load_movies(spark: SparkSession, data: Data) -> DataFrame:
     return _load(spark, data, "movies")
 
 
-def merge_credit_files(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
-    """Merge the two credits deliveries, matching columns by name, into ``credits.csv``."""
+def merge_credit_files(
+    spark: SparkSession, data: Data, output_dir: str | None = None, *, compressed: bool = False
+) -> DataFrame:
+    """Merge the two credits deliveries, matching columns by name, into ``credits.csv``.
+
+    The files in that folder are gzipped if ``compressed``.
+    """
     delivery = as_delivery(Tables.open(spark, data), CREDIT_DELIVERIES)
     output = OutputFolder.given_or_new(spark, output_dir, "merged")
     with output.commit() as draft:
-        write_csv(stack(map(delivery.raw, CREDIT_DELIVERIES)), draft.path(MERGED_CREDITS))
+        merged = stack(map(delivery.raw, CREDIT_DELIVERIES))
+        write_csv(merged, draft.path(MERGED_CREDITS), compressed=compressed)
     return read_written_csv(spark, output.path(MERGED_CREDITS), RAW["credits"])
 
 

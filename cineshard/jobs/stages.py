@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _merge(source: Tables, run: OutputFolder, folder: str) -> None:
-    merge_credit_files(source.spark, source, folder)
+    merge_credit_files(source.spark, source, folder, compressed=True)
 
 
 def _clean(source: Tables, run: OutputFolder, folder: str) -> None:

@@ -20,6 +20,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark cannot split a gzip file, so their length is limited. Higher levels gain little on CSV.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 500_000}
 
 # Other headers under which a column may be delivered.
 HEADER_ALIASES = {"cast": "cast_list", "crew": "crew_list"}
@@ -93,9 +95,11 @@ def exact_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a new folder of CSV files, one per task, that reads back unchanged."""
-    writer = rows.write.options(**_WRITE_OPTIONS)
+def write_csv(
+    rows: DataFrame, path: str, partition_by: str | None = None, compressed: bool = False
+) -> None:
+    """Write a new folder of CSV files that reads back unchanged."""
+    writer = rows.write.options(**_WRITE_OPTIONS, **(_COMPRESSED if compressed else {}))
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 

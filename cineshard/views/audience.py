@@ -47,12 +47,17 @@ def requests_by_location_and_each(
     cells = {field: queries.source(field) for field in fields}
     flags = queries.usage_flags(uses)
     flagged = use_all_cores(queries.rows).withColumns(flags)
+    # Clean lists travel as JSON text, which is about half as much to shuffle and to sort.
+    kinds = dict(queries.rows.dtypes)
+    lists = [cell for cell in cells.values() if kinds[cell].startswith("array")]
+    flagged = flagged.withColumns({cell: F.to_json(cell) for cell in lists})
     located = spread_join(flagged, homes(tables), "user_id", hot_in=queries.rows)
     splits = [("user_location", *flags), *(("user_location", cell) for cell in cells.values())]
     about = F.coalesce(*(F.when(F.grouping(cell) == 0, field) for field, cell in cells.items()))
     totals = located.groupingSets(splits, "user_location", *flags, *cells.values()).agg(
         about.alias("field"), F.sum(COPIES).alias("requests")
     )
+    totals = totals.withColumns({cell: F.from_json(cell, kinds[cell]) for cell in lists})
     return queries.decode(totals, fields, keep=["user_location", "field", *flags, "requests"])
 
 
