@@ -1,5 +1,8 @@
 import random
 
+import pyarrow as pa
+
+from cineshard.operators import components
 from cineshard.operators.components import EDGES_PER_TASK_SETTING, connected_components
 from tests.support import bag, configured
 
@@ -24,6 +27,21 @@ def test_chains_hubs_and_lone_nodes_across_many_tasks(large_spark):
         assert bag(connected_components(graph)) == by_merging_sets(edges)
 
 
+def test_a_task_keeps_its_nodes_but_not_the_texts_of_its_edges():
+    names, held = [f"{number:0200}" for number in range(1001)], []
+
+    def batches():
+        for _ in range(100):
+            held.append(pa.total_allocated_bytes())
+            hashes = {"source_hash": range(1000), "target_hash": range(1, 1001)}
+            yield pa.record_batch({"source": names[:-1], "target": names[1:], **hashes})
+
+    proposals = pa.Table.from_batches(components._connect_locally(50_000, batches()))
+    assert proposals["node"].to_pylist() == 2 * names
+    assert set(proposals["into"].to_pylist()) == {names[0]}
+    assert max(held) - held[0] < 3_000_000
+
+
 def test_text_nodes_keep_every_character(spark):
     edges = [("", " "), ('"', "\\"), ("\\", "a\nb"), ("🎬", "ﬁ"), ("null", "null")]
     graph = spark.createDataFrame(edges, "source string, target string")
