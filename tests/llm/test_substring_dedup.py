@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
@@ -6,9 +7,11 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from cineshard.llm import substring_dedup
 from cineshard.llm.substring_dedup import remove_repeats
 from cineshard.llm.suffix_sort import HashedSuffixes, sort_suffixes
 from tests.llm.support import documents, edited, odd_rows, ordered, prose
+from tests.support import physical_plan
 
 
 def brute_force(rows, window):
@@ -70,5 +73,19 @@ def test_dense_repeats_equal_brute_force(large_spark, window, group_limit):
     assert found == ordered(brute_force(rows, window))
 
 
+def test_crowded_stretches_are_picked_out_once_per_level(spark, monkeypatch):
+    plans, store = [], substring_dedup.materialize
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(substring_dedup, "materialize", watched)
+    rows = [(n, prose("copied", 150)) for n in range(30)] + [(30, prose("alone", 150))]
+    assert removed(spark, rows, group_limit=10) == ordered(brute_force(rows, 400))
+    # One join finds the seeds that recur, and one those that are crowded.
+    assert len(re.findall(r"\[seed#\d+L\], \[seed#\d+L\], LeftSemi", "".join(plans))) == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert removed(spark, []) == []
